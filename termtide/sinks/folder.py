@@ -1,0 +1,43 @@
+"""A folder on any file system that the Spark session can reach."""
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """The few operations that Spark's readers and writers don't offer. None of them removes anything."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = path
+        self._files = self._new_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    @property
+    def uri(self) -> str:
+        """The folder's location with its scheme, so that it means the same on every machine."""
+        return self._files.makeQualified(self._at("")).toString()
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
+
+    def subfolders(self, name: str = "") -> list[str]:
+        """The names of the folders directly inside, none if the folder doesn't exist."""
+        entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._at(name))
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file that doesn't exist yet."""
+        with closing(self._files.create(self._at(name), False)) as stream:
+            stream.write(content)
+
+    def move(self, source: str, target: str) -> None:
+        self._files.mkdirs(self._at(target).getParent())
+        if not self._files.rename(self._at(source), self._at(target)):
+            raise OSError(f"Could not move {source} to {target} in {self._root}")
+
+    def _at(self, name: str):
+        return self._new_path(f"{self._root}/{name}")
