@@ -1,0 +1,86 @@
+"""The jobs that end in workbooks. They write into an output folder and never touch a delivered file."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from termtide import scratch
+from termtide.functions.text import safe_file_name
+from termtide.layout import STANDARD, Layout
+from termtide.operators import drops, feeds
+from termtide.operators.history import merge_offers, one_row_per_key
+from termtide.schema import DELIVERY, KEY, KEYWORDS_HEADER, KEYWORDS_SHEET, SECONDARY
+from termtide.sinks.outputs import Outputs
+from termtide.sinks.workbooks import SHEET_CAPACITY, write_workbooks
+from termtide.sources import sheets
+from termtide.sources.files import FileTree
+from termtide.workbooks.accounts import SHEET_COLUMNS, SHEET_HEADERS, Accounts, history_rows
+from termtide.workbooks.folders import HISTORY, AccountFiles, locate
+
+
+def refresh_accounts(
+    source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD, strict: bool = False
+) -> DataFrame:
+    """Write each complete account's refreshed history to ``histories/ACCOUNT/``, and return what those files hold."""
+    accounts = _checked(source, outputs, layout, strict)
+    refreshed = merge_offers(accounts.inputs.history, accounts.inputs.offers).select("account", *SHEET_COLUMNS)
+    tree = FileTree(refreshed.sparkSession, outputs.path("histories"))
+    books = _history_books(accounts.complete, F.concat("account", F.lit(f"/{HISTORY}")))
+    written = write_workbooks(books, refreshed, tree, ["account"], SHEET_COLUMNS, KEY)
+    # Missing cells were settled on the way in: a keyword that lower-cases to "null" is still a keyword.
+    return history_rows(locate(sheets.decode(written, tree=tree)), Layout(missing_words=("",))).drop("row_no")
+
+
+def merge_account_feeds(source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD) -> DataFrame:
+    """Write each delivery's merged feed to ``merged/ACCOUNT/DROP/MARKET.xlsx``, and return the lines written."""
+    inputs = _checked(source, outputs, layout, strict=False).inputs
+    delivery = ["account", *DELIVERY]
+    # A delivery is two sheets at most, which bounds this window.
+    feed_order = Window.partitionBy(*delivery).orderBy(F.col("feed") == SECONDARY, "row_no")
+    line_no = F.row_number().over(feed_order).cast("long").alias("line_no")
+    columns = ["keywords", "search_volume"]
+    lines = scratch.checkpoint(feeds.merge(inputs.feed_rows).select(*delivery, line_no, *columns, "volume_header"))
+    books = inputs.deliveries.select(
+        *delivery,
+        F.concat_ws("/", *delivery).alias("name"),
+        F.col("market").alias("sheet"),
+        F.array(F.lit(KEYWORDS_HEADER), "volume_header").alias("header"),
+    )
+    write_workbooks(books, lines, FileTree(lines.sparkSession, outputs.path("merged")), delivery, columns, ["line_no"])
+    return lines.withColumnRenamed("drop_id", "drop_name")
+
+
+def export_history(history: DataFrame, folder: str, capacity: int = SHEET_CAPACITY) -> DataFrame:
+    """Write one workbook per country and month, and list the files with figures read back from them.
+
+    File names follow from country and month alone, so exporting again replaces each file in place.
+    """
+    group = ["country", "year", "month"]
+    tree = FileTree(history.sparkSession, folder)
+    if "note" not in history.columns:
+        history = history.withColumn("note", F.lit(None).cast("string"))
+    books = _history_books(history.select(*group).distinct(), safe_file_name(*group))
+    rows = one_row_per_key(history).select(*SHEET_COLUMNS)
+    written = write_workbooks(books, rows, tree, group, SHEET_COLUMNS, KEY, capacity)
+
+    keyword, volume = (F.get("cells", SHEET_COLUMNS.index(name)) for name in ("keywords", "search_volume"))
+    figures = sheets.decode(written, tree=tree).groupBy("path").agg(
+        F.count("row_no").alias("row_count"),
+        (F.count("row_no") - F.count(volume)).alias("null_volumes"),
+        F.sum(volume.cast("long")).alias("total_volume"),
+        F.min_by(keyword, "row_no").alias("first_keyword"),
+    )
+    listed = written.join(figures, "path").select(*written.columns, *figures.columns[1:])
+    return listed.withColumn("path", F.concat(F.lit(f"{tree.uri}/"), "path"))
+
+
+def _checked(source: AccountFiles, outputs: Outputs, layout: Layout, strict: bool) -> Accounts:
+    accounts = Accounts(source, layout)
+    if strict:
+        drops.require_sound(accounts.faults)
+    else:
+        outputs.report("workbook_faults", accounts.faults)
+    return accounts
+
+
+def _history_books(groups: DataFrame, name: Column) -> DataFrame:
+    return groups.withColumns({"name": name, "sheet": F.lit(KEYWORDS_SHEET), "header": F.lit(list(SHEET_HEADERS))})
