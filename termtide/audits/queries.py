@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.audits import catalog, deliveries, feeds, history, keywords
+from termtide.operators import drops
 from termtide.plans import refresh
 from termtide.plans.inputs import Inputs
 from termtide.sinks.outputs import Outputs
@@ -11,7 +12,8 @@ from termtide.sources.tables import read_history
 
 def validate_drops(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every delivered file that would keep its drop from loading, with the reason."""
-    return Inputs.read(spark, input_dir).faults
+    table = Inputs.read(spark, input_dir).table
+    return drops.list_faults(drops.inspect_files(table("feed_files"), table("catalog_sheets")))
 
 
 def pair_feeds(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,9 +11,15 @@ DECIMAL_NUMERAL = r"\A[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 PLAIN_DIGITS = r"\A[0-9]{1,18}\z"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. Spark folds it into a literal; ``lit`` would take several JVM calls per text."""
+    texts = list(texts)
+    return F.split(F.lit("\0".join(texts)), "\0") if texts else F.array().cast("array<string>")
+
+
 def null_if_missing(cell: Column, layout: Layout = STANDARD) -> Column:
     """The cell's text, or null if it is exactly one of the words for a missing value."""
-    return F.when(~cell.isin(*layout.missing_words), cell)
+    return F.when(~F.array_contains(text_array(layout.missing_words), cell), cell)
 
 
 def cell_at(position: int | Column, layout: Layout = STANDARD) -> Column:
@@ -21,11 +27,6 @@ def cell_at(position: int | Column, layout: Layout = STANDARD) -> Column:
     return null_if_missing(F.get("cells", position), layout)
 
 
-def cell_under(header: str, layout: Layout = STANDARD) -> Column:
-    """The text of ``cells`` under the first ``header`` of that name; null if there is none."""
-    return cell_at(F.array_position("header", header).cast("int") - 1, layout)
-
-
 def has_header(header: str) -> Column:
     """Whether the sheet has a column of exactly that name."""
     return F.array_position("header", header) > 0
@@ -33,7 +34,7 @@ def has_header(header: str) -> Column:
 
 def lacking_headers(wanted: Iterable[str]) -> Column:
     """Those of the wanted headers that the sheet doesn't have."""
-    return F.array_except(F.lit(list(wanted)), "header")
+    return F.array_except(text_array(wanted), "header")
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termtide.functions.cells import DECIMAL_NUMERAL
+from termtide.functions.cells import DECIMAL_NUMERAL, text_array
 from termtide.layout import STANDARD, Layout
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -20,7 +20,7 @@ PHANTOM_LEAP_DAY = 60
 
 def month_number(month: Column | str) -> Column:
     """1 to 12 for an English three-letter month in any case, else null."""
-    place = F.array_position(F.lit(list(MONTHS)), F.lower(month)).cast("int")
+    place = F.array_position(text_array(MONTHS), F.lower(month)).cast("int")
     return F.nullifzero(place)
 
 

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.functions.cells import cell_under, has_header, labels_where, lacking_headers
+from termtide.functions.cells import has_header, labels_where, lacking_headers
 from termtide.layout import STANDARD, Layout
+from termtide.operators.headers import read_by_header
 from termtide.operators.keywords import lower_keywords
 from termtide.schema import DIMENSION_HEADERS, NO_COLUMN, REQUIRED_HEADERS, column_name, per_account
 
@@ -28,8 +29,8 @@ def read_dimensions(sheets: DataFrame, rows: DataFrame, layout: Layout = STANDAR
     A column that the sheet lacks reads as ``-`` and a blank cell as null; the history's key tells them apart.
     """
     market = per_account(rows, "market")
-    headed = rows.select(*market, "row_no", "cells").join(sheets.where(is_usable()).select(*market, "header"), market)
-    return headed.select(*market, "row_no", *[_dimension(header, layout) for header in DIMENSION_HEADERS])
+    usable = sheets.where(is_usable()).select(*market, "header")
+    return read_by_header(usable, rows.select(*market, "row_no", "cells"), market, DIMENSION_HEADERS, NO_COLUMN, layout)
 
 
 def conform(sheets: DataFrame, rows: DataFrame, layout: Layout = STANDARD) -> DataFrame:
@@ -51,12 +52,6 @@ def apply_guards(entries: DataFrame, sheets: DataFrame, guards: Mapping[str, str
     return entries.join(accepted, market).withColumns({**guarded, "key_differs": ~same_key}).drop("unguarded")
 
 
-def _dimension(header: str, layout: Layout) -> Column:
-    cell = cell_under(header, layout)
-    value = cell if header in REQUIRED_HEADERS else F.when(has_header(header), cell).otherwise(NO_COLUMN)
-    return value.alias(column_name(header))
-
-
 def _lacking(guards: Mapping[str, str]) -> Column:
     promised = {header: has_header(guard) & ~has_header(header) for header, guard in guards.items()}
     return F.concat(lacking_headers(REQUIRED_HEADERS), labels_where(promised))

@@ -8,7 +8,7 @@ faults is sound.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtide.functions.cells import labels_where
+from termtide.functions.cells import labels_where, text_array
 from termtide.functions.periods import header_period
 from termtide.layout import STANDARD, Layout
 from termtide.operators.catalog import is_usable
@@ -52,11 +52,13 @@ def pair_files(files: DataFrame) -> DataFrame:
 
 
 def inspect_files(files: DataFrame, sheets: DataFrame, layout: Layout = STANDARD) -> DataFrame:
-    """The visible files with their pairing, their period and an array of their ``faults``.
+    """The visible files with their pairing, their period, their ``faults`` and whether their drop is ``sound``.
 
-    A secondary file's own header is never read for a period: it takes that of its primary partner.
+    A secondary file takes the period of its primary partner. ``market_rank`` is 1 for a drop's greatest
+    market name, which wins when two markets offer the same key.
     """
     primary = F.col("feed") == PRIMARY
+    drop = Window.partitionBy(*per_account(files, "drop_id"))
     pair = Window.partitionBy(*per_account(files, "drop_id", "market"))
     own_header = F.when(primary, F.get("header", layout.primary_volume))
     needed_width = (
@@ -79,12 +81,14 @@ def inspect_files(files: DataFrame, sheets: DataFrame, layout: Layout = STANDARD
         .withColumns(header_period(F.col("volume_header"), layout))
         .join(sheets.select(*market, is_usable().alias("usable")), market, "left")
         .withColumn("faults", labels_where(checks))
+        .withColumn("sound", F.max(F.size("faults")).over(drop) == 0)
+        .withColumn("market_rank", F.dense_rank().over(drop.orderBy(F.desc("market"))))
     )
 
 
 def fault_message(subject: Column) -> Column:
     """A sentence that tells what ``fault`` means for the subject."""
-    meanings = F.map_from_arrays(F.lit(list(FAULT_MESSAGES)), F.lit(list(FAULT_MESSAGES.values())))
+    meanings = F.map_from_arrays(text_array(FAULT_MESSAGES), text_array(FAULT_MESSAGES.values()))
     return F.concat_ws(" ", subject, F.try_element_at(meanings, "fault"))
 
 
@@ -105,18 +109,8 @@ def require_sound(faults: DataFrame, examples: int = 20) -> None:
 
 
 def accept_files(inspected: DataFrame) -> DataFrame:
-    """The files that a load reads: primary files and paired secondary files of sound drops.
-
-    ``market_rank`` is 1 for a drop's greatest market name, which wins when two markets offer one key.
-    """
-    drop = Window.partitionBy(*per_account(inspected, "drop_id"))
-    judged = inspected.withColumns(
-        {
-            "sound": F.max(F.size("faults")).over(drop) == 0,
-            "market_rank": F.dense_rank().over(drop.orderBy(F.desc("market"))),
-        }
-    )
-    return judged.where(F.col("sound") & (F.col("paired") | (F.col("feed") == PRIMARY))).select(
+    """The files that a load reads: primary files and paired secondary files of sound drops."""
+    return inspected.where(F.col("sound") & (F.col("paired") | (F.col("feed") == PRIMARY))).select(
         *per_account(inspected, "file_id", "drop_id", "market", "market_rank", "feed", "paired"),
         *("header", "volume_header", "month", "year", "period"),
     )

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtide import scratch
+
 SMALL_ROWS = 50_000
 SMALL_BYTES = 8 << 20
 
@@ -61,10 +63,10 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
 
 
 def pin_if_small(rows: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Evaluate a lookup table once if it proves small; leave a larger one as the plan that it is."""
+    """Settle a lookup table for repeated use: in memory if it proves small, and as a checkpoint if not."""
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > SMALL_BYTES:
-        return rows
+        return scratch.checkpoint(rows)
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 

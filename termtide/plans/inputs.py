@@ -46,7 +46,7 @@ class Inputs:
     @cached_property
     def inspected(self) -> DataFrame:
         """The visible files with their faults."""
-        return drops.inspect_files(self.table("feed_files"), self.table("catalog_sheets"), self.layout)
+        return pin_if_small(drops.inspect_files(self.table("feed_files"), self.table("catalog_sheets"), self.layout))
 
     @cached_property
     def faults(self) -> DataFrame:

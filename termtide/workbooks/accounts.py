@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide import scratch
-from termtide.functions.cells import cell_under, lacking_headers, whole_number
+from termtide.functions.cells import lacking_headers, whole_number
 from termtide.functions.periods import date_from_serial
 from termtide.layout import STANDARD, Layout
 from termtide.operators import drops
+from termtide.operators.headers import read_by_header
 from termtide.plans.inputs import Inputs
 from termtide.schema import HISTORY_HEADERS, NOTE_HEADER, PRIMARY, SECONDARY, column_name
 from termtide.sources.sheets import is_summary, is_unreadable
@@ -20,13 +21,17 @@ SHEET_COLUMNS = tuple(map(column_name, SHEET_HEADERS))
 SUMMARY = "summary"
 
 
-def history_rows(decoded: DataFrame, layout: Layout = STANDARD) -> DataFrame:
+def history_rows(summaries: DataFrame, rows: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """The typed rows of the decoded history sheets that have all their headers, in whatever order."""
-    texts = decoded.where(~is_summary() & _has_history_headers()).select(
-        "account", "row_no", "date1904", *[cell_under(title, layout).alias(column_name(title)) for title in SHEET_HEADERS]
-    )
+    sheets = summaries.where(_has_history_headers()).select("path", "header", "date1904")
+    texts = read_by_header(sheets, rows.select("path", "account", "row_no", "cells"), ["path"], SHEET_HEADERS, None, layout)
+    return typed_history(texts).drop("path", "date1904")
+
+
+def typed_history(texts: DataFrame) -> DataFrame:
+    """Parse the ``year``, ``date`` and ``search_volume`` cells of history rows. Malformed ones become null."""
     typed = {name: whole_number(F.col(name)) for name in ("year", "search_volume")}
-    return texts.withColumns({**typed, "date": date_from_serial(F.col("date"), F.col("date1904"))}).drop("date1904")
+    return texts.withColumns({**typed, "date": date_from_serial(F.col("date"), F.col("date1904"))})
 
 
 def catalog_tables(summaries: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
@@ -60,7 +65,8 @@ class Accounts:
         self._names = locate(source.files).select("account").distinct()
         self._layout = layout
         part = F.when(is_summary(), SUMMARY).when(F.col("role") == FEED, F.col("feed")).otherwise(F.col("role"))
-        decoded = locate(source.decode(CATALOG, HISTORY, FEED, with_rows=with_rows)).withColumn("part", part)
+        decoded = locate(source.decode(CATALOG, HISTORY, FEED, with_rows=with_rows))
+        decoded = decoded.withColumns({"part": part, "header": F.when(is_summary(), F.col("header"))})
         self._decoded = scratch.as_table(decoded, "sheets", partition_by=("part",))
 
     @cached_property
@@ -78,12 +84,13 @@ class Accounts:
     def inputs(self) -> Inputs:
         """The tables of the complete accounts."""
         feed_row = [F.col("path").alias("file_id"), "row_no", "cells"]
+        histories = self._part(SUMMARY).where(F.col("role") == HISTORY).join(self.complete, "account", "left_semi")
         return Inputs.of(
             self._layout,
             feed_files=self._feed_files.join(self.complete, "account", "left_semi"),
             primary_feed=self._part(PRIMARY).select(*feed_row),
             secondary_feed=self._part(SECONDARY).select(*feed_row),
-            volume_history=history_rows(self._part(HISTORY), self._layout).join(self.complete, "account", "left_semi"),
+            volume_history=history_rows(histories, self._part(HISTORY), self._layout),
             **self._catalog,
         )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide import scratch
+from termtide.functions.cells import null_if_missing, text_array
 from termtide.functions.text import safe_file_name
 from termtide.layout import STANDARD, Layout
 from termtide.operators import drops, feeds
@@ -13,8 +14,8 @@ from termtide.sinks.outputs import Outputs
 from termtide.sinks.workbooks import SHEET_CAPACITY, write_workbooks
 from termtide.sources import sheets
 from termtide.sources.files import FileTree
-from termtide.workbooks.accounts import SHEET_COLUMNS, SHEET_HEADERS, Accounts, history_rows
-from termtide.workbooks.folders import HISTORY, AccountFiles, locate
+from termtide.workbooks.accounts import SHEET_COLUMNS, SHEET_HEADERS, Accounts, typed_history
+from termtide.workbooks.folders import HISTORY, AccountFiles
 
 
 def refresh_accounts(
@@ -23,11 +24,14 @@ def refresh_accounts(
     """Write each complete account's refreshed history to ``histories/ACCOUNT/``, and return what those files hold."""
     accounts = _checked(source, outputs, layout, strict)
     refreshed = merge_offers(accounts.inputs.history, accounts.inputs.offers).select("account", *SHEET_COLUMNS)
+    # A row of nothing but nulls would vanish from a sheet, so its note spells out that it is missing.
+    is_blank = F.coalesce(*[F.col(name).cast("string") for name in SHEET_COLUMNS]).isNull()
+    refreshed = refreshed.withColumn("note", F.when(is_blank, "N/A").otherwise(F.col("note")))
     tree = FileTree(refreshed.sparkSession, outputs.path("histories"))
     books = _history_books(accounts.complete, F.concat("account", F.lit(f"/{HISTORY}")))
     written = write_workbooks(books, refreshed, tree, ["account"], SHEET_COLUMNS, KEY)
-    # Missing cells were settled on the way in: a keyword that lower-cases to "null" is still a keyword.
-    return history_rows(locate(sheets.decode(written, tree=tree)), Layout(missing_words=("",))).drop("row_no")
+    stored = _read_back(written, tree).withColumn("note", null_if_missing(F.col("note"), layout))
+    return stored.select(F.substring_index("path", "/", 1).alias("account"), *SHEET_COLUMNS)
 
 
 def merge_account_feeds(source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD) -> DataFrame:
@@ -61,16 +65,21 @@ def export_history(history: DataFrame, folder: str, capacity: int = SHEET_CAPACI
     books = _history_books(history.select(*group).distinct(), safe_file_name(*group))
     rows = one_row_per_key(history).select(*SHEET_COLUMNS)
     written = write_workbooks(books, rows, tree, group, SHEET_COLUMNS, KEY, capacity)
-
-    keyword, volume = (F.get("cells", SHEET_COLUMNS.index(name)) for name in ("keywords", "search_volume"))
-    figures = sheets.decode(written, tree=tree).groupBy("path").agg(
-        F.count("row_no").alias("row_count"),
-        (F.count("row_no") - F.count(volume)).alias("null_volumes"),
-        F.sum(volume.cast("long")).alias("total_volume"),
-        F.min_by(keyword, "row_no").alias("first_keyword"),
+    figures = _read_back(written, tree).groupBy("path").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("search_volume")).alias("null_volumes"),
+        F.sum("search_volume").alias("total_volume"),
+        F.min_by("keywords", "row_no").alias("first_keyword"),
     )
-    listed = written.join(figures, "path").select(*written.columns, *figures.columns[1:])
-    return listed.withColumn("path", F.concat(F.lit(f"{tree.uri}/"), "path"))
+    listed = written.join(figures, "path", "left").fillna(0, ["row_count", "null_volumes"])
+    return listed.select(*group, "file_no", F.concat(F.lit(f"{tree.uri}/"), "path").alias("path"), *figures.columns[1:])
+
+
+def _read_back(written: DataFrame, tree: FileTree) -> DataFrame:
+    """The rows of written history workbooks. Only empty cells are null here: a keyword may well be "null"."""
+    cells = [F.get("cells", position).alias(name) for position, name in enumerate(SHEET_COLUMNS)]
+    rows = sheets.decode(written, tree=tree).where(~sheets.is_summary())
+    return typed_history(rows.select("path", "row_no", "date1904", *cells))
 
 
 def _checked(source: AccountFiles, outputs: Outputs, layout: Layout, strict: bool) -> Accounts:
@@ -83,4 +92,4 @@ def _checked(source: AccountFiles, outputs: Outputs, layout: Layout, strict: boo
 
 
 def _history_books(groups: DataFrame, name: Column) -> DataFrame:
-    return groups.withColumns({"name": name, "sheet": F.lit(KEYWORDS_SHEET), "header": F.lit(list(SHEET_HEADERS))})
+    return groups.withColumns({"name": name, "sheet": F.lit(KEYWORDS_SHEET), "header": text_array(SHEET_HEADERS)})

@@ -45,7 +45,8 @@ def import_catalogs(source: AccountFiles, outputs: Outputs) -> DataFrame:
 
 def import_histories(source: AccountFiles, outputs: Outputs) -> DataFrame:
     """Store all readable histories as one table by month, with one row per account and key."""
-    rows = history_rows(_decode_and_report(source, outputs, HISTORY))
+    decoded = _decode_and_report(source, outputs, HISTORY)
+    rows = history_rows(decoded.where(is_summary()), decoded.where(~is_summary()))
     unique = keep_last(rows, ["account", *KEY], ["row_no"], copies=F.count("*"))
     return outputs.history(unique, "account_histories").start(unique).values("row_no")
 
