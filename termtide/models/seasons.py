@@ -26,7 +26,8 @@ def seasonal_profiles(history: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 12) -> DataFrame:
     """Add each profile's k-means ``cluster`` and its ``distance`` to the mean of that cluster's members."""
     profiles = scratch.checkpoint(profiles)
-    if profiles.isEmpty():
+    # k-means needs two different points.
+    if not profiles.agg(F.min("profile") < F.max("profile")).first()[0]:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-4, predictionCol="cluster").fit(points)

@@ -10,8 +10,13 @@ from termtide.schema import DIMS
 
 
 def statement(package: str, name: str) -> str:
-    """The SQL in ``sql/<name>.sql`` of a package, after the shared relations and with ``{dims}`` spelled out."""
-    relations, query = _read("termtide.operators", "relations"), _read(package, name)
+    """The SQL in ``sql/<name>.sql`` of a package, ready to run."""
+    return with_relations(_read(package, name))
+
+
+def with_relations(query: str) -> str:
+    """A query after the shared relations, such as ``feed_rows`` and ``entries``, with ``{dims}`` spelled out."""
+    relations = _read("termtide.operators", "relations")
     return f"WITH {relations}\nSELECT * FROM (\n{query})".replace("{dims}", ", ".join(DIMS))
 
 

@@ -12,8 +12,11 @@ SETTINGS = {
     # One keyword can fill a large part of the catalog: split its join even at the cost of a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for each column expression is slow on 13-column keys.
+    # Plans over 13-column keys are long. These spare Spark tracing, printing and recompiling them over and over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

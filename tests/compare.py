@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from termtide.plain_sql import with_relations
 from termtide.sources.tables import SCHEMAS, table_path
 
 SQL_TYPES = {
@@ -47,6 +48,12 @@ def database(input_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(input_dir: str, query: str) -> list[tuple]:
+    """The rows of a query over the input tables and the shared relations."""
+    with database(input_dir) as connection:
+        return connection.sql(with_relations(query)).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, input_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     with database(input_dir) as connection:
