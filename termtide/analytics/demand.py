@@ -22,7 +22,7 @@ def share_of_search(history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("keyword_count"), F.sum("volume").alias("volume"))
     )
     share = F.try_divide("volume", F.col("total").cast("double"))
-    ranked = rank_and_total(banks, group, "volume")
+    ranked = rank_and_total(banks, group, "volume", "bank")
     return ranked.select(*banks.columns, share.alias("share"), F.col("rank").alias("bank_rank"))
 
 

@@ -7,8 +7,9 @@ from termtide import scratch
 from termtide.functions.text import given
 from termtide.operators.components import components
 from termtide.operators.history import dated_rows
+from termtide.operators.joins import salted_join
 from termtide.operators.keywords import lower_keywords, with_keyword
-from termtide.operators.rows import join_on, keep_last
+from termtide.operators.rows import keep_last
 from termtide.schema import IDENTITY
 
 
@@ -40,7 +41,7 @@ def keyword_families(entries: DataFrame) -> DataFrame:
     translation = F.lower(given("en_translations")).alias("translation")
     links = scratch.checkpoint(with_keyword(entries).select("market", "keywords", translation).distinct())
     roots = components(links.select("keywords", "translation")).withColumnRenamed("node", "keywords")
-    members = (
+    members = scratch.checkpoint(
         links.select("keywords", "market")
         .distinct()
         .join(roots, "keywords", "left")
@@ -51,7 +52,7 @@ def keyword_families(entries: DataFrame) -> DataFrame:
         F.count_distinct("keywords").alias("family_keywords"),
         F.count_distinct("market").alias("family_markets"),
     )
-    return join_on(members.drop("market").distinct(), families, ["root"]).drop("root")
+    return salted_join(members.drop("market").distinct(), families, ["root"], "keywords").drop("root")
 
 
 def bank_renames(history: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def bank_renames(history: DataFrame) -> DataFrame:
     bank_node = F.concat(F.lit("bank "), "bank")
     local_node = F.to_json(F.array("country", "local_name"))
     roots = components(uses.dropna(subset=["country", "local_name"]).select(bank_node, local_node).toDF("bank", "local"))
-    banks = (
+    banks = scratch.checkpoint(
         uses.groupBy("bank")
         .agg(F.min("first_period").alias("first_period"), F.max("last_period").alias("last_period"))
         .withColumn("node", bank_node)
@@ -77,4 +78,5 @@ def bank_renames(history: DataFrame) -> DataFrame:
         F.min_by("bank", F.struct(-F.unix_date("last_period"), "bank")).alias("current_name"),
         F.count("*").alias("group_size"),
     )
-    return join_on(banks, groups, ["root"]).select("bank", "current_name", "group_size", "first_period", "last_period")
+    named = salted_join(banks, groups, ["root"], "bank")
+    return named.select("bank", "current_name", "group_size", "first_period", "last_period")

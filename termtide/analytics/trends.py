@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from termtide import scratch
 from termtide.functions.periods import month_index
 from termtide.operators.history import keyword_volumes, now_and_before
+from termtide.operators.joins import broadcast_if_pinned, join_on, pin_if_small
 from termtide.operators.ranking import top_rows
-from termtide.operators.rows import broadcast_if_pinned, join_on, pin_if_small
 
 MONTH = ["country", "period"]
 

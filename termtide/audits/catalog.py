@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.operators.history import dated_rows
-from termtide.operators.rows import join_on
+from termtide.operators.joins import join_on
 from termtide.schema import DIMS, IDENTITY
 
 

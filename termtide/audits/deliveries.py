@@ -7,7 +7,8 @@ from termtide.functions.periods import header_period
 from termtide.layout import STANDARD, Layout
 from termtide.operators.catalog import is_usable
 from termtide.operators.drops import deliveries, tag_market
-from termtide.operators.update import attach_volumes, entries_per_delivery
+from termtide.operators.joins import join_on
+from termtide.operators.update import entries_per_delivery
 from termtide.schema import DELIVERY, FEEDS, PRIMARY, SECONDARY
 
 
@@ -53,7 +54,7 @@ def coverage(entries: DataFrame, accepted: DataFrame, winners: DataFrame) -> Dat
     """Per delivery, how many catalog entries got a volume from each feed, a blank, or no row at all."""
     # Counting a keyword's entries first leaves one row to join, however many banks track it.
     tracked = entries.groupBy("market", "keywords").count()
-    matched = attach_volumes(entries_per_delivery(tracked, accepted), winners)
+    matched = join_on(entries_per_delivery(tracked, accepted), winners, [*DELIVERY, "keywords"], "left")
     feed, has_volume = F.col("feed"), F.isnotnull("search_volume")
     outcomes = {
         "entries": F.lit(True),

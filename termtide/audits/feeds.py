@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide.operators.feeds import side_by_side
+from termtide.operators.joins import broadcast_if_pinned, pin_if_small, salted_join
 from termtide.operators.keywords import with_keyword
-from termtide.operators.rows import broadcast_if_pinned, join_on, keep_last, pin_if_small
+from termtide.operators.rows import keep_last
 from termtide.schema import DELIVERY, SECONDARY
 
 
@@ -23,7 +24,7 @@ def superseded_rows(feed_rows: DataFrame) -> DataFrame:
         .otherwise("repeat")
     )
     return (
-        join_on(rows, winners, key)
+        salted_join(rows, winners, key, "row_no")
         .where(other_feed | (F.col("row_no") != F.col("winner_row_no")))
         .withColumns({"reason": reason, "erased": F.isnotnull("search_volume") & F.isnull("winner_volume")})
         .drop("folded", "winner_text")
@@ -55,13 +56,14 @@ def disagreement(feed_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def revisions(reported_months: DataFrame) -> DataFrame:
     """The months of a keyword for which the primary vendor reported different volumes over time."""
-    month = ["market", "keywords", "period"]
-    # A window holds one report per drop.
+    month = ["hash", "market", "keywords", "period"]
+    # A window holds one report per drop. Its leading hash spares the sort nearly all text comparisons.
     in_order = Window.partitionBy(*month).orderBy("drop_id", "position")
     volume = F.col("search_volume")
     return (
         with_keyword(reported_months)
         .where(volume.isNotNull())
+        .withColumn("hash", F.xxhash64(*month[1:]))
         .withColumns({"report_no": F.row_number().over(in_order), "before": F.lag(volume).over(in_order)})
         .groupBy(*month)
         .agg(
@@ -74,6 +76,7 @@ def revisions(reported_months: DataFrame) -> DataFrame:
             F.max(volume).alias("max_volume"),
         )
         .where(F.col("changes") > 0)
+        .drop("hash")
     )
 
 

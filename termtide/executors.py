@@ -36,8 +36,11 @@ def _add_sources(archive: zipfile.ZipFile, package: Traversable, prefix: str) ->
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
-def spread(rows: DataFrame, column: str) -> DataFrame:
+def task_count(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal out rows that are small but costly to process, which adaptive execution would leave in a few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, column)
+    return rows.repartition(task_count(rows.sparkSession), *columns)

@@ -19,7 +19,7 @@ def text_array(texts: Iterable[str]) -> Column:
 
 def null_if_missing(cell: Column, layout: Layout = STANDARD) -> Column:
     """The cell's text, or null if it is exactly one of the words for a missing value."""
-    return F.when(~F.array_contains(text_array(layout.missing_words), cell), cell)
+    return F.when(~cell.isin(*layout.missing_words), cell)
 
 
 def cell_at(position: int | Column, layout: Layout = STANDARD) -> Column:
@@ -43,22 +43,20 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def whole_number(cell: Column) -> Column:
-    """A decimal numeral such as ``120``, ``120.0`` or ``1.2e+2`` as a bigint.
+    """A numeral such as ``120``, ``120.0`` or ``1.2e+2`` as a bigint; null for other text, fractions and overflows."""
+    # The lambda keeps the rare forms out of generated code, which they would make too long for the JVM to compile.
+    rare_form = F.transform(F.array(cell), _exact_value)[0]
+    return F.when(cell.rlike(PLAIN_DIGITS), cell.try_cast("long")).otherwise(rare_form)
 
-    Null for other text, for fractions and for values beyond the range. A cast alone would accept
-    padding and drop fractions, so the result must have the same significant digits as the text.
-    """
+
+def _exact_value(cell: Column) -> Column:
+    """A cast alone would accept padding and drop fractions, so the result must have the text's significant digits."""
     digits = _without_outer_zeros(F.regexp_replace(cell, r"[eE].*|[+.-]", ""))
     # Huge exponents are kept from the decimal cast, which would expand them digit by digit.
     plausible = F.abs(cell.try_cast("double")).between(0.5, 1e19)
     value = F.when(plausible, cell.try_cast("decimal(38,0)").try_cast("long"))
     exact = digits == _without_outer_zeros(F.translate(value.cast("string"), "-", ""))
-    return (
-        F.when(cell.rlike(PLAIN_DIGITS), cell.try_cast("long"))
-        .when(~cell.rlike(DECIMAL_NUMERAL), None)
-        .when(digits == "", 0)
-        .when(exact, value)
-    )
+    return F.when(cell.rlike(DECIMAL_NUMERAL), F.when(digits == "", 0).when(exact, value))
 
 
 def rejection_reason(cell: Column) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.functions.text import words
+from termtide.operators.joins import broadcast_if_pinned, pin_if_small, salted_join
 from termtide.operators.keywords import lower_keywords, with_keyword
-from termtide.operators.rows import join_on
 
 # A word's counts are blended with this many made-up keywords that follow the overall label frequencies.
 SMOOTHING = 10.0
@@ -38,11 +38,11 @@ def _suggestions(keywords: DataFrame) -> DataFrame:
     uses = texts.withColumn("word", F.explode(F.array_union(words("keywords"), F.lit([ANY_KEYWORD]))))
     counts = uses.select("word", F.explode("own_labels").alias("label")).groupBy("word", "label").count()
     own = F.size("own_labels") - F.size(F.array_remove("own_labels", F.col("label")))
-    totals = keywords.where(F.isnotnull("label")).groupBy("label").agg(F.count("*").alias("total"))
-    labeled = keywords.where(F.isnotnull("label")).count()
+    totals = pin_if_small(keywords.where(F.isnotnull("label")).groupBy("label").agg(F.count("*").alias("total")))
+    (labeled,) = totals.agg(F.zeroifnull(F.sum("total"))).first()
 
     evidence = (
-        join_on(uses, counts.join(totals, "label"), ["word"])
+        salted_join(uses, counts.join(broadcast_if_pinned(totals), "label"), ["word"], "keywords")
         .withColumns({"count": F.col("count") - own, "total": F.col("total") - own})
         .where(F.col("count") > 0)
         .withColumn("prior", F.col("total") / (labeled - F.size("own_labels")))

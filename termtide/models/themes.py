@@ -1,9 +1,9 @@
 """Themes that run through tracked and untracked keywords, across languages.
 
 1. The catalog's translations teach a glossary, by which every keyword is put into English word by word.
-2. Bank names are dropped, since a theme should hold across banks.
-3. Two neighbouring words that mostly occur together are a phrase, such as "credit card".
-4. A keyword's theme is its first phrase; qualifiers tend to follow. Without one, it is its commonest word.
+2. Words that name a bank or its product line are dropped, since a theme should hold across banks.
+3. Two neighbouring words that often occur together are a phrase, such as "credit card".
+4. A keyword's theme is its first phrase, as qualifiers tend to follow. Without one, it is its commonest word.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.functions.text import given, words
-from termtide.operators.rows import join_on, keep_last
+from termtide.operators.joins import salted_join
+from termtide.operators.rows import keep_last
 
 # How many different keywords it takes to establish a translation, a phrase or a theme.
 MIN_KEYWORDS = 3
-# The least Dice overlap between the uses of two words that are to count as a translation or a phrase.
+# The least Dice overlap between the uses of two words that are to count as a phrase.
 MIN_OVERLAP = 0.15
+# The part of a word's uses that must stand opposite its translation. Below it, the catalog's slips decide.
+MIN_AGREEMENT = 0.5
 
 
 def discover_themes(entries: DataFrame, vocabulary: DataFrame, min_keywords: int = MIN_KEYWORDS) -> DataFrame:
@@ -32,42 +35,48 @@ def discover_themes(entries: DataFrame, vocabulary: DataFrame, min_keywords: int
             F.count_if(~F.col("tracked")).alias("theme_untracked"),
             F.count_distinct("market").alias("theme_markets"),
         )
+        .where(F.col("theme_keywords") >= min_keywords)
     )
-    return join_on(members, themes, ["theme"], "left").select(
-        "market", "keywords", "tracked", "max_volume", *themes.columns
-    )
+    described = salted_join(members, themes, ["theme"], "id", "left")
+    described = described.withColumn("theme", F.when(F.isnotnull("theme_keywords"), F.col("theme")))
+    return described.select("market", "keywords", "tracked", "max_volume", *themes.columns)
 
 
 def learn_glossary(entries: DataFrame, min_keywords: int = MIN_KEYWORDS) -> DataFrame:
-    """For each foreign ``word``, the ``english`` one that stands most reliably at about its place in translations."""
-    pairs = entries.select("keywords", F.lower(given("en_translations")).alias("translation"))
-    pairs = pairs.where(F.col("keywords") != F.col("translation")).distinct()
-    sides = pairs.select(words("keywords").alias("local"), words("translation").alias("translated"))
-    uses = sides.select("*", F.posexplode("local").alias("place", "word"))
+    """For each ``word``, the ``english`` one that stands most reliably at or next to its place in translations."""
+    pairs = entries.select("keywords", F.lower(given("en_translations")).alias("translation")).dropna().distinct()
+    uses = pairs.select(words("keywords").alias("local"), words("translation").alias("translated"))
+    uses = uses.select("*", F.posexplode("local").alias("place", "word"))
     opposite = (F.col("place") * F.size("translated") / F.size("local")).cast("int")
     nearby = F.array_distinct(F.array_compact(F.array(*[F.get("translated", opposite + step) for step in (0, -1, 1)])))
-    together = (
+    candidates = (
         uses.select("word", F.posexplode(nearby).alias("distance", "english"))
         .groupBy("word", "english")
-        .agg(F.count("*").alias("together"), F.count_if(F.col("distance") == 0).alias("aligned"))
-        .where(F.col("together") >= min_keywords)
+        .agg(F.count("*").alias("near"), F.count_if(F.col("distance") == 0).alias("opposite"))
     )
-    local_uses = uses.groupBy("word").agg(F.count("*").alias("local_uses"))
-    english_uses = sides.select(F.explode("translated").alias("english")).groupBy("english").count()
-    overlap = (F.col("together") + F.col("aligned")) / (F.col("local_uses") + F.col("count"))
-    scored = together.join(local_uses, "word").join(english_uses, "english").withColumn("overlap", overlap)
-    return keep_last(scored, ["word"], ["aligned", "overlap", "english"]).select("word", "english")
+    best = keep_last(candidates, ["word"], [F.col("near") + F.col("opposite"), "english"], uses=F.sum("opposite"))
+    reliable = F.col("near") >= F.greatest(F.lit(min_keywords), F.col("uses") * MIN_AGREEMENT)
+    return best.where(reliable).select("word", "english")
 
 
 def _english_terms(keywords: DataFrame, entries: DataFrame, min_keywords: int) -> DataFrame:
-    """``id``, ``place``, ``term`` and the ``next`` term, for each word of each distinct keyword but the bank names."""
-    brands = entries.select(F.explode(F.array("bank", given("local_bank_name"))).alias("name"))
-    brands = brands.select(F.get(words(F.lower("name")), 0).alias("word")).distinct()
-    uses = keywords.select("id", "keywords").distinct().select("id", F.posexplode(words("keywords")).alias("place", "word"))
-    translated = join_on(uses.join(brands, "word", "left_anti"), learn_glossary(entries, min_keywords), ["word"], "left")
+    """``id``, ``place``, ``term`` and the ``next`` term, for the words of each distinct keyword but the brands."""
+    line = words(F.lower(given("bank_specific_name")))
+    names = F.array(*[F.get(words(F.lower(given(name))), 0) for name in ("bank", "local_bank_name")])
+    brands = entries.select(F.explode(F.concat(names, F.coalesce(line, names))).alias("word")).dropna().distinct()
+    glossary = learn_glossary(entries, min_keywords)
+    translated_brands = glossary.join(brands.toDF("english"), "english", "left_semi").select("word")
+    all_brands = brands.union(translated_brands).distinct().withColumn("is_brand", F.lit(True))
+
+    uses = keywords.select("id", "keywords").distinct()
+    uses = uses.select("id", F.posexplode(words("keywords")).alias("place", "word"))
+    terms = (
+        salted_join(uses, glossary.join(all_brands, "word", "full"), ["word"], "id", "left")
+        .where(F.isnull("is_brand"))
+        .select("id", "place", F.coalesce("english", "word").alias("term"))
+    )
     in_order = Window.partitionBy("id").orderBy("place")
     adjacent = F.lead("place").over(in_order) == F.col("place") + 1
-    terms = translated.select("id", "place", F.coalesce("english", "word").alias("term"))
     return terms.withColumn("next", F.when(adjacent, F.lead("term").over(in_order)))
 
 
@@ -81,8 +90,11 @@ def _choose_themes(terms: DataFrame, min_keywords: int) -> DataFrame:
         .join(singles, "term")
         .join(singles.toDF("next", "next_uses"), "next")
         .where(2 * F.col("count") / (F.col("uses") + F.col("next_uses")) >= MIN_OVERLAP)
-        .select("term", "next", F.concat_ws(" ", "term", "next").alias("phrase"))
+        .select("term", "next")
+    )
+    by_phrase = salted_join(terms, phrases, ["term", "next"], "id").select(
+        "id", F.concat_ws(" ", "term", "next").alias("theme"), (-F.col("place")).alias("earliness")
     )
-    candidates = join_on(join_on(terms, singles, ["term"]), phrases, ["term", "next"], "left")
-    merit = F.struct(F.when(F.isnotnull("phrase"), -F.col("place")), "uses", "term")
-    return candidates.groupBy("id").agg(F.max_by(F.coalesce("phrase", "term"), merit).alias("theme"))
+    by_word = salted_join(terms, singles, ["term"], "id").select("id", F.col("term").alias("theme"), "uses")
+    candidates = by_phrase.unionByName(by_word, allowMissingColumns=True)
+    return keep_last(candidates, ["id"], ["earliness", "uses", "theme"]).select("id", "theme")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.executors import ship_package
+from termtide.operators.joins import salted_join
 
 EDGES_IN_MEMORY = 500_000
 
@@ -34,11 +35,12 @@ def components(links: DataFrame) -> DataFrame:
 def large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its smallest neighbour."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    joined = salted_join(edges, smallest, ["root"], "node", "left")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node and its smaller neighbours on the smallest of them."""
+    """Hang each node and its smaller neighbours on the smallest of them. It has at most one per collapsed batch."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from termtide.functions.cells import cell_at, rejection_reason, whole_number
 from termtide.functions.periods import header_period
 from termtide.layout import STANDARD, Layout
+from termtide.operators.joins import broadcast_if_pinned
 from termtide.operators.keywords import lower_keywords
-from termtide.operators.rows import broadcast_if_pinned, keep_last
+from termtide.operators.rows import keep_last
 from termtide.schema import DELIVERY, FEEDS, PRIMARY, SECONDARY, per_account
 
 
@@ -38,7 +39,11 @@ def stack_feeds(primary: DataFrame, secondary: DataFrame, layout: Layout = STAND
 
 def feed_rows(primary: DataFrame, secondary: DataFrame, files: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """The rows of the given files with their file's columns, such as drop and market. Works on streams too."""
-    return stack_feeds(primary, secondary, layout).join(broadcast_if_pinned(files), ["file_id", "feed"])
+    rows = stack_feeds(primary, secondary, layout)
+    if files.isLocal() and (ids := [file.file_id for file in files.select("file_id").collect()]):
+        # The feed tables keep all earlier drops. A range lets Parquet skip them; the join alone would read them.
+        rows = rows.where(F.col("file_id").between(min(ids), max(ids)))
+    return rows.join(broadcast_if_pinned(files), ["file_id", "feed"])
 
 
 def side_by_side(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.cells import cell_at
 from termtide.layout import STANDARD, Layout
+from termtide.operators.joins import broadcast_if_pinned, pin_if_small
 from termtide.schema import column_name
 
 
@@ -25,4 +26,5 @@ def read_by_header(
     """
     places = {column_name(header): (F.array_position("header", header) - 1).cast("int") for header in headers}
     values = {name: F.when(F.col(name) < 0, absent).otherwise(cell_at(F.col(name), layout)) for name in places}
-    return rows.join(sheets.withColumns(places).drop("header"), list(on)).withColumns(values).drop("cells")
+    lookup = broadcast_if_pinned(pin_if_small(sheets.withColumns(places).drop("header")))
+    return rows.join(lookup, list(on)).withColumns(values).drop("cells")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide import scratch
-from termtide.operators.rows import join_on
+from termtide.operators.joins import join_on, salted_join
 
 BAND_BITS = 16
 
@@ -17,12 +17,13 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def rank_and_total(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def rank_and_total(rows: DataFrame, group: Sequence[str], value: str, member: str) -> DataFrame:
     """Add ``rank``, 1 plus the rows of the group with a greater whole-number value, and the group's ``total``.
 
     Ties are counted before anything is sorted, and the distinct values are ranked in bands of 65,536
-    numbers, so no window ever holds a group's rows.
+    numbers, so no window ever holds a group's rows. ``member`` is the column that tells those rows apart.
     """
+    rows = scratch.checkpoint(rows)
     ties = rows.groupBy(*group, value).agg(F.count("*").alias("_ties"))
     ties = ties.withColumn("_band", F.shiftright(value, BAND_BITS))
     bands = ties.groupBy(*group, "_band").agg(
@@ -39,7 +40,7 @@ def rank_and_total(rows: DataFrame, group: Sequence[str], value: str) -> DataFra
     ranks = join_on(ties.withColumn("_within", within_band), bands, [*group, "_band"]).select(
         *group, value, (F.col("_above") + F.col("_within") + 1).alias("rank"), "total"
     )
-    return join_on(rows, ranks, [*group, value])
+    return salted_join(rows, ranks, [*group, value], member)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

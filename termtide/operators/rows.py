@@ -1,15 +1,10 @@
-"""Picking one row per key, and joining on keys that may hold nulls."""
+"""Picking one row per key."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide import scratch
-
-SMALL_ROWS = 50_000
-SMALL_BYTES = 8 << 20
-
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
     """The whole row with the greatest ``order`` per key, and any ``totals`` over all rows of the key.
@@ -41,20 +36,6 @@ def _keep(
     return kept.select(*[name if name in key else f"_kept.{_quoted(name)}" for name in rows.columns], *totals)
 
 
-def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left-sided equi-join in which null equals null. The key columns are the left side's.
-
-    Put the side that repeats keys on the left: adaptive execution then splits a hot key over several tasks.
-    """
-    other = {name: f"_right_{name}" for name in key}
-    equalities = [f"{name} <=> {other[name]}" for name in key]
-    texts = [name for name, kind in left.dtypes if name in key and kind == "string"]
-    if len(texts) > 1:
-        # As in ``_keep``: a merge join sorts far faster by a hash than by texts with common beginnings.
-        equalities.insert(0, f"xxhash64({', '.join(texts)}) = xxhash64({', '.join(map(other.get, texts))})")
-    return left.join(right.withColumnsRenamed(other), F.expr(" AND ".join(equalities)), how).drop(*other.values())
-
-
 def fingerprint(columns: Sequence[str]) -> list[Column]:
     """Two hashes, 128 bits in all, to group by in place of wide columns that the result doesn't show."""
     # A hash skips nulls, so each value is followed by whether it is one.
@@ -62,18 +43,5 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"xxhash64({seed}, {values})").alias(f"_fingerprint_{seed}") for seed in (1, 2)]
 
 
-def pin_if_small(rows: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Settle a lookup table for repeated use: in memory if it proves small, and as a checkpoint if not."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > SMALL_BYTES:
-        return scratch.checkpoint(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
-
-
-def broadcast_if_pinned(rows: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if ``pin_if_small`` checked its size. Any other is left to a shuffle join."""
-    return F.broadcast(rows) if rows.isLocal() else rows
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

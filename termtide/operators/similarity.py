@@ -1,7 +1,7 @@
 """Finding near-equal keywords of a market by equi-joins on signatures, never by comparing all pairs.
 
 Both joins take two tables of distinct ``market`` and ``keywords`` and return ``market``, ``left`` and ``right``.
-Only numbers cross the signature shuffle; the texts are joined back to check each candidate exactly.
+Only numbers cross the signature shuffle; the keywords are joined back to check each candidate exactly.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,33 +9,38 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.functions.text import trigrams
+from termtide.operators.joins import salted_join
 
 # A trigram that more keywords of a market share than this is split further by MinHash bands.
 CROWDED = 300
 BANDS, HASHES_PER_BAND = 12, 4
+# Keeps a pair that lies exactly on the threshold from being lost to floating-point error.
+SLACK = 1e-9
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs that differ by exactly one inserted, deleted or replaced code point."""
+    left, right = _identified(left), _identified(right)
     candidates = _edit_signatures(left, "left", "right").join(_edit_signatures(right, "right", "left"), "signature")
-    return _with_texts(candidates, left, right).where(F.levenshtein("left", "right", 1) == 1)
+    pairs = _joined_back(candidates, left, right).select("left.market", "left.keywords", "right.keywords")
+    return pairs.toDF("market", "left", "right").where(F.levenshtein("left", "right", 1) == 1)
 
 
 def _edit_signatures(keywords: DataFrame, side: str, other_side: str) -> DataFrame:
-    """Signatures that two keywords share only if they are one edit apart, so that every match is a result.
+    """Signatures that two different keywords share only if they are one edit apart, so every match is a result.
 
     After a replacement both are equal without the same position; otherwise the longer one, less one
-    code point, is the shorter one.
+    code point, is the shorter one. Cut 0 stands for the whole keyword.
     """
     cut = F.col("cut")
-    cuts = keywords.withColumn(f"{side}_id", _keyword_id()).withColumn(
-        "cut", F.explode(F.sequence(F.lit(0), F.length("keywords")))
-    )
     rest = F.when(cut == 0, F.col("keywords")).otherwise(F.overlay("keywords", F.lit(""), cut, F.lit(1)))
     as_shorter = F.array(F.xxhash64("rest", F.lit(other_side)))
     as_longer_or_replaced = F.array(F.xxhash64("rest", F.lit(side)), F.xxhash64("rest", cut))
-    return cuts.withColumn("rest", F.xxhash64("market", rest)).select(
-        f"{side}_id", F.explode(F.when(cut == 0, as_shorter).otherwise(as_longer_or_replaced)).alias("signature")
+    signature = F.explode(F.when(cut == 0, as_shorter).otherwise(as_longer_or_replaced))
+    return (
+        keywords.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("keywords"))))
+        .withColumn("rest", F.xxhash64("market", rest))
+        .select(F.col("id").alias(f"{side}_id"), signature.alias("signature"))
     )
 
 
@@ -44,36 +49,60 @@ def trigram_pairs(left: DataFrame, right: DataFrame, threshold: float, crowded:
 
     Such a pair must share one of the few rarest trigrams of each keyword (prefix filtering; Xiao et al.,
     "Efficient Similarity Joins for Near Duplicate Detection", 2008), so joining on those finds them all.
-    Where even such a trigram is crowded, the pair must also share a MinHash band. That keeps the work
-    near linear and misses under 0.2% of the pairs at 0.8, and only of those without a rarer trigram.
+    Where even such a trigram is crowded, the pair must also share a MinHash band. That splits the large
+    groups, and misses under 0.2% of the pairs at 0.8 that share no rarer trigram.
     """
     sides = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
-    signatures = scratch.checkpoint(_prefix_signatures(sides, threshold, crowded))
-    lefts = signatures.where("is_left").select("signature", F.col("id").alias("left_id"), F.col("size").alias("a"))
-    rights = signatures.where("NOT is_left").select("signature", F.col("id").alias("right_id"), F.col("size").alias("b"))
-    candidates = lefts.join(rights, "signature").where(F.least("a", "b") / F.greatest("a", "b") >= threshold)
-    sets = _with_texts(candidates, left, right).withColumns({"a": trigrams("left"), "b": trigrams("right")})
-    similarity = F.try_divide(F.size(F.array_intersect("a", "b")), F.size(F.array_union("a", "b")))
-    return sets.select("market", "left", "right", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
-
-
-def _prefix_signatures(sides: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    pieces = sides.select("market", "is_left", _keyword_id().alias("id"), "keywords")
-    pieces = pieces.withColumn("trigram", F.explode(trigrams("keywords")))
-    tokens = pieces.select("is_left", "id", F.xxhash64("market", "trigram").alias("token"))
-    counted = tokens.join(tokens.groupBy("token").count(), "token")
-    ranked = counted.groupBy("is_left", "id").agg(
-        F.sort_array(F.collect_list(F.struct("count", "token"))).alias("rarest_first")
+    sets = scratch.checkpoint(_token_sets(_identified(sides, "is_left"), threshold, crowded))
+    left, right = sets.where("is_left"), sets.where("NOT is_left")
+
+    one, other = F.col("left"), F.col("right")
+    sizes = one["size"] + other["size"]
+    shared_at_least = sizes * threshold / (1 + threshold) - SLACK
+    # Enough trigrams must remain from the first shared one on, and each differing bit is a trigram not shared.
+    candidates = (
+        _prefix_signatures(left, "left")
+        .join(_prefix_signatures(right, "right"), "signature")
+        .where(F.least(one.remaining, other.remaining) >= shared_at_least)
+        .where(F.bit_count(one.bits.bitwiseXOR(other.bits)) <= sizes - 2 * shared_at_least)
+    )
+    shared = F.size(F.array_intersect(one.tokens, other.tokens))
+    details = ["id", "market", "keywords", "size", "tokens"]
+    return (
+        _joined_back(candidates, left.select(*details), right.select(*details))
+        .select(one.market, one.keywords, other.keywords, shared / (sizes - shared))
+        .toDF("market", "left", "right", "similarity")
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _token_sets(keywords: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """Each keyword's hashed trigrams, rarest first; the length of their ``prefix``; and how many are ``uncrowded``."""
+    tokens = keywords.select("is_left", "id", "market", F.explode(trigrams("keywords")).alias("trigram"))
+    tokens = tokens.select("is_left", "id", F.xxhash64("market", "trigram").alias("token"))
+    sets = (
+        salted_join(tokens, tokens.groupBy("token").count(), ["token"], "id")
+        .groupBy("id", "is_left")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("tokens"),
+            F.count("*").alias("size"),
+            F.count_if(F.col("count") <= crowded).alias("uncrowded"),
+            F.bit_or(F.expr("shiftleft(1L, int(token & 63))")).alias("bits"),
+        )
     )
-    size = F.size("rarest_first")
-    prefix = F.slice("rarest_first", 1, (size - F.ceil(size * threshold - 1e-9) + 1).cast("int"))
-    keywords = ranked.withColumns({"size": size, "prefix": prefix, "tokens": F.col("rarest_first.token")})
-    keywords = keywords.withColumn("bands", F.when(F.array_max("prefix.count") > crowded, _minhash_bands("tokens")))
-    bands = F.when(F.col("count") > crowded, F.col("bands")).otherwise(F.array(F.lit(0).cast("long")))
+    prefix = F.col("size") - F.ceil(F.col("size") * threshold - SLACK) + 1
+    return sets.withColumn("prefix", prefix.cast("int")).join(keywords, ["id", "is_left"])
+
+
+def _prefix_signatures(sets: DataFrame, side: str) -> DataFrame:
+    place, uncrowded = F.col("place"), F.col("uncrowded")
+    bands = F.when(place < uncrowded, F.array(F.lit(0).cast("long"))).otherwise(F.col("bands"))
+    outline = F.struct("size", "bits", (F.col("size") - place).alias("remaining"))
     return (
-        keywords.select("is_left", "id", "size", "bands", F.inline("prefix"))
+        sets.withColumn("bands", F.when(F.col("prefix") > uncrowded, _minhash_bands("tokens")))
+        .select("*", F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("place", "token"))
         .withColumn("band", F.explode(bands))
-        .select("is_left", "id", "size", F.xxhash64("token", "band").alias("signature"))
+        .select(F.col("id").alias(f"{side}_id"), outline.alias(side), F.xxhash64("token", "band").alias("signature"))
     )
 
 
@@ -87,14 +116,13 @@ def _minhash_bands(tokens: str) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), band)
 
 
-def _keyword_id() -> Column:
-    return F.xxhash64("market", "keywords")
-
+def _identified(keywords: DataFrame, *also: str) -> DataFrame:
+    return keywords.select(F.xxhash64("market", "keywords").alias("id"), "market", "keywords", *also)
 
-def _with_texts(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    def texts(keywords: DataFrame, side: str) -> DataFrame:
-        return keywords.select(_keyword_id().alias(f"{side}_id"), "market", F.col("keywords").alias(side))
 
+def _joined_back(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each candidate pair once, with its two rows as the structs ``left`` and ``right``."""
     pairs = candidates.select("left_id", "right_id").distinct()
-    named = pairs.join(texts(left, "left"), "left_id").join(texts(right, "right"), ["right_id", "market"])
-    return named.select("market", "left", "right")
+    for side, rows in (("left", left), ("right", right)):
+        pairs = pairs.join(rows.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side)), f"{side}_id")
+    return pairs.where(F.col("left.market") == F.col("right.market"))

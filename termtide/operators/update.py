@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.operators.drops import deliveries
-from termtide.operators.rows import broadcast_if_pinned, join_on
+from termtide.operators.joins import broadcast_if_pinned, salted_join
 from termtide.schema import DELIVERY, HISTORY_COLUMNS, per_account
 
 
@@ -19,18 +19,15 @@ def entries_per_delivery(entries: DataFrame, accepted: DataFrame) -> DataFrame:
     return entries.withColumnRenamed("row_no", "catalog_row_no").join(months, per_account(entries, "market"))
 
 
-def attach_volumes(stamped: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Left-join feed rows by delivery and keyword: untracked keywords vanish, unreported ones get nulls."""
-    key = per_account(stamped, *DELIVERY, "keywords")
-    matches = volumes.select(*key, "feed", F.col("row_no").alias("feed_row_no"), "search_volume")
-    return join_on(stamped, matches, key, "left")
-
-
 def build_offers(entries: DataFrame, accepted: DataFrame, volumes: DataFrame) -> DataFrame:
     """What the deliveries offer to the history: its columns, and where each row and volume came from.
 
-    ``volumes`` has lower-cased keywords. An entry makes one offer per delivery and matching row of it.
+    ``volumes`` has lower-cased keywords. An entry makes one offer per delivery and matching row of it, or one
+    without a volume if none matches. Rows for untracked keywords vanish.
     """
-    return attach_volumes(entries_per_delivery(entries, accepted), volumes).select(
+    key = per_account(entries, *DELIVERY, "keywords")
+    matches = volumes.select(*key, "feed", F.col("row_no").alias("feed_row_no"), "search_volume")
+    # Nearly every bank tracks the most generic keywords.
+    return salted_join(entries_per_delivery(entries, accepted), matches, key, "catalog_row_no", "left").select(
         *per_account(entries, *DELIVERY), "market_rank", "catalog_row_no", "feed", "feed_row_no", *HISTORY_COLUMNS
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtide.layout import STANDARD, Layout
 from termtide.operators import catalog, drops, feeds, keywords, update
-from termtide.operators.rows import pin_if_small
+from termtide.operators.joins import pin_if_small
 from termtide.sources.tables import read_table, read_whole_table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide.operators import feeds
-from termtide.operators.rows import pin_if_small
+from termtide.operators.joins import pin_if_small
 from termtide.plans.inputs import Inputs
 from termtide.sinks.outputs import Outputs
 

@@ -49,11 +49,8 @@ class HistoryTable:
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The stored rows with their provenance: all of them, or those of some periods, opening no other file."""
-        rows = self._table.read()
-        if periods is not None:
-            wanted = [period.year * 100 + period.month for period in periods]
-            rows = rows.where((F.col("period_year") * 100 + F.col("period_month")).isin(wanted))
-        return rows.drop(*PARTITIONS)
+        months = None if periods is None else [(period.year, period.month) for period in periods]
+        return self._table.read(months).drop(*PARTITIONS)
 
     def values(self, *provenance: str) -> DataFrame:
         """The stored rows with the sheet's values and only the named provenance columns."""

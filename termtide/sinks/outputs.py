@@ -16,6 +16,7 @@ class Outputs:
     """The tables and reports under ``folder``; without one, under a new folder in the shared working space."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
         self.folder = folder or scratch.new_folder(spark, "output")
 
     def path(self, name: str) -> str:

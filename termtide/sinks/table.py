@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termtide.operators.rows import join_on, keep_last
+from termtide.operators.joins import join_on
+from termtide.operators.rows import keep_last
 from termtide.sinks.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -17,6 +18,7 @@ log = logging.getLogger(__name__)
 # Readers skip folders that start with an underscore. A replacement is written under WRITING, moves to
 # READY when it is whole, and leaves the partitions that it displaces under REPLACED.
 WRITING, READY, REPLACED = "_writing", "_ready", "_replaced"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ParquetTable:
@@ -25,7 +27,7 @@ class ParquetTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition_by: Sequence[str] = ()
     ):
-        self.spark, self.path, self.schema = spark, path, schema
+        self.spark, self.path, self.schema = spark, path, schema.toNullable()
         self.key, self.partition_by = list(key), list(partition_by)
         self.folder = Folder(spark, path)
 
@@ -38,25 +40,19 @@ class ParquetTable:
         """Whether a first write has run to its end."""
         return self.folder.exists("_SUCCESS")
 
-    def read(self) -> DataFrame:
-        """The stored rows, including a partition that a stopped replacement had not yet moved into place."""
-        if not self.folder.exists():
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        rows = self._scan(self.path)
-        for partition in self._partitions(READY):
-            if not self.folder.exists(partition):
-                rows = rows.unionByName(self._scan(f"{self.path}/{READY}", partition))
-        return rows
-
-    def read_partitions(self, values: Iterable[tuple]) -> DataFrame:
-        """The rows of the partitions with these values. No other file is opened."""
-        wanted = F.lit(False)
-        for value in values:
-            this = F.lit(True)
-            for name, part in zip(self.partition_by, value, strict=True):
-                this &= F.col(name).eqNullSafe(part)
-            wanted |= this
-        return self.read().where(wanted)
+    def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
+        """All stored rows, or those of the partitions with the given values, without listing any other folder.
+
+        A partition that a stopped replacement has not yet moved into place is read from where it waits.
+        """
+        wanted = None if partitions is None else list(partitions)
+        if wanted is None:
+            in_place = [""] if self.folder.exists() else []
+        else:
+            in_place = self._partitions("", wanted)
+        waiting = [name for name in self._partitions(READY, wanted) if not self.folder.exists(name)]
+        rows = self._scan(self.path, in_place)
+        return rows.union(self._scan(f"{self.path}/{READY}", waiting)) if waiting else rows
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new, and return how many they were."""
@@ -76,7 +72,7 @@ class ParquetTable:
         self.recover()
         touched = rows.select(*self.partition_by).distinct().collect()
         if touched:
-            stored = self.read_partitions(touched).withColumn("_incoming", F.lit(False))
+            stored = self.read(touched).withColumn("_incoming", F.lit(False))
             both = stored.unionByName(rows.withColumn("_incoming", F.lit(True)))
             self.replace_partitions(keep_last(both, self.key, [*order, "_incoming"]).drop("_incoming"))
 
@@ -85,10 +81,8 @@ class ParquetTable:
         self.recover()
         draft = f"{WRITING}/{uuid.uuid4().hex}"
         self._write(rows, f"{self.path}/{draft}")
-        emptied = {tuple(map(str, value)) for value in also_empty}
-        for partition in self._partitions() if emptied else []:
-            if tuple(unquote(level.partition("=")[2]) for level in partition.split("/")) in emptied:
-                self.folder.make(f"{draft}/{partition}")
+        for partition in self._partitions("", also_empty):
+            self.folder.make(f"{draft}/{partition}")
         self.folder.move(draft, READY)
         self.recover()
 
@@ -115,20 +109,26 @@ class ParquetTable:
         log.info("Wrote %d rows to %s", count, self.path)
         return count
 
-    def _scan(self, base: str, partition: str = "") -> DataFrame:
-        files = self.spark.read.schema(self.schema).option("basePath", base).parquet(f"{base}/{partition}")
-        return files.select(*self._columns())
+    def _scan(self, base: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", base)
+        return reader.parquet(*[f"{base}/{name}" for name in folders]).select(*self._columns())
 
     def _columns(self) -> list[str]:
         return [f"`{name}`" for name in self.schema.names]
 
-    def _partitions(self, base: str = "") -> list[str]:
-        found = [""]
+    def _partitions(self, base: str, values: Iterable[tuple] | None = None) -> list[str]:
+        """The partition folders under ``base``: all of them, or those with the given values."""
+        found = {(): ""} if self.folder.exists(base) else {}
         for column in self.partition_by:
-            found = [
-                f"{parent}/{name}".lstrip("/")
-                for parent in found
+            found = {
+                (*outer, unquote(name.partition("=")[2])): f"{parent}/{name}".lstrip("/")
+                for outer, parent in found.items()
                 for name in self.folder.subfolders(f"{base}/{parent}")
                 if name.startswith(f"{column}=")
-            ]
-        return found
+            }
+        if values is None:
+            return list(found.values())
+        wanted = {tuple(NULL_PARTITION if part in (None, "") else str(part) for part in value) for value in values}
+        return [name for value, name in found.items() if value in wanted]

@@ -6,9 +6,10 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
+from itertools import chain
 from string import digits
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 # What foreign, cut-off or inconsistent content raises, at the latest when its rows are read.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, RuntimeError, OSError)
@@ -16,6 +17,7 @@ UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError,
 # Characters that XML can't hold are stored as _xHHHH_.
 ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 MAX_COLUMNS = 16_384
+BLOCK_BYTES = 16_384
 
 
 class Workbook:
@@ -25,10 +27,10 @@ class Workbook:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main = self._links("")["officeDocument"]
         self._parts = self._links(main)
-        settings = [dict(element.attrib) for element, _ in self._elements(main, "workbookPr")]
-        self.date1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
+        book = self._parse(main)
+        self.date1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iterfind("{*}workbookPr"))
         self.sheet_names, self._sheet_parts = [], []
-        for sheet, _ in self._elements(main, "sheet"):
+        for sheet in book.iterfind("{*}sheets/{*}sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             self.sheet_names.append(_unescape(attributes["name"]))
             self._sheet_parts.append(self._parts[attributes["id"]])
@@ -38,7 +40,7 @@ class Workbook:
     def rows(self, sheet_no: int) -> Iterator[tuple[int, list[str | None]]]:
         """The number and cells of each row with text, from column A to its last cell with text."""
         strings, row_no = self._shared_strings, 0
-        for row, space in self._elements(self._sheet_parts[sheet_no], "row"):
+        for row, space in self._stream(self._sheet_parts[sheet_no], "{*}sheetData", "row"):
             row_no = int(row.get("r", row_no + 1))
             cells, position, value_tag = [], -1, space + "v"
             for cell in row.findall(space + "c"):
@@ -66,25 +68,35 @@ class Workbook:
     @cached_property
     def _shared_strings(self) -> list[str]:
         part = self._parts.get("sharedStrings")
-        return [_string(item, space) for item, space in self._elements(part, "si")] if part else []
+        return [_string(item, space) for item, space in self._stream(part, ".", "si")] if part else []
 
     def _links(self, part: str) -> dict[str, str]:
         """The members that a part points to, by the id of each link and by its kind."""
         folder, name = posixpath.split(part)
         links = {}
-        for link, _ in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+        for link in self._parse(posixpath.join(folder, "_rels", f"{name}.rels")):
             member = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"])).lstrip("/")
             links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = member
         return links
 
-    def _elements(self, member: str, name: str) -> Iterator[tuple[Element, str]]:
-        """Stream a member's elements of one name with their namespace, freeing each after use."""
-        suffix = "}" + name
+    def _parse(self, member: str) -> Element:
+        return fromstring(self._archive.read(member))
+
+    def _stream(self, member: str, container: str, name: str) -> Iterator[tuple[Element, str]]:
+        """The items of a long list in a member, with their namespace. Only one block of them is in memory."""
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
         with self._archive.open(member) as stream:
-            for _, element in iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element, element.tag[: -len(name)]
-                    element.clear()
+            for block in chain(iter(partial(stream.read, BLOCK_BYTES), b""), [None]):
+                if block:
+                    parser.feed(block)
+                else:
+                    parser.close()
+                for items in document.iterfind(f"*/{container}"):
+                    # Until the input ends, the last item may be unfinished.
+                    finished, space = items[: -1 if block else None], items.tag[: items.tag.find("}") + 1]
+                    del items[: len(finished)]
+                    yield from ((item, space) for item in finished if item.tag == space + name)
 
 
 def _string(item: Element | None, space: str) -> str:

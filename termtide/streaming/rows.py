@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.operators.history import keyword_volumes
+from termtide.operators.joins import join_on
 from termtide.operators.keywords import lower_keywords, with_keyword
-from termtide.operators.rows import join_on, keep_last
+from termtide.operators.rows import keep_last
 from termtide.plans.inputs import Inputs
 from termtide.schema import DELIVERY, SECONDARY
 from termtide.sinks.outputs import Outputs

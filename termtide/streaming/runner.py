@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from termtide.executors import task_count
 from termtide.sinks.outputs import Outputs
 from termtide.sources.tables import SCHEMAS, table_path
 
 # Spark ignores files that are a week older than the newest it has seen. No delivery is too late here.
 MAX_FILE_AGE = "36500d"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def watch(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
@@ -23,8 +25,11 @@ def watch_table(spark: SparkSession, input_dir: str, name: str, files_per_batch:
 
 def drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     """Process all that has arrived since the last run under this name, then stop."""
-    query = writer.option("checkpointLocation", outputs.path(f"progress/{name}")).trigger(availableNow=True).start()
+    spark, progress_dir = outputs.spark, outputs.path(f"progress/{name}")
+    # Spark would start a task for every new file just to look at its size, and drops are many small files.
+    listing_tasks = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(listing_tasks), task_count(spark)))
     try:
-        query.awaitTermination()
+        writer.option("checkpointLocation", progress_dir).trigger(availableNow=True).start().awaitTermination()
     finally:
-        query.stop()
+        spark.conf.set(LISTING_TASKS, listing_tasks)

@@ -93,7 +93,7 @@ def test_lower_casing_follows_unicode_and_trims_nothing(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text("ab \n\t\x85\xa0　​é́ﬁ理💳", max_size=9), min_size=40))
+@given(st.lists(st.text("ab \n\t\x85\xa0\u3000\u200bé\u0301ﬁ理💳", max_size=9), min_size=40))
 def test_text_functions_agree_with_python(spark, texts):
     loose = text.squeeze_spaces(text.compatibility_form(each()))
     results = evaluate(spark, F.struct(text.words(each()), F.sort_array(text.trigrams(each())), loose), texts)

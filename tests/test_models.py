@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.periods import period_of
 from termtide.models import forecast, grouping, queries
-from termtide.operators.rows import join_on
+from termtide.operators.joins import join_on
 from termtide.plans.inputs import Inputs
 from termtide.schema import REQUIRED_HEADERS
 from termtide.sources.tables import read_history
