@@ -66,7 +66,8 @@ def bank_renames(history: DataFrame) -> DataFrame:
     # Names are linked through a node for their local name, which spares pairing them with each other.
     bank_node = F.concat(F.lit("bank "), "bank")
     local_node = F.to_json(F.array("country", "local_name"))
-    roots = components(uses.dropna(subset=["country", "local_name"]).select(bank_node, local_node).toDF("bank", "local"))
+    links = uses.dropna(subset=["country", "local_name"]).select(bank_node.alias("bank"), local_node.alias("local"))
+    roots = components(links)
     banks = scratch.checkpoint(
         uses.groupBy("bank")
         .agg(F.min("first_period").alias("first_period"), F.max("last_period").alias("last_period"))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.analytics import demand, lineage, series, sketches, trends
-from termtide.plans.inputs import Inputs
+from termtide.plans.inputs import Inputs, read_history
 from termtide.sinks.outputs import Outputs
-from termtide.sources.tables import read_history
 
 
 def share_of_search(spark: SparkSession, input_dir: str) -> DataFrame:

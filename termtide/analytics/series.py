@@ -10,7 +10,8 @@ from termtide.schema import DIMS
 
 def pivot_by_month(history: DataFrame) -> DataFrame:
     """One row per series and year with twelve month columns. The same aggregate drops superseded rows."""
-    months = {f"volume_{name}": F.max_by("search_volume", row_no) for name, row_no in by_calendar_month("row_no").items()}
+    row_numbers = by_calendar_month("row_no")
+    months = {f"volume_{name}": F.max_by("search_volume", row_numbers[name]) for name in MONTHS}
     filled = sum(F.isnotnull(name).cast("int") for name in months)
     return (
         dated_rows(history)

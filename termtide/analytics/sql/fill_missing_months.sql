@@ -8,14 +8,16 @@ framed AS (
         last_value(point IGNORE NULLS) OVER (PARTITION BY series ORDER BY period DESC) AS later
     FROM calendar c
     LEFT JOIN (
-        SELECT series, period, row_no, search_volume, if(search_volume IS NULL, NULL, {'p': period, 'v': search_volume}) AS point
+        SELECT series, period, row_no, search_volume,
+            if(search_volume IS NULL, NULL, {'p': period, 'v': search_volume}) AS point
         FROM observations
     ) USING (series, period)
 )
 SELECT {dims}, period,
     coalesce(
         search_volume,
-        earlier.v + (later.v - earlier.v) * date_diff('month', earlier.p, period) / date_diff('month', earlier.p, later.p)
+        earlier.v + (later.v - earlier.v) * date_diff('month', earlier.p, period)
+            / date_diff('month', earlier.p, later.p)
     ) AS volume,
     CASE WHEN search_volume IS NOT NULL THEN 'known' WHEN row_no IS NOT NULL THEN 'blank' ELSE 'absent' END AS origin
 FROM framed

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT DISTINCT unnest([keywords, lower(en_translations)]) AS one, unnest([lower(en_translations), keywords]) AS other
+    SELECT DISTINCT unnest([keywords, lower(en_translations)]) AS one,
+        unnest([lower(en_translations), keywords]) AS other
     FROM entries WHERE keywords IS NOT NULL AND en_translations <> '-'
 ),
 smallest (phrase, family) USING KEY (phrase) AS (

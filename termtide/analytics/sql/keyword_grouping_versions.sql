@@ -4,13 +4,16 @@ WITH monthly AS (
     FROM history_rows WHERE period IS NOT NULL GROUP BY bank, segment, country, language, lower(keywords), period
 ),
 flagged AS (
-    SELECT *, lag(period) OVER timeline IS NULL OR keywords_grouping IS DISTINCT FROM lag(keywords_grouping) OVER timeline AS starts
+    SELECT *, lag(period) OVER timeline IS NULL
+        OR keywords_grouping IS DISTINCT FROM lag(keywords_grouping) OVER timeline AS starts
     FROM monthly WINDOW timeline AS (PARTITION BY bank, segment, country, language, keywords ORDER BY period)
 ),
 versions AS (
-    SELECT bank, segment, country, language, keywords, version, keywords_grouping, min(period) AS valid_from, count(*) AS months
+    SELECT bank, segment, country, language, keywords, version, keywords_grouping,
+        min(period) AS valid_from, count(*) AS months
     FROM (
-        SELECT *, sum(starts::INT) OVER (PARTITION BY bank, segment, country, language, keywords ORDER BY period)::INT AS version
+        SELECT *, sum(starts::INT)
+            OVER (PARTITION BY bank, segment, country, language, keywords ORDER BY period)::INT AS version
         FROM flagged
     )
     GROUP BY ALL

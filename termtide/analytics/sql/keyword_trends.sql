@@ -1,6 +1,7 @@
 WITH pairs AS (
     SELECT v.*, e.volume AS other, date_diff('month', e.period, v.period) AS age
-    FROM keyword_volumes v JOIN keyword_volumes e ON e.country IS NOT DISTINCT FROM v.country AND e.keywords = v.keywords
+    FROM keyword_volumes v
+    JOIN keyword_volumes e ON e.country IS NOT DISTINCT FROM v.country AND e.keywords = v.keywords
 )
 SELECT country, keywords, period, volume,
     max((volume - other) / other) FILTER (age = 1 AND other > 0) AS month_growth,

@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT coalesce(n.country, b.country) AS country, coalesce(n.period, b.period) AS period, n.volume AS later, b.volume AS earlier
+    SELECT coalesce(n.country, b.country) AS country, coalesce(n.period, b.period) AS period, n.volume AS later,
+        b.volume AS earlier
     FROM keyword_volumes n
     FULL JOIN (SELECT * REPLACE ((period + INTERVAL 1 YEAR)::DATE AS period) FROM keyword_volumes) b
         ON n.country IS NOT DISTINCT FROM b.country AND n.keywords = b.keywords AND n.period = b.period

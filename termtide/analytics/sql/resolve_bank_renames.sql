@@ -9,7 +9,8 @@ local_names AS (
 reached (bank, other) AS (
     SELECT bank, bank FROM banks
     UNION
-    SELECT r.bank, b.bank FROM reached r JOIN local_names a ON a.bank = r.other JOIN local_names b USING (country, local_bank_name)
+    SELECT r.bank, b.bank
+    FROM reached r JOIN local_names a ON a.bank = r.other JOIN local_names b USING (country, local_bank_name)
 )
 SELECT own.bank, first(o.bank ORDER BY o.last_period DESC, o.bank) AS current_name, count(*) AS group_size,
     own.first_period, own.last_period

@@ -4,7 +4,8 @@ WITH leveled AS (
         m.country AS searched_in, keywords, period, search_volume
     FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS level FROM measurements) m
 )
-SELECT level, year, country, segment, keywords_grouping, sum(n)::BIGINT AS observations, sum(total)::BIGINT AS tracked_volume,
+SELECT level, year, country, segment, keywords_grouping,
+    sum(n)::BIGINT AS observations, sum(total)::BIGINT AS tracked_volume,
     count(DISTINCT keywords) AS keyword_count, sum(largest)::BIGINT AS unique_volume
 FROM (
     SELECT * EXCLUDE (search_volume), count(*) AS n, sum(search_volume) AS total, max(search_volume) AS largest

@@ -14,10 +14,8 @@ from termtide.schema import DELIVERY, FEEDS, PRIMARY, SECONDARY
 
 def feed_pairs(files: DataFrame, primary: DataFrame, secondary: DataFrame) -> DataFrame:
     """Per drop and market, which feeds came and how many rows they hold."""
-    sizes = [
-        rows.groupBy("file_id").count().withColumn("feed", F.lit(feed)) for feed, rows in zip(FEEDS, (primary, secondary))
-    ]
-    sized = tag_market(files).join(sizes[0].union(sizes[1]), ["file_id", "feed"], "left")
+    rows = primary.withColumn("feed", F.lit(PRIMARY)).unionByName(secondary.withColumn("feed", F.lit(SECONDARY)))
+    sized = tag_market(files).join(rows.groupBy("file_id", "feed").count(), ["file_id", "feed"], "left")
     facts = {"file_id": F.col("file_id"), "rows": F.zeroifnull("count")}
     columns = {f"{feed}_{name}": F.when(F.col("feed") == feed, fact) for name, fact in facts.items() for feed in FEEDS}
     pairs = sized.groupBy(*DELIVERY).agg(*[F.max(fact).alias(name) for name, fact in columns.items()])

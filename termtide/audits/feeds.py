@@ -87,15 +87,11 @@ def churn(winners: DataFrame, deliveries: DataFrame) -> DataFrame:
         *DELIVERY, F.lag("drop_id").over(of_market).alias("before"), F.lead("drop_id").over(of_market).alias("after")
     )
     listings = Window.partitionBy("market", "keywords").orderBy("drop_id")
-
-    def event(change: str, neighbour: str, listed_in, later: str, earlier: str):
-        happened = F.isnotnull(neighbour) & ~listed_in.over(listings).eqNullSafe(F.col(neighbour))
-        fields = [F.col(later).alias("drop_id"), F.col(earlier).alias("previous_drop_id"), F.lit(change).alias("change")]
-        return F.when(happened, F.struct(*fields))
-
+    gained = F.isnotnull("before") & ~F.lag("drop_id").over(listings).eqNullSafe(F.col("before"))
+    lost = F.isnotnull("after") & ~F.lead("drop_id").over(listings).eqNullSafe(F.col("after"))
     events = F.array(
-        event("gained", "before", F.lag("drop_id"), later="drop_id", earlier="before"),
-        event("lost", "after", F.lead("drop_id"), later="after", earlier="drop_id"),
+        F.when(gained, F.expr("struct(drop_id, before AS previous_drop_id, 'gained' AS change)")),
+        F.when(lost, F.expr("struct(after AS drop_id, drop_id AS previous_drop_id, 'lost' AS change)")),
     )
     return (
         with_keyword(winners)

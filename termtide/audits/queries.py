@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termtide.audits import catalog, deliveries, feeds, history, keywords
 from termtide.operators import drops
 from termtide.plans import refresh
-from termtide.plans.inputs import Inputs
+from termtide.plans.inputs import Inputs, read_history
 from termtide.sinks.outputs import Outputs
-from termtide.sources.tables import read_history
 
 
 def validate_drops(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH series AS (
-    SELECT {dims}, count(market) > 0 AS listed, count(period) AS months, min(period) AS first_period, max(period) AS last_period,
+    SELECT {dims}, count(market) > 0 AS listed, count(period) AS months, min(period) AS first_period,
+        max(period) AS last_period,
         last(search_volume ORDER BY period NULLS FIRST) AS last_volume
     FROM (SELECT {dims}, market FROM entries UNION ALL BY NAME SELECT {dims}, period, search_volume FROM observations)
     GROUP BY {dims}

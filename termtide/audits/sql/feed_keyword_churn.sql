@@ -6,7 +6,8 @@ later AS (
     SELECT s.*, keywords, search_volume FROM steps s JOIN last_rows r ON r.market = s.market AND r.drop_id = s.drop_id
 ),
 earlier AS (
-    SELECT s.*, keywords, search_volume FROM steps s JOIN last_rows r ON r.market = s.market AND r.drop_id = s.previous_drop_id
+    SELECT s.*, keywords, search_volume
+    FROM steps s JOIN last_rows r ON r.market = s.market AND r.drop_id = s.previous_drop_id
 )
 SELECT market, drop_id, keywords, previous_drop_id, change, search_volume
 FROM (

@@ -4,7 +4,8 @@ WITH listed AS (
     SELECT drop_id, market FROM primary_files
 ),
 sizes AS (
-    SELECT market, usable, count(row_no) AS catalog_row_count FROM sheets LEFT JOIN catalog_rows USING (market) GROUP BY ALL
+    SELECT market, usable, count(row_no) AS catalog_row_count
+    FROM sheets LEFT JOIN catalog_rows USING (market) GROUP BY ALL
 )
 SELECT drop_id, market,
     CASE

@@ -1,8 +1,10 @@
 WITH unreported AS (
-    SELECT *, string_split(keywords, '') AS points FROM catalog_keywords ANTI JOIN feed_keywords USING (market, keywords)
+    SELECT *, string_split(keywords, '') AS points
+    FROM catalog_keywords ANTI JOIN feed_keywords USING (market, keywords)
 ),
 untracked AS (
-    SELECT *, string_split(keywords, '') AS points FROM feed_keywords ANTI JOIN catalog_keywords USING (market, keywords)
+    SELECT *, string_split(keywords, '') AS points
+    FROM feed_keywords ANTI JOIN catalog_keywords USING (market, keywords)
 )
 SELECT market, c.keywords AS catalog_keyword, f.keywords AS feed_keyword,
     ['delete', 'replace', 'insert'][len(f.points) - len(c.points) + 2] AS edit, max_volume

@@ -7,7 +7,8 @@ seconds AS (
     FROM visible_files LEFT JOIN secondary_feed USING (file_id) WHERE feed = 'secondary' GROUP BY ALL
 )
 SELECT drop_id, market,
-    CASE WHEN primary_file_id IS NULL THEN 'secondary_only' WHEN secondary_file_id IS NULL THEN 'primary_only' ELSE 'paired'
+    CASE WHEN primary_file_id IS NULL THEN 'secondary_only'
+        WHEN secondary_file_id IS NULL THEN 'primary_only' ELSE 'paired'
     END AS state,
     primary_file_id, secondary_file_id, primary_rows, secondary_rows
 FROM firsts FULL JOIN seconds USING (drop_id, market)

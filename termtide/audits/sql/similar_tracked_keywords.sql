@@ -9,7 +9,8 @@ WITH grams AS (
 uses AS (
     SELECT market, keywords, tracked, len(trigrams) AS size, unnest(trigrams) AS trigram FROM grams
 )
-SELECT market, f.keywords AS feed_keyword, c.keywords AS catalog_keyword, count(*) / (f.size + c.size - count(*)) AS similarity
+SELECT market, f.keywords AS feed_keyword, c.keywords AS catalog_keyword,
+    count(*) / (f.size + c.size - count(*)) AS similarity
 FROM uses f JOIN uses c USING (market, trigram)
 WHERE c.tracked AND NOT f.tracked
 GROUP BY market, f.keywords, c.keywords, f.size, c.size

@@ -34,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input_dir", help="the folder with the input tables or the account folders")
         parameters = inspect.signature(job).parameters
         if "output_dir" in parameters:
-            command.add_argument("output_dir", help="the folder for the job's tables and reports; reuse it between runs")
+            command.add_argument("output_dir", help="the folder for tables and reports; reuse it between runs")
         if "strict" in parameters:
             command.add_argument("--strict", action="store_true", help="stop before any write if a file is faulty")
         if "layout" in parameters:

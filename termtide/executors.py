@@ -1,6 +1,7 @@
 """Preparing work for the executors' Python workers."""
 
 import io
+import threading
 import weakref
 import zipfile
 from importlib.resources import files
@@ -9,23 +10,24 @@ from importlib.resources.abc import Traversable
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide import scratch
-from termtide.sinks.folder import Folder
+from termtide.folder import Folder
 
 _supplied = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in tasks, once per Spark context, whether or not the cluster has it installed."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, files(__package__), __package__)
-    folder, name = scratch.new_folder(spark, "package"), f"{__package__}-tasks.zip"
-    Folder(spark, folder).write(name, content.getvalue())
-    context.addPyFile(f"{folder}/{name}")
-    _supplied.add(context)
+    with _shipping:
+        if spark.sparkContext in _supplied:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_sources(archive, files(__package__), __package__)
+        folder, name = scratch.new_folder(spark, "package"), f"{__package__}-tasks.zip"
+        Folder(spark, folder).write(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder}/{name}")
+        _supplied.add(spark.sparkContext)
 
 
 def _add_sources(archive: zipfile.ZipFile, package: Traversable, prefix: str) -> None:

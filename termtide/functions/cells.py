@@ -62,7 +62,7 @@ def _exact_value(cell: Column) -> Column:
 def rejection_reason(cell: Column) -> Column:
     """Why ``whole_number`` refused a cell: ``not_a_number``, ``fraction`` or ``out_of_range``."""
     before, after, exponent = (F.regexp_extract(cell, DECIMAL_NUMERAL, part) for part in (1, 2, 3))
-    decimals = F.length(F.rtrim(F.concat(before, after), F.lit("0"))) - F.length(before)
+    decimals = F.length(F.regexp_replace(F.reverse(F.concat(before, after)), r"\A0+", "")) - F.length(before)
     return (
         F.when(~cell.rlike(DECIMAL_NUMERAL), "not_a_number")
         .when(decimals > F.coalesce(exponent.try_cast("double"), F.lit(0)), "fraction")

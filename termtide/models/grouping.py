@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide import scratch
-from termtide.functions.text import words
+from termtide.functions.text import text_id, words
 from termtide.operators.joins import broadcast_if_pinned, pin_if_small, salted_join
 from termtide.operators.keywords import lower_keywords, with_keyword
 
@@ -20,8 +20,9 @@ ANY_KEYWORD = ""
 
 def suggest_groupings(entries: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Each market's keywords with their hand-set ``label``, if any, a ``suggested`` one and its ``confidence``."""
-    keywords = scratch.checkpoint(commonest_labels(entries, feed_rows))
-    return keywords.join(_suggestions(keywords), "keywords", "left").select(*keywords.columns, "suggested", "confidence")
+    keywords = scratch.checkpoint(commonest_labels(entries, feed_rows).withColumn("id", text_id("keywords")))
+    suggested = keywords.join(_suggestions(keywords), "id", "left")
+    return suggested.select("market", "keywords", "label", "suggested", "confidence")
 
 
 def commonest_labels(entries: DataFrame, feed_rows: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def commonest_labels(entries: DataFrame, feed_rows: DataFrame) -> DataFrame:
 
 def _suggestions(keywords: DataFrame) -> DataFrame:
     # A keyword has one label per market at most.
-    texts = keywords.groupBy("keywords").agg(F.collect_list("label").alias("own_labels"))
+    texts = scratch.checkpoint(keywords.groupBy("id", "keywords").agg(F.collect_list("label").alias("own_labels")))
     uses = texts.withColumn("word", F.explode(F.array_union(words("keywords"), F.lit([ANY_KEYWORD]))))
     counts = uses.select("word", F.explode("own_labels").alias("label")).groupBy("word", "label").count()
     own = F.size("own_labels") - F.size(F.array_remove("own_labels", F.col("label")))
@@ -42,7 +43,7 @@ def _suggestions(keywords: DataFrame) -> DataFrame:
     (labeled,) = totals.agg(F.zeroifnull(F.sum("total"))).first()
 
     evidence = (
-        salted_join(uses, counts.join(broadcast_if_pinned(totals), "label"), ["word"], "keywords")
+        salted_join(uses, counts.join(broadcast_if_pinned(totals), "label"), ["word"], "id")
         .withColumns({"count": F.col("count") - own, "total": F.col("total") - own})
         .where(F.col("count") > 0)
         .withColumn("prior", F.col("total") / (labeled - F.size("own_labels")))
@@ -52,10 +53,10 @@ def _suggestions(keywords: DataFrame) -> DataFrame:
         F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
     )
     # Decimals add up to the same sum in any order, so close calls always go the same way.
-    scores = evidence.groupBy("keywords", "label").agg(F.sum(term.cast("decimal(12,9)")).cast("double").alias("score"))
-    ranked = scores.groupBy("keywords").agg(
+    scores = evidence.groupBy("id", "label").agg(F.sum(term.cast("decimal(12,9)")).cast("double").alias("score"))
+    ranked = scores.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("cost"), "label"))).alias("ranked")
     )
     best = F.col("ranked")[0]
     odds = F.aggregate("ranked", F.lit(0.0), lambda total, other: total + F.exp(best.cost - other.cost))
-    return ranked.select("keywords", best.label.alias("suggested"), (1 / odds).alias("confidence"))
+    return ranked.select("id", best.label.alias("suggested"), (1 / odds).alias("confidence"))

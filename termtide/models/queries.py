@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.models import calibration, forecast, grouping, seasons, themes
-from termtide.plans.inputs import Inputs
-from termtide.sources.tables import read_history
+from termtide.plans.inputs import Inputs, read_history
 
 
 def calibrate_secondary_feed(spark: SparkSession, input_dir: str) -> DataFrame:

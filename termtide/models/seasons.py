@@ -23,15 +23,19 @@ def seasonal_profiles(history: DataFrame) -> DataFrame:
     return complete.select("country", "keywords", profile.alias("profile"))
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 12) -> DataFrame:
-    """Add each profile's k-means ``cluster`` and its ``distance`` to the mean of that cluster's members."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 6, starts: int = 3) -> DataFrame:
+    """Add each profile's k-means ``cluster`` and its ``distance`` to the mean of that cluster's members.
+
+    A single start can waste its clusters on a few spiked profiles, so the best of several is kept.
+    """
     profiles = scratch.checkpoint(profiles)
     # k-means needs two different points.
     if not profiles.agg(F.min("profile") < F.max("profile")).first()[0]:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-4, predictionCol="cluster").fit(points)
-    assigned = model.transform(points)
+    kmeans = KMeans(k=clusters, maxIter=200, tol=1e-4, predictionCol="cluster")
+    models = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     # The model's centres lag one step behind its assignment, so the means are taken afresh: one row per cluster.
     mean = F.array(*[F.avg(F.col("profile")[place]) for place in range(len(MONTHS))])
     means = F.broadcast(assigned.groupBy("cluster").agg(mean.alias("mean")))

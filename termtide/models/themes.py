@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide import scratch
-from termtide.functions.text import given, words
+from termtide.functions.text import given, text_id, words
 from termtide.operators.joins import salted_join
 from termtide.operators.rows import keep_last
 
@@ -24,7 +24,7 @@ MIN_AGREEMENT = 0.5
 
 def discover_themes(entries: DataFrame, vocabulary: DataFrame, min_keywords: int = MIN_KEYWORDS) -> DataFrame:
     """Each market's keywords with their ``theme``, null if none fits, and that theme's size and reach."""
-    keywords = scratch.checkpoint(vocabulary.withColumn("id", F.unhex(F.md5("keywords"))))
+    keywords = scratch.checkpoint(vocabulary.withColumn("id", text_id("keywords")))
     terms = scratch.checkpoint(_english_terms(keywords, entries, min_keywords))
     members = scratch.checkpoint(keywords.join(_choose_themes(terms, min_keywords), "id", "left"))
     themes = (

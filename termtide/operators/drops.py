@@ -28,7 +28,7 @@ FAULT_MESSAGES = {
 
 
 class FaultyDropError(ValueError):
-    """A strict load met a faulty file and wrote nothing."""
+    """A strict load met a faulty file or cell and wrote nothing."""
 
 
 def is_visible() -> Column:
@@ -102,7 +102,7 @@ def list_faults(inspected: DataFrame) -> DataFrame:
 
 
 def require_sound(faults: DataFrame, examples: int = 20) -> None:
-    """Raise ``FaultyDropError``, naming the first faulty files, unless there are no faults."""
+    """Raise ``FaultyDropError``, with the first few of the faults' ``message``, unless there are none."""
     messages = [row.message for row in faults.select("message").orderBy("message").take(examples)]
     if messages:
         raise FaultyDropError("; ".join(messages))

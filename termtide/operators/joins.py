@@ -31,15 +31,16 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
 def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """``join_on`` for a left side in which one key may hold much of all rows.
 
-    A first pass finds the hot keys with a sketch. Their left rows are dealt out over all tasks by the column
+    A first pass over the keys' hashes finds the hot ones. Their left rows are dealt out over all tasks by the column
     ``spread_by``, and only their right rows are copied to each. Spark's own skew handling goes by compressed
     bytes, in which the near-identical rows of a hot key hardly show.
     """
     tasks = task_count(left.sparkSession)
     key_hash = F.xxhash64(*[F.col(name).cast(kind) for name, kind in left.select(*key).dtypes])
-    commonest = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
-    total, counts = left.agg(F.count("*"), commonest).first()
-    hot = [value for value, count in counts if count >= max(HOT_ROWS, total / tasks / 10)]
+    # The rollup's grand total is the greatest count and comes first.
+    sizes = left.select(key_hash.alias("hash")).rollup("hash").count().orderBy(F.desc("count"), "hash")
+    counts = sizes.where(F.col("count") >= HOT_ROWS).take(1 + MAX_HOT_KEYS)
+    hot = [value for value, count in counts[1:] if count >= counts[0]["count"] / tasks / 10]
     if not hot:
         return join_on(left, right, key, how)
     # Salts land on tasks by hash, so it takes several per task to load them evenly.

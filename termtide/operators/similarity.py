@@ -11,6 +11,8 @@ from termtide import scratch
 from termtide.functions.text import trigrams
 from termtide.operators.joins import salted_join
 
+# The code points per block of an edit signature.
+BLOCK = 64
 # A trigram that more keywords of a market share than this is split further by MinHash bands.
 CROWDED = 300
 BANDS, HASHES_PER_BAND = 12, 4
@@ -30,17 +32,28 @@ def _edit_signatures(keywords: DataFrame, side: str, other_side: str) -> DataFra
     """Signatures that two different keywords share only if they are one edit apart, so every match is a result.
 
     After a replacement both are equal without the same position; otherwise the longer one, less one
-    code point, is the shorter one. Cut 0 stands for the whole keyword.
+    code point, is the shorter one. Cut 0 stands for the whole keyword. Cuts are made within blocks, whose
+    surroundings are hashed once, so that a long keyword isn't copied for each of its positions.
     """
-    cut = F.col("cut")
-    rest = F.when(cut == 0, F.col("keywords")).otherwise(F.overlay("keywords", F.lit(""), cut, F.lit(1)))
-    as_shorter = F.array(F.xxhash64("rest", F.lit(other_side)))
-    as_longer_or_replaced = F.array(F.xxhash64("rest", F.lit(side)), F.xxhash64("rest", cut))
+    start, cut = F.col("start"), F.col("cut")
+
+    def surroundings(width: int) -> Column:
+        return F.xxhash64("market", F.left("keywords", start), F.substr("keywords", start + width + 1))
+
+    blocks = keywords.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("keywords"), F.lit(BLOCK)))).select(
+        F.col("id").alias(f"{side}_id"),
+        F.xxhash64(surroundings(BLOCK), F.substring("keywords", start + 1, BLOCK)).alias("whole"),
+        surroundings(BLOCK + 1).alias("around"),
+        F.substring("keywords", start + 1, BLOCK + 1).alias("block"),
+    )
+    shortened = F.xxhash64("around", F.overlay("block", F.lit(""), cut, F.lit(1)))
+    as_shorter = F.array(F.xxhash64("whole", F.lit(other_side)))
+    as_longer_or_replaced = F.array(F.xxhash64("shortened", F.lit(side)), F.xxhash64("shortened", cut))
     signature = F.explode(F.when(cut == 0, as_shorter).otherwise(as_longer_or_replaced))
     return (
-        keywords.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("keywords"))))
-        .withColumn("rest", F.xxhash64("market", rest))
-        .select(F.col("id").alias(f"{side}_id"), signature.alias("signature"))
+        blocks.withColumn("cut", F.explode(F.sequence(F.lit(0), F.least(F.length("block"), F.lit(BLOCK)))))
+        .withColumn("shortened", F.when(cut > 0, shortened))
+        .select(f"{side}_id", signature.alias("signature"))
     )
 
 

@@ -18,7 +18,8 @@ header_periods AS (
     LEFT JOIN month_numbers ON abbreviation = lower(month)
 ),
 sheets AS (
-    SELECT *, list_has_all(header, ['Bank', 'Segment', 'Keywords Grouping', 'Keywords', 'Country', 'Language']) AS usable
+    SELECT *, list_has_all(header,
+        ['Bank', 'Segment', 'Keywords Grouping', 'Keywords', 'Country', 'Language']) AS usable
     FROM catalog_sheets
 ),
 visible_files AS (
@@ -33,7 +34,8 @@ primary_files AS (
     WHERE feed = 'primary'
 ),
 file_faults AS (
-    SELECT file_id, 'no_keywords_sheet' AS fault FROM visible_files WHERE list_contains(sheet_names, 'Keywords') IS NOT TRUE
+    SELECT file_id, 'no_keywords_sheet' AS fault FROM visible_files
+    WHERE list_contains(sheet_names, 'Keywords') IS NOT TRUE
     UNION ALL
     SELECT file_id, 'too_narrow' FROM visible_files
     WHERE coalesce(len(header), 0) < CASE WHEN feed = 'primary' THEN 14 WHEN paired THEN 5 END
@@ -73,7 +75,8 @@ numerals AS (
 ),
 volume_cells AS (
     SELECT cell,
-        CASE WHEN problem IS NULL THEN try_cast(sign || '0' || digits || repeat('0', least(abs(zeros), 18)::INT) AS BIGINT)
+        CASE WHEN problem IS NULL
+            THEN try_cast(sign || '0' || digits || repeat('0', least(abs(zeros), 18)::INT) AS BIGINT)
         END AS search_volume,
         CASE WHEN search_volume IS NULL THEN coalesce(problem, 'out_of_range') END AS reason
     FROM numerals
@@ -124,7 +127,8 @@ entries AS (
             ],
             lambda title: CASE
                 WHEN NOT list_contains(header, title) THEN '-'
-                WHEN NOT list_contains(missing, cells[list_position(header, title)]) THEN cells[list_position(header, title)]
+                WHEN NOT list_contains(missing, cells[list_position(header, title)])
+                    THEN cells[list_position(header, title)]
             END
         ) AS v
         FROM catalog_rows JOIN (SELECT *, (SELECT list(word) FROM missing_words) AS missing FROM sheets) USING (market)
@@ -143,7 +147,8 @@ monthly_update AS (
         e.* EXCLUDE (market, row_no, written), d.month, d.year, d.period AS date, r.search_volume
     FROM deliveries d
     JOIN entries e ON e.market = d.market
-    LEFT JOIN merged_rows r ON r.drop_id = d.drop_id AND r.market = d.market AND r.keywords IS NOT DISTINCT FROM e.keywords
+    LEFT JOIN merged_rows r ON r.drop_id = d.drop_id AND r.market = d.market
+        AND r.keywords IS NOT DISTINCT FROM e.keywords
 ),
 offers AS (
     SELECT * FROM monthly_update
@@ -171,7 +176,8 @@ observations AS (
     QUALIFY row_number() OVER (PARTITION BY series, period ORDER BY row_no DESC) = 1
 ),
 measurements AS (
-    SELECT * REPLACE (lower(keywords) AS keywords) FROM observations WHERE keywords IS NOT NULL AND search_volume IS NOT NULL
+    SELECT * REPLACE (lower(keywords) AS keywords) FROM observations
+    WHERE keywords IS NOT NULL AND search_volume IS NOT NULL
 ),
 keyword_volumes AS (
     SELECT country, keywords, period, max(search_volume) AS volume FROM measurements GROUP BY ALL

@@ -6,10 +6,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide.folder import Folder
 from termtide.layout import STANDARD, Layout
 from termtide.operators import catalog, drops, feeds, keywords, update
 from termtide.operators.joins import pin_if_small
-from termtide.sources.tables import read_table, read_whole_table
+from termtide.sinks.history_table import HistoryTable
+from termtide.sinks.outputs import HISTORY
+from termtide.sources.tables import has_table, read_table, read_whole_table
+
+
+def read_history(spark: SparkSession, folder: str, extra_columns: bool = False) -> DataFrame:
+    """A folder's hand-kept history or, if it has none, the history that a refresh has stored there."""
+    if not has_table(spark, folder, "volume_history") and Folder(spark, folder).exists(HISTORY):
+        return HistoryTable.open(spark, f"{folder}/{HISTORY}").as_sheet()
+    return (read_whole_table if extra_columns else read_table)(spark, folder, "volume_history")
 
 
 class Inputs:
@@ -24,8 +34,9 @@ class Inputs:
         """The tables of an input folder. The history keeps any columns that were added to it by hand."""
 
         def table(name: str) -> DataFrame:
-            read = read_whole_table if name == "volume_history" else read_table
-            return read(spark, input_dir, name)
+            if name == "volume_history":
+                return read_history(spark, input_dir, extra_columns=True)
+            return read_table(spark, input_dir, name)
 
         return cls(table, layout)
 

@@ -6,6 +6,7 @@ Jobs write under ``output_dir``, or without one under a new folder in the shared
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.layout import STANDARD, Layout
+from termtide.operators.history import one_row_per_key
 from termtide.plans import refresh, repairs
 from termtide.plans.catch_up import catch_up
 from termtide.plans.inputs import Inputs
@@ -50,7 +51,8 @@ def write_by_market(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def import_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take over a hand-kept history as a table by month: one row per key, plain dates, extra columns kept."""
-    return Outputs(spark, output_dir).history(Inputs.read(spark, input_dir).history).start().values("row_no")
+    sheet = Inputs.read(spark, input_dir).history
+    return Outputs(spark, output_dir).history(sheet).add_missing(one_row_per_key(sheet)).values("row_no")
 
 
 def restate_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The monthly refresh: check the drops, reconcile the feeds, match the catalog, add to the history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termtide.operators import drops, feeds, update
 from termtide.operators.history import merge_offers
@@ -11,12 +12,17 @@ from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import Outputs
 
 
-def check_drops(inputs: Inputs, outputs: Outputs, strict: bool = False) -> None:
-    """Report every faulty file. If ``strict``, raise instead, so that nothing at all is written."""
-    if strict:
-        drops.require_sound(inputs.faults)
-    else:
-        outputs.report("drop_faults", inputs.faults)
+def check_drops(inputs: Inputs, outputs: Outputs) -> None:
+    """Report every faulty file."""
+    outputs.report("drop_faults", inputs.faults)
+
+
+def require_clean(inputs: Inputs) -> None:
+    """Raise ``FaultyDropError`` if any file is faulty or any volume is malformed."""
+    drops.require_sound(inputs.faults)
+    complaint = "row %s of the %s file for %s in drop %s has the volume '%s'"
+    message = F.format_string(complaint, "row_no", "feed", "market", "drop_id", "cell")
+    drops.require_sound(feeds.malformed_volumes(inputs.feed_rows).select(message.alias("message")))
 
 
 def quarantine(inputs: Inputs, outputs: Outputs) -> DataFrame:
@@ -55,12 +61,14 @@ def store_history(inputs: Inputs, outputs: Outputs) -> HistoryTable:
     if history.is_started():
         history.start().load(inputs.offers, inputs.periods)
     else:
-        history.start(merge_offers(inputs.history, inputs.offers))
+        history.add_missing(merge_offers(inputs.history, inputs.offers))
     return history
 
 
 def refresh(inputs: Inputs, outputs: Outputs, strict: bool = False) -> DataFrame:
     """Check the drops, report what is wrong with them, load the sound ones and return the stored history."""
-    check_drops(inputs, outputs, strict)
+    if strict:
+        require_clean(inputs)
+    check_drops(inputs, outputs)
     quarantine(inputs, outputs)
     return store_history(inputs, outputs).values()

@@ -1,6 +1,7 @@
 WITH folded AS (
     SELECT h.* REPLACE (
-        lower(keywords) AS keywords, coalesce(strftime(make_date(2000, month_no, 1), '%b'), month) AS month, date::DATE AS date
+        lower(keywords) AS keywords, coalesce(strftime(make_date(2000, month_no, 1), '%b'), month) AS month,
+            date::DATE AS date
     ), to_json([h.keywords, h.month])::VARCHAR AS spelling
     FROM volume_history h LEFT JOIN month_numbers ON abbreviation = lower(month)
 )

@@ -1,5 +1,6 @@
 WITH labels AS (
-    SELECT {dims}, to_json([{dims}])::VARCHAR AS series, to_json([bank, segment, country, language, keywords])::VARCHAR AS id
+    SELECT {dims}, to_json([{dims}])::VARCHAR AS series,
+        to_json([bank, segment, country, language, keywords])::VARCHAR AS id
     FROM entries QUALIFY row_number() OVER (PARTITION BY id ORDER BY market DESC, row_no DESC) = 1
 ),
 observed AS (

@@ -6,7 +6,8 @@ kept AS (
     SELECT * EXCLUDE (row_no), to_json([{dims}, month, year::VARCHAR])::VARCHAR AS id FROM stored
 )
 SELECT k.* EXCLUDE (id) REPLACE (coalesce(c.search_volume, k.search_volume) AS search_volume),
-    CASE WHEN coalesce(c.search_volume, k.search_volume) IS DISTINCT FROM k.search_volume THEN 'updated' ELSE 'unchanged'
+    CASE WHEN coalesce(c.search_volume, k.search_volume) IS DISTINCT FROM k.search_volume THEN 'updated'
+        ELSE 'unchanged'
     END AS action,
     k.search_volume AS previous_volume
 FROM kept k LEFT JOIN chosen c USING (id)

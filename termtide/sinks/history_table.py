@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.periods import period_of
@@ -15,6 +15,8 @@ from termtide.sinks.table import ParquetTable
 # ``month`` and ``year`` stay in the files exactly as written. The folders are named after the period
 # that they give, so that Dec and DEC lie together, and all rows without a period share folder 0/0.
 PARTITIONS = ("period_year", "period_month")
+# A load of at most this many months is written by the tasks that hold its rows, without a further shuffle.
+FEW_MONTHS = 3
 
 # Where a stored row came from: a row of the hand-kept sheet, or a delivery and the load that added it.
 PROVENANCE = {
@@ -36,15 +38,24 @@ class HistoryTable:
         self._types = {**dict(plain_dates(sheet).dtypes), **PROVENANCE, "drop_id": drop_id_type}
         self._table = ParquetTable.for_rows(self._storable(plain_dates(sheet)), path, self.key, PARTITIONS)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "HistoryTable":
+        """A table that holds rows already, with the columns that it was stored with."""
+        stored = spark.read.parquet(path).drop(*PARTITIONS)
+        return cls(path, stored, dict(stored.dtypes)["drop_id"])
+
     def is_started(self) -> bool:
         """Whether the table holds all of its first rows."""
         return self._table.is_written()
 
-    def start(self, rows: DataFrame | None = None) -> "HistoryTable":
-        """Get ready to write: finish what a stopped run left, and fill a new table with the sheet or with ``rows``."""
+    def start(self) -> "HistoryTable":
+        """Get ready to write: finish what a stopped run left, and fill a new table from the sheet."""
         self._table.recover()
-        if not self.is_started():
-            self._table.insert_missing(self._storable(one_row_per_key(self.sheet) if rows is None else rows))
+        return self if self.is_started() else self.add_missing(one_row_per_key(self.sheet))
+
+    def add_missing(self, rows: DataFrame) -> "HistoryTable":
+        """Add those of the rows, one per key and of any months, whose key isn't stored."""
+        self._table.insert_missing(self._storable(rows))
         return self
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
@@ -61,10 +72,11 @@ class HistoryTable:
         row_no = F.coalesce("row_no", F.bitwise_not("drop_id"))
         return self.read().withColumn("row_no", row_no).drop(*(PROVENANCE.keys() - {"row_no"}))
 
-    def append(self, rows: DataFrame, periods: Iterable[date]) -> DataFrame:
+    def append(self, rows: DataFrame, periods: list[date]) -> DataFrame:
         """Store rows with new keys, all within ``periods``, and return them as stored."""
         load_id = uuid.uuid4().hex
-        self._table.append(self._storable(rows.withColumn("load_id", F.lit(load_id))))
+        stamped = self._storable(rows.withColumn("load_id", F.lit(load_id)))
+        self._table.append(stamped, rebalance=len(periods) > FEW_MONTHS)
         return self.read(periods).where(F.col("load_id") == load_id)
 
     def load(self, offers: DataFrame, periods: list[date]) -> DataFrame:

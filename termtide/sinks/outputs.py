@@ -11,6 +11,8 @@ from termtide.sinks.table import ParquetTable
 
 log = logging.getLogger(__name__)
 
+HISTORY = "history"
+
 
 class Outputs:
     """The tables and reports under ``folder``; without one, under a new folder in the shared working space."""
@@ -22,7 +24,7 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def history(self, sheet: DataFrame, name: str = "history", **options: str) -> HistoryTable:
+    def history(self, sheet: DataFrame, name: str = HISTORY, **options: str) -> HistoryTable:
         """The stored history that goes on from a hand-kept one."""
         return HistoryTable(self.path(name), sheet, **options)
 

@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termtide.folder import Folder
 from termtide.operators.joins import join_on
 from termtide.operators.rows import keep_last
-from termtide.sinks.folder import Folder
 
 log = logging.getLogger(__name__)
 
 # Readers skip folders that start with an underscore. A replacement is written under WRITING, moves to
 # READY when it is whole, and leaves the partitions that it displaces under REPLACED.
 WRITING, READY, REPLACED = "_writing", "_ready", "_replaced"
+# Where Spark's finished tasks wait for their job. The next append would commit them along with its own rows.
+UNCOMMITTED = "_temporary"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -54,10 +56,13 @@ class ParquetTable:
         rows = self._scan(self.path, in_place)
         return rows.union(self._scan(f"{self.path}/{READY}", waiting)) if waiting else rows
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows whose keys are known to be new, and return how many they were."""
+    def append(self, rows: DataFrame, rebalance: bool = True) -> int:
+        """Add rows whose keys are known to be new, and return how many they were.
+
+        Rebalancing costs a shuffle, but spares each task writing a small file into every partition.
+        """
         self.recover()
-        return self._write(rows, self.path)
+        return self._write(rows, self.path, rebalance)
 
     def insert_missing(self, rows: DataFrame) -> int:
         """Add the rows whose key isn't stored. Repeating this completes a stopped write and doubles nothing."""
@@ -87,21 +92,22 @@ class ParquetTable:
         self.recover()
 
     def recover(self) -> None:
-        """Move a fully written replacement into place, starting from wherever an earlier attempt stopped."""
+        """Shelve what a killed append left, and move a fully written replacement the rest of the way into place."""
+        shelf = f"{REPLACED}/{uuid.uuid4().hex}"
+        if self.folder.exists(UNCOMMITTED):
+            self.folder.move(UNCOMMITTED, f"{shelf}/{UNCOMMITTED}")
         if not self.folder.exists(READY):
             return
-        shelf = f"{REPLACED}/{uuid.uuid4().hex}"
         for partition in self._partitions(READY):
             if self.folder.exists(partition):
                 self.folder.move(partition, f"{shelf}/{partition}")
             self.folder.move(f"{READY}/{partition}", partition)
         self.folder.move(READY, f"{shelf}/{READY}")
 
-    def _write(self, rows: DataFrame, path: str) -> int:
+    def _write(self, rows: DataFrame, path: str, rebalance: bool = True) -> int:
         written = Observation()
         rows = rows.select(*self._columns())
-        if self.partition_by:
-            # Rebalancing gathers each partition into few files and splits the large ones over many tasks.
+        if rebalance and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.mode("append").partitionBy(*self.partition_by).parquet(path)

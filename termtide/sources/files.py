@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.executors import ship_package, spread
-from termtide.sinks.folder import Folder
+from termtide.folder import Folder
 
 LISTING = pa.schema([("path", pa.string()), ("size_bytes", pa.int64())])
 # Arrow's names for the schemes that Hadoop spells differently.
@@ -39,13 +39,17 @@ class FileTree:
         """Write under a hidden name, then rename: readers and repeated tasks only ever see a whole file."""
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} does not name a file inside {self.uri}")
-        parent = posixpath.dirname(path)
-        draft = posixpath.join(parent, f".{uuid.uuid4().hex}.part")
-        self._files.base_fs.create_dir(posixpath.join(self._files.base_path, parent))
+        draft = posixpath.join(self._make_parent(path), f".{uuid.uuid4().hex}.part")
         with self._files.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         self._files.move(draft, path)
 
+    def move(self, path: str, target: str) -> None:
+        """Rename a file, unless an earlier attempt of the task already has."""
+        if self._files.get_file_info(path).is_file:
+            self._make_parent(target)
+            self._files.move(path, target)
+
     def walk(self, path: str, levels: int | None) -> Iterator[dict]:
         """The files at or under a path. Folders that lie ``levels`` deep are not entered, but named without a size."""
         yield from self._walk(path, self._files.get_file_info(path), levels)
@@ -57,6 +61,11 @@ class FileTree:
             for child in self._files.get_file_info(fs.FileSelector(path)):
                 yield from self._walk(child.path, child, levels and levels - 1)
 
+    def _make_parent(self, path: str) -> str:
+        parent = posixpath.dirname(path)
+        self._files.base_fs.create_dir(posixpath.join(self._files.base_path, parent))
+        return parent
+
     @property
     def _files(self) -> fs.SubTreeFileSystem:
         if self._opened is None:

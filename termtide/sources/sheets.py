@@ -54,8 +54,11 @@ def decode(
                     decoded = [_summary(path=path)]
                 yield from decoded
 
+    def decode_in_full_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _filled_up(decode_files(batches))
+
     requests = files.select("path", F.lit(sheet).alias("wanted"), *([] if tree else ["content"]))
-    return spread(requests, "path").mapInArrow(decode_files, from_arrow_schema(SHEET_ROWS))
+    return spread(requests, "path").mapInArrow(decode_in_full_batches, from_arrow_schema(SHEET_ROWS))
 
 
 def is_summary() -> Column:
@@ -90,5 +93,18 @@ def _workbook_batches(path: str, book: xlsx.Workbook, wanted: str, with_rows: bo
         yield _summary(**about, sheet_names=names, row_count=row_count)
 
 
+def _filled_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the batches of small workbooks, since Spark pays for each batch that it receives."""
+    pending, rows = [], 0
+    for batch in batches:
+        pending.append(batch)
+        rows += len(batch)
+        if rows >= ROWS_PER_BATCH:
+            yield pa.concat_batches(pending)
+            pending, rows = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def _summary(**facts) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array([facts], pa.struct(SHEET_ROWS)))

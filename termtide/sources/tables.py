@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide.folder import Folder
 from termtide.schema import DIMS
 
 FEED_ROWS = "file_id bigint, row_no bigint, cells array<string>"
@@ -29,9 +30,8 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
 
 
-def read_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The standard columns of the hand-kept history."""
-    return read_table(spark, input_dir, "volume_history")
+def has_table(spark: SparkSession, input_dir: str, name: str) -> bool:
+    return Folder(spark, table_path(input_dir, name)).exists()
 
 
 def read_whole_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

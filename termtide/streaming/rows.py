@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.operators.history import keyword_volumes
-from termtide.operators.joins import join_on
+from termtide.operators.joins import broadcast_if_pinned, join_on, pin_if_small
 from termtide.operators.keywords import lower_keywords, with_keyword
 from termtide.operators.rows import keep_last
 from termtide.plans.inputs import Inputs
@@ -81,15 +81,14 @@ def volume_alerts(inputs: Inputs, outputs: Outputs, factor: int = 3) -> DataFram
 
 def baselines(inputs: Inputs) -> DataFrame:
     """Per market, tracked keyword, country and delivered period, the ``total`` and ``months`` of the year before."""
-    delivered = F.array(*map(F.lit, inputs.periods)).cast("array<date>")
-
-    def looking_back_at(period):
-        return F.filter(delivered, lambda later: F.months_between(later, period).between(1, BASELINE_MONTHS))
-
+    back = F.explode(F.sequence(F.lit(1), F.lit(BASELINE_MONTHS)))
+    look_backs = inputs.deliveries.select(F.col("period").alias("delivered")).distinct().withColumn("back", back)
+    look_backs = look_backs.select("delivered", F.add_months("delivered", -F.col("back")).alias("period"))
+    years = sorted({period.year - earlier for period in inputs.periods for earlier in (0, 1)})
     totals = (
-        keyword_volumes(inputs.history)
-        .select("country", "keywords", "volume", F.explode(looking_back_at("period")).alias("period"))
-        .groupBy("country", "keywords", "period")
+        keyword_volumes(inputs.history.where(F.col("year").isin(years)))
+        .join(broadcast_if_pinned(pin_if_small(look_backs)), "period")
+        .groupBy("country", "keywords", F.col("delivered").alias("period"))
         .agg(F.sum(F.col("volume").cast("decimal(19,0)")).alias("total"), F.count("*").cast("byte").alias("months"))
         .where((F.col("months") >= MIN_BASELINE_MONTHS) & (F.col("total") > 0))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide import scratch
-from termtide.functions.cells import lacking_headers, whole_number
+from termtide.functions.cells import lacking_headers, text_array, whole_number
 from termtide.functions.periods import date_from_serial
 from termtide.layout import STANDARD, Layout
 from termtide.operators import drops
@@ -24,7 +24,8 @@ SUMMARY = "summary"
 def history_rows(summaries: DataFrame, rows: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """The typed rows of the decoded history sheets that have all their headers, in whatever order."""
     sheets = summaries.where(_has_history_headers()).select("path", "header", "date1904")
-    texts = read_by_header(sheets, rows.select("path", "account", "row_no", "cells"), ["path"], SHEET_HEADERS, None, layout)
+    rows = rows.select("path", "account", "row_no", "cells")
+    texts = read_by_header(sheets, rows, ["path"], SHEET_HEADERS, layout=layout)
     return typed_history(texts).drop("path", "date1904")
 
 
@@ -72,12 +73,12 @@ class Accounts:
     @cached_property
     def faults(self) -> DataFrame:
         """One row per path and fault, over all accounts."""
-        return describe_faults(self._account_files.drop("role").unionByName(self._feed_faults()))
+        return describe_faults(self._account_files.unionByName(self._absent_files()).unionByName(self._feed_faults()))
 
     @cached_property
     def complete(self) -> DataFrame:
         """The names of the complete accounts."""
-        sound = self._part(SUMMARY).where((F.col("role") != FEED) & (F.col("sheet_no") == 0) & file_fault().isNull())
+        sound = self._account_files.where(F.isnull("fault"))
         return sound.groupBy("account").count().where(F.col("count") == len(ACCOUNT_FILES)).select("account")
 
     @cached_property
@@ -105,14 +106,14 @@ class Accounts:
 
     @cached_property
     def _account_files(self) -> DataFrame:
-        """Every account's catalog and history, existing or not, with its fault or null."""
-        wanted = F.explode(F.create_map(*[F.lit(text) for pair in ACCOUNT_FILES.items() for text in pair]))
-        expected = self._names.select("account", wanted.alias("role", "name"))
-        expected = expected.select(F.concat_ws("/", "account", "name").alias("path"), "account", "role")
-        found = self._part(SUMMARY).where((F.col("role") != FEED) & (F.zeroifnull("sheet_no") == 0))
-        checked = expected.join(found.select("path", F.struct(file_fault().alias("fault")).alias("found")), "path", "left")
-        fault = F.when(F.isnull("found"), "absent").otherwise(F.col("found.fault"))
-        return checked.withColumn("fault", fault).drop("found")
+        """The catalogs and histories that exist, each with its ``fault`` or null."""
+        first_sheets = self._part(SUMMARY).where((F.col("role") != FEED) & (F.zeroifnull("sheet_no") == 0))
+        return first_sheets.select("path", "account", file_fault().alias("fault"))
+
+    def _absent_files(self) -> DataFrame:
+        names = self._names.withColumn("name", F.explode(text_array(ACCOUNT_FILES.values())))
+        expected = names.select(F.concat_ws("/", "account", "name").alias("path"), "account")
+        return expected.join(self._account_files, "path", "left_anti").withColumn("fault", F.lit("absent"))
 
     def _feed_faults(self) -> DataFrame:
         """An unreadable file has no other fault, and none is blamed for a catalog that can't be read."""

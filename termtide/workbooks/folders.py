@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.operators import drops
-from termtide.sinks.folder import Folder
 from termtide.sources import sheets
 from termtide.sources.files import FileTree, list_files
-from termtide.sources.tables import read_table, table_path
+from termtide.sources.tables import has_table, read_table
 
 CATALOG, HISTORY, FEED = "catalog", "history", "feed"
 ACCOUNT_FILES = {CATALOG: "catalog.xlsx", HISTORY: "history.xlsx"}
@@ -50,7 +49,7 @@ class AccountFiles:
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str) -> "AccountFiles":
         """The folder's table ``workbooks`` if it has one; else the account folders inside it."""
-        if Folder(spark, table_path(input_dir, "workbooks")).exists():
+        if has_table(spark, input_dir, "workbooks"):
             size = F.length("content").cast("long")
             return cls(read_table(spark, input_dir, "workbooks").withColumn("size_bytes", size))
         tree = FileTree(spark, input_dir)
@@ -64,7 +63,7 @@ class AccountFiles:
         )
 
     def decode(self, *roles: str, sheet: Column | str | None = None, with_rows: bool = True) -> DataFrame:
-        """Decode the files with these roles; unless ``sheet`` is given, all sheets of a catalog and the first of others."""
+        """Decode the files with these roles: by default all sheets of a catalog, and the first of any other."""
         if sheet is None:
             sheet = F.when(F.col("role") == CATALOG, sheets.ALL_SHEETS).otherwise(sheets.FIRST_SHEET)
         return sheets.decode(locate(self.files).where(F.col("role").isin(*roles)), sheet, self.tree, with_rows)

@@ -4,19 +4,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide import scratch
+from termtide.folder import Folder
 from termtide.functions.cells import null_if_missing, text_array
 from termtide.functions.text import safe_file_name
 from termtide.layout import STANDARD, Layout
 from termtide.operators import drops, feeds
 from termtide.operators.history import merge_offers, one_row_per_key
-from termtide.schema import DELIVERY, KEY, KEYWORDS_HEADER, KEYWORDS_SHEET, SECONDARY
+from termtide.plans.refresh import require_clean
+from termtide.schema import DELIVERY, HISTORY_COLUMNS, KEY, KEYWORDS_HEADER, KEYWORDS_SHEET, SECONDARY
 from termtide.sinks.outputs import Outputs
-from termtide.sinks.workbooks import SHEET_CAPACITY, write_workbooks
+from termtide.sinks.workbooks import SHEET_CAPACITY, set_aside, write_workbooks
 from termtide.sources import sheets
-from termtide.sources.files import FileTree
+from termtide.sources.files import FileTree, list_files
 from termtide.workbooks.accounts import SHEET_COLUMNS, SHEET_HEADERS, Accounts, typed_history
 from termtide.workbooks.folders import HISTORY, AccountFiles
 
+# The names that an export gives its files. Nothing else in its folder is ever touched.
+EXPORT_NAME = r"\A[A-Za-z0-9-]*-[0-9a-f]{20}( \([0-9]+\))?\.xlsx\z"
+
 
 def refresh_accounts(
     source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD, strict: bool = False
@@ -25,12 +30,13 @@ def refresh_accounts(
     accounts = _checked(source, outputs, layout, strict)
     refreshed = merge_offers(accounts.inputs.history, accounts.inputs.offers).select("account", *SHEET_COLUMNS)
     # A row of nothing but nulls would vanish from a sheet, so its note spells out that it is missing.
-    is_blank = F.coalesce(*[F.col(name).cast("string") for name in SHEET_COLUMNS]).isNull()
-    refreshed = refreshed.withColumn("note", F.when(is_blank, "N/A").otherwise(F.col("note")))
+    note = F.col("note")
+    only_a_note = F.coalesce(*[F.col(name).cast("string") for name in HISTORY_COLUMNS]).isNull()
+    refreshed = refreshed.withColumn("note", F.coalesce(note, F.when(only_a_note, "N/A")))
     tree = FileTree(refreshed.sparkSession, outputs.path("histories"))
     books = _history_books(accounts.complete, F.concat("account", F.lit(f"/{HISTORY}")))
     written = write_workbooks(books, refreshed, tree, ["account"], SHEET_COLUMNS, KEY)
-    stored = _read_back(written, tree).withColumn("note", null_if_missing(F.col("note"), layout))
+    stored = _read_back(written, tree).withColumn("note", F.when(only_a_note, null_if_missing(note)).otherwise(note))
     return stored.select(F.substring_index("path", "/", 1).alias("account"), *SHEET_COLUMNS)
 
 
@@ -56,7 +62,8 @@ def merge_account_feeds(source: AccountFiles, outputs: Outputs, layout: Layout =
 def export_history(history: DataFrame, folder: str, capacity: int = SHEET_CAPACITY) -> DataFrame:
     """Write one workbook per country and month, and list the files with figures read back from them.
 
-    File names follow from country and month alone, so exporting again replaces each file in place.
+    File names follow from country and month alone, so exporting again replaces each file in place. Files of an
+    earlier export that this one has no rows for are set aside, so that no row is there twice.
     """
     group = ["country", "year", "month"]
     tree = FileTree(history.sparkSession, folder)
@@ -64,21 +71,33 @@ def export_history(history: DataFrame, folder: str, capacity: int = SHEET_CAPACI
         history = history.withColumn("note", F.lit(None).cast("string"))
     books = _history_books(history.select(*group).distinct(), safe_file_name(*group))
     rows = one_row_per_key(history).select(*SHEET_COLUMNS)
+    exported_before = Folder(history.sparkSession, folder).exists()
     written = write_workbooks(books, rows, tree, group, SHEET_COLUMNS, KEY, capacity)
-    figures = _read_back(written, tree).groupBy("path").agg(
+    if exported_before:
+        exports = list_files(history.sparkSession, tree).where(F.col("path").rlike(EXPORT_NAME))
+        set_aside(exports.join(written, "path", "left_anti"), tree)
+    return _list_exports(written, tree)
+
+
+def _list_exports(written: DataFrame, tree: FileTree) -> DataFrame:
+    per_file = _read_back(written, tree).groupBy("path")
+    figures = per_file.agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("search_volume")).alias("null_volumes"),
         F.sum("search_volume").alias("total_volume"),
         F.min_by("keywords", "row_no").alias("first_keyword"),
     )
     listed = written.join(figures, "path", "left").fillna(0, ["row_count", "null_volumes"])
-    return listed.select(*group, "file_no", F.concat(F.lit(f"{tree.uri}/"), "path").alias("path"), *figures.columns[1:])
+    listed = listed.withColumn("path", F.concat(F.lit(f"{tree.uri}/"), "path"))
+    return listed.select(*written.columns, *figures.drop("path").columns)
 
 
 def _read_back(written: DataFrame, tree: FileTree) -> DataFrame:
     """The rows of written history workbooks. Only empty cells are null here: a keyword may well be "null"."""
     cells = [F.get("cells", position).alias(name) for position, name in enumerate(SHEET_COLUMNS)]
-    rows = sheets.decode(written, tree=tree).where(~sheets.is_summary())
+    damaged = F.raise_error(F.format_string("%s can't be read back", "path"))
+    is_row = F.when(sheets.is_unreadable(), damaged).otherwise(~sheets.is_summary())
+    rows = sheets.decode(written, tree=tree).where(is_row)
     return typed_history(rows.select("path", "row_no", "date1904", *cells))
 
 
@@ -86,8 +105,8 @@ def _checked(source: AccountFiles, outputs: Outputs, layout: Layout, strict: boo
     accounts = Accounts(source, layout)
     if strict:
         drops.require_sound(accounts.faults)
-    else:
-        outputs.report("workbook_faults", accounts.faults)
+        require_clean(accounts.inputs)
+    outputs.report("workbook_faults", accounts.faults)
     return accounts
 
 

@@ -56,6 +56,11 @@ def scan_named_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
     return scans.named_sheets(AccountFiles.read(spark, input_dir))
 
 
+def import_feed_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all accounts' sound feed workbooks as one typed table, which keeps the untracked keywords too."""
+    return scans.import_feeds(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir))
+
+
 def import_catalog_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all accounts' catalog workbooks as one table with the history's eleven dimensions."""
     return scans.import_catalogs(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir))

@@ -1,4 +1,4 @@
-"""Workbooks as tables: raw cells, or typed catalogs and histories."""
+"""Workbooks as tables: raw cells, or typed feeds, catalogs and histories."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from termtide.operators.rows import keep_last
 from termtide.schema import KEY, KEYWORDS_SHEET
 from termtide.sinks.outputs import Outputs
 from termtide.sources.sheets import is_row_or_bare_header, is_summary, is_unreadable
-from termtide.workbooks.accounts import catalog_tables, describe_faults, file_fault, history_rows
+from termtide.workbooks.accounts import Accounts, catalog_tables, describe_faults, file_fault, history_rows
 from termtide.workbooks.folders import CATALOG, FEED, HISTORY, AccountFiles, locate
 
 
@@ -48,7 +48,16 @@ def import_histories(source: AccountFiles, outputs: Outputs) -> DataFrame:
     decoded = _decode_and_report(source, outputs, HISTORY)
     rows = history_rows(decoded.where(is_summary()), decoded.where(~is_summary()))
     unique = keep_last(rows, ["account", *KEY], ["row_no"], copies=F.count("*"))
-    return outputs.history(unique, "account_histories").start(unique).values("row_no")
+    return outputs.history(unique, "account_histories").add_missing(unique).values("row_no")
+
+
+def import_feeds(source: AccountFiles, outputs: Outputs) -> DataFrame:
+    """Store the typed rows of all sound drops of the complete accounts. A later run adds the drops that are new."""
+    accounts = Accounts(source)
+    outputs.report("workbook_faults", accounts.faults)
+    key = ["account", "drop_name", "market", "feed", "row_no"]
+    rows = accounts.inputs.feed_rows.withColumnRenamed("drop_id", "drop_name")
+    return outputs.store("account_feeds", rows.select(*key, "keywords", "search_volume", "period"), key, ["period"])
 
 
 def _decode_and_report(source: AccountFiles, outputs: Outputs, *roles: str) -> DataFrame:

@@ -45,9 +45,9 @@ def read_sheets(content: bytes) -> list[Sheet] | None:
     for tab in trees[main].iterfind(".//{*}sheet"):
         (link,) = [value for key, value in tab.items() if key.endswith("}id")]
         tree = trees[posixpath.normpath(posixpath.join(folder, targets[link])).lstrip("/")]
-        rows = {int(row.get("r", place)): _cells(row, strings) for place, row in enumerate(tree.iterfind(".//{*}row"), 1)}
-        header = rows.pop(1, [])
-        sheets.append(Sheet(tab.get("name"), header, {row_no: cells for row_no, cells in rows.items() if cells}, date1904))
+        numbered = enumerate(tree.iterfind(".//{*}row"), 1)
+        rows = {int(row.get("r", place)): cells for place, row in numbered if (cells := _cells(row, strings))}
+        sheets.append(Sheet(tab.get("name"), rows.pop(1, []), rows, date1904))
     return sheets
 
 
@@ -139,7 +139,8 @@ class Account:
             day = None
             if serial and NUMERAL.fullmatch(serial):
                 days = math.floor(float(serial))
-                day = (date(1904, 1, 1) if sheet.date1904 else date(1899, 12, 31 if days < 60 else 30)) + timedelta(days)
+                day_zero = date(1904, 1, 1) if sheet.date1904 else date(1899, 12, 31 if days < 60 else 30)
+                day = day_zero + timedelta(days)
             key = (*texts, volume(year))
             kept[key] = (row_no, day, volume(searches), note, kept.get(key, [0])[-1] + 1)
         return kept

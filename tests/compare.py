@@ -44,7 +44,8 @@ def database(input_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(table_path(input_dir, name))
         if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 

@@ -11,12 +11,10 @@ from tests import messy
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         # No result may depend on the time zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
-        # These jobs are too short to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -10,7 +10,8 @@ from tests.scenario import SECONDARY_HEADER, Scenario, primary_header, workbook
 LONG = " ".join(f"word{number}" for number in range(300))
 KEYWORDS = [
     *(None, "", "N/A", " NA", "None", "Null", "-", " ", "360", "=1+1", "<b>&amp;", "a", "b", "ab", "ba"),
-    *("gold card", "Gold Card", "GOLD CARD", "gold card ", "gold  card", "gold\u00a0card", "ｇold card", "gold cart"),
+    *("gold card", "Gold Card", "GOLD CARD", "gold card ", "gold  card"),
+    *("gold\u00a0card", "ｇold card", "gold cart"),
     *("café loan", "cafe\u0301 loan", "CAFÉ LOAN", "优先理财", "优先理", "вклад", "ВКЛАД", "pay 💳", "pay 💰", "pay "),
     *("home loan rates today", "home loan rates todays", "home\tloan\nrates today", LONG, LONG + "s"),
 ]
@@ -31,6 +32,7 @@ LABELS = {
 }
 MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 GUARDS = ["English Full Segment Specific Name", "Local Full Segment Name"]
+INVISIBLE_FILES = [("primary", ".007.xlsx"), ("secondary", "~$007.xlsx"), ("primary", "a.XLSX"), ("old", "007.xlsx")]
 SHEETS = {
     "Hong Kong": [*DIMENSION_HEADERS, *GUARDS],
     "hong kong": [*reversed(DIMENSION_HEADERS), "Search Volume"],
@@ -66,7 +68,8 @@ def account_files(seed: int) -> dict[str, bytes]:
     for path in ("cut catalog/catalog.xlsx", "cut history/history.xlsx"):
         files[path] = files[path][:-40]
     files["narrow history/history.xlsx"] = workbook({"Keywords": [HISTORY_HEADERS[1:], ["x"]]})
-    dated = [[*["x"] * 11, "Oct", year, day, "1e2"] for year, day in [("2021", datetime(2021, 10, 1, 18)), (2020, "1 Oct")]]
+    days = {"2021": datetime(2021, 10, 1, 18), 2020: "1 Oct"}
+    dated = [[*["x"] * 11, "Oct", year, day, "1e2"] for year, day in days.items()]
     files["mac/history.xlsx"] = workbook({"Old": [HISTORY_HEADERS, *dated, [], ["N/A"]], "More": []}, date1904=True)
     return files
 
@@ -98,7 +101,7 @@ def _add_sound_drops(made: Scenario, dice: random.Random, rows: int) -> None:
             if dice.random() < 0.7:
                 made.secondary(drop, market, [(dice.choice(known), dice.choice(VOLUMES)) for _ in range(count)])
         made.file(drop, "secondary", "Lonely.xlsx", ["Narrow"], [["db", "gold card", None, None, "1"], []])
-        for feed, name in [("primary", ".007.xlsx"), ("secondary", "~$007.xlsx"), ("primary", "a.XLSX"), ("old", "007.xlsx")]:
+        for feed, name in INVISIBLE_FILES:
             made.file(drop, feed, name, None, [["gold card"] * 14], None)
     first_file = made.rows["feed_files"][0]["file_id"]
     made.rows["secondary_feed"].append({"file_id": first_file, "row_no": 2, "cells": ["in", "the wrong table"]})
@@ -138,7 +141,8 @@ def _add_history(made: Scenario, dice: random.Random, series: list[dict]) -> Non
                 "note": dice.choice([None, None, "by hand", "N/A"]),
             }
             if dice.random() < blank:
-                row |= dice.choice([{"search_volume": -40}, {"keywords_grouping": dice.choice(LABELS["keywords_grouping"])}])
+                regrouped = {"keywords_grouping": dice.choice(LABELS["keywords_grouping"])}
+                row |= dice.choice([{"search_volume": -40}, regrouped])
             made.rows["volume_history"].append(row)
     odd_months = [(None, None), ("", 2021), ("Sept", 2021), ("10", 2021), ("Oct", 21), ("Oct", 10**12), ("Oct ", 2021)]
     for month, year in odd_months * 2:

@@ -11,13 +11,14 @@ from tests.scenario import Scenario
 
 def test_distinct_keywords_are_within_five_percent(spark, input_dir):
     truth = defaultdict(set)
-    rows = fetch(input_dir, "SELECT country, period, lower(keywords) FROM history_rows WHERE period IS NOT NULL")
-    for country, period, keyword in rows:
-        for group in [("month", country, period), ("country", country, None), ("all", None, None)] * (keyword is not None):
+    rows = "SELECT country, period, lower(keywords) FROM history_rows WHERE period IS NOT NULL AND keywords IS NOT NULL"
+    for country, period, keyword in fetch(input_dir, rows):
+        for group in [("month", country, period), ("country", country, None), ("all", None, None)]:
             truth[group].add(keyword)
     estimates = {row[:3]: row[3] for row in rows_of(queries.approx_distinct_keywords(spark, input_dir))}
     assert estimates.keys() == truth.keys()
-    assert all(abs(estimates[group] - len(keywords)) <= max(1, 0.05 * len(keywords)) for group, keywords in truth.items())
+    for group, keywords in truth.items():
+        assert abs(estimates[group] - len(keywords)) <= max(1, 0.05 * len(keywords))
 
 
 def test_new_months_are_added_to_the_stored_sketches(spark, tmp_path, out):
@@ -46,7 +47,9 @@ def test_frequent_words_are_complete_and_nearly_exact(spark, input_dir):
     for market, keyword in fetch(input_dir, "SELECT market, keywords FROM feed_rows WHERE keywords IS NOT NULL"):
         truth[market].update(keyword.split())
     rows = rows_of(queries.approx_frequent_words(spark, input_dir))
-    required = {(market, word) for market, words in truth.items() for word in words if 100 * words[word] >= words.total()}
+    required = {
+        (market, word) for market, words in truth.items() for word in words if 100 * words[word] >= words.total()
+    }
     assert required and required <= {row[:2] for row in rows}
     for market, word, total, estimate in rows:
         assert total == truth[market].total()

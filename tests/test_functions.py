@@ -79,7 +79,8 @@ def test_date_serials_of_both_systems(spark):
     unusable = dict.fromkeys([None, "1 Nov", " 5", "1e300", "9999999"])
     in_1900 = {"1": date(1900, 1, 1), "59": date(1900, 2, 28), "61": date(1900, 3, 1), "44501.99": date(2021, 11, 1)}
     assert_maps(spark, periods.date_from_serial(each(), F.lit(False)), in_1900 | unusable)
-    assert_maps(spark, periods.date_from_serial(each(), F.lit(True)), {"0": date(1904, 1, 1), "4.3039E4": date(2021, 11, 1)})
+    in_1904 = {"0": date(1904, 1, 1), "4.3039E4": date(2021, 11, 1)}
+    assert_maps(spark, periods.date_from_serial(each(), F.lit(True)), in_1904)
 
 
 def test_dates_survive_their_serial(spark):

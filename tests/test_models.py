@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from termtide.functions.periods import period_of
 from termtide.models import forecast, grouping, queries
 from termtide.operators.joins import join_on
-from termtide.plans.inputs import Inputs
+from termtide.plans.inputs import Inputs, read_history
 from termtide.schema import REQUIRED_HEADERS
-from termtide.sources.tables import read_history
 from tests.compare import assert_rows, fetch, ordered, rows_of
 from tests.scenario import Scenario
 

@@ -10,7 +10,7 @@ from termtide.layout import LEGACY_GUARDS, Layout
 from termtide.operators.drops import FaultyDropError
 from termtide.operators.history import observations
 from termtide.plans import queries, refresh
-from termtide.plans.inputs import Inputs
+from termtide.plans.inputs import Inputs, read_history
 from termtide.schema import REQUIRED_HEADERS
 from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import Outputs
@@ -88,8 +88,9 @@ def test_a_later_run_reads_and_writes_only_the_delivered_month(spark, tmp_path,
 
 
 def test_the_earliest_drop_and_then_the_greatest_market_win(spark, tmp_path):
-    made = Scenario().track("East", "gold", country="X").track("West", "gold", country="X").track("Zed", "gold", country="X")
-    made.primary(2, "Zed", [("gold", 3)]).primary(1, "West", [("gold", 2)]).primary(1, "East", [("gold", 1)])
+    made = Scenario()
+    for drop, market, volume in [(2, "Zed", 3), (1, "West", 2), (1, "East", 1)]:
+        made.track(market, "gold", country="X").primary(drop, market, [("gold", volume)])
     assert_rows(queries.refresh_history(spark, made.write(tmp_path)), [(2,)], "search_volume")
 
 
@@ -113,6 +114,7 @@ def test_a_faulty_drop_loads_nothing_and_is_reported_once(spark, tmp_path, out):
         (("primary", "HK.xlsx", primary_header("Okt 2021")), "HK.xlsx of drop 1 names no month"),
         (("primary", "MY.xlsx", primary_header()), "MY.xlsx of drop 1 is for a market without"),
         (("primary", "TH.xlsx", primary_header()), "TH.xlsx of drop 1 is for a market whose catalog sheet lacks"),
+        (("primary", "HK.xlsx", primary_header(), [["12.5"] * 14]), "row 2 of the primary file for HK .* '12.5'"),
     ],
 )
 def test_a_strict_run_names_the_faulty_file_and_writes_nothing(spark, tmp_path, out, file, complaint):
@@ -152,8 +154,8 @@ def test_reports_can_read_the_stored_history(spark, tmp_path, out):
     made = Scenario().track("SG", "gold").history("SG", "gold", "Oct", 2021, 1)
     for drop, month in enumerate(["OCT 2021", "NOV 2021", "Nov 2021"], 2):
         made.primary(drop, "SG", [("gold", drop)], month)
-    stored = refresh.store_history(Inputs.read(spark, made.write(tmp_path / "in")), Outputs(spark, out))
-    assert_rows(observations(stored.as_sheet()), [(OCT[2], 1), (NOV[2], 3)], "period", "search_volume")
+    queries.refresh_history(spark, made.write(tmp_path / "in"), out)
+    assert_rows(observations(read_history(spark, out)), [(OCT[2], 1), (NOV[2], 3)], "period", "search_volume")
 
 
 def test_a_drop_replaces_only_the_staged_markets_that_it_brings(spark, tmp_path, out):

@@ -7,15 +7,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from termtide.folder import Folder
 from termtide.plain_sql import statement
 from termtide.plans import queries
 from termtide.plans.inputs import Inputs
 from termtide.schema import KEY
-from termtide.sinks.folder import Folder
 from termtide.sinks.outputs import Outputs
 from termtide.sinks.table import ParquetTable
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.scenario import Scenario, snapshot
+from tests.scenario import Scenario, snapshot, write_files
 
 
 class Stop(Exception):
@@ -42,7 +42,7 @@ def test_a_load_that_stops_before_its_ledger_entry_is_completed(spark, messy_dir
     before = queries.import_history(spark, messy_dir, out).count()
     append = ParquetTable.append
 
-    def append_and_stop(table, rows):
+    def append_and_stop(table, rows, **_options):
         if not table.path.endswith("/history"):
             return append(table, rows)
         append(table, rows.where(F.xxhash64(*KEY) < 0) if stored_part == "half" else rows)
@@ -61,11 +61,11 @@ def test_a_load_that_stops_before_its_ledger_entry_is_completed(spark, messy_dir
     assert snapshot(out) == files
 
 
-def test_an_import_that_stopped_half_way_is_completed(spark, messy_dir, tmp_path, out):
+def test_an_import_that_was_killed_during_its_commit_is_completed(spark, messy_dir, tmp_path, out):
     queries.import_history(spark, messy_dir, str(tmp_path / "whole"))
-    for path, content in list(snapshot(tmp_path / "whole", "*.parquet").items())[::2]:
-        Path(out, path).parent.mkdir(parents=True, exist_ok=True)
-        Path(out, path).write_bytes(content)
+    files = list(snapshot(tmp_path / "whole/history", "*.parquet").items())
+    write_files(Path(out, "history"), dict(files[::2]))
+    write_files(Path(out, "history/_temporary/0/task_202401010000_0001_m_000000"), dict(files[1::2]))
     imported = queries.import_history(spark, messy_dir, out)
     assert_matches_sql(imported, statement("termtide.plans", "import_history"), messy_dir)
 

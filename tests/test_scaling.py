@@ -12,10 +12,9 @@ from termtide.cli import JOBS
 from termtide.operators import joins
 from termtide.operators.history import one_row_per_key
 from termtide.plain_sql import statement
-from termtide.plans.inputs import Inputs
+from termtide.plans.inputs import Inputs, read_history
 from termtide.schema import REQUIRED_HEADERS
 from termtide.sources.files import FileTree
-from termtide.sources.tables import read_history
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.scenario import Scenario
 
@@ -82,7 +81,7 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, nothing_is_small, caps
     assert not is_broadcast(spark.range(2).withColumn("text", F.repeat(F.lit("x"), joins.SMALL_BYTES)))
 
 
-def test_feed_rows_are_read_without_a_shuffle_and_only_for_the_accepted_files(spark, messy_dir, nothing_is_small, capsys):
+def test_feed_rows_need_no_shuffle_and_skip_other_drops(spark, messy_dir, nothing_is_small, capsys):
     plan = plan_of(Inputs.read(spark, messy_dir).feed_rows, capsys)
     assert not re.search(r"\bExchange", plan)
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(file_id", plan)) == 2

@@ -47,7 +47,12 @@ def test_each_drop_is_loaded_once(spark, tmp_path, out):
 
     history = queries.ingest_new_drops(spark, str(folder), out)
     assert_rows(history, [("Oct", 1, None), ("Nov", 3, 1), ("Jan", 6, 4)], *columns)
-    ledger = [(1, "loaded", 1, 1, 0, 2), (2, "rejected", 0, 0, 0, 2), (3, "loaded", 1, 0, 1, 2), (4, "loaded", 1, 1, 0, 3)]
+    ledger = [
+        (1, "loaded", 1, 1, 0, 2),
+        (2, "rejected", 0, 0, 0, 2),
+        (3, "loaded", 1, 0, 1, 2),
+        (4, "loaded", 1, 1, 0, 3),
+    ]
     assert_rows(spark.read.parquet(f"{out}/ledger"), ledger)
     assert_rows(spark.read.parquet(f"{out}/reports/drop_faults"), [(2, "Atlantis")], "drop_id", "market")
     assert snapshot(folder) == delivered
@@ -76,8 +81,8 @@ def test_each_workbook_drop_is_loaded_once_and_only_when_whole(spark, tmp_path,
 
 
 def test_late_rows_never_displace_newer_ones(spark, tmp_path, out):
-    made = Scenario().track("SG").primary(1, "SG", [("Gold", 1), ("plan", 2), (None, 3)]).secondary(1, "SG", [("gold", None)])
-    made.primary(2, "SG", [("plan", 4), ("fx", 5)], "Jan 2020")
+    made = Scenario().track("SG").primary(1, "SG", [("Gold", 1), ("plan", 2), (None, 3)])
+    made.secondary(1, "SG", [("gold", None)]).primary(2, "SG", [("plan", 4), ("fx", 5)], "Jan 2020")
     folder = Path(made.write(tmp_path / "in", ["feed_files", *STATIC_TABLES]))
     columns = ("keywords", "drop_id", "feed", "search_volume")
 
@@ -85,7 +90,8 @@ def test_late_rows_never_displace_newer_ones(spark, tmp_path, out):
     assert_rows(latest, [("gold", 1, "secondary", None)], *columns)
     for drop in (1, 2):
         repeat_last_batch(out, "latest_volumes")
-        latest = queries.stream_latest_volumes(spark, deliver(made, folder, FEED_TABLES, feed="primary", drop_id=drop), out)
+        deliver(made, folder, FEED_TABLES, feed="primary", drop_id=drop)
+        latest = queries.stream_latest_volumes(spark, str(folder), out)
     assert_rows(latest, [("gold", 1, "secondary", None), ("plan", 1, "primary", 2), ("fx", 2, "primary", 5)], *columns)
 
 
@@ -109,4 +115,5 @@ def test_each_alert_is_stored_once_and_the_limits_are_exact(spark, tmp_path, out
         alerts = queries.stream_volume_alerts(spark, deliver(made, folder, FEED_TABLES, feed=feed), out)
         repeat_last_batch(out, "volume_alerts")
     gold = ("SG", "gold", date(2021, 11, 1))
-    assert_rows(alerts, [(1, "SG", "primary", 2, *gold, 31, 62 / 6, "high"), (1, "SG", "secondary", 3, *gold, 3, 62 / 6, "low")])
+    high, low = (1, "SG", "primary", 2, *gold, 31, 62 / 6, "high"), (1, "SG", "secondary", 3, *gold, 3, 62 / 6, "low")
+    assert_rows(alerts, [high, low])

@@ -92,6 +92,16 @@ def test_every_fault_is_found_and_names_its_path(spark, input_dir, accounts):
     assert all(message.startswith(f"{path} ") for path, _, _, message in found)
 
 
+def test_feed_import(spark, input_dir, accounts, out):
+    expected = [
+        (account.name, drop, market, *row, brute_force.period(header)[2])
+        for account in accounts
+        for drop, market, header, _, rows in account.deliveries()
+        for row in rows
+    ]
+    assert_rows(queries.import_feed_workbooks(spark, input_dir, out).drop("feed", "row_no"), expected)
+
+
 def test_catalog_import(spark, input_dir, accounts, out):
     expected = [(a.name, market, row_no, *dims) for a in accounts for market, row_no, dims in a.entries()]
     for _ in range(2):
@@ -173,9 +183,15 @@ def test_export_lists_what_it_wrote(spark, input_dir, out):
 def test_large_groups_go_on_in_further_files_and_a_second_export_replaces_them(spark, messy_dir, out):
     history, expected = Inputs.read(spark, messy_dir).history, expected_exports(messy_dir, 4)
     assert any(file_no > 2 for _, _, _, file_no, *_ in expected)
-    for _ in range(2):
-        assert_rows(jobs.export_history(history, out, capacity=4).drop("path"), expected)
-        assert len(snapshot(out)) == len(expected)
+    assert_rows(jobs.export_history(history, out, capacity=4).drop("path"), expected)
+    assert len(snapshot(out)) == len(expected)
+
+    write_files(Path(out), {"my notes.xlsx": b"kept"})
+    listing = jobs.export_history(history, out)
+    assert_rows(listing.drop("path"), expected_exports(messy_dir, 1_048_575))
+    names = {Path(path).name for (path,) in rows_of(listing, "path")}
+    assert {file.name for file in Path(out).glob("*.xlsx")} == names | {"my notes.xlsx"}
+    assert len(snapshot(f"{out}/_replaced")) == len(expected) - len(names)
 
 
 def test_exported_cells_keep_their_kind(spark, tmp_path, out):
