@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtide import scratch
 from termtide.functions.cells import labels_where
 from termtide.functions.periods import month_index, period_at, period_of
 from termtide.operators.history import dated_rows
@@ -33,10 +34,12 @@ def refused_offers(history: DataFrame, offers: DataFrame, periods: list[date]) -
 
 def duplicate_keys(history: DataFrame) -> DataFrame:
     """The repeated keys, the row that a load keeps of each, and how many other volumes that discards."""
-    per_volume = history.groupBy(*KEY, "search_volume").agg(F.count("*").alias("rows"), F.max("row_no").alias("last"))
+    hashed = history.select(*fingerprint(KEY), "search_volume", "row_no")
+    key = hashed.columns[:-2]
+    per_volume = hashed.groupBy(*key, "search_volume").agg(F.count("*").alias("rows"), F.max("row_no").alias("last"))
     with_volume = F.when(F.isnotnull("search_volume"), F.col("rows")).otherwise(0)
-    return (
-        per_volume.groupBy(*KEY)
+    repeated = (
+        per_volume.groupBy(*key)
         .agg(
             F.sum("rows").alias("copies"),
             F.max("last").alias("kept_row_no"),
@@ -46,7 +49,12 @@ def duplicate_keys(history: DataFrame) -> DataFrame:
             (F.sum(with_volume) - F.max_by(with_volume, "last")).alias("lost_volumes"),
         )
         .where(F.col("copies") > 1)
+        .drop(*key)
     )
+    # Only numbers were shuffled so far. Stored, they have a size by which Spark picks the join that fetches the texts.
+    repeated = scratch.as_table(repeated, "repeated-keys")
+    keys = history.select(*KEY, F.col("row_no").alias("kept_row_no"))
+    return keys.join(repeated, "kept_row_no").select(*KEY, *repeated.columns)
 
 
 def problems(history: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termtide import scratch
 from termtide.operators.joins import join_on, salted_join
 
-BAND_BITS = 16
+BAND_BITS = 12
 
 
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -20,7 +20,7 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
 def rank_and_total(rows: DataFrame, group: Sequence[str], value: str, member: str) -> DataFrame:
     """Add ``rank``, 1 plus the rows of the group with a greater whole-number value, and the group's ``total``.
 
-    Ties are counted before anything is sorted, and the distinct values are ranked in bands of 65,536
+    Ties are counted before anything is sorted, and the distinct values are ranked in bands of 4,096
     numbers, so no window ever holds a group's rows. ``member`` is the column that tells those rows apart.
     """
     rows = scratch.checkpoint(rows)

@@ -7,7 +7,7 @@ from termtide.operators import drops, feeds, update
 from termtide.operators.history import merge_offers
 from termtide.operators.keywords import lower_keywords
 from termtide.plans.inputs import Inputs
-from termtide.schema import DELIVERY, HISTORY_COLUMNS
+from termtide.schema import DELIVERY, FEED_ROW, HISTORY_COLUMNS
 from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import Outputs
 
@@ -33,7 +33,7 @@ def quarantine(inputs: Inputs, outputs: Outputs) -> DataFrame:
 def store_merged_feeds(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Store the reconciled feed of each delivery in a partition of its own."""
     check_drops(inputs, outputs)
-    return outputs.store("merged_feeds", feeds.merge(inputs.feed_rows), [*DELIVERY, "feed", "row_no"], DELIVERY)
+    return outputs.store("merged_feeds", feeds.merge(inputs.feed_rows), FEED_ROW, DELIVERY)
 
 
 def monthly_update(inputs: Inputs) -> DataFrame:

@@ -9,12 +9,10 @@ from termtide.layout import LEGACY_GUARDS, STANDARD
 from termtide.operators import catalog, drops, feeds, history, keywords, update
 from termtide.plans.inputs import Inputs
 from termtide.plans.refresh import monthly_update, store_history
-from termtide.schema import DELIVERY, DIMS, HISTORY_COLUMNS, PRIMARY, SECONDARY
+from termtide.schema import DELIVERY, DIMS, FEED_ROW, HISTORY_COLUMNS, PRIMARY, SECONDARY
 from termtide.sinks.outputs import Outputs
 from termtide.sources.tables import read_table
 
-FEED_ROW = (*DELIVERY, "feed", "row_no")
-
 
 def parse_header_period(spark: SparkSession, input_dir: str) -> DataFrame:
     """The month that each primary file reports, from the header of its volume column."""

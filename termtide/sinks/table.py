@@ -64,10 +64,19 @@ class ParquetTable:
         self.recover()
         return self._write(rows, self.path, rebalance)
 
-    def insert_missing(self, rows: DataFrame) -> int:
-        """Add the rows whose key isn't stored. Repeating this completes a stopped write and doubles nothing."""
+    def insert_missing(self, rows: DataFrame, partitions: Iterable[tuple] | None = None) -> int:
+        """Add the rows whose key isn't stored. Repeating this completes a stopped write and doubles nothing.
+
+        If the rows are known to fall into certain ``partitions``, only those are searched for their keys.
+        """
         self.recover()
-        return self.append(join_on(rows, self.read(), self.key, "left_anti") if self.folder.exists() else rows)
+        if self.folder.exists():
+            rows = join_on(rows, self.read(partitions), self.key, "left_anti")
+        return self.append(rows)
+
+    def partitions_of(self, rows: DataFrame) -> list[tuple]:
+        """The values of the partitions that the rows fall into: one entry per folder."""
+        return rows.select(*self.partition_by).distinct().collect()
 
     def upsert(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
         """Store rows in place of those with their key, unless a stored row has the greater ``order``.
@@ -75,8 +84,7 @@ class ParquetTable:
         Only partitions that get a row are rewritten. The rows are read twice, so pass cheap or kept ones.
         """
         self.recover()
-        touched = rows.select(*self.partition_by).distinct().collect()
-        if touched:
+        if touched := self.partitions_of(rows):
             stored = self.read(touched).withColumn("_incoming", F.lit(False))
             both = stored.unionByName(rows.withColumn("_incoming", F.lit(True)))
             self.replace_partitions(keep_last(both, self.key, [*order, "_incoming"]).drop("_incoming"))

@@ -1,6 +1,7 @@
 """Decoding many workbooks into one table of rows, in parallel by file."""
 
 from collections.abc import Iterator
+from enum import Enum, auto
 from itertools import islice
 
 import pyarrow as pa
@@ -32,12 +33,20 @@ SHEET_ROWS = pa.schema(
 )
 
 
+class Rows(Enum):
+    """How much of the data rows to hand to Spark, which can't prune them before they leave Python."""
+
+    NONE = auto()
+    CELLS = auto()
+    CELLS_AND_HEADER = auto()
+
+
 def decode(
-    files: DataFrame, sheet: Column | str = FIRST_SHEET, tree: FileTree | None = None, with_rows: bool = True
+    files: DataFrame, sheet: Column | str = FIRST_SHEET, tree: FileTree | None = None, rows: Rows = Rows.CELLS
 ) -> DataFrame:
     """The data rows of the wanted sheets, and for each sheet one summary row, whose ``row_no`` is null.
 
-    ``files`` has ``path`` and either ``content`` or, with ``tree``, nothing more. Only summary rows have
+    ``files`` has a ``path`` and, unless that lies in ``tree``, the ``content``. Summary rows have the ``header``,
     ``sheet_names`` and ``row_count``. A workbook without the sheet gives a summary row without ``sheet``,
     and an unreadable file one with nothing but its path.
     """
@@ -49,23 +58,22 @@ def decode(
                 # A failure to fetch the bytes must fail the task, and so stays out of the ``try``.
                 content = tree.read(path) if tree else batch["content"][place].as_py()
                 try:
-                    decoded = list(_workbook_batches(path, xlsx.Workbook(content), wanted, with_rows))
+                    decoded = list(_workbook_batches(path, xlsx.Workbook(content), wanted, rows))
                 except xlsx.UNREADABLE:
-                    decoded = [_summary(path=path)]
+                    decoded = [_one_row(path=path)]
                 yield from decoded
 
-    def decode_in_full_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _filled_up(decode_files(batches))
-
-    requests = files.select("path", F.lit(sheet).alias("wanted"), *([] if tree else ["content"]))
-    return spread(requests, "path").mapInArrow(decode_in_full_batches, from_arrow_schema(SHEET_ROWS))
+    requests = spread(files.select("path", F.lit(sheet).alias("wanted"), *([] if tree else ["content"])), "path")
+    return requests.mapInArrow(lambda batches: _filled_up(decode_files(batches)), from_arrow_schema(SHEET_ROWS))
 
 
 def is_summary() -> Column:
+    """True for the one row per sheet or file that isn't a data row."""
     return F.isnull("row_no")
 
 
 def is_unreadable() -> Column:
+    """True for the row that stands for an unreadable file."""
     return is_summary() & F.isnull("sheet_names")
 
 
@@ -74,23 +82,31 @@ def is_row_or_bare_header() -> Column:
     return ~is_summary() | (F.col("row_count") == 0)
 
 
-def _workbook_batches(path: str, book: xlsx.Workbook, wanted: str, with_rows: bool) -> Iterator[pa.RecordBatch]:
+def _workbook_batches(path: str, book: xlsx.Workbook, wanted: str, rows: Rows) -> Iterator[pa.RecordBatch]:
     names = book.sheet_names
     numbers = [number for number, name in enumerate(names) if wanted in (ALL_SHEETS, FIRST_SHEET, name)]
     if not numbers:
-        yield _summary(path=path, sheet_names=names)
+        yield _one_row(path=path, sheet_names=names)
     for number in numbers if wanted == ALL_SHEETS else numbers[:1]:
-        about = {"path": path, "sheet_no": number, "sheet": names[number], "header": [], "date1904": book.date1904}
-        rows, row_count = book.rows(number), 0
-        while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        about = {"path": path, "sheet_no": number, "sheet": names[number], "date1904": book.date1904}
+        lines, header, row_count = book.rows(number), [], 0
+        while chunk := list(islice(lines, ROWS_PER_BATCH)):
             if chunk[0][0] == 1:
-                about["header"] = chunk.pop(0)[1]
+                _, header = chunk.pop(0)
             row_count += len(chunk)
-            if chunk and with_rows:
-                row_nos, cells = zip(*chunk)
-                repeated = _summary(**about).take(pa.repeat(pa.scalar(0, pa.int8()), len(chunk))).columns[:-2]
-                yield pa.record_batch([*repeated, pa.array(row_nos, pa.int64()), pa.array(cells, TEXTS)], SHEET_ROWS)
-        yield _summary(**about, sheet_names=names, row_count=row_count)
+            if chunk and rows is not Rows.NONE:
+                yield _data_rows(chunk, **about, header=header if rows is Rows.CELLS_AND_HEADER else None)
+        yield _one_row(**about, header=header, sheet_names=names, row_count=row_count)
+
+
+def _one_row(**values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array([values], pa.struct(SHEET_ROWS)))
+
+
+def _data_rows(lines: list[tuple[int, list]], **shared) -> pa.RecordBatch:
+    row_nos, cells = zip(*lines)
+    repeated = _one_row(**shared).drop_columns(["row_no", "cells"]).take(pa.repeat(pa.scalar(0, pa.int8()), len(lines)))
+    return pa.record_batch([*repeated.columns, pa.array(row_nos, pa.int64()), pa.array(cells, TEXTS)], SHEET_ROWS)
 
 
 def _filled_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +120,3 @@ def _filled_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending, rows = [], 0
     if pending:
         yield pa.concat_batches(pending)
-
-
-def _summary(**facts) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array([facts], pa.struct(SHEET_ROWS)))

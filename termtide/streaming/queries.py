@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtide.plans.inputs import Inputs
 from termtide.sinks.outputs import Outputs
+from termtide.sources.tables import FEED_TABLES
 from termtide.streaming import drops, rows
 from termtide.streaming.runner import watch_table
 
+# A long backlog of feed rows is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 5_000
+
 
 def ingest_new_drops(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Keep the history current: load each announced drop exactly once, without deleting it."""
@@ -38,5 +42,5 @@ def stream_volume_alerts(spark: SparkSession, input_dir: str, output_dir: str) -
 
 
 def _with_streamed_feeds(spark: SparkSession, input_dir: str) -> Inputs:
-    streams = {name: watch_table(spark, input_dir, name) for name in ("primary_feed", "secondary_feed")}
+    streams = {name: watch_table(spark, input_dir, name, FILES_PER_BATCH) for name in FEED_TABLES}
     return Inputs.read(spark, input_dir).replacing(**streams)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.operators.history import keyword_volumes
-from termtide.operators.joins import broadcast_if_pinned, join_on, pin_if_small
+from termtide.operators.joins import broadcast_if_pinned, join_on, pin_if_small, salted_join
 from termtide.operators.keywords import lower_keywords, with_keyword
 from termtide.operators.rows import keep_last
 from termtide.plans.inputs import Inputs
-from termtide.schema import DELIVERY, SECONDARY
+from termtide.schema import FEED_ROW, SECONDARY
 from termtide.sinks.outputs import Outputs
 from termtide.streaming.runner import drain
 
@@ -63,20 +63,26 @@ def delivery_counts(inputs: Inputs, outputs: Outputs) -> DataFrame:
 def volume_alerts(inputs: Inputs, outputs: Outputs, factor: int = 3) -> DataFrame:
     """Append an alert for each volume that is ``factor`` times its usual level or more, up or down; return all."""
     usual = scratch.as_table(baselines(inputs), "baselines")
-    tested = lower_keywords(inputs.feed_rows).join(usual, ["market", "keywords", "period"])
+    rows = lower_keywords(inputs.feed_rows).select(*FEED_ROW, "keywords", "period", "search_volume")
+    key = ["market", "keywords", "period"]
+    like = _implausible(rows.join(usual, key), factor)
+    table = outputs.table("volume_alerts", like, [*FEED_ROW, "country"], partition_by=["drop_id"])
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        alerts = scratch.checkpoint(_implausible(salted_join(batch, usual, key, "row_no"), factor))
+        table.insert_missing(alerts, table.partitions_of(alerts))
+
+    drain(rows.writeStream.foreachBatch(append), outputs, "volume_alerts")
+    return table.read()
+
+
+def _implausible(tested: DataFrame, factor: int) -> DataFrame:
     # Comparing sums in place of means keeps a volume that is exactly at the limit on the right side.
     total, scaled = F.col("total"), F.col("search_volume").cast("decimal(19,0)") * F.col("months")
     direction = F.when(scaled >= total * factor, "high").when(scaled * factor <= total, "low")
-    alerts = tested.where(direction.isNotNull()).select(
-        *DELIVERY,
-        *("feed", "row_no", "country", "keywords", "period", "search_volume"),
-        (total.cast("double") / F.col("months")).alias("baseline"),
-        direction.alias("direction"),
-    )
-    # The file sink logs the files of each finished batch, which makes its appends exactly-once.
-    path = outputs.path("volume_alerts")
-    drain(alerts.writeStream.format("parquet").option("path", path), outputs, "volume_alerts")
-    return usual.sparkSession.read.schema(alerts.schema).parquet(path)
+    baseline = total.cast("double") / F.col("months")
+    alerts = tested.withColumns({"baseline": baseline, "direction": direction}).where(F.isnotnull("direction"))
+    return alerts.select(*FEED_ROW, "country", "keywords", "period", "search_volume", "baseline", "direction")
 
 
 def baselines(inputs: Inputs) -> DataFrame:

@@ -13,7 +13,7 @@ from termtide.operators import drops
 from termtide.operators.headers import read_by_header
 from termtide.plans.inputs import Inputs
 from termtide.schema import HISTORY_HEADERS, NOTE_HEADER, PRIMARY, SECONDARY, column_name
-from termtide.sources.sheets import is_summary, is_unreadable
+from termtide.sources.sheets import Rows, is_summary, is_unreadable
 from termtide.workbooks.folders import ACCOUNT_FILES, CATALOG, FEED, HISTORY, AccountFiles, locate
 
 SHEET_HEADERS = (*HISTORY_HEADERS, NOTE_HEADER)
@@ -62,12 +62,11 @@ class Accounts:
     An account is complete if its catalog and history exist and can be read. Only complete accounts load.
     """
 
-    def __init__(self, source: AccountFiles, layout: Layout = STANDARD, with_rows: bool = True):
+    def __init__(self, source: AccountFiles, layout: Layout = STANDARD, rows: Rows = Rows.CELLS):
         self._names = locate(source.files).select("account").distinct()
         self._layout = layout
         part = F.when(is_summary(), SUMMARY).when(F.col("role") == FEED, F.col("feed")).otherwise(F.col("role"))
-        decoded = locate(source.decode(CATALOG, HISTORY, FEED, with_rows=with_rows))
-        decoded = decoded.withColumns({"part": part, "header": F.when(is_summary(), F.col("header"))})
+        decoded = locate(source.decode(CATALOG, HISTORY, FEED, rows=rows)).withColumn("part", part)
         self._decoded = scratch.as_table(decoded, "sheets", partition_by=("part",))
 
     @cached_property

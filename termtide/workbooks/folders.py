@@ -62,8 +62,10 @@ class AccountFiles:
             "path", "account", F.col("drop_id").alias("drop_name"), "feed", "market", "size_bytes", "paired"
         )
 
-    def decode(self, *roles: str, sheet: Column | str | None = None, with_rows: bool = True) -> DataFrame:
+    def decode(
+        self, *roles: str, sheet: Column | str | None = None, rows: sheets.Rows = sheets.Rows.CELLS
+    ) -> DataFrame:
         """Decode the files with these roles: by default all sheets of a catalog, and the first of any other."""
         if sheet is None:
             sheet = F.when(F.col("role") == CATALOG, sheets.ALL_SHEETS).otherwise(sheets.FIRST_SHEET)
-        return sheets.decode(locate(self.files).where(F.col("role").isin(*roles)), sheet, self.tree, with_rows)
+        return sheets.decode(locate(self.files).where(F.col("role").isin(*roles)), sheet, self.tree, rows)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termtide.layout import STANDARD, Layout
 from termtide.plans.inputs import Inputs
 from termtide.sinks.outputs import Outputs
+from termtide.sources.sheets import Rows
 from termtide.workbooks import jobs, scans
 from termtide.workbooks.accounts import Accounts
 from termtide.workbooks.folders import AccountFiles
@@ -33,7 +34,7 @@ def export_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def validate_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check every account's workbooks before a load. A broken file is reported and stops no other."""
-    return Accounts(AccountFiles.read(spark, input_dir), with_rows=False).faults
+    return Accounts(AccountFiles.read(spark, input_dir), rows=Rows.NONE).faults
 
 
 def scan_feed_files(spark: SparkSession, input_dir: str) -> DataFrame:

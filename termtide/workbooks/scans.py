@@ -8,20 +8,20 @@ from termtide.operators import catalog
 from termtide.operators.rows import keep_last
 from termtide.schema import KEY, KEYWORDS_SHEET
 from termtide.sinks.outputs import Outputs
-from termtide.sources.sheets import is_row_or_bare_header, is_summary, is_unreadable
+from termtide.sources.sheets import Rows, is_row_or_bare_header, is_summary, is_unreadable
 from termtide.workbooks.accounts import Accounts, catalog_tables, describe_faults, file_fault, history_rows
 from termtide.workbooks.folders import CATALOG, FEED, HISTORY, AccountFiles, locate
 
 
 def first_sheets(source: AccountFiles, outputs: Outputs) -> DataFrame:
     """The rows of the first sheet of every feed and history workbook, each with its sheet's header."""
-    decoded = _decode_and_report(source, outputs, FEED, HISTORY)
+    decoded = _decode_and_report(source, outputs, FEED, HISTORY, rows=Rows.CELLS_AND_HEADER)
     return decoded.where(is_row_or_bare_header()).select("path", "row_no", "sheet", "header", "cells")
 
 
 def catalog_cells(source: AccountFiles, outputs: Outputs) -> DataFrame:
     """One row per cell with text of every catalog sheet, so that sheets with any columns fit one table."""
-    rows = _decode_and_report(source, outputs, CATALOG).where(is_row_or_bare_header())
+    rows = _decode_and_report(source, outputs, CATALOG, rows=Rows.CELLS_AND_HEADER).where(is_row_or_bare_header())
     cells = rows.select("*", F.posexplode_outer("cells").alias("position", "value"))
     return cells.where(is_summary() | F.isnotnull("value")).select(
         "path", "sheet_no", "row_no", "position", "sheet", F.get("header", "position").alias("header"), "value"
@@ -31,8 +31,9 @@ def catalog_cells(source: AccountFiles, outputs: Outputs) -> DataFrame:
 def named_sheets(source: AccountFiles, name: str = KEYWORDS_SHEET) -> DataFrame:
     """The rows of the named sheet of every feed workbook, or one row with a ``status`` that says why there are none."""
     status = F.when(is_unreadable(), "unreadable").when(F.isnull("sheet"), "no_keywords_sheet").otherwise("ok")
-    decoded = source.decode(FEED, sheet=name).where(is_row_or_bare_header() | F.isnull("sheet"))
-    return decoded.select("path", "row_no", status.alias("status"), "sheet_no", "header", "cells")
+    decoded = source.decode(FEED, sheet=name, rows=Rows.CELLS_AND_HEADER)
+    listed = decoded.where(is_row_or_bare_header() | F.isnull("sheet"))
+    return listed.select("path", "row_no", status.alias("status"), "sheet_no", "header", "cells")
 
 
 def import_catalogs(source: AccountFiles, outputs: Outputs) -> DataFrame:
@@ -60,7 +61,7 @@ def import_feeds(source: AccountFiles, outputs: Outputs) -> DataFrame:
     return outputs.store("account_feeds", rows.select(*key, "keywords", "search_volume", "period"), key, ["period"])
 
 
-def _decode_and_report(source: AccountFiles, outputs: Outputs, *roles: str) -> DataFrame:
-    decoded = locate(scratch.as_table(source.decode(*roles), "sheets"))
+def _decode_and_report(source: AccountFiles, outputs: Outputs, *roles: str, rows: Rows = Rows.CELLS) -> DataFrame:
+    decoded = locate(scratch.as_table(source.decode(*roles, rows=rows), "sheets"))
     outputs.report("workbook_faults", describe_faults(decoded.where(is_summary()).withColumn("fault", file_fault())))
     return decoded

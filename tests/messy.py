@@ -12,7 +12,8 @@ KEYWORDS = [
     *(None, "", "N/A", " NA", "None", "Null", "-", " ", "360", "=1+1", "<b>&amp;", "a", "b", "ab", "ba"),
     *("gold card", "Gold Card", "GOLD CARD", "gold card ", "gold  card"),
     *("gold\u00a0card", "ｇold card", "gold cart"),
-    *("café loan", "cafe\u0301 loan", "CAFÉ LOAN", "优先理财", "优先理", "вклад", "ВКЛАД", "pay 💳", "pay 💰", "pay "),
+    *("café loan", "cafe\u0301 loan", "CAFÉ LOAN", "优先理财", "优先理", "вклад", "ВКЛАД"),
+    *("pay 💳", "pay 💰", "pay "),
     *("home loan rates today", "home loan rates todays", "home\tloan\nrates today", LONG, LONG + "s"),
 ]
 VOLUMES = [

@@ -1,5 +1,6 @@
 """The rules of the monthly refresh, on cases that were traced by hand."""
 
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from termtide.layout import LEGACY_GUARDS, Layout
 from termtide.operators.drops import FaultyDropError
-from termtide.operators.history import observations
+from termtide.operators.history import merge_offers, observations
 from termtide.plans import queries, refresh
 from termtide.plans.inputs import Inputs, read_history
 from termtide.schema import REQUIRED_HEADERS
 from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import Outputs
+from tests import messy
 from tests.compare import assert_rows, rows_of
 from tests.scenario import SECONDARY_HEADER, Scenario, primary_header, snapshot
 
@@ -94,6 +96,20 @@ def test_the_earliest_drop_and_then_the_greatest_market_win(spark, tmp_path):
     assert_rows(queries.refresh_history(spark, made.write(tmp_path)), [(2,)], "search_volume")
 
 
+def test_neither_row_order_nor_keyword_case_matters(spark, messy_dir, tmp_path):
+    def refreshed(folder: str):
+        inputs = Inputs.read(spark, folder)
+        return merge_offers(inputs.history, inputs.offers)
+
+    made, dice = messy.scenario(seed=1), random.Random(5)
+    for table, position in (("primary_feed", 0), ("secondary_feed", 1)):
+        for cells in [row["cells"] for row in made.rows[table] if "gold card" in row["cells"]]:
+            cells[position] = dice.choice(["GOLD card", "gold CARD"])
+    for rows in made.rows.values():
+        dice.shuffle(rows)
+    assert_rows(refreshed(made.write(tmp_path, parts=7)), rows_of(refreshed(messy_dir)))
+
+
 def test_a_faulty_drop_loads_nothing_and_is_reported_once(spark, tmp_path, out):
     made = Scenario().track("SG", "gold").primary(1, "SG", [("gold", 1)]).primary(1, "Atlantis")
     folder = made.primary(2, "SG", [("gold", "1,200")], "Dec 2021").write(tmp_path / "in")
