@@ -1,7 +1,9 @@
 """Reading typed values from the text of sheet cells."""
 
 from collections.abc import Iterable, Mapping
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,13 @@ def text_array(texts: Iterable[str]) -> Column:
 
 def null_if_missing(cell: Column, layout: Layout = STANDARD) -> Column:
     """The cell's text, or null if it is exactly one of the words for a missing value."""
-    return F.when(~cell.isin(*layout.missing_words), cell)
+    return F.when(~cell.isin(*_literals(tuple(layout.missing_words), SparkContext.getOrCreate())), cell)
+
+
+@lru_cache(maxsize=8)
+def _literals(texts: tuple[str, ...], _context: SparkContext) -> tuple[Column, ...]:
+    """Built once per context, since every column of a sheet is tested against the same words."""
+    return tuple(map(F.lit, texts))
 
 
 def cell_at(position: int | Column, layout: Layout = STANDARD) -> Column:

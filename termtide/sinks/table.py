@@ -42,6 +42,10 @@ class ParquetTable:
         """Whether a first write has run to its end."""
         return self.folder.exists("_SUCCESS")
 
+    def has_partition(self, *values) -> bool:
+        """Whether the partition with these values is in place."""
+        return bool(self._partitions("", [values]))
+
     def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
         """All stored rows, or those of the partitions with the given values, without listing any other folder.
 

@@ -15,7 +15,7 @@ from termtide.schema import HISTORY_COLUMNS, WORKBOOK_SUFFIX
 from termtide.sinks.outputs import Outputs
 from termtide.sources.files import FileTree, list_under
 from termtide.sources.tables import SCHEMAS
-from termtide.streaming.runner import drain, watch
+from termtide.streaming.runner import batched_listing, drain, watch
 from termtide.workbooks.accounts import Accounts
 from termtide.workbooks.folders import ACCOUNT_FILES, DROPS_FOLDER, FEED, AccountFiles, locate
 
@@ -56,9 +56,14 @@ def ingest_account_drops(spark: SparkSession, folder: str, outputs: Outputs, lay
         known = inputs.history.select(*added.key).union(added.read(inputs.periods).select(*added.key))
         added.append(new_rows(known, inputs.offers), inputs.periods)
 
+    with batched_listing(spark):
+        drain(_arriving_workbooks(spark, tree).writeStream.foreachBatch(load), outputs, "account_drops")
+    return added.read().select("account", *HISTORY_COLUMNS, F.col("drop_id").alias("drop_name"), "market")
+
+
+def _arriving_workbooks(spark: SparkSession, tree: FileTree) -> DataFrame:
+    """A stream of the ``account`` and ``drop_id`` of each new feed workbook. Its content isn't read here."""
     reader = watch(spark, BINARY_FILES).format("binaryFile")
     workbooks = reader.load(tree.uri, recursiveFileLookup=True, pathGlobFilter=f"*{WORKBOOK_SUFFIX}")
-    relative = workbooks.select(F.substr("path", F.lit(len(tree.uri) + 2)).alias("path"))
-    arrivals = locate(relative).where(F.col("role") == FEED).select("account", "drop_id")
-    drain(arrivals.writeStream.foreachBatch(load), outputs, "account_drops")
-    return added.read().select("account", *HISTORY_COLUMNS, F.col("drop_id").alias("drop_name"), "market")
+    relative = workbooks.select(F.substr("path", F.lit(len(f"{tree.uri}/") + 1)).alias("path"))
+    return locate(relative).where(F.col("role") == FEED).select("account", "drop_id")

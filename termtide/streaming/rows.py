@@ -3,8 +3,13 @@
 In the ``inputs`` of these jobs both feed tables are streams; the other tables are read when a run starts.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termtide import scratch
 from termtide.operators.history import keyword_volumes
@@ -14,9 +19,11 @@ from termtide.operators.rows import keep_last
 from termtide.plans.inputs import Inputs
 from termtide.schema import FEED_ROW, SECONDARY
 from termtide.sinks.outputs import Outputs
+from termtide.sinks.table import ParquetTable
 from termtide.streaming.runner import drain
 
 BASELINE_MONTHS, MIN_BASELINE_MONTHS = 12, 6
+BASELINES = "country string, keywords string, period date, total decimal(29,0), months tinyint"
 
 
 def latest_volumes(inputs: Inputs, outputs: Outputs) -> DataFrame:
@@ -62,7 +69,8 @@ def delivery_counts(inputs: Inputs, outputs: Outputs) -> DataFrame:
 
 def volume_alerts(inputs: Inputs, outputs: Outputs, factor: int = 3) -> DataFrame:
     """Append an alert for each volume that is ``factor`` times its usual level or more, up or down; return all."""
-    usual = scratch.as_table(baselines(inputs), "baselines")
+    tracked = inputs.entries.select("market", "country", "keywords").distinct()
+    usual = scratch.as_table(join_on(_stored_baselines(inputs, outputs), tracked, ["country", "keywords"]), "baselines")
     rows = lower_keywords(inputs.feed_rows).select(*FEED_ROW, "keywords", "period", "search_volume")
     key = ["market", "keywords", "period"]
     like = _implausible(rows.join(usual, key), factor)
@@ -85,17 +93,25 @@ def _implausible(tested: DataFrame, factor: int) -> DataFrame:
     return alerts.select(*FEED_ROW, "country", "keywords", "period", "search_volume", "baseline", "direction")
 
 
-def baselines(inputs: Inputs) -> DataFrame:
-    """Per market, tracked keyword, country and delivered period, the ``total`` and ``months`` of the year before."""
+def baselines(history: DataFrame, periods: Sequence[date]) -> DataFrame:
+    """Per country, keyword and each of the periods, the ``total`` and the ``months`` of the year before it."""
     back = F.explode(F.sequence(F.lit(1), F.lit(BASELINE_MONTHS)))
-    look_backs = inputs.deliveries.select(F.col("period").alias("delivered")).distinct().withColumn("back", back)
-    look_backs = look_backs.select("delivered", F.add_months("delivered", -F.col("back")).alias("period"))
-    years = sorted({period.year - earlier for period in inputs.periods for earlier in (0, 1)})
-    totals = (
-        keyword_volumes(inputs.history.where(F.col("year").isin(years)))
+    wanted = history.sparkSession.createDataFrame(pa.table({"wanted": pa.array(periods, pa.date32())}))
+    look_backs = wanted.withColumn("back", back).withColumn("period", F.add_months("wanted", -F.col("back")))
+    years = sorted({period.year - earlier for period in periods for earlier in (0, 1)})
+    return (
+        keyword_volumes(history.where(F.col("year").isin(years)))
         .join(broadcast_if_pinned(pin_if_small(look_backs)), "period")
-        .groupBy("country", "keywords", F.col("delivered").alias("period"))
+        .groupBy("country", "keywords", F.col("wanted").alias("period"))
         .agg(F.sum(F.col("volume").cast("decimal(19,0)")).alias("total"), F.count("*").cast("byte").alias("months"))
         .where((F.col("months") >= MIN_BASELINE_MONTHS) & (F.col("total") > 0))
     )
-    return join_on(totals, inputs.entries.select("market", "country", "keywords").distinct(), ["country", "keywords"])
+
+
+def _stored_baselines(inputs: Inputs, outputs: Outputs) -> DataFrame:
+    """A month's baselines are fixed when it is first delivered, so a restart neither changes nor recomputes them."""
+    key = ["country", "keywords", "period"]
+    table = ParquetTable(outputs.spark, outputs.path("alert_baselines"), StructType.fromDDL(BASELINES), key, ["period"])
+    if new_periods := [period for period in inputs.periods if not table.has_partition(period)]:
+        table.replace_partitions(baselines(inputs.history, new_periods))
+    return table.read()

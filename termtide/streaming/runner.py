@@ -1,5 +1,8 @@
 """What all streams have in common: how they watch a folder, and where they record their progress."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -25,11 +28,16 @@ def watch_table(spark: SparkSession, input_dir: str, name: str, files_per_batch:
 
 def drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     """Process all that has arrived since the last run under this name, then stop."""
-    spark, progress_dir = outputs.spark, outputs.path(f"progress/{name}")
-    # Spark would start a task for every new file just to look at its size, and drops are many small files.
-    listing_tasks = spark.conf.get(LISTING_TASKS)
-    spark.conf.set(LISTING_TASKS, min(int(listing_tasks), task_count(spark)))
+    progress = outputs.path(f"progress/{name}")
+    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """For a stream of many small files, each of which Spark would otherwise look at in a task of its own."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(before), task_count(spark)))
     try:
-        writer.option("checkpointLocation", progress_dir).trigger(availableNow=True).start().awaitTermination()
+        yield
     finally:
-        spark.conf.set(LISTING_TASKS, listing_tasks)
+        spark.conf.set(LISTING_TASKS, before)
