@@ -6,6 +6,7 @@ import weakref
 import zipfile
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ def ship_package(spark: SparkSession) -> None:
             _add_sources(archive, files(__package__), __package__)
         folder, name = scratch.new_folder(spark, "package"), f"{__package__}-tasks.zip"
         Folder(spark, folder).write(name, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder}/{name}")
+        spark.sparkContext.addPyFile(quote(f"{folder}/{name}", safe="/:@"))
         _supplied.add(spark.sparkContext)
 
 

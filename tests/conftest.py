@@ -11,7 +11,7 @@ from tests import messy
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared folder"),
         # No result may depend on the time zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
