@@ -7,6 +7,7 @@ nothing else, so a batch that is repeated after a stop does no harm, and the his
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtide.executors import task_count
 from termtide.layout import STANDARD, Layout
 from termtide.operators.history import new_rows
 from termtide.plans.catch_up import catch_up
@@ -15,7 +16,7 @@ from termtide.schema import HISTORY_COLUMNS, WORKBOOK_SUFFIX
 from termtide.sinks.outputs import Outputs
 from termtide.sources.files import FileTree, list_under
 from termtide.sources.tables import SCHEMAS
-from termtide.streaming.runner import batched_listing, drain, watch
+from termtide.streaming.runner import at_most, drain, watch
 from termtide.workbooks.accounts import Accounts
 from termtide.workbooks.folders import ACCOUNT_FILES, DROPS_FOLDER, FEED, AccountFiles, locate
 
@@ -56,7 +57,8 @@ def ingest_account_drops(spark: SparkSession, folder: str, outputs: Outputs, lay
         known = inputs.history.select(*added.key).union(added.read(inputs.periods).select(*added.key))
         added.append(new_rows(known, inputs.offers), inputs.periods)
 
-    with batched_listing(spark):
+    # Drops are many small files, and Spark would look at each of them in a task of its own.
+    with at_most(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
         drain(_arriving_workbooks(spark, tree).writeStream.foreachBatch(load), outputs, "account_drops")
     return added.read().select("account", *HISTORY_COLUMNS, F.col("drop_id").alias("drop_name"), "market")
 

@@ -20,7 +20,10 @@ from termtide.plans.inputs import Inputs
 from termtide.schema import FEED_ROW, SECONDARY
 from termtide.sinks.outputs import Outputs
 from termtide.sinks.table import ParquetTable
-from termtide.streaming.runner import drain
+from termtide.streaming.runner import at_most, drain
+
+# Rows are counted before the shuffle, and each partition of the few totals costs a file per batch.
+STATE_PARTITIONS = 4
 
 BASELINE_MONTHS, MIN_BASELINE_MONTHS = 12, 6
 BASELINES = "country string, keywords string, period date, total decimal(29,0), months tinyint"
@@ -50,7 +53,8 @@ def delivery_counts(inputs: Inputs, outputs: Outputs) -> DataFrame:
     Spark's state holds the totals, one small row per group. Storing a total twice stores the same number.
     """
     key = ["delivery_day", "feed", "market"]
-    counts = inputs.delivered_rows.withColumn("delivery_day", F.to_date("delivered_at")).groupBy(*key).agg(
+    rows = inputs.delivered_rows.withColumn("delivery_day", F.to_date("delivered_at"))
+    counts = rows.groupBy(*key).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("keywords")).alias("missing_keywords"),
         F.count_if(F.isnull("volume_cell")).alias("missing_volumes"),
@@ -63,7 +67,8 @@ def delivery_counts(inputs: Inputs, outputs: Outputs) -> DataFrame:
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(scratch.checkpoint(changed))
 
-    drain(counts.writeStream.outputMode("update").foreachBatch(upsert), outputs, "delivery_counts")
+    with at_most(outputs.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        drain(counts.writeStream.outputMode("update").foreachBatch(upsert), outputs, "delivery_counts")
     return table.read().drop("delivery_month")
 
 

@@ -6,13 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from termtide.executors import task_count
 from termtide.sinks.outputs import Outputs
 from termtide.sources.tables import SCHEMAS, table_path
 
 # Spark ignores files that are a week older than the newest it has seen. No delivery is too late here.
 MAX_FILE_AGE = "36500d"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def watch(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
@@ -33,11 +31,11 @@ def drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """For a stream of many small files, each of which Spark would otherwise look at in a task of its own."""
-    before = spark.conf.get(LISTING_TASKS)
-    spark.conf.set(LISTING_TASKS, min(int(before), task_count(spark)))
+def at_most(spark: SparkSession, setting: str, tasks: int) -> Iterator[None]:
+    """Hold a setting that is a number of tasks down while a stream runs."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), tasks))
     try:
         yield
     finally:
-        spark.conf.set(LISTING_TASKS, before)
+        spark.conf.set(setting, before)
