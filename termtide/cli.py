@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "output_dir" in parameters:
             command.add_argument("output_dir", help="the folder for tables and reports; reuse it between runs")
         if "strict" in parameters:
-            command.add_argument("--strict", action="store_true", help="stop before any write if a file is faulty")
+            command.add_argument("--strict", action="store_true", help="stop before any write at a bad file or volume")
         if "layout" in parameters:
             command.add_argument(
                 "--legacy-guards",

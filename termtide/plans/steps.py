@@ -59,6 +59,14 @@ def union_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
     return rows.select(*FEED_ROW, "keywords", "search_volume", "volume_header", "period")
 
 
+def unpivot_monthly_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The primary feed's month-named columns as rows of keyword, month and volume."""
+    inputs = Inputs.read(spark, input_dir)
+    months = feeds.unpivot_months(feeds.keyword_rows(inputs.table("primary_feed")), inputs.accepted)
+    dated = months.withColumnRenamed("period", "date")
+    return dated.select(*DELIVERY, "row_no", "position", "keywords", "month", "year", "date", "search_volume")
+
+
 def dedup_feed_keep_last(spark: SparkSession, input_dir: str) -> DataFrame:
     """The last row per keyword as written, in the markets that came in both feeds."""
     return feeds.merge(Inputs.read(spark, input_dir).feed_rows.where("paired"))
