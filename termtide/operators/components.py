@@ -1,8 +1,8 @@
-"""Connected components of a graph of texts.
+"""Connected components of a graph whose nodes are texts or numbers.
 
 Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014), which need a polylogarithmic number of passes on any graph. Before each pass every task
-collapses the edges that it happens to hold, which saves most of those passes.
+collapses as many edges as it can hold, which saves most of those passes.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,9 @@ def components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
     while True:
-        edges = scratch.checkpoint(edges.distinct().mapInArrow(_collapse, "node string, root string"))
+        edges = scratch.checkpoint(edges.distinct())
+        tasks = 1 + edges.count() // EDGES_IN_MEMORY
+        edges = scratch.checkpoint(edges.coalesce(tasks).mapInArrow(_collapse, edges.schema))
         if _only_stars(edges):
             return edges.distinct()
         edges = small_star(large_star(edges))
@@ -54,9 +56,9 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by stars that connect the same nodes, with a union-find of bounded size."""
-    parents: dict[str, str] = {}
+    parents, kind = {}, None
 
-    def root_of(node: str) -> str:
+    def root_of(node):
         while node in parents:
             parent = parents[node]
             parents[node] = parents.get(parent, parent)
@@ -64,15 +66,17 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return node
 
     def stars() -> pa.RecordBatch:
-        columns = [pa.array(parents.keys(), pa.string()), pa.array(map(root_of, list(parents)), pa.string())]
+        columns = [pa.array(parents.keys(), kind), pa.array(map(root_of, list(parents)), kind)]
         parents.clear()
         return pa.record_batch(columns, ["node", "root"])
 
     for batch in batches:
+        kind = batch["node"].type
         for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
             low, high = sorted(map(root_of, ends))
             if low != high:
                 parents[high] = low
         if len(parents) >= EDGES_IN_MEMORY:
             yield stars()
-    yield stars()
+    if parents:
+        yield stars()
