@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termtide import scratch
 from termtide.functions.periods import month_index
 from termtide.operators.history import keyword_volumes, now_and_before
-from termtide.operators.joins import broadcast_if_pinned, join_on, pin_if_small
+from termtide.operators.joins import broadcast_if_pinned, join_on, lookup_join, pin_if_small
 from termtide.operators.ranking import top_rows
 
 MONTH = ["country", "period"]
@@ -70,7 +70,7 @@ def top_keywords(history: DataFrame, count: int = 10) -> DataFrame:
     rivals = earlier.toDF(*MONTH, "rival", "rival_volume")
     ahead_or_self = F.expr("rival_volume > volume OR rival_volume = volume AND rival <= keywords")
     places = (
-        join_on(rivals, broadcast_if_pinned(pin_if_small(marks)), MONTH)
+        lookup_join(rivals, marks, MONTH, "rival")
         .where(ahead_or_self)
         .groupBy(*MONTH, "keywords")
         .agg(F.count("*").alias("previous_place"))

@@ -102,10 +102,10 @@ def list_faults(inspected: DataFrame) -> DataFrame:
 
 
 def require_sound(faults: DataFrame, examples: int = 20) -> None:
-    """Raise ``FaultyDropError``, with the first few of the faults' ``message``, unless there are none."""
+    """Raise ``FaultyDropError`` with the number of faults and the ``message`` of the first few, if there are any."""
     messages = [row.message for row in faults.select("message").orderBy("message").take(examples)]
     if messages:
-        raise FaultyDropError("; ".join(messages))
+        raise FaultyDropError(f"{faults.count()} fault(s), among them: {'; '.join(messages)}")
 
 
 def accept_files(inspected: DataFrame) -> DataFrame:

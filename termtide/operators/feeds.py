@@ -40,7 +40,8 @@ def stack_feeds(primary: DataFrame, secondary: DataFrame, layout: Layout = STAND
 def feed_rows(primary: DataFrame, secondary: DataFrame, files: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """The rows of the given files with their file's columns, such as drop and market. Works on streams too."""
     rows = stack_feeds(primary, secondary, layout)
-    if files.isLocal() and (ids := [file.file_id for file in files.select("file_id").collect()]):
+    listed = files.select("file_id") if files.isLocal() else files.agg(F.min("file_id"), F.max("file_id")).dropna()
+    if ids := [file_id for row in listed.collect() for file_id in row]:
         # The feed tables keep all earlier drops. A range lets Parquet skip them; the join alone would read them.
         rows = rows.where(F.col("file_id").between(min(ids), max(ids)))
     return rows.join(broadcast_if_pinned(files), ["file_id", "feed"])

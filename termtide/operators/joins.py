@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from termtide import scratch
@@ -13,8 +13,6 @@ SMALL_BYTES = 8 << 20
 
 # A key is hot if it has at least this many rows, and at least a tenth of what one task should get.
 HOT_ROWS = 10_000
-# Any key beyond this many holds under 0.1% of the rows, and is left to Spark's own skew handling.
-MAX_HOT_KEYS = 1_000
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,27 +33,42 @@ def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], spread_by
     ``spread_by``, and only their right rows are copied to each. Spark's own skew handling goes by compressed
     bytes, in which the near-identical rows of a hot key hardly show.
     """
-    tasks = task_count(left.sparkSession)
-    key_hash = F.xxhash64(*[F.col(name).cast(kind) for name, kind in left.select(*key).dtypes])
-    # The rollup's grand total is the greatest count and comes first.
-    sizes = left.select(key_hash.alias("hash")).rollup("hash").count().orderBy(F.desc("count"), "hash")
-    counts = sizes.where(F.col("count") >= HOT_ROWS).take(1 + MAX_HOT_KEYS)
-    hot = [value for value, count in counts[1:] if count >= counts[0]["count"] / tasks / 10]
-    if not hot:
+    is_hot = hot_key_test(left, key)
+    if is_hot is None:
         return join_on(left, right, key, how)
     # Salts land on tasks by hash, so it takes several per task to load them evenly.
-    salts = F.when(key_hash.isin(hot), 4 * tasks).otherwise(1)
+    salts = F.when(is_hot, 4 * task_count(left.sparkSession)).otherwise(1)
     dealt = left.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(dealt, copied, [*key, "_salt"], how).drop("_salt")
 
 
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for the hot keys of the rows, at most ten per task; ``None`` if there are none."""
+    tasks = task_count(rows.sparkSession)
+    key_hash = F.xxhash64(*[F.col(name).cast(kind) for name, kind in rows.select(*key).dtypes])
+    # The rollup's grand total is the greatest count and comes first.
+    sizes = rows.select(key_hash.alias("hash")).rollup("hash").count().orderBy(F.desc("count"), "hash")
+    counts = sizes.where(F.col("count") >= HOT_ROWS).take(1 + 10 * tasks)
+    hot = [value for value, count in counts[1:] if count >= counts[0]["count"] / tasks / 10]
+    return key_hash.isin(hot) if hot else None
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """``join_on`` with a table that is broadcast if it proves small, and shuffled with hot keys salted if not."""
+    table = pin_if_small(table)
+    if table.isLocal():
+        return join_on(rows, F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
 def pin_if_small(rows: DataFrame) -> DataFrame:
-    """Settle a lookup table for repeated use: in memory if it proves small, and as a checkpoint if not."""
-    head = rows.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
-        return scratch.checkpoint(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    """Settle a lookup table for repeated use: as a checkpoint, and in memory if it proved small on its way there."""
+    measured, size = Observation(), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    settled = scratch.checkpoint(rows.observe(measured, F.count("*").alias("rows"), size.alias("bytes")))
+    if measured.get["rows"] > SMALL_ROWS or measured.get["bytes"] > SMALL_BYTES:
+        return settled
+    return rows.sparkSession.createDataFrame(settled.toArrow(), rows.schema)
 
 
 def broadcast_if_pinned(rows: DataFrame) -> DataFrame:
