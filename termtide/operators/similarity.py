@@ -13,8 +13,6 @@ from termtide.operators.joins import salted_join
 
 # The code points per block of an edit signature.
 BLOCK = 64
-# A trigram that more keywords of a market share than this is split further by MinHash bands.
-CROWDED = 300
 BANDS, HASHES_PER_BAND = 12, 4
 # Keeps a pair that lies exactly on the threshold from being lost to floating-point error.
 SLACK = 1e-9
@@ -57,16 +55,16 @@ def _edit_signatures(keywords: DataFrame, side: str, other_side: str) -> DataFra
     )
 
 
-def trigram_pairs(left: DataFrame, right: DataFrame, threshold: float, crowded: int = CROWDED) -> DataFrame:
+def trigram_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose trigram sets have a Jaccard ``similarity`` of at least ``threshold``.
 
     Such a pair must share one of the few rarest trigrams of each keyword (prefix filtering; Xiao et al.,
     "Efficient Similarity Joins for Near Duplicate Detection", 2008), so joining on those finds them all.
-    Where even such a trigram is crowded, the pair must also share a MinHash band. That splits the large
-    groups, and misses under 0.2% of the pairs at 0.8 that share no rarer trigram.
+    Since trigrams are few and keywords many, the pair must also share a MinHash band. At any size of the
+    tables that misses a pair at 0.8 with a chance of under 0.2%, and more similar pairs less often.
     """
     sides = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
-    sets = scratch.checkpoint(_token_sets(_identified(sides, "is_left"), threshold, crowded))
+    sets = scratch.checkpoint(_token_sets(_identified(sides, "is_left"), threshold))
     left, right = sets.where("is_left"), sets.where("NOT is_left")
 
     one, other = F.col("left"), F.col("right")
@@ -89,8 +87,8 @@ def trigram_pairs(left: DataFrame, right: DataFrame, threshold: float, crowded:
     )
 
 
-def _token_sets(keywords: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """Each keyword's hashed trigrams, rarest first; the length of their ``prefix``; and how many are ``uncrowded``."""
+def _token_sets(keywords: DataFrame, threshold: float) -> DataFrame:
+    """Each keyword's hashed trigrams, rarest first, and the length of their ``prefix``."""
     tokens = keywords.select("is_left", "id", "market", F.explode(trigrams("keywords")).alias("trigram"))
     tokens = tokens.select("is_left", "id", F.xxhash64("market", "trigram").alias("token"))
     sets = (
@@ -99,7 +97,6 @@ def _token_sets(keywords: DataFrame, threshold: float, crowded: int) -> DataFram
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("tokens"),
             F.count("*").alias("size"),
-            F.count_if(F.col("count") <= crowded).alias("uncrowded"),
             F.bit_or(F.expr("shiftleft(1L, int(token & 63))")).alias("bits"),
         )
     )
@@ -108,13 +105,11 @@ def _token_sets(keywords: DataFrame, threshold: float, crowded: int) -> DataFram
 
 
 def _prefix_signatures(sets: DataFrame, side: str) -> DataFrame:
-    place, uncrowded = F.col("place"), F.col("uncrowded")
-    bands = F.when(place < uncrowded, F.array(F.lit(0).cast("long"))).otherwise(F.col("bands"))
-    outline = F.struct("size", "bits", (F.col("size") - place).alias("remaining"))
+    outline = F.struct("size", "bits", (F.col("size") - F.col("place")).alias("remaining"))
     return (
-        sets.withColumn("bands", F.when(F.col("prefix") > uncrowded, _minhash_bands("tokens")))
+        sets.withColumn("bands", _minhash_bands("tokens"))
         .select("*", F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("place", "token"))
-        .withColumn("band", F.explode(bands))
+        .withColumn("band", F.explode("bands"))
         .select(F.col("id").alias(f"{side}_id"), outline.alias(side), F.xxhash64("token", "band").alias("signature"))
     )
 
