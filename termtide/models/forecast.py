@@ -4,6 +4,8 @@ On a log scale, a month is the level of the twelve values before it plus a swing
 swing from the latest swings, which carry trend, and from those around the same month of earlier years.
 """
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -17,16 +19,19 @@ KEYWORD = ["country", "keywords"]
 MIN_VALUES = 24
 LEVEL_VALUES = 12
 MONTHS_BACK = (1, 2, 3, 11, 12, 13, 14, 23, 24, 25)
-# Swings are capped at about threefold, so that one spike or zero doesn't come back a year later.
-MAX_SWING = 1.1
 
 
-def forecast(history: DataFrame, min_values: int = MIN_VALUES) -> DataFrame:
-    """Per keyword, a ``backtest`` of its last month, which the model never saw, and a ``forecast`` of the next."""
-    examples = scratch.checkpoint(_examples(keyword_volumes(history).where("volume >= 0"), min_values))
+def forecast(history: DataFrame, min_values: int = MIN_VALUES, outlier_factor: float = 3.0) -> DataFrame:
+    """Per keyword, a ``backtest`` of its last month, which the model never saw, and a ``forecast`` of the next.
+
+    A past month beyond ``outlier_factor`` times its level, up or down, counts as that much, so that one spike or zero
+    doesn't come back a year later. Infinity turns this off. Predictions themselves aren't limited.
+    """
+    values = keyword_volumes(history).where("volume >= 0")
+    examples = scratch.checkpoint(_examples(values, min_values, math.log(outlier_factor)))
     weights = _fit(examples.where("age > 0"))
     swing = sum(F.col("swings")[place] * weight for place, weight in enumerate(weights))
-    predicted = F.greatest(F.expm1(F.col("level") + _capped(swing)), F.lit(0.0))
+    predicted = F.greatest(F.expm1(F.col("level") + swing), F.lit(0.0))
     is_last = F.col("age") == 0
     return (
         examples.where("age <= 0")
@@ -40,7 +45,7 @@ def forecast(history: DataFrame, min_values: int = MIN_VALUES) -> DataFrame:
     )
 
 
-def _examples(values: DataFrame, min_values: int) -> DataFrame:
+def _examples(values: DataFrame, min_values: int, max_swing: float) -> DataFrame:
     """Each keyword's months with what was known before them. ``age`` is 0 for the last and -1 for the next.
 
     All windows hold one keyword's months and share one shuffle.
@@ -58,7 +63,7 @@ def _examples(values: DataFrame, min_values: int) -> DataFrame:
     swings = [F.zeroifnull(F.try_element_at("earlier", F.col("month") - back)) for back in MONTHS_BACK]
     return (
         months.withColumn("level", F.avg(F.log1p("volume")).over(timeline.rowsBetween(-LEVEL_VALUES, -1)))
-        .withColumn("swing", F.when(F.isnotnull("level"), _capped(F.log1p("volume") - F.col("level"))))
+        .withColumn("swing", F.when(F.isnotnull("level"), _capped(F.log1p("volume") - F.col("level"), max_swing)))
         .withColumns({"earlier": F.map_from_entries(earlier), "age": F.col("last") - F.col("month")})
         .where((F.size("earlier") > LEVEL_VALUES) | (F.col("age") <= 0))
         .select(*KEYWORD, "month", "age", "volume", "level", "swing", F.array(*swings).alias("swings"))
@@ -74,5 +79,5 @@ def _fit(examples: DataFrame) -> list[float]:
     return [round(float(weight), 6) for weight in regression.fit(training).coefficients]
 
 
-def _capped(swing: Column) -> Column:
-    return F.least(F.greatest(swing, F.lit(-MAX_SWING)), F.lit(MAX_SWING))
+def _capped(swing: Column, limit: float) -> Column:
+    return F.least(F.greatest(swing, F.lit(-limit)), F.lit(limit))
