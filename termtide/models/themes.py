@@ -1,9 +1,10 @@
 """Themes that run through tracked and untracked keywords, across languages.
 
 1. The catalog's translations teach a glossary, by which every keyword is put into English word by word.
-2. Words that name a bank or its product line are dropped, since a theme should hold across banks.
-3. Two neighbouring words that often occur together are a phrase, such as "credit card".
-4. A keyword's theme is its first phrase, as qualifiers tend to follow. Without one, it is its commonest word.
+2. Function words are dropped, and so are the names of banks and product lines, since a theme holds across banks.
+3. Neighbouring words that mostly occur together are bound, and a whole run of them is a phrase, such as "credit card".
+4. A keyword's theme is its first phrase, as qualifiers tend to follow. Without one, it is the word that most often
+   stands without any phrase. A word that usually accompanies phrases, such as "rates", is only a qualifier.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.functions.text import given, text_id, words
-from termtide.operators.joins import salted_join
+from termtide.operators.joins import lookup_join, salted_join
 from termtide.operators.rows import keep_last
 
 # How many different keywords it takes to establish a translation, a phrase or a theme.
 MIN_KEYWORDS = 3
 # The least Dice overlap between the uses of two words that are to count as a phrase.
 MIN_OVERLAP = 0.15
+# English words that join the parts of a search and mean nothing alone.
+FUNCTION_WORDS = "a an and at by for from how in is me my near of on or the to vs what with".split()
 # The part of a word's uses that must stand opposite its translation. Below it, the catalog's slips decide.
 MIN_AGREEMENT = 0.5
 
@@ -60,41 +63,58 @@ def learn_glossary(entries: DataFrame, min_keywords: int = MIN_KEYWORDS) -> Data
 
 
 def _english_terms(keywords: DataFrame, entries: DataFrame, min_keywords: int) -> DataFrame:
-    """``id``, ``place``, ``term`` and the ``next`` term, for the words of each distinct keyword but the brands."""
-    line = words(F.lower(given("bank_specific_name")))
-    names = F.array(*[F.get(words(F.lower(given(name))), 0) for name in ("bank", "local_bank_name")])
-    brands = entries.select(F.explode(F.concat(names, F.coalesce(line, names))).alias("word")).dropna().distinct()
-    glossary = learn_glossary(entries, min_keywords)
-    translated_brands = glossary.join(brands.toDF("english"), "english", "left_semi").select("word")
-    all_brands = brands.union(translated_brands).distinct().withColumn("is_brand", F.lit(True))
+    """``id``, ``place``, ``term`` and the ``next`` term, for the words of each distinct keyword that can name a theme.
 
+    A later word of a bank's name, such as "trust", is ``in_name``. It is dropped where it goes on from a brand.
+    """
+
+    def name_words(column: str, all_are_brands: bool) -> DataFrame:
+        listed = entries.select(F.posexplode(words(F.lower(given(column)))).alias("place", "term"))
+        return listed.select("term", ((F.col("place") == 0) | all_are_brands).alias("is_brand"))
+
+    names = name_words("bank", False).union(name_words("local_bank_name", False))
+    names = names.union(name_words("bank_specific_name", True)).groupBy("term").agg(F.max("is_brand").alias("is_brand"))
     uses = keywords.select("id", "keywords").distinct()
     uses = uses.select("id", F.posexplode(words("keywords")).alias("place", "word"))
+    translated = lookup_join(uses, learn_glossary(entries, min_keywords), ["word"], "id", "left")
+    translated = translated.select("id", "place", F.coalesce("english", "word").alias("term"))
+
+    in_order = Window.partitionBy("id").orderBy("place")
+    in_name = F.col("is_brand").eqNullSafe(False)
+    named = F.last(F.when(~in_name, F.isnotnull("is_brand")), ignorenulls=True).over(in_order).eqNullSafe(True)
     terms = (
-        salted_join(uses, glossary.join(all_brands, "word", "full"), ["word"], "id", "left")
-        .where(F.isnull("is_brand"))
-        .select("id", "place", F.coalesce("english", "word").alias("term"))
+        lookup_join(translated, names, ["term"], "id", "left")
+        .withColumn("named", named)
+        .where(~F.col("named") & ~F.col("term").isin(FUNCTION_WORDS))
+        .select("id", "place", "term", in_name.alias("in_name"))
     )
-    in_order = Window.partitionBy("id").orderBy("place")
     adjacent = F.lead("place").over(in_order) == F.col("place") + 1
     return terms.withColumn("next", F.when(adjacent, F.lead("term").over(in_order)))
 
 
 def _choose_themes(terms: DataFrame, min_keywords: int) -> DataFrame:
+    phrased = scratch.checkpoint(_first_phrases(terms, min_keywords))
+    marked = terms.where(~F.col("in_name")).select("id", "term").distinct().join(phrased, "id", "left")
+    counts = marked.groupBy("term").agg(F.count_if(F.isnull("theme")).alias("alone"), F.count("theme").alias("beside"))
+    distinctive = counts.where((F.col("alone") >= min_keywords) & (F.col("alone") > F.col("beside")))
+    candidates = lookup_join(marked.where(F.isnull("theme")), distinctive, ["term"], "id")
+    return phrased.union(keep_last(candidates, ["id"], ["alone", "term"]).select("id", "term"))
+
+
+def _first_phrases(terms: DataFrame, min_keywords: int) -> DataFrame:
+    """Per ``id`` with a phrase, the first one as its ``theme``."""
+
     def frequent(*columns: str) -> DataFrame:
         return terms.select("id", *columns).distinct().groupBy(*columns).count().where(F.col("count") >= min_keywords)
 
-    singles = frequent("term").toDF("term", "uses")
-    phrases = (
-        frequent("term", "next")
-        .join(singles, "term")
-        .join(singles.toDF("next", "next_uses"), "next")
-        .where(2 * F.col("count") / (F.col("uses") + F.col("next_uses")) >= MIN_OVERLAP)
-        .select("term", "next")
-    )
-    by_phrase = salted_join(terms, phrases, ["term", "next"], "id").select(
-        "id", F.concat_ws(" ", "term", "next").alias("theme"), (-F.col("place")).alias("earliness")
-    )
-    by_word = salted_join(terms, singles, ["term"], "id").select("id", F.col("term").alias("theme"), "uses")
-    candidates = by_phrase.unionByName(by_word, allowMissingColumns=True)
-    return keep_last(candidates, ["id"], ["earliness", "uses", "theme"]).select("id", "theme")
+    singles = scratch.checkpoint(frequent("term"))
+    pairs = lookup_join(frequent("term", "next"), singles.toDF("term", "uses"), ["term"], "next")
+    pairs = lookup_join(pairs, singles.toDF("next", "next_uses"), ["next"], "term")
+    overlap = 2 * F.col("count") / (F.col("uses") + F.col("next_uses"))
+    bound = pairs.where((overlap >= MIN_OVERLAP) & (2 * F.col("count") > F.least("uses", "next_uses")))
+
+    run = F.col("place") - F.row_number().over(Window.partitionBy("id").orderBy("place"))
+    links = lookup_join(terms, bound.select("term", "next"), ["term", "next"], "id").withColumn("run", run)
+    chain = F.sort_array(F.collect_list(F.struct("place", "term", "next")))
+    phrases = links.groupBy("id", "run").agg(F.concat_ws(" ", chain[0]["term"], chain["next"]).alias("theme"))
+    return phrases.groupBy("id").agg(F.min_by("theme", "run").alias("theme"))

@@ -130,3 +130,17 @@ def test_themes_span_languages_banks_and_untracked_keywords(spark, tmp_path):
 def test_every_keyword_is_listed_with_its_theme_once(spark, input_dir):
     expected = fetch(input_dir, "FROM catalog_keywords UNION SELECT market, keywords FROM feed_keywords")
     assert_rows(queries.discover_keyword_themes(spark, input_dir), expected, "market", "keywords")
+
+
+def test_themes_are_whole_phrases_and_no_part_of_a_name(spark, tmp_path):
+    searches = {
+        "{} fixed deposit account": "fixed deposit account",
+        "{} family trust": "family trust",
+        "{} adviser near me": "adviser",
+        "{} mutual trust": None,
+    }
+    banks = ["alfa", "beta", "gamma", "delta"]
+    rows = [[f"{bank} Mutual Trust", "S", "G", search.format(bank), "C", "L"] for bank in banks for search in searches]
+    themes = queries.discover_keyword_themes(spark, Scenario().sheet("EN", REQUIRED_HEADERS, rows).write(tmp_path))
+    expected = [(search.format(bank), theme) for bank in banks for search, theme in searches.items()]
+    assert_rows(themes, expected, "keywords", "theme")
