@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.operators.joins import join_on, pin_if_small, salted_join
-
 MIN_LONG = -(1 << 63)
 
 
@@ -37,14 +35,6 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*[F.col("row")[name].alias(name) for name in names], *added)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join a table that is broadcast if it proves small, and shuffled with its hot keys salted if not."""
-    table = pin_if_small(table)
-    if table.isLocal():
-        return join_on(rows, F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread_by, how)
-
-
 def with_range(rows: DataFrame, key: Sequence[str], starts: Sequence[Sequence[int]]) -> DataFrame:
     """Add ``range``: the position of the last of the sorted starts that isn't above the row's bigint key, or 0.
 

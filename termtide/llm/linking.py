@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from termtide import scratch
 from termtide.executors import ship_package, spread
 from termtide.llm.arrays import sorted_groups
-from termtide.llm.frames import lookup
 from termtide.operators.components import components
-from termtide.operators.joins import salted_join
+from termtide.operators.joins import lookup_join, salted_join
 from termtide.operators.rows import keep_first
 
 # The members that visit every block of their group add this much to each.
@@ -93,7 +92,7 @@ def _seat_strays(members: DataFrame) -> DataFrame:
         F.ceil(F.max("load")).cast("long").alias("settled"),
         F.ceil(F.sum("load") - F.max("load")).cast("long").alias("stray"),
     )
-    members = lookup(members, groups.where(F.col("stray") > 0), ["group"], "node")
+    members = lookup_join(members, groups.where(F.col("stray") > 0), ["group"], "node")
     is_stray, stray, settled = F.col("label") != F.col("largest"), F.col("stray"), F.col("settled")
     own = F.when(is_stray, _block(stray)).otherwise(stray + _block(settled))
     partners = F.sequence(F.lit(0), F.when(is_stray, stray + settled).otherwise(stray) - 1)

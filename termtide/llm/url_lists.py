@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide import scratch
-from termtide.llm.frames import boxed, lookup, unboxed
+from termtide.llm.frames import boxed, unboxed
 from termtide.llm.urls import host_labels, path_segments
-from termtide.operators.joins import salted_join
+from termtide.operators.joins import lookup_join, salted_join
 
 # In rising precedence among entries that are otherwise alike.
 ACTIONS = ("remove", "allow", "block")
@@ -67,7 +67,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     visits = rows.select("place", "fetched_at").distinct()
     candidates = visits.withColumn("rule", F.explode(_covering_rules(F.col("place"))))
-    active = lookup(candidates.withColumn("visit", F.hash(*visits.columns)), intervals, ["rule"], "visit").where(
+    active = lookup_join(candidates.withColumn("visit", F.hash(*visits.columns)), intervals, ["rule"], "visit").where(
         "valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)"
     )
     ranked = F.struct("host_depth", "path_depth", "action", "valid_from", "list_name", "rule", "valid_to")
