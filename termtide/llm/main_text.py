@@ -17,13 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from termtide.executors import ship_package, spread
 from termtide.llm.arrays import chain_hashes, equal_runs, hash_bytes, hashed_words, slices
-from termtide.llm.frames import lookup, text_of
+from termtide.llm.frames import text_of
 from termtide.llm.html_blocks import Zone, read_blocks
 from termtide.llm.suffix_array import covered, pages_per_value, suffix_array
 from termtide.llm.urls import host_labels
+from termtide.operators.joins import lookup_join
 
 PART = ["host", "parts", "part"]
 PAGE_OVERHEAD_BYTES = 256
@@ -31,8 +33,8 @@ REMEMBERED_PAGES = 1_000_000
 PARSED = (
     "page_id bigint, url string, host string, parts bigint, text string, marked boolean, identity bigint, copy bigint"
 )
-COUNTS = "host string, parts bigint, run bigint, pages bigint"
-EXTRACTED = "page_id bigint, url string, text string, template_chars bigint"
+COUNTS = pa.schema({"host": pa.string(), "parts": pa.int64(), "run": pa.int64(), "pages": pa.int64()})
+EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "template_chars": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), part_by
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), text_of("html").alias("html"))
     size = F.sum(F.octet_length("html") + PAGE_OVERHEAD_BYTES)
     large = rows.groupBy("host").agg(F.ceil(size / part_bytes).alias("parts")).where(F.col("parts") > 1)
-    rows = lookup(rows, large, ["host"], "page_id", "left").fillna({"parts": 1})
+    rows = lookup_join(rows, large, ["host"], "page_id", "left").fillna({"parts": 1})
     whole = _clean_whole_hosts(_in_parts(rows.where(F.col("parts") == 1), template), template)
     return whole.union(_clean_divided_hosts(_in_parts(rows.where(F.col("parts") > 1), template), template))
 
@@ -81,7 +83,7 @@ def _clean_whole_hosts(parsed: DataFrame, template: Template) -> DataFrame:
         stream = TokenStream(pages, template)
         return stream.cleaned(*stream.frequent_runs(), stream.page_count)
 
-    return parsed.groupBy(*PART).applyInArrow(clean, EXTRACTED)
+    return parsed.groupBy(*PART).applyInArrow(clean, from_arrow_schema(EXTRACTED))
 
 
 def _clean_divided_hosts(parsed: DataFrame, template: Template) -> DataFrame:
@@ -91,10 +93,14 @@ def _clean_divided_hosts(parsed: DataFrame, template: Template) -> DataFrame:
         return _count_rows(pages, *TokenStream(pages, template).frequent_runs())
 
     def count(pages: pa.Table, nominated: pa.Table) -> pa.Table:
+        if not len(pages):
+            return COUNTS.empty_table()
         stream, runs = TokenStream(pages, template), nominated["run"].to_numpy()
         return _count_rows(pages, [*runs, None], [*stream.pages_with(runs), stream.page_count])
 
     def clean(pages: pa.Table, totals: pa.Table) -> pa.Table:
+        if not len(pages):
+            return EXTRACTED.empty_table()
         runs, host_pages = totals.drop_null(), pc.max(totals["pages"]).as_py()
         return TokenStream(pages, template).cleaned(runs["run"].to_numpy(), runs["pages"].to_numpy(), host_pages)
 
@@ -103,8 +109,9 @@ def _clean_divided_hosts(parsed: DataFrame, template: Template) -> DataFrame:
         return totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).groupBy(*PART)
 
     parts = parsed.groupBy(*PART)
-    counts = parts.cogroup(summed_for_each_part(parts.applyInArrow(nominate, COUNTS))).applyInArrow(count, COUNTS)
-    return parts.cogroup(summed_for_each_part(counts)).applyInArrow(clean, EXTRACTED)
+    nominations = parts.applyInArrow(nominate, from_arrow_schema(COUNTS))
+    counts = parts.cogroup(summed_for_each_part(nominations)).applyInArrow(count, from_arrow_schema(COUNTS))
+    return parts.cogroup(summed_for_each_part(counts)).applyInArrow(clean, from_arrow_schema(EXTRACTED))
 
 
 class TokenStream:
