@@ -1,8 +1,10 @@
-"""A Bernoulli naive Bayes classifier of documents into domains, trained and applied with SQL functions alone."""
+"""A logistic classifier of documents into domains by the terms that they contain, applied as a SQL expression."""
 
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from termtide.llm.frames import constant, text_of
 from termtide.llm.samples import label_counts, sample_per_label
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -62,27 +65,35 @@ def fit_domain_classifier(
     sample = docs.select("doc_id", "text").join(sample_per_label(labels, priors, docs_per_domain), "doc_id")
     sample = scratch.as_table(sample.select("label", F.array_distinct(_tokens(text_of())).alias("terms")), "labelled")
     sizes = label_counts(sample)
-    if not sizes:
-        return DomainClassifier([], [], {})
-
-    bias, weights = [math.log(priors[domain]) for domain in sizes], {}
-    for term, counts in _telling_terms(sample, sizes, min_chi_square).take(max_terms):
-        overall = sum(counts) / sum(sizes.values())
-        chances = [(count + overall) / (size + 1) for count, size in zip(counts, sizes.values())]
-        weights[term] = [math.log(chance / (1 - chance)) for chance in chances]
-        bias = [score + math.log(1 - chance) for score, chance in zip(bias, chances)]
-    return DomainClassifier(list(sizes), bias, weights)
-
-
-def _telling_terms(sample: DataFrame, sizes: dict[str, int], min_chi_square: float) -> DataFrame:
-    """Each ``term`` with its document ``counts`` per domain, the most telling first."""
+    terms = _telling_terms(sample, sizes, min_chi_square, max_terms) if len(sizes) > 1 else []
+    if not terms:
+        return DomainClassifier(list(sizes), [math.log(priors[domain]) for domain in sizes], {})
+
+    present = F.transform(constant(terms, "array<string>"), lambda term: F.array_contains("terms", term).cast("double"))
+    # The weights give each domain back the share that it had before sampling.
+    shares = constant({domain: priors[domain] / size for domain, size in sizes.items()}, "map<string,double>")
+    examples = sample.select(
+        array_to_vector(present).alias("features"),
+        shares[F.col("label")].alias("weight"),
+        (F.array_position(constant(list(sizes), "array<string>"), F.col("label")) - 1).alias("label"),
+    )
+    regression = LogisticRegression(family="multinomial", regParam=RIDGE, standardization=False, weightCol="weight")
+    # The sample is bounded. In one task and one order, the fit takes small jobs and is the same on every run.
+    model = regression.fit(examples.repartition(1).sortWithinPartitions("label", "features"))
+    weights = dict(zip(terms, model.coefficientMatrix.toArray().T.tolist()))
+    return DomainClassifier(list(sizes), model.interceptVector.toArray().tolist(), weights)
+
+
+def _telling_terms(sample: DataFrame, sizes: dict[str, int], min_chi_square: float, max_terms: int) -> list[str]:
+    """The terms whose presence depends most on the domain."""
     per_domain = F.array(*[F.count_if(F.col("label") == domain) for domain in sizes])
     terms = sample.select("label", F.explode("terms").alias("term")).groupBy("term")
     terms = terms.agg(per_domain.alias("counts"), (F.count("*") / sum(sizes.values())).alias("share"))
     share = F.col("share")
     deviation = sum((F.col("counts")[at] - size * share) ** 2 / size for at, size in enumerate(sizes.values()))
     chi_square = F.try_divide(deviation, share * (1 - share))
-    return terms.where(chi_square >= min_chi_square).orderBy(chi_square.desc(), "term").select("term", "counts")
+    best = terms.where(chi_square >= min_chi_square).orderBy(chi_square.desc(), "term").take(max_terms)
+    return [row.term for row in best]
 
 
 def _tokens(text: Column) -> Column:

@@ -9,7 +9,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 4096
 SHARDS = 16
-DOMAIN_WEIGHTS = {"clean": 0.93, "low_quality": 0.05, "toxic": 0.02}
+# Even clean text has a few percent of posterior in the other two domains, and no mix can go below that.
+DOMAIN_WEIGHTS = {"clean": 0.88, "low_quality": 0.07, "toxic": 0.05}
 
 
 def quality_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
