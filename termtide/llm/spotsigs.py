@@ -108,7 +108,8 @@ def jaccard(one: Column | str, other: Column | str, threshold: float = 0.0) -> C
     Pruned are pairs whose length partitions or sizes put the threshold out of reach; their sets aren't compared.
     """
     sizes = F.size(one), F.size(other)
-    likeness = F.when(sum(sizes) == 0, 1.0).otherwise(sum(sizes) / F.size(F.array_union(one, other)) - 1)
+    union = F.size(F.array_union(one, other))
+    likeness = F.when(union == 0, 1.0).otherwise((sum(sizes) - union) / union)
     if threshold <= 0:
         return likeness
     neighbours = F.abs(length_partition(one, threshold) - length_partition(other, threshold)) <= 1
