@@ -140,7 +140,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with at least this score."""
+    """The rows, unchanged, whose text is in one of the model's languages with at least this score.
+
+    A model that learned nothing can't reject a language, so only the texts without a letter go.
+    """
+    if not model.languages:
+        return docs.where(text_of().rlike(LETTER.pattern))
     judged = identify_languages(boxed(docs, text=text_of()), model)
     return unboxed(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
 
