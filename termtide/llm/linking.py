@@ -76,7 +76,7 @@ def _shared_groups(members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
         F.ceil(F.sum("load")).cast("long").alias("blocks"),
-        F.bit_xor(F.xxhash64("node")).alias("nodes"),
+        F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("nodes"),
     )
     shared = salted_join(members, groups.where(F.col("size") > 1), ["group"], "node")
     merged = shared.select(F.xxhash64("nodes", "size").alias("group"), "node", "load", "blocks").distinct()

@@ -117,7 +117,7 @@ def _duplicates(docs: DataFrame, settings: NearDedup) -> DataFrame:
 
     neighbours = plausible.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group"))
     neighbours = neighbours.distinct().join(distinct, "node").join(texts, ["node", "digest"])
-    neighbours = scratch.as_table(neighbours.drop("digest"), "neighbours")
+    neighbours = scratch.as_table(neighbours.dropDuplicates(["node", "digest"]).drop("digest"), "neighbours")
     load = F.greatest(F.lit(1 / settings.texts_per_block), F.octet_length("text") / settings.bytes_per_block)
     links = link_groups(neighbours.withColumn("load", load), neighbours.drop("group"), partial(TextMatcher, settings))
     return components(links.union(copies)).withColumnRenamed("node", "doc_id")
