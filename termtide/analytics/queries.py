@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtide.analytics import demand, lineage, series, sketches, trends
+from termtide.analytics import demand, lineage, rivals, series, sketches, trends
 from termtide.plans.inputs import Inputs, read_history
 from termtide.sinks.outputs import Outputs
 
@@ -12,6 +12,16 @@ def share_of_search(spark: SparkSession, input_dir: str) -> DataFrame:
     return demand.share_of_search(read_history(spark, input_dir))
 
 
+def rival_keyword_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every bank, country and segment, the ten keywords that its rivals track most and it doesn't."""
+    return rivals.keyword_gaps(Inputs.read(spark, input_dir).entries, read_history(spark, input_dir))
+
+
+def banks_searched_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which banks searchers weigh against each other, from the demand for keywords that name two at once."""
+    return rivals.searched_together(read_history(spark, input_dir))
+
+
 def volume_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Demand by year, country, segment and grouping, with subtotals that count no keyword twice."""
     return demand.rollup(read_history(spark, input_dir))
@@ -83,7 +93,9 @@ def approx_distinct_keywords(spark: SparkSession, input_dir: str, output_dir: st
     A later run appends its sketches. Sketching a month again is harmless, since their union counts no keyword twice.
     """
     monthly = sketches.keyword_sketches(read_history(spark, input_dir))
-    return sketches.distinct_keywords(Outputs(spark, output_dir).store("keyword_sketches", monthly, monthly.columns))
+    stored = Outputs(spark, output_dir).table("keyword_sketches", monthly, monthly.columns)
+    stored.insert_missing(monthly)
+    return sketches.distinct_keywords(stored.read())
 
 
 def approx_volume_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from termtide.analytics import queries as analytics
 from termtide.audits import queries as audits
-from termtide.layout import LEGACY_GUARDS, Layout
+from termtide.layout import LEGACY
 from termtide.models import queries as models
 from termtide.operators.drops import FaultyDropError
 from termtide.plans import steps
@@ -16,19 +17,25 @@ from termtide.session import build_session
 from termtide.streaming import queries as streaming
 from termtide.workbooks import queries as workbooks
 
-JOBS = {
-    name: job
-    for module in (plans, workbooks, streaming, audits, analytics, models, steps)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
 
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
 
-def build_parser() -> argparse.ArgumentParser:
+
+JOBS = jobs_of(plans, workbooks, streaming, audits, analytics, models, steps)
+
+
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, with the options that the job's function has."""
-    parser = argparse.ArgumentParser(prog="termtide", description="Keep a history of keyword search volumes current.")
+    parser = argparse.ArgumentParser(prog="termtide", description="Run a job on the tables or files of a folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.add_argument("input_dir", help="the folder with the input tables or the account folders")
@@ -37,12 +44,14 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("output_dir", help="the folder for tables and reports; reuse it between runs")
         if "strict" in parameters:
             command.add_argument("--strict", action="store_true", help="stop before any write at a bad file or volume")
+        if "drop_id" in parameters:
+            command.add_argument("--drop", dest="drop_id", metavar="ID", type=int, required=True, help="the drop")
         if "layout" in parameters:
             command.add_argument(
                 "--legacy-guards",
                 dest="layout",
                 action="store_const",
-                const=Layout(guards=LEGACY_GUARDS),
+                const=LEGACY,
                 default=parameters["layout"].default,
                 help="key the two full segment names as older histories did",
             )
@@ -51,9 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("termtide").setLevel(logging.INFO)
     spark = build_session()

@@ -53,3 +53,4 @@ class Layout:
 
 
 STANDARD = Layout()
+LEGACY = Layout(guards=LEGACY_GUARDS)

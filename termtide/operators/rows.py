@@ -43,5 +43,11 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"xxhash64({seed}, {values})").alias(f"_fingerprint_{seed}") for seed in (1, 2)]
 
 
+def checksum(rows: DataFrame) -> str:
+    """Digits that change with the column names or the content of a table, but not with the order of its rows."""
+    of_row = F.xxhash64(F.lit(rows.columns), fingerprint([_quoted(name) for name in rows.columns])[0])
+    return str(rows.agg(F.zeroifnull(F.sum(of_row.cast("decimal(20,0)")))).collect()[0][0])
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -14,6 +14,7 @@ from termtide.operators.rows import fingerprint
 from termtide.operators.update import entries_per_delivery
 from termtide.plans.inputs import Inputs
 from termtide.plans.refresh import check_drops
+from termtide.plans.undo import without_undone
 from termtide.schema import KEY
 from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import Outputs
@@ -23,11 +24,11 @@ LEDGER = "drop_id bigint, status string, offered bigint, added bigint, skipped b
 
 
 def catch_up(inputs: Inputs, outputs: Outputs, history: HistoryTable) -> DataFrame:
-    """Load all drops that the ledger doesn't list, in one pass, and return the ledger."""
+    """Load all drops that the ledger doesn't list into a started history, in one pass, and return the ledger."""
     files = inputs.table("feed_files")
     ledger = ParquetTable(files.sparkSession, outputs.path("ledger"), StructType.fromDDL(LEDGER), ["drop_id"])
     pending = inputs.replacing(feed_files=files.join(ledger.read(), "drop_id", "left_anti"))
-    history.start()
+    pending = without_undone(pending, outputs)
     if not pending.table("feed_files").isEmpty():
         check_drops(pending, outputs)
         history.load(pending.offers, pending.periods)

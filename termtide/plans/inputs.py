@@ -6,10 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide import scratch
 from termtide.folder import Folder
 from termtide.layout import STANDARD, Layout
 from termtide.operators import catalog, drops, feeds, keywords, update
 from termtide.operators.joins import pin_if_small
+from termtide.schema import FEED_ROW, per_account
 from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import HISTORY
 from termtide.sources.tables import has_table, read_table, read_whole_table
@@ -46,18 +48,26 @@ class Inputs:
         return cls(tables.__getitem__, layout)
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
-        """These inputs with some of their tables exchanged."""
-        return Inputs(lambda name: tables[name] if name in tables else self.table(name), self.layout)
+        """These inputs with some of their tables exchanged. A catalog that was read already and stays is reused."""
+        inputs = Inputs(lambda name: tables[name] if name in tables else self.table(name), self.layout)
+        if "entries" in vars(self) and not tables.keys() & {"catalog_sheets", "catalog_rows"}:
+            inputs.entries = self.entries
+        return inputs
 
     @cached_property
     def history(self) -> DataFrame:
         """The history as kept by hand."""
         return self.table("volume_history")
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """The delivered files. The table is opened once, so that all steps of a run see the same ones."""
+        return self.table("feed_files")
+
     @cached_property
     def inspected(self) -> DataFrame:
         """The visible files with their faults."""
-        return pin_if_small(drops.inspect_files(self.table("feed_files"), self.table("catalog_sheets"), self.layout))
+        return pin_if_small(drops.inspect_files(self.files, self.table("catalog_sheets"), self.layout))
 
     @cached_property
     def faults(self) -> DataFrame:
@@ -86,13 +96,18 @@ class Inputs:
     @cached_property
     def delivered_rows(self) -> DataFrame:
         """The rows of all visible files, whether or not a load would read them."""
-        return self.rows_of(pin_if_small(drops.tag_market(self.table("feed_files")).drop("sheet_names", "header")))
+        return self.rows_of(pin_if_small(drops.tag_market(self.files).drop("sheet_names", "header")))
 
     @cached_property
     def feed_rows(self) -> DataFrame:
         """The rows of all accepted files."""
         return self.rows_of(self.accepted)
 
+    def settle_feed_rows(self) -> None:
+        """Parse the feeds now and only once, for a job that both checks and loads their rows."""
+        columns = per_account(self.feed_rows, *FEED_ROW, "keywords", "volume_cell", "search_volume", "period")
+        self.feed_rows = scratch.as_table(self.feed_rows.select(*columns, "paired", "volume_header"), "feed-rows")
+
     @cached_property
     def winners(self) -> DataFrame:
         """The feed row that counts for each delivery and lower-cased keyword."""

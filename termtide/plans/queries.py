@@ -5,12 +5,12 @@ Jobs write under ``output_dir``, or without one under a new folder in the shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtide.layout import STANDARD, Layout
-from termtide.operators.history import one_row_per_key
+from termtide.layout import LEGACY, STANDARD, Layout
 from termtide.plans import refresh, repairs
 from termtide.plans.catch_up import catch_up
 from termtide.plans.inputs import Inputs
 from termtide.plans.staging import stage_markets
+from termtide.plans.undo import first_superseded_drop, undo, without_undone
 from termtide.sinks.outputs import Outputs
 
 
@@ -18,7 +18,7 @@ def refresh_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD, strict: bool = False
 ) -> DataFrame:
     """The whole monthly job: add all sound drops to the stored history without changing what is loaded."""
-    return refresh.refresh(Inputs.read(spark, input_dir, layout), Outputs(spark, output_dir), strict)
+    return refresh.refresh(*_for_loading(spark, input_dir, output_dir, layout), strict)
 
 
 def merge_feeds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,22 +26,28 @@ def merge_feeds(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return refresh.store_merged_feeds(Inputs.read(spark, input_dir), Outputs(spark, output_dir))
 
 
-def build_monthly_update(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_monthly_update(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Second phase: each delivery's volume for every tracked keyword, in the history's columns."""
-    inputs = Inputs.read(spark, input_dir)
+    inputs = Inputs.read(spark, input_dir, layout)
     refresh.check_drops(inputs, Outputs(spark, output_dir))
     return refresh.monthly_update(inputs)
 
 
-def append_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Third phase: append the new keys to the stored history and show where each volume came from."""
-    return refresh.append(Inputs.read(spark, input_dir), Outputs(spark, output_dir))
+    return refresh.append(*_for_loading(spark, input_dir, output_dir, layout))
 
 
-def load_pending_drops(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_pending_drops(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Load the drops that the ledger lacks, also after a stop in mid-write, and account for every drop."""
-    inputs, outputs = Inputs.read(spark, input_dir), Outputs(spark, output_dir)
-    return catch_up(inputs, outputs, outputs.history(inputs.history))
+    inputs, outputs = Inputs.read(spark, input_dir, layout), Outputs(spark, output_dir)
+    return catch_up(inputs, outputs, outputs.history(inputs.history).start())
 
 
 def write_by_market(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,19 +58,46 @@ def write_by_market(spark: SparkSession, input_dir: str, output_dir: str | None
 def import_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take over a hand-kept history as a table by month: one row per key, plain dates, extra columns kept."""
     sheet = Inputs.read(spark, input_dir).history
-    return Outputs(spark, output_dir).history(sheet).add_missing(one_row_per_key(sheet)).values("row_no")
+    return Outputs(spark, output_dir).history(sheet).start().values("row_no")
 
 
-def restate_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def restate_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Correct loaded months on purpose: the newest delivered volume replaces the stored one."""
-    inputs = Inputs.read(spark, input_dir)
-    return repairs.restate(inputs, Outputs(spark, output_dir).history(inputs.history))
+    inputs, outputs = _for_loading(spark, input_dir, output_dir, layout)
+    return repairs.restate(inputs, outputs.history(inputs.history))
 
 
-def backfill_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Fill months that the history never got from the earlier months that each primary file repeats."""
-    inputs = Inputs.read(spark, input_dir)
-    return repairs.backfill(inputs, Outputs(spark, output_dir).history(inputs.history))
+    inputs, outputs = _for_loading(spark, input_dir, output_dir, layout)
+    return repairs.backfill(inputs, outputs.history(inputs.history))
+
+
+def maintain_legacy_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load, backfill and restate one stored history, all under the guards by which older histories were keyed."""
+    inputs, outputs = _for_loading(spark, input_dir, output_dir, LEGACY)
+    refresh.check_drops(inputs, outputs)
+    return repairs.maintain(inputs, outputs.history(inputs.history))
+
+
+def undo_drop(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    layout: Layout = STANDARD,
+    drop_id: int | None = None,
+) -> DataFrame:
+    """Take a wrongly loaded drop out of the history for good; the next drop that offered a key supplies it.
+
+    All sound drops are loaded first. Unless a drop is named, it is the first whose month was delivered again.
+    """
+    inputs, outputs = Inputs.read(spark, input_dir, layout), Outputs(spark, output_dir)
+    history = refresh.store_history(without_undone(inputs, outputs), outputs)
+    return undo(inputs, outputs, history, first_superseded_drop(inputs) if drop_id is None else drop_id)
 
 
 def fold_history_case(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,8 +106,15 @@ def fold_history_case(spark: SparkSession, input_dir: str, output_dir: str | Non
     return Outputs(spark, output_dir).create("folded_history", folded)
 
 
-def relabel_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def relabel_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Store a copy of the history under today's catalog labels, so that an edited label splits no series."""
-    inputs = Inputs.read(spark, input_dir)
+    inputs = Inputs.read(spark, input_dir, layout)
     relabeled = repairs.relabel(inputs.history, inputs.entries)
     return Outputs(spark, output_dir).create("relabeled_history", relabeled)
+
+
+def _for_loading(spark: SparkSession, input_dir: str, output_dir: str | None, layout: Layout) -> tuple[Inputs, Outputs]:
+    outputs = Outputs(spark, output_dir)
+    return without_undone(Inputs.read(spark, input_dir, layout), outputs), outputs

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.operators import drops, feeds, update
+from termtide.operators import catalog, drops, feeds, update
 from termtide.operators.history import merge_offers
+from termtide.operators.joins import broadcast_if_pinned
 from termtide.operators.keywords import lower_keywords
 from termtide.plans.inputs import Inputs
 from termtide.schema import DELIVERY, FEED_ROW, HISTORY_COLUMNS
@@ -13,8 +14,10 @@ from termtide.sinks.outputs import Outputs
 
 
 def check_drops(inputs: Inputs, outputs: Outputs) -> None:
-    """Report every faulty file."""
+    """Report every faulty file, and the catalog sheets that the layout's guards keep from offering anything."""
     outputs.report("drop_faults", inputs.faults)
+    if inputs.layout.guards:
+        outputs.report("catalog_faults", catalog.sheet_faults(inputs.table("catalog_sheets"), inputs.layout.guards))
 
 
 def require_clean(inputs: Inputs) -> None:
@@ -31,9 +34,10 @@ def quarantine(inputs: Inputs, outputs: Outputs) -> DataFrame:
 
 
 def store_merged_feeds(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """Store the reconciled feed of each delivery in a partition of its own."""
+    """Store the reconciled feed of each delivery in a partition of its own, replacing what has changed."""
     check_drops(inputs, outputs)
-    return outputs.store("merged_feeds", feeds.merge(inputs.feed_rows), FEED_ROW, DELIVERY)
+    delivered = broadcast_if_pinned(inputs.inspected).select(*DELIVERY)
+    return outputs.store("merged_feeds", feeds.merge(inputs.feed_rows), FEED_ROW, DELIVERY, scope=delivered)
 
 
 def monthly_update(inputs: Inputs) -> DataFrame:
@@ -54,19 +58,20 @@ def append(inputs: Inputs, outputs: Outputs) -> DataFrame:
 def store_history(inputs: Inputs, outputs: Outputs) -> HistoryTable:
     """Bring the stored history up to date with all sound drops.
 
-    The first run takes over the hand-kept history in the same pass. Later runs read and append to the
-    delivered months only, so their cost doesn't grow with the length of the history.
+    The first run takes over the hand-kept history in the same pass. Unless that was edited since, later
+    runs read and append to the delivered months only, so their cost doesn't grow with the length of the history.
     """
     history = outputs.history(inputs.history)
-    if history.is_started():
-        history.start().load(inputs.offers, inputs.periods)
+    if history.is_new():
+        history.start(merge_offers(inputs.history, inputs.offers))
     else:
-        history.add_missing(merge_offers(inputs.history, inputs.offers))
+        history.start().load(inputs.offers, inputs.periods)
     return history
 
 
 def refresh(inputs: Inputs, outputs: Outputs, strict: bool = False) -> DataFrame:
     """Check the drops, report what is wrong with them, load the sound ones and return the stored history."""
+    inputs.settle_feed_rows()
     if strict:
         require_clean(inputs)
     check_drops(inputs, outputs)

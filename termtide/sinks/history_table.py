@@ -3,12 +3,15 @@
 import uuid
 from collections.abc import Iterable
 from datetime import date
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.periods import period_of
 from termtide.operators.history import new_rows, one_row_per_key, plain_dates
+from termtide.operators.joins import join_on
+from termtide.operators.rows import checksum
 from termtide.schema import KEY, per_account
 from termtide.sinks.table import ParquetTable
 
@@ -19,6 +22,7 @@ PARTITIONS = ("period_year", "period_month")
 FEW_MONTHS = 3
 
 # Where a stored row came from: a row of the hand-kept sheet, or a delivery and the load that added it.
+# A restatement leaves the origin and the ``first_volume`` as they were.
 PROVENANCE = {
     "row_no": "bigint",
     "drop_id": "bigint",
@@ -26,7 +30,10 @@ PROVENANCE = {
     "feed": "string",
     "feed_row_no": "bigint",
     "load_id": "string",
+    "first_volume": "bigint",
 }
+# Holds an empty folder NUMBER_FILES_CONTENT for each state of the hand-kept sheet that the table took over.
+TAKEN_OVER = "_taken_over"
 
 
 class HistoryTable:
@@ -44,18 +51,38 @@ class HistoryTable:
         stored = spark.read.parquet(path).drop(*PARTITIONS)
         return cls(path, stored, dict(stored.dtypes)["drop_id"])
 
-    def is_started(self) -> bool:
-        """Whether the table holds all of its first rows."""
-        return self._table.is_written()
+    def is_new(self) -> bool:
+        """Whether nothing was ever written."""
+        return not self._table.folder.exists()
 
-    def start(self) -> "HistoryTable":
-        """Get ready to write: finish what a stopped run left, and fill a new table from the sheet."""
+    def start(self, first_rows: DataFrame | None = None) -> "HistoryTable":
+        """Get ready to write: finish what a stopped run left, and take over the sheet if it is new or was edited.
+
+        The stored rows that came from the sheet then equal it again, and beat a drop's row with their key. Other rows
+        stay, and so does a restated volume unless the sheet changed that very volume. While the sheet's files are the
+        same, neither they nor the table are read. A new table may start with ``first_rows``: the sheet's and more.
+        """
         self._table.recover()
-        return self if self.is_started() else self.add_missing(one_row_per_key(self.sheet))
+        folder, sources = self._table.folder, [unquote(name) for name in self.sheet.inputFiles()]
+        if sources and all(f"{urlparse(folder.uri).path}/" in source for source in sources):
+            return self
+        states = folder.subfolders(TAKEN_OVER)
+        _, known_files, known_content = states[-1].split("_") if states else (None, None, None)
+        listing = self.sheet.sparkSession.read.format("binaryFile").load(sources) if sources else None
+        files = checksum(listing.drop("content")) if sources else "none"
+        if sources and files == known_files:
+            return self
+        content = checksum(self.sheet)
+        if content != known_content:
+            from_sheet = self.sheet.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("drop_id"))
+            self.replace_where(from_sheet, self._sheet_rows() if first_rows is None else first_rows)
+        if (files, content) != (known_files, known_content):
+            folder.make(f"{TAKEN_OVER}/{len(states):06}_{files}_{content}")
+        return self
 
-    def add_missing(self, rows: DataFrame) -> "HistoryTable":
-        """Add those of the rows, one per key and of any months, whose key isn't stored."""
-        self._table.insert_missing(self._storable(rows))
+    def replace_where(self, scope: DataFrame, rows: DataFrame) -> "HistoryTable":
+        """Store rows, one per key and of any months, in place of all that match a row of ``scope``."""
+        self._table.replace_where(scope, self._storable(rows))
         return self
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
@@ -89,7 +116,20 @@ class HistoryTable:
         self._table.upsert(self._storable(rows.withColumn("load_id", F.lit(load_id))))
         return load_id
 
+    def _sheet_rows(self) -> DataFrame:
+        """The sheet's last row per key, with what a restatement has made of its volume."""
+        rows = one_row_per_key(self.sheet).withColumn("first_volume", F.col("search_volume"))
+        if self.is_new():
+            return rows
+        same = [*self.key, "first_volume"]
+        restated = self.read().where("drop_id IS NULL AND NOT search_volume <=> first_volume")
+        restated = restated.select(*same, "load_id", F.col("search_volume").alias("_restated"))
+        volume = F.coalesce("_restated", "first_volume")
+        return join_on(rows, restated, same, "left").withColumn("search_volume", volume)
+
     def _storable(self, rows: DataFrame) -> DataFrame:
+        if "first_volume" not in rows.columns:
+            rows = rows.withColumn("first_volume", F.col("search_volume"))
         absent = {name: F.lit(None).cast(kind) for name, kind in self._types.items() if name not in rows.columns}
         period = period_of()
         folders = {"period_year": F.zeroifnull(F.year(period)), "period_month": F.zeroifnull(F.month(period))}

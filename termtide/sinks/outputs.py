@@ -37,10 +37,12 @@ class Outputs:
         rows.write.parquet(self.path(name), mode="errorifexists")
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
-    def store(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add the rows that the table doesn't have yet, and return all that it holds."""
+    def store(
+        self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str], scope: DataFrame
+    ) -> DataFrame:
+        """Replace what the table holds of the ``scope``, such as some accounts, by the rows, and return the table."""
         table = self.table(name, rows, key, partition_by)
-        table.insert_missing(rows)
+        table.replace_where(scope, rows)
         return table.read()
 
     def report(self, name: str, findings: DataFrame) -> ParquetTable:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termtide import scratch
 from termtide.folder import Folder
-from termtide.operators.joins import join_on
-from termtide.operators.rows import keep_last
+from termtide.operators.joins import broadcast_if_pinned, join_on, pin_if_small
+from termtide.operators.rows import fingerprint, keep_last
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +39,6 @@ class ParquetTable:
         """The table at ``path`` that holds rows like these."""
         return cls(rows.sparkSession, path, rows.schema, key, partition_by)
 
-    def is_written(self) -> bool:
-        """Whether a first write has run to its end."""
-        return self.folder.exists("_SUCCESS")
-
     def has_partition(self, *values) -> bool:
         """Whether the partition with these values is in place."""
         return bool(self._partitions("", [values]))
@@ -93,6 +90,26 @@ class ParquetTable:
             both = stored.unionByName(rows.withColumn("_incoming", F.lit(True)))
             self.replace_partitions(keep_last(both, self.key, [*order, "_incoming"]).drop("_incoming"))
 
+    def replace_where(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Store the rows in place of those with their key, and of all that match a row of ``scope`` in its columns.
+
+        The rows must lie within the scope. Only partitions whose content changes are rewritten.
+        """
+        if not self.folder.exists():
+            self.append(rows)
+            return
+        self.recover()
+        rows = scratch.as_table(rows.select(*self._columns()), "replacements")
+        sides = {1: rows, -1: join_on(self.read(), scope, scope.columns, "left_semi")}
+        checksum = fingerprint(self._columns())[0].cast("decimal(20,0)")
+        new, old = (side.select(*self.partition_by, (sign * checksum).alias("_sum")) for sign, side in sides.items())
+        balance = new.union(old).groupBy(*self.partition_by).agg(F.sum("_sum").alias("_sum"))
+        changed = pin_if_small(balance.where(F.col("_sum") != 0).drop("_sum"))
+        if partitions := changed.collect():
+            rows = join_on(rows, broadcast_if_pinned(changed), self.partition_by, "left_semi")
+            others = join_on(self.read(partitions), scope, scope.columns, "left_anti")
+            self.replace_partitions(join_on(others, rows, self.key, "left_anti").union(rows), also_empty=partitions)
+
     def replace_partitions(self, rows: DataFrame, also_empty: Iterable[tuple] = ()) -> None:
         """Replace each partition that the rows fall into, and empty those of ``also_empty`` that get none."""
         self.recover()

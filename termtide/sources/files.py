@@ -45,8 +45,8 @@ class FileTree:
         self._files.move(draft, path)
 
     def move(self, path: str, target: str) -> None:
-        """Rename a file, unless an earlier attempt of the task already has."""
-        if self._files.get_file_info(path).is_file:
+        """Rename a file or folder, unless an earlier attempt of the task already has."""
+        if self._files.get_file_info(path).type != fs.FileType.NotFound:
             self._make_parent(target)
             self._files.move(path, target)
 
@@ -80,15 +80,24 @@ class FileTree:
 
 def list_files(spark: SparkSession, tree: FileTree) -> DataFrame:
     """``path`` and ``size_bytes`` of every file. The work is dealt out twice, so one huge account is shared too."""
-    if not Folder(spark, tree.uri).exists():
-        raise FileNotFoundError(tree.uri)
-    top = _descend(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), tree, levels=1)
-    return list_under(_descend(spread(top, "path"), tree, levels=2), tree)
+    return list_under(_list_to_depth(spark, tree, 3), tree)
+
+
+def list_folders(spark: SparkSession, tree: FileTree, depth: int) -> DataFrame:
+    """The ``path`` of every folder that lies so deep. None of them is opened."""
+    return _list_to_depth(spark, tree, depth).where(F.isnull("size_bytes")).select("path")
 
 
-def list_under(starts: DataFrame, tree: FileTree) -> DataFrame:
+def list_under(starts: DataFrame, tree: FileTree, levels: int | None = None) -> DataFrame:
     """The files at or under each ``path``. The list is kept, so files that arrive later can't slip into a retry."""
-    return scratch.checkpoint(_descend(spread(starts, "path"), tree, levels=None))
+    return scratch.checkpoint(_descend(spread(starts, "path"), tree, levels).where(F.isnotnull("size_bytes")))
+
+
+def _list_to_depth(spark: SparkSession, tree: FileTree, depth: int) -> DataFrame:
+    if not Folder(spark, tree.uri).exists():
+        raise FileNotFoundError(tree.uri)
+    top = _descend(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), tree, levels=1)
+    return _descend(spread(top, "path"), tree, levels=depth - 1)
 
 
 def _descend(starts: DataFrame, tree: FileTree, levels: int | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Decoding many workbooks into one table of rows, in parallel by file."""
 
+import zlib
 from collections.abc import Iterator
 from enum import Enum, auto
 from itertools import islice
@@ -27,6 +28,7 @@ SHEET_ROWS = pa.schema(
         ("date1904", pa.bool_()),
         ("sheet_names", TEXTS),
         ("row_count", pa.int64()),
+        ("checksum", pa.int64()),
         ("row_no", pa.int64()),
         ("cells", TEXTS),
     ]
@@ -47,8 +49,8 @@ def decode(
     """The data rows of the wanted sheets, and for each sheet one summary row, whose ``row_no`` is null.
 
     ``files`` has a ``path`` and, unless that lies in ``tree``, the ``content``. Summary rows have the ``header``,
-    ``sheet_names`` and ``row_count``. A workbook without the sheet gives a summary row without ``sheet``,
-    and an unreadable file one with nothing but its path.
+    ``sheet_names``, ``row_count`` and the file's ``checksum``. A workbook without the sheet gives a summary row
+    without ``sheet``, and an unreadable file one with nothing but its path.
     """
     ship_package(files.sparkSession)
 
@@ -58,7 +60,7 @@ def decode(
                 # A failure to fetch the bytes must fail the task, and so stays out of the ``try``.
                 content = tree.read(path) if tree else batch["content"][place].as_py()
                 try:
-                    decoded = list(_workbook_batches(path, xlsx.Workbook(content), wanted, rows))
+                    decoded = list(_workbook_batches(path, content, wanted, rows))
                 except xlsx.UNREADABLE:
                     decoded = [_one_row(path=path)]
                 yield from decoded
@@ -82,7 +84,8 @@ def is_row_or_bare_header() -> Column:
     return ~is_summary() | (F.col("row_count") == 0)
 
 
-def _workbook_batches(path: str, book: xlsx.Workbook, wanted: str, rows: Rows) -> Iterator[pa.RecordBatch]:
+def _workbook_batches(path: str, content: bytes, wanted: str, rows: Rows) -> Iterator[pa.RecordBatch]:
+    book, checksum = xlsx.Workbook(content), zlib.crc32(content)
     names = book.sheet_names
     numbers = [number for number, name in enumerate(names) if wanted in (ALL_SHEETS, FIRST_SHEET, name)]
     if not numbers:
@@ -96,7 +99,7 @@ def _workbook_batches(path: str, book: xlsx.Workbook, wanted: str, rows: Rows) -
             row_count += len(chunk)
             if chunk and rows is not Rows.NONE:
                 yield _data_rows(chunk, **about, header=header if rows is Rows.CELLS_AND_HEADER else None)
-        yield _one_row(**about, header=header, sheet_names=names, row_count=row_count)
+        yield _one_row(**about, header=header, sheet_names=names, row_count=row_count, checksum=checksum)
 
 
 def _one_row(**values) -> pa.RecordBatch:

@@ -6,29 +6,33 @@ nothing else, so a batch that is repeated after a stop does no harm, and the his
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from termtide.executors import task_count
+from termtide import scratch
 from termtide.layout import STANDARD, Layout
 from termtide.operators.history import new_rows
 from termtide.plans.catch_up import catch_up
 from termtide.plans.inputs import Inputs
-from termtide.schema import HISTORY_COLUMNS, WORKBOOK_SUFFIX
+from termtide.schema import HISTORY_COLUMNS
 from termtide.sinks.outputs import Outputs
-from termtide.sources.files import FileTree, list_under
+from termtide.sinks.table import ParquetTable
+from termtide.sources.files import FileTree, list_folders, list_under
 from termtide.sources.tables import SCHEMAS
-from termtide.streaming.runner import at_most, drain, watch
-from termtide.workbooks.accounts import Accounts
-from termtide.workbooks.folders import ACCOUNT_FILES, DROPS_FOLDER, FEED, AccountFiles, locate
+from termtide.streaming.runner import drain, watch
+from termtide.workbooks.accounts import checked_accounts
+from termtide.workbooks.folders import DROPS_FOLDER, FEED, AccountFiles, locate
 
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+MANIFEST = "path string, account string"
+FINISHED_DROP = rf"\A[^/]+/{DROPS_FOLDER}/[^.]"
 
 
 def ingest_drops(arriving_files: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Load each drop of a stream of ``feed_files`` once, and return the stored history.
 
     A sender stores a drop's feed rows first and then announces all its files in one ``feed_files`` file,
-    so a drop of any size arrives whole. ``inputs`` supplies the other tables, opened anew for each batch.
+    so a drop of any size arrives whole. ``inputs`` supplies the other tables; the catalog is read once per run.
     """
+    inputs.entries = scratch.as_table(inputs.entries, "entries")
     history = outputs.history(inputs.history).start()
 
     def load(files: DataFrame, _batch_id: int) -> None:
@@ -47,25 +51,24 @@ def ingest_account_drops(spark: SparkSession, folder: str, outputs: Outputs, lay
     no_rows = spark.createDataFrame([], f"account string, {SCHEMAS['volume_history']}")
     added = outputs.history(no_rows, "account_additions", drop_id_type="string")
 
-    def load(files: DataFrame, _batch_id: int) -> None:
-        wanted = [F.concat_ws("/", "account", F.lit(name)) for name in ACCOUNT_FILES.values()]
-        wanted.append(F.concat_ws("/", "account", F.lit(DROPS_FOLDER), "drop_id"))
-        starts = files.select(F.explode(F.array(*wanted)).alias("path")).distinct()
-        accounts = Accounts(AccountFiles(list_under(starts, tree), tree), layout)
-        outputs.report("workbook_faults", accounts.faults)
-        inputs = accounts.inputs
+    def load(drops: DataFrame, _batch_id: int) -> None:
+        own_files = list_under(drops.select(F.col("account").alias("path")).distinct(), tree, levels=1)
+        inputs = checked_accounts(AccountFiles(list_under(drops, tree).union(own_files), tree), outputs, layout).inputs
         known = inputs.history.select(*added.key).union(added.read(inputs.periods).select(*added.key))
         added.append(new_rows(known, inputs.offers), inputs.periods)
 
-    # Drops are many small files, and Spark would look at each of them in a task of its own.
-    with at_most(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
-        drain(_arriving_workbooks(spark, tree).writeStream.foreachBatch(load), outputs, "account_drops")
+    manifests = watch(spark, MANIFEST).parquet(_announce_new_drops(spark, tree, outputs))
+    drain(manifests.writeStream.foreachBatch(load), outputs, "account_drops")
     return added.read().select("account", *HISTORY_COLUMNS, F.col("drop_id").alias("drop_name"), "market")
 
 
-def _arriving_workbooks(spark: SparkSession, tree: FileTree) -> DataFrame:
-    """A stream of the ``account`` and ``drop_id`` of each new feed workbook. Its content isn't read here."""
-    reader = watch(spark, BINARY_FILES).format("binaryFile")
-    workbooks = reader.load(tree.uri, recursiveFileLookup=True, pathGlobFilter=f"*{WORKBOOK_SUFFIX}")
-    relative = workbooks.select(F.substr("path", F.lit(len(f"{tree.uri}/") + 1)).alias("path"))
-    return locate(relative).where(F.col("role") == FEED).select("account", "drop_id")
+def _announce_new_drops(spark: SparkSession, tree: FileTree, outputs: Outputs) -> str:
+    """Add a manifest row for each new drop with a feed workbook, and return the folder of the manifests.
+
+    The executors do the listing and open only new drops. The stream has one small file per run to remember.
+    """
+    manifests = ParquetTable(spark, outputs.path("drop_manifests"), StructType.fromDDL(MANIFEST), ["path"])
+    folders = list_folders(spark, tree, depth=3).where(F.col("path").rlike(FINISHED_DROP))
+    files = locate(list_under(folders.join(manifests.read(), "path", "left_anti"), tree)).where(F.col("role") == FEED)
+    manifests.append(files.select(F.substring_index("path", "/", 3).alias("path"), "account").distinct())
+    return manifests.path

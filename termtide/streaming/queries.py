@@ -5,6 +5,7 @@ Each call takes up what has arrived since the last call with the same ``output_d
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide.layout import STANDARD, Layout
 from termtide.plans.inputs import Inputs
 from termtide.sinks.outputs import Outputs
 from termtide.sources.tables import FEED_TABLES
@@ -15,15 +16,15 @@ from termtide.streaming.runner import watch_table
 FILES_PER_BATCH = 5_000
 
 
-def ingest_new_drops(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def ingest_new_drops(spark: SparkSession, input_dir: str, output_dir: str, layout: Layout = STANDARD) -> DataFrame:
     """Keep the history current: load each announced drop exactly once, without deleting it."""
     arriving = watch_table(spark, input_dir, "feed_files")
-    return drops.ingest_drops(arriving, Inputs.read(spark, input_dir), Outputs(spark, output_dir))
+    return drops.ingest_drops(arriving, Inputs.read(spark, input_dir, layout), Outputs(spark, output_dir))
 
 
-def stream_workbook_drops(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def stream_workbook_drops(spark: SparkSession, input_dir: str, output_dir: str, layout: Layout = STANDARD) -> DataFrame:
     """Watch all accounts' drop folders and load newly delivered workbooks, each drop exactly once."""
-    return drops.ingest_account_drops(spark, input_dir, Outputs(spark, output_dir))
+    return drops.ingest_account_drops(spark, input_dir, Outputs(spark, output_dir), layout)
 
 
 def stream_latest_volumes(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def stream_latest_volumes(spark: SparkSession, input_dir: str, output_dir: str)
 
 def stream_delivery_monitor(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Count arriving feed rows and their defects per day, feed and market, so a bad delivery shows at once."""
-    return rows.delivery_counts(_with_streamed_feeds(spark, input_dir), Outputs(spark, output_dir))
+    inputs = Inputs.read(spark, input_dir).replacing(**_feed_streams(rows.counting_session(spark), input_dir))
+    return rows.delivery_counts(inputs, Outputs(spark, output_dir))
 
 
 def stream_volume_alerts(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -42,5 +44,8 @@ def stream_volume_alerts(spark: SparkSession, input_dir: str, output_dir: str) -
 
 
 def _with_streamed_feeds(spark: SparkSession, input_dir: str) -> Inputs:
-    streams = {name: watch_table(spark, input_dir, name, FILES_PER_BATCH) for name in FEED_TABLES}
-    return Inputs.read(spark, input_dir).replacing(**streams)
+    return Inputs.read(spark, input_dir).replacing(**_feed_streams(spark, input_dir))
+
+
+def _feed_streams(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    return {name: watch_table(spark, input_dir, name, FILES_PER_BATCH) for name in FEED_TABLES}

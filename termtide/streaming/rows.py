@@ -3,15 +3,17 @@
 In the ``inputs`` of these jobs both feed tables are streams; the other tables are read when a run starts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termtide import scratch
+from termtide.operators.drops import tag_market
+from termtide.operators.feeds import stack_feeds
 from termtide.operators.history import keyword_volumes
 from termtide.operators.joins import broadcast_if_pinned, join_on, pin_if_small, salted_join
 from termtide.operators.keywords import lower_keywords, with_keyword
@@ -20,10 +22,19 @@ from termtide.plans.inputs import Inputs
 from termtide.schema import FEED_ROW, SECONDARY
 from termtide.sinks.outputs import Outputs
 from termtide.sinks.table import ParquetTable
-from termtide.streaming.runner import at_most, drain
+from termtide.streaming.runner import drain, session_with
 
 # Rows are counted before the shuffle, and each partition of the few totals costs a file per batch.
 STATE_PARTITIONS = 4
+FILE = ["file_id", "feed"]
+FILE_BUCKETS = 4
+
+LATEST = (
+    "market string, keywords string, period date, drop_id bigint, feed string, row_no bigint, search_volume bigint, "
+    "compacted boolean"
+)
+# After a run, a market is rewritten if this much of it was appended, which spreads the cost over those rows.
+COMPACTION_SHARE = 0.25
 
 BASELINE_MONTHS, MIN_BASELINE_MONTHS = 12, 6
 BASELINES = "country string, keywords string, period date, total decimal(29,0), months tinyint"
@@ -32,63 +43,98 @@ BASELINES = "country string, keywords string, period date, total decimal(29,0),
 def latest_volumes(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Keep each market's keywords at their newest volume, and return that table.
 
-    Newest is decided by the rows and not by their arrival, so late and repeated batches change nothing.
+    A batch appends its own winners and nothing else; reading settles them against the stored ones. Newest is decided
+    by the rows and not by their arrival, so late and repeated batches change nothing.
     """
     key = ["market", "keywords"]
     newest = ["period", "drop_id", F.col("feed") == SECONDARY, "row_no"]
-    rows = lower_keywords(with_keyword(inputs.feed_rows))
-    rows = rows.select(*key, "period", "drop_id", "feed", "row_no", "search_volume")
-    table = outputs.table("latest_volumes", rows, key, partition_by=["market"])
+    table = ParquetTable(outputs.spark, outputs.path("latest_volumes"), StructType.fromDDL(LATEST), key, ["market"])
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(scratch.checkpoint(keep_last(batch, key, newest)), newest)
+    def upsert(rows: DataFrame) -> None:
+        rows = lower_keywords(with_keyword(rows)).withColumn("compacted", F.lit(False))
+        table.append(keep_last(rows.select(*table.schema.names), key, newest))
+
+    _follow_feed_rows(inputs, outputs, "latest_volumes", upsert)
+    appended = table.read().groupBy("market").agg(F.avg((~F.col("compacted")).cast("int")).alias("share"))
+    if overdue := table.partitions_of(appended.where(F.col("share") >= COMPACTION_SHARE)):
+        table.replace_partitions(keep_last(table.read(overdue), key, newest).withColumn("compacted", F.lit(True)))
+    return keep_last(table.read().drop("compacted"), key, newest)
 
-    drain(rows.writeStream.foreachBatch(upsert), outputs, "latest_volumes")
-    return table.read()
+
+def counting_session(spark: SparkSession) -> SparkSession:
+    """The session in which to open the streams of ``delivery_counts``."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
 
 
 def delivery_counts(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Keep running counts of rows and defects per day, feed and market, and return them.
 
-    Spark's state holds the totals, one small row per group. Storing a total twice stores the same number.
+    Spark's state and the stored table hold the totals per file, so rows count even if they come before their file's
+    description. Storing a total twice stores the same number.
     """
-    key = ["delivery_day", "feed", "market"]
-    rows = inputs.delivered_rows.withColumn("delivery_day", F.to_date("delivered_at"))
-    counts = rows.groupBy(*key).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull("keywords")).alias("missing_keywords"),
-        F.count_if(F.isnull("volume_cell")).alias("missing_volumes"),
-        (F.count("volume_cell") - F.count("search_volume")).alias("malformed_volumes"),
-        F.zeroifnull(F.sum("search_volume")).alias("total_volume"),
-    )
-    counts = counts.withColumn("delivery_month", F.trunc("delivery_day", "month"))
-    table = outputs.table("delivery_counts", counts, key, partition_by=["delivery_month"])
+    tallies = {
+        "row_count": F.count("*"),
+        "missing_keywords": F.count_if(F.isnull("keywords")),
+        "missing_volumes": F.count_if(F.isnull("volume_cell")),
+        "malformed_volumes": F.count("volume_cell") - F.count("search_volume"),
+        "total_volume": F.zeroifnull(F.sum("search_volume")),
+    }
+    counts = _arriving_rows(inputs).groupBy(*FILE).agg(*[tally.alias(name) for name, tally in tallies.items()])
+    counts = counts.withColumn("bucket", F.pmod("file_id", FILE_BUCKETS))
+    table = ParquetTable(outputs.spark, outputs.path("delivery_counts"), counts.schema, FILE, ["bucket"])
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(scratch.checkpoint(changed))
 
-    with at_most(outputs.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        drain(counts.writeStream.outputMode("update").foreachBatch(upsert), outputs, "delivery_counts")
-    return table.read().drop("delivery_month")
+    drain(counts.writeStream.outputMode("update").foreachBatch(upsert), outputs, "delivery_counts")
+    files = tag_market(inputs.files).withColumn("delivery_day", F.to_date("delivered_at"))
+    days = table.read().join(files, FILE).groupBy("delivery_day", "feed", "market")
+    return days.agg(*[F.sum(name).alias(name) for name in tallies])
 
 
 def volume_alerts(inputs: Inputs, outputs: Outputs, factor: int = 3) -> DataFrame:
     """Append an alert for each volume that is ``factor`` times its usual level or more, up or down; return all."""
     tracked = inputs.entries.select("market", "country", "keywords").distinct()
     usual = scratch.as_table(join_on(_stored_baselines(inputs, outputs), tracked, ["country", "keywords"]), "baselines")
-    rows = lower_keywords(inputs.feed_rows).select(*FEED_ROW, "keywords", "period", "search_volume")
     key = ["market", "keywords", "period"]
-    like = _implausible(rows.join(usual, key), factor)
+    like = _implausible(inputs.feed_rows.join(usual, key), factor)
     table = outputs.table("volume_alerts", like, [*FEED_ROW, "country"], partition_by=["drop_id"])
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        alerts = scratch.checkpoint(_implausible(salted_join(batch, usual, key, "row_no"), factor))
+    def append(rows: DataFrame) -> None:
+        rows = lower_keywords(rows).select(*FEED_ROW, "keywords", "period", "search_volume")
+        alerts = scratch.checkpoint(_implausible(salted_join(rows, usual, key, "row_no"), factor))
         table.insert_missing(alerts, table.partitions_of(alerts))
 
-    drain(rows.writeStream.foreachBatch(append), outputs, "volume_alerts")
+    _follow_feed_rows(inputs, outputs, "volume_alerts", append)
     return table.read()
 
 
+def _arriving_rows(inputs: Inputs) -> DataFrame:
+    return stack_feeds(inputs.table("primary_feed"), inputs.table("secondary_feed"), inputs.layout)
+
+
+def _follow_feed_rows(inputs: Inputs, outputs: Outputs, name: str, sink: Callable[[DataFrame], None]) -> None:
+    """Hand the arriving rows of accepted files to a sink that may see a row twice.
+
+    A row can come before its file is described, or before a secondary file's partner is. It is parked, and handed
+    on by the first run that can judge its file.
+    """
+    rows, accepted = _arriving_rows(inputs), broadcast_if_pinned(inputs.accepted)
+    parked = ParquetTable(outputs.spark, outputs.path(f"parked/{name}"), rows.schema, [*FILE, "row_no"], ["file_id"])
+    unpaired = inputs.inspected.where(F.col("sound") & ~F.col("paired") & (F.col("feed") == SECONDARY))
+    judged = inputs.files.select("file_id").join(unpaired, "file_id", "left_anti")
+    judged = broadcast_if_pinned(pin_if_small(judged))
+
+    def take(batch: DataFrame, _batch_id: int) -> None:
+        sink(batch.join(accepted, FILE))
+        parked.append(batch.join(judged, "file_id", "left_anti"))
+
+    if parked.folder.exists() and (due := parked.partitions_of(parked.read().join(judged, "file_id", "left_semi"))):
+        sink(parked.read(due).distinct().join(accepted, FILE))
+        parked.replace_partitions(parked.read([]), also_empty=due)
+    drain(rows.writeStream.foreachBatch(take), outputs, name)
+
+
 def _implausible(tested: DataFrame, factor: int) -> DataFrame:
     # Comparing sums in place of means keeps a volume that is exactly at the limit on the right side.
     total, scaled = F.col("total"), F.col("search_volume").cast("decimal(19,0)") * F.col("months")

@@ -1,7 +1,6 @@
 """What all streams have in common: how they watch a folder, and where they record their progress."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -30,12 +29,10 @@ def drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
 
 
-@contextmanager
-def at_most(spark: SparkSession, setting: str, tasks: int) -> Iterator[None]:
-    """Hold a setting that is a number of tasks down while a stream runs."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), tasks))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which then affect no job beside the stream."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -6,35 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide import scratch
-from termtide.functions.cells import lacking_headers, text_array, whole_number
-from termtide.functions.periods import date_from_serial
+from termtide.functions.cells import text_array
 from termtide.layout import STANDARD, Layout
 from termtide.operators import drops
-from termtide.operators.headers import read_by_header
+from termtide.operators.joins import broadcast_if_pinned, pin_if_small
 from termtide.plans.inputs import Inputs
-from termtide.schema import HISTORY_HEADERS, NOTE_HEADER, PRIMARY, SECONDARY, column_name
+from termtide.plans.refresh import require_clean
+from termtide.schema import PRIMARY, SECONDARY
+from termtide.sinks.outputs import Outputs
+from termtide.sinks.workbooks import part_path
 from termtide.sources.sheets import Rows, is_summary, is_unreadable
-from termtide.workbooks.folders import ACCOUNT_FILES, CATALOG, FEED, HISTORY, AccountFiles, locate
+from termtide.workbooks.folders import CATALOG, CATALOG_FILE, FEED, HISTORY, AccountFiles, locate, part_number
+from termtide.workbooks.histories import Histories, has_history_headers
 
-SHEET_HEADERS = (*HISTORY_HEADERS, NOTE_HEADER)
-SHEET_COLUMNS = tuple(map(column_name, SHEET_HEADERS))
 SUMMARY = "summary"
 
 
-def history_rows(summaries: DataFrame, rows: DataFrame, layout: Layout = STANDARD) -> DataFrame:
-    """The typed rows of the decoded history sheets that have all their headers, in whatever order."""
-    sheets = summaries.where(_has_history_headers()).select("path", "header", "date1904")
-    rows = rows.select("path", "account", "row_no", "cells")
-    texts = read_by_header(sheets, rows, ["path"], SHEET_HEADERS, layout=layout)
-    return typed_history(texts).drop("path", "date1904")
-
-
-def typed_history(texts: DataFrame) -> DataFrame:
-    """Parse the ``year``, ``date`` and ``search_volume`` cells of history rows. Malformed ones become null."""
-    typed = {name: whole_number(F.col(name)) for name in ("year", "search_volume")}
-    return texts.withColumns({**typed, "date": date_from_serial(F.col("date"), F.col("date1904"))})
-
-
 def catalog_tables(summaries: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
     """``catalog_sheets`` and ``catalog_rows`` from decoded catalogs. A sheet's name is its market."""
     market = F.col("sheet").alias("market")
@@ -46,10 +33,32 @@ def catalog_tables(summaries: DataFrame, rows: DataFrame) -> dict[str, DataFrame
 
 def file_fault() -> Column:
     """What is wrong with a catalog or history that exists, from its summary row; null if nothing is."""
-    bad_header = (F.col("role") == HISTORY) & ~_has_history_headers()
+    bad_header = (F.col("role") == HISTORY) & ~has_history_headers()
     return F.when(is_unreadable(), "unreadable").when(bad_header, "bad_history_header")
 
 
+def folder_faults(folders: DataFrame, summaries: DataFrame, *also_needed: str) -> DataFrame:
+    """Per ``account`` with a ``folder`` for its history: whether it ``has_catalog``, and its ``faults`` by path.
+
+    Beside the faults of the decoded files, these are the absent ones: history parts up to the last, and any named.
+    """
+    first_sheets = summaries.where(F.zeroifnull("sheet_no") == 0).withColumn("fault", file_fault())
+    found = first_sheets.unionByName(folders.select("account", "folder"), allowMissingColumns=True).groupBy("account")
+    found = found.agg(
+        F.max("folder").alias("folder"),
+        F.collect_list("path").alias("paths"),
+        F.collect_list(F.when(F.isnotnull("fault"), F.struct("path", "fault"))).alias("faults"),
+        F.max(F.coalesce(part_number(F.substring_index("path", "/", -1)), F.lit(1))).alias("parts"),
+        F.max(F.col("role").eqNullSafe(CATALOG) & F.isnull("fault")).alias("has_catalog"),
+    )
+    parts = F.transform(F.sequence(F.lit(1), "parts"), lambda number: part_path(F.lit(HISTORY), number))
+    needed = F.transform(F.concat(parts, text_array(also_needed)), lambda name: F.concat_ws("/", "folder", name))
+    absent = F.transform(
+        F.array_except(needed, "paths"), lambda path: F.struct(path.alias("path"), F.lit("absent").alias("fault"))
+    )
+    return found.select("account", "has_catalog", F.concat("faults", absent).alias("faults"))
+
+
 def describe_faults(faults: DataFrame) -> DataFrame:
     """The rows with a ``fault``, in the columns of the fault report."""
     message = drops.fault_message(F.col("path")).alias("message")
@@ -63,7 +72,7 @@ class Accounts:
     """
 
     def __init__(self, source: AccountFiles, layout: Layout = STANDARD, rows: Rows = Rows.CELLS):
-        self._names = locate(source.files).select("account").distinct()
+        self._names = locate(source.files).select("account")
         self._layout = layout
         part = F.when(is_summary(), SUMMARY).when(F.col("role") == FEED, F.col("feed")).otherwise(F.col("role"))
         decoded = locate(source.decode(CATALOG, HISTORY, FEED, rows=rows)).withColumn("part", part)
@@ -72,27 +81,39 @@ class Accounts:
     @cached_property
     def faults(self) -> DataFrame:
         """One row per path and fault, over all accounts."""
-        return describe_faults(self._account_files.unionByName(self._absent_files()).unionByName(self._feed_faults()))
+        return describe_faults(self._folders.select("account", F.inline("faults")).unionByName(self._feed_faults()))
 
     @cached_property
     def complete(self) -> DataFrame:
         """The names of the complete accounts."""
-        sound = self._account_files.where(F.isnull("fault"))
-        return sound.groupBy("account").count().where(F.col("count") == len(ACCOUNT_FILES)).select("account")
+        return broadcast_if_pinned(self._folders).where(F.size("faults") == 0).select("account")
+
+    @cached_property
+    def histories(self) -> Histories:
+        """The complete accounts' own histories."""
+        summaries = self._part(SUMMARY).where(F.col("role") == HISTORY).join(self.complete, "account", "left_semi")
+        return Histories(summaries, self._part(HISTORY), self._layout)
 
     @cached_property
     def inputs(self) -> Inputs:
         """The tables of the complete accounts."""
         feed_row = [F.col("path").alias("file_id"), "row_no", "cells"]
-        histories = self._part(SUMMARY).where(F.col("role") == HISTORY).join(self.complete, "account", "left_semi")
-        return Inputs.of(
-            self._layout,
-            feed_files=self._feed_files.join(self.complete, "account", "left_semi"),
-            primary_feed=self._part(PRIMARY).select(*feed_row),
-            secondary_feed=self._part(SECONDARY).select(*feed_row),
-            volume_history=history_rows(histories, self._part(HISTORY), self._layout),
+        tables = {
+            "feed_files": self._feed_files.join(self.complete, "account", "left_semi"),
+            "primary_feed": self._part(PRIMARY).select(*feed_row),
+            "secondary_feed": self._part(SECONDARY).select(*feed_row),
             **self._catalog,
-        )
+        }
+        inputs = Inputs(lambda name: self.histories.rows if name == "volume_history" else tables[name], self._layout)
+        inputs.inspected = self._inspected.where("complete")
+        return inputs
+
+    @cached_property
+    def _inspected(self) -> DataFrame:
+        """The feed files of all accounts, inspected once for both the report and the load."""
+        files = drops.inspect_files(self._feed_files, self._catalog["catalog_sheets"], self._layout)
+        accounts = broadcast_if_pinned(self._folders).withColumn("complete", F.size("faults") == 0)
+        return scratch.checkpoint(files.join(accounts.drop("faults"), "account"))
 
     @cached_property
     def _catalog(self) -> dict[str, DataFrame]:
@@ -104,32 +125,30 @@ class Accounts:
         return files.select("account", "file_id", "drop_id", "feed", "file_name", "sheet_names", "header")
 
     @cached_property
-    def _account_files(self) -> DataFrame:
-        """The catalogs and histories that exist, each with its ``fault`` or null."""
-        first_sheets = self._part(SUMMARY).where((F.col("role") != FEED) & (F.zeroifnull("sheet_no") == 0))
-        return first_sheets.select("path", "account", file_fault().alias("fault"))
-
-    def _absent_files(self) -> DataFrame:
-        names = self._names.withColumn("name", F.explode(text_array(ACCOUNT_FILES.values())))
-        expected = names.select(F.concat_ws("/", "account", "name").alias("path"), "account")
-        return expected.join(self._account_files, "path", "left_anti").withColumn("fault", F.lit("absent"))
+    def _folders(self) -> DataFrame:
+        own_files = self._part(SUMMARY).where(F.col("role") != FEED)
+        return pin_if_small(folder_faults(self._names.withColumn("folder", F.col("account")), own_files, CATALOG_FILE))
 
     def _feed_faults(self) -> DataFrame:
         """An unreadable file has no other fault, and none is blamed for a catalog that can't be read."""
-        sheets = self._catalog["catalog_sheets"]
-        catalogs = sheets.select("account", F.lit(True).alias("has_catalog")).distinct()
         faults = F.when(F.isnull("sheet_names"), F.lit(["unreadable"])).otherwise(F.col("faults"))
         return (
-            drops.inspect_files(self._feed_files, sheets, self._layout)
-            .select(F.col("file_id").alias("path"), "account", F.explode(faults).alias("fault"))
-            .join(catalogs, "account", "left")
-            .where(F.isnotnull("has_catalog") | ~F.col("fault").isin("no_catalog_sheet", "bad_catalog_sheet"))
-            .drop("has_catalog")
+            self._inspected.withColumn("fault", F.explode(faults))
+            .where(F.col("has_catalog") | ~F.col("fault").isin("no_catalog_sheet", "bad_catalog_sheet"))
+            .select(F.col("file_id").alias("path"), "account", "fault")
         )
 
     def _part(self, name: str) -> DataFrame:
         return self._decoded.where(F.col("part") == name)
 
 
-def _has_history_headers() -> Column:
-    return F.size(lacking_headers(HISTORY_HEADERS)) == 0
+def checked_accounts(
+    source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD, strict: bool = False
+) -> Accounts:
+    """Decode the accounts and report their faults. A strict run raises ``FaultyDropError`` instead."""
+    accounts = Accounts(source, layout)
+    if strict:
+        drops.require_sound(accounts.faults)
+        require_clean(accounts.inputs)
+    outputs.report("workbook_faults", accounts.faults)
+    return accounts

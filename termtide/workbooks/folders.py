@@ -1,7 +1,7 @@
 """The layout of account folders.
 
     ACCOUNT/catalog.xlsx
-    ACCOUNT/history.xlsx
+    ACCOUNT/history.xlsx, and past a sheet's capacity "history (2).xlsx" and so on
     ACCOUNT/drops/DROP/primary/MARKET.xlsx
     ACCOUNT/drops/DROP/secondary/MARKET.xlsx
 
@@ -19,17 +19,26 @@ from termtide.sources.files import FileTree, list_files
 from termtide.sources.tables import has_table, read_table
 
 CATALOG, HISTORY, FEED = "catalog", "history", "feed"
-ACCOUNT_FILES = {CATALOG: "catalog.xlsx", HISTORY: "history.xlsx"}
+CATALOG_FILE = "catalog.xlsx"
+HISTORY_PART = r"\Ahistory(?: \(([2-9]|[1-9][0-9]{1,3})\))?\.xlsx\z"
 DROPS_FOLDER = "drops"
 
 
+def part_number(file_name: Column) -> Column:
+    """Which part of a history a file is, counting from 1; null if it is none."""
+    number = F.regexp_extract(file_name, HISTORY_PART, 1).try_cast("int")
+    return F.when(file_name.rlike(HISTORY_PART), F.coalesce(number, F.lit(1)))
+
+
 def locate(files: DataFrame) -> DataFrame:
     """Add what a ``path`` tells: ``account``, ``role`` (null for a file of no use), and a feed file's place."""
     parts, depth = F.col("_parts"), F.size("_parts")
     names = {"account": 0, "_second": 1, "drop_id": 2, "feed": 3, "file_name": 4}
-    role = F.when((depth == 5) & (F.col("_second") == DROPS_FOLDER) & drops.is_visible(), FEED)
-    for name, file_name in ACCOUNT_FILES.items():
-        role = role.when((depth == 2) & (F.col("_second") == file_name), name)
+    role = (
+        F.when((depth == 5) & (F.col("_second") == DROPS_FOLDER) & drops.is_visible(), FEED)
+        .when((depth == 2) & (F.col("_second") == CATALOG_FILE), CATALOG)
+        .when((depth == 2) & part_number(F.col("_second")).isNotNull(), HISTORY)
+    )
     return (
         files.withColumn("_parts", F.split("path", "/"))
         .where(depth > 1)
@@ -55,6 +64,10 @@ class AccountFiles:
         tree = FileTree(spark, input_dir)
         return cls(list_files(spark, tree), tree)
 
+    def accounts(self) -> DataFrame:
+        """The name of every ``account`` that has a file."""
+        return locate(self.files).select("account").distinct()
+
     def feed_files(self) -> DataFrame:
         """The visible feed files with their market, size and pairing."""
         paired = drops.pair_files(locate(self.files).where(F.col("role") == FEED))

@@ -1,48 +1,31 @@
-"""The jobs that end in workbooks. They write into an output folder and never touch a delivered file."""
+"""Merged feeds and history exports as workbooks. They go to an output folder and never touch a delivered file."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.folder import Folder
-from termtide.functions.cells import null_if_missing, text_array
+from termtide.functions.cells import text_array
 from termtide.functions.text import safe_file_name
 from termtide.layout import STANDARD, Layout
-from termtide.operators import drops, feeds
-from termtide.operators.history import merge_offers, one_row_per_key
-from termtide.plans.refresh import require_clean
-from termtide.schema import DELIVERY, HISTORY_COLUMNS, KEY, KEYWORDS_HEADER, KEYWORDS_SHEET, SECONDARY
+from termtide.operators import feeds
+from termtide.operators.history import one_row_per_key
+from termtide.schema import DELIVERY, KEY, KEYWORDS_HEADER, KEYWORDS_SHEET, SECONDARY
 from termtide.sinks.outputs import Outputs
 from termtide.sinks.workbooks import SHEET_CAPACITY, set_aside, write_workbooks
 from termtide.sources import sheets
 from termtide.sources.files import FileTree, list_files
-from termtide.workbooks.accounts import SHEET_COLUMNS, SHEET_HEADERS, Accounts, typed_history
-from termtide.workbooks.folders import HISTORY, AccountFiles
+from termtide.workbooks.accounts import checked_accounts
+from termtide.workbooks.folders import AccountFiles
+from termtide.workbooks.histories import SHEET_COLUMNS, SHEET_HEADERS, typed_history
 
 # The names that an export gives its files. Nothing else in its folder is ever touched.
 EXPORT_NAME = r"\A[A-Za-z0-9-]*-[0-9a-f]{20}( \([0-9]+\))?\.xlsx\z"
 
 
-def refresh_accounts(
-    source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD, strict: bool = False
-) -> DataFrame:
-    """Write each complete account's refreshed history to ``histories/ACCOUNT/``, and return what those files hold."""
-    accounts = _checked(source, outputs, layout, strict)
-    refreshed = merge_offers(accounts.inputs.history, accounts.inputs.offers).select("account", *SHEET_COLUMNS)
-    # A row of nothing but nulls would vanish from a sheet, so its note spells out that it is missing.
-    note = F.col("note")
-    only_a_note = F.coalesce(*[F.col(name).cast("string") for name in HISTORY_COLUMNS]).isNull()
-    refreshed = refreshed.withColumn("note", F.coalesce(note, F.when(only_a_note, "N/A")))
-    tree = FileTree(refreshed.sparkSession, outputs.path("histories"))
-    books = _history_books(accounts.complete, F.concat("account", F.lit(f"/{HISTORY}")))
-    written = write_workbooks(books, refreshed, tree, ["account"], SHEET_COLUMNS, KEY)
-    stored = _read_back(written, tree).withColumn("note", F.when(only_a_note, null_if_missing(note)).otherwise(note))
-    return stored.select(F.substring_index("path", "/", 1).alias("account"), *SHEET_COLUMNS)
-
-
 def merge_account_feeds(source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD) -> DataFrame:
     """Write each delivery's merged feed to ``merged/ACCOUNT/DROP/MARKET.xlsx``, and return the lines written."""
-    inputs = _checked(source, outputs, layout, strict=False).inputs
+    inputs = checked_accounts(source, outputs, layout).inputs
     delivery = ["account", *DELIVERY]
     # A delivery is two sheets at most, which bounds this window.
     feed_order = Window.partitionBy(*delivery).orderBy(F.col("feed") == SECONDARY, "row_no")
@@ -63,16 +46,20 @@ def export_history(history: DataFrame, folder: str, capacity: int = SHEET_CAPACI
     """Write one workbook per country and month, and list the files with figures read back from them.
 
     File names follow from country and month alone, so exporting again replaces each file in place. Files of an
-    earlier export that this one has no rows for are set aside, so that no row is there twice.
+    earlier export that this one has no rows for are set aside, so that no row is there twice. Columns that were
+    added to the history by hand follow the note.
     """
     group = ["country", "year", "month"]
     tree = FileTree(history.sparkSession, folder)
     if "note" not in history.columns:
         history = history.withColumn("note", F.lit(None).cast("string"))
-    books = _history_books(history.select(*group).distinct(), safe_file_name(*group))
-    rows = one_row_per_key(history).select(*SHEET_COLUMNS)
+    extras = [name for name in history.columns if name not in ("row_no", *SHEET_COLUMNS)]
+    extra_cells = F.array(*[F.col(f"`{name}`").cast("string") for name in extras]).cast("array<string>")
+    rows = scratch.as_table(one_row_per_key(history).select(*SHEET_COLUMNS, extra_cells.alias("extra_cells")), "lines")
+    about = {"name": safe_file_name(*group), "sheet": F.lit(KEYWORDS_SHEET)}
+    books = rows.select(*group).distinct().withColumns({**about, "header": text_array([*SHEET_HEADERS, *extras])})
     exported_before = Folder(history.sparkSession, folder).exists()
-    written = write_workbooks(books, rows, tree, group, SHEET_COLUMNS, KEY, capacity)
+    written = write_workbooks(books, rows, tree, group, rows.columns, KEY, capacity)
     if exported_before:
         exports = list_files(history.sparkSession, tree).where(F.col("path").rlike(EXPORT_NAME))
         set_aside(exports.join(written, "path", "left_anti"), tree)
@@ -99,16 +86,3 @@ def _read_back(written: DataFrame, tree: FileTree) -> DataFrame:
     is_row = F.when(sheets.is_unreadable(), damaged).otherwise(~sheets.is_summary())
     rows = sheets.decode(written, tree=tree).where(is_row)
     return typed_history(rows.select("path", "row_no", "date1904", *cells))
-
-
-def _checked(source: AccountFiles, outputs: Outputs, layout: Layout, strict: bool) -> Accounts:
-    accounts = Accounts(source, layout)
-    if strict:
-        drops.require_sound(accounts.faults)
-        require_clean(accounts.inputs)
-    outputs.report("workbook_faults", accounts.faults)
-    return accounts
-
-
-def _history_books(groups: DataFrame, name: Column) -> DataFrame:
-    return groups.withColumns({"name": name, "sheet": F.lit(KEYWORDS_SHEET), "header": text_array(SHEET_HEADERS)})

@@ -10,7 +10,7 @@ from termtide.layout import STANDARD, Layout
 from termtide.plans.inputs import Inputs
 from termtide.sinks.outputs import Outputs
 from termtide.sources.sheets import Rows
-from termtide.workbooks import jobs, scans
+from termtide.workbooks import jobs, monthly, scans
 from termtide.workbooks.accounts import Accounts
 from termtide.workbooks.folders import AccountFiles
 
@@ -19,7 +19,14 @@ def refresh_history_from_workbooks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD, strict: bool = False
 ) -> DataFrame:
     """The whole job for many accounts: feed, catalog and history workbooks in, a history workbook each out."""
-    return jobs.refresh_accounts(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir), layout, strict)
+    return monthly.refresh_accounts(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir), layout, strict)
+
+
+def roll_history_workbooks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
+    """Load each account's drops one by one, each into the history workbook that the last wrote, and describe each."""
+    return monthly.roll_accounts(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir), layout)
 
 
 def merge_feed_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

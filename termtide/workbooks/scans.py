@@ -9,8 +9,9 @@ from termtide.operators.rows import keep_last
 from termtide.schema import KEY, KEYWORDS_SHEET
 from termtide.sinks.outputs import Outputs
 from termtide.sources.sheets import Rows, is_row_or_bare_header, is_summary, is_unreadable
-from termtide.workbooks.accounts import Accounts, catalog_tables, describe_faults, file_fault, history_rows
+from termtide.workbooks.accounts import catalog_tables, checked_accounts, describe_faults, file_fault
 from termtide.workbooks.folders import CATALOG, FEED, HISTORY, AccountFiles, locate
+from termtide.workbooks.histories import Histories
 
 
 def first_sheets(source: AccountFiles, outputs: Outputs) -> DataFrame:
@@ -37,28 +38,30 @@ def named_sheets(source: AccountFiles, name: str = KEYWORDS_SHEET) -> DataFrame:
 
 
 def import_catalogs(source: AccountFiles, outputs: Outputs) -> DataFrame:
-    """Store the entries of all readable catalogs as one table."""
+    """Store the entries of all readable catalogs as one table, in place of what it held of these accounts."""
     decoded = _decode_and_report(source, outputs, CATALOG)
     sheets, rows = catalog_tables(decoded.where(is_summary()), decoded.where(~is_summary())).values()
     outputs.report("account_catalog_faults", catalog.sheet_faults(sheets))
-    return outputs.store("account_catalogs", catalog.conform(sheets, rows), ["account", "market", "row_no"])
+    key = ["account", "market", "row_no"]
+    return outputs.store("account_catalogs", catalog.conform(sheets, rows), key, ["market"], source.accounts())
 
 
 def import_histories(source: AccountFiles, outputs: Outputs) -> DataFrame:
-    """Store all readable histories as one table by month, with one row per account and key."""
+    """Store all readable histories by month with one row per key, in place of what was stored of these accounts."""
     decoded = _decode_and_report(source, outputs, HISTORY)
-    rows = history_rows(decoded.where(is_summary()), decoded.where(~is_summary()))
+    rows = Histories.of(decoded).rows.drop("extra_cells")
     unique = keep_last(rows, ["account", *KEY], ["row_no"], copies=F.count("*"))
-    return outputs.history(unique, "account_histories").add_missing(unique).values("row_no")
+    return outputs.history(unique, "account_histories").replace_where(source.accounts(), unique).values("row_no")
 
 
 def import_feeds(source: AccountFiles, outputs: Outputs) -> DataFrame:
-    """Store the typed rows of all sound drops of the complete accounts. A later run adds the drops that are new."""
-    accounts = Accounts(source)
-    outputs.report("workbook_faults", accounts.faults)
+    """Store the typed rows of all sound drops of the complete accounts. Those of archived drops stay."""
+    inputs = checked_accounts(source, outputs).inputs
     key = ["account", "drop_name", "market", "feed", "row_no"]
-    rows = accounts.inputs.feed_rows.withColumnRenamed("drop_id", "drop_name")
-    return outputs.store("account_feeds", rows.select(*key, "keywords", "search_volume", "period"), key, ["period"])
+    rows = inputs.feed_rows.withColumnRenamed("drop_id", "drop_name")
+    rows = rows.select(*key, "keywords", "search_volume", "period")
+    delivered = inputs.inspected.select("account", F.col("drop_id").alias("drop_name"))
+    return outputs.store("account_feeds", rows, key, ["period"], delivered)
 
 
 def _decode_and_report(source: AccountFiles, outputs: Outputs, *roles: str, rows: Rows = Rows.CELLS) -> DataFrame:

@@ -171,5 +171,15 @@ def snapshot(folder: Path | str, pattern: str = "*") -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
+def current_edition(out: str, account: str) -> Path:
+    return max(Path(out, "histories", account).glob("[0-9]*"))
+
+
+def current_histories(out: str) -> dict[str, bytes]:
+    """The files of each account's newest edition, by the path that they would have in its own folder."""
+    editions = {folder.name: current_edition(out, folder.name) for folder in Path(out, "histories").iterdir()}
+    return {f"{name}/{path}": data for name, folder in editions.items() for path, data in snapshot(folder).items()}
+
+
 def _text(value) -> str | None:
     return None if value is None else str(value)

@@ -4,7 +4,10 @@ import os
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from termtide.streaming import queries
+from termtide.streaming.rows import counting_session
 from tests.compare import assert_rows
 from tests.scenario import Scenario, snapshot, write_files
 
@@ -117,3 +120,50 @@ def test_each_alert_is_stored_once_and_the_limits_are_exact(spark, tmp_path, out
     gold = ("SG", "gold", date(2021, 11, 1))
     high, low = (1, "SG", "primary", 2, *gold, 31, 62 / 6, "high"), (1, "SG", "secondary", 3, *gold, 3, 62 / 6, "low")
     assert_rows(alerts, [high, low])
+
+
+def test_underscores_and_empty_files_hide_no_drop(spark, tmp_path, out):
+    files = Scenario().track("SG", "gold").primary(1, "SG", [("gold", 1)]).account_files("_acme")
+    files |= Scenario().track("_SG", "gold").primary(1, "_SG", [("gold", 2)]).account_files("beta")
+    files |= Scenario().track("SG", "gold").file(1, "primary", "SG.xlsx", None, [], None).account_files("gamma")
+    added = queries.stream_workbook_drops(spark, write_files(tmp_path / "accounts", files), out)
+    assert_rows(added, [("_acme", "SG", 1), ("beta", "_SG", 2)], "account", "market", "search_volume")
+    faults = spark.read.parquet(f"{out}/reports/workbook_faults")
+    assert_rows(faults, [("gamma/drops/001/primary/SG.xlsx", "unreadable")], "path", "fault")
+
+
+@pytest.mark.parametrize(
+    ("stream", "columns", "expected"),
+    [
+        (queries.stream_latest_volumes, ("drop_id", "feed", "search_volume"), [(2, "secondary", 70)]),
+        (queries.stream_delivery_monitor, ("row_count", "total_volume"), [(1, 50), (1, 60), (1, 70)]),
+        (queries.stream_volume_alerts, ("drop_id", "search_volume"), [(1, 50), (2, 60), (2, 70)]),
+    ],
+)
+def test_rows_that_come_before_their_file_count_once(spark, tmp_path, out, stream, columns, expected):
+    made = Scenario().track("SG", "gold").primary(1, "SG", [("gold", 50)])
+    made.primary(2, "SG", [("gold", 60)]).secondary(2, "SG", [("gold", 70)])
+    for month in ("May", "Jun", "Jul", "Aug", "Sep", "Oct"):
+        made.history("SG", "gold", month, 2021, 10)
+    folder = Path(made.write(tmp_path / "in", [*STATIC_TABLES, *FEED_TABLES]))
+    for drop, feed in [(1, "primary"), (2, "secondary"), (2, "primary"), (3, "primary")]:
+        result = stream(spark, deliver(made, folder, ["feed_files"], drop_id=drop, feed=feed), out)
+    assert_rows(result, expected, *columns)
+
+
+def test_a_small_batch_of_latest_volumes_writes_only_its_own_keys(spark, tmp_path, out):
+    made = Scenario().track("SG").primary(1, "SG", [(f"word {number}", 1) for number in range(20)])
+    made.primary(2, "SG", [("word 0", 2)])
+    folder = Path(made.write(tmp_path / "in", ["feed_files", *STATIC_TABLES]))
+    queries.stream_latest_volumes(spark, deliver(made, folder, FEED_TABLES, drop_id=1), out)
+    before = snapshot(f"{out}/latest_volumes", "*.parquet")
+    latest = queries.stream_latest_volumes(spark, deliver(made, folder, FEED_TABLES, drop_id=2), out)
+    assert_rows(latest, [(2,)] + [(1,)] * 19, "search_volume")
+    assert before.items() < snapshot(f"{out}/latest_volumes", "*.parquet").items()
+    assert spark.read.parquet(f"{out}/latest_volumes").count() == 21
+
+
+def test_the_monitor_throttles_only_its_own_session(spark):
+    session = counting_session(spark)
+    assert [one.conf.get("spark.sql.shuffle.partitions") for one in (session, spark)] == ["4", "8"]
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")

@@ -14,7 +14,7 @@ from termtide.sources.tables import table_path
 from termtide.workbooks import jobs, queries
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.scenario import Scenario, snapshot, write_files
+from tests.scenario import Scenario, current_histories, snapshot, write_files
 
 
 @pytest.fixture(scope="module")
@@ -135,7 +135,8 @@ def test_refresh_from_folders_to_folders(spark, files, accounts, tmp_path, out):
 
     assert_rows(result, [row for account in accounts for row in account.refreshed()])
     assert reported(spark, out) == {fault for account in accounts for fault in account.faults()}
-    assert set(snapshot(f"{out}/histories")) == {f"{a.name}/history.xlsx" for a in accounts if a.complete}
+    assert set(current_histories(out)) == {f"{a.name}/history.xlsx" for a in accounts if a.complete}
+    assert len(snapshot(f"{out}/histories")) == len(current_histories(out))
     assert snapshot(folder) == files
 
 
@@ -144,7 +145,7 @@ def test_a_refreshed_history_is_a_fixed_point(spark, tmp_path, out):
     made.history("SG", "gold", "Oct", 2021, 4, date=datetime(2021, 10, 1, 9), note="checked")
     folder = write_files(tmp_path / "accounts", made.account_files("acme"))
     first = rows_of(queries.refresh_history_from_workbooks(spark, folder, out))
-    write_files(Path(folder), snapshot(f"{out}/histories"))
+    write_files(Path(folder), current_histories(out))
     assert len(first) == 4
     assert_rows(queries.refresh_history_from_workbooks(spark, folder, out), first)
 
