@@ -13,6 +13,7 @@ from termtide.llm.mixing import fit_mix
 from termtide.llm.near_dedup import near_duplicate_classes
 from termtide.llm.packing import group_count, pack_pieces
 from termtide.llm.sharding import histogram_sort
+from termtide.llm.spotsigs import similar_classes, with_signatures
 from termtide.llm.tokens import token_pieces, tokenizer_file
 from termtide.sources.tables import read_whole_table
 
@@ -25,6 +26,11 @@ def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return pack_pieces(checked, recipe.SEQUENCE_LENGTH, group_count(docs))
 
 
+def similar_prose(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class of documents with nearly the same SpotSigs fingerprint, whatever surrounds their prose."""
+    return similar_classes(with_signatures(read_whole_table(spark, input_dir, "documents")))
+
+
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one of that class to keep."""
     return near_duplicate_classes(read_whole_table(spark, input_dir, "documents"))
