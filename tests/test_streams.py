@@ -136,7 +136,7 @@ def test_underscores_and_empty_files_hide_no_drop(spark, tmp_path, out):
     ("stream", "columns", "expected"),
     [
         (queries.stream_latest_volumes, ("drop_id", "feed", "search_volume"), [(2, "secondary", 70)]),
-        (queries.stream_delivery_monitor, ("row_count", "total_volume"), [(1, 50), (1, 60), (1, 70)]),
+        (queries.stream_delivery_monitor, ("row_count", "total_volume"), [(2, 50 + 60), (1, 70)]),
         (queries.stream_volume_alerts, ("drop_id", "search_volume"), [(1, 50), (2, 60), (2, 70)]),
     ],
 )
