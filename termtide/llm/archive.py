@@ -15,7 +15,7 @@ from termtide import scratch
 from termtide.folder import Folder
 from termtide.llm import warc
 from termtide.llm.frames import text_of
-from termtide.operators.joins import salted_join
+from termtide.operators.joins import hot_key_test, salted_join
 
 
 def archive_pages(pages: DataFrame, folder: str, captured_at: datetime | None = None) -> None:
@@ -78,7 +78,7 @@ def restore_records(spark: SparkSession, folder: str) -> DataFrame:
         f"CLUSTERED BY (address) INTO {buckets} BUCKETS LOCATION '{literal}'"
     )
     heads = spark.read.parquet(f"{folder}/heads")
-    joined = salted_join(heads.where(F.col("address").isNotNull()), spark.table(table), ["address"], "head", "left")
+    joined = _with_payloads(heads.where(F.col("address").isNotNull()), spark.table(table))
     complaint = F.raise_error(F.concat(F.lit("Damaged or absent payload "), F.hex("address")))
     verified = F.when(_address("payload") == F.col("address"), F.col("payload")).otherwise(complaint)
     bare = heads.where(F.col("address").isNull()).select("head")
@@ -108,6 +108,15 @@ def index_pages(records: DataFrame) -> DataFrame:
     return index.select("page_id", *measures, "record_type", "refers_to")
 
 
+def _with_payloads(heads: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Payloads are joined where they lie, in their buckets. Only those that very many records share are dealt out."""
+    is_hot = hot_key_test(heads, ["address"])
+    if is_hot is None:
+        return heads.join(payloads, "address", "left")
+    shared = salted_join(heads.where(is_hot), payloads.where(is_hot), ["address"], "head", "left")
+    return heads.where(~is_hot).join(payloads, "address", "left").unionByName(shared)
+
+
 def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
     spark = heads.sparkSession
     # With a bucket per shuffle partition, the aggregation leaves each bucket in one task.
