@@ -1,5 +1,6 @@
 """Decoding many workbooks into one table of rows, in parallel by file."""
 
+import json
 import zlib
 from collections.abc import Iterator
 from enum import Enum, auto
@@ -49,7 +50,7 @@ def decode(
     """The data rows of the wanted sheets, and for each sheet one summary row, whose ``row_no`` is null.
 
     ``files`` has a ``path`` and, unless that lies in ``tree``, the ``content``. Summary rows have the ``header``,
-    ``sheet_names``, ``row_count`` and the file's ``checksum``. A workbook without the sheet gives a summary row
+    ``sheet_names``, ``row_count`` and a ``checksum`` of the cells. A workbook without the sheet gives a summary row
     without ``sheet``, and an unreadable file one with nothing but its path.
     """
     ship_package(files.sparkSession)
@@ -60,7 +61,7 @@ def decode(
                 # A failure to fetch the bytes must fail the task, and so stays out of the ``try``.
                 content = tree.read(path) if tree else batch["content"][place].as_py()
                 try:
-                    decoded = list(_workbook_batches(path, content, wanted, rows))
+                    decoded = list(_workbook_batches(path, xlsx.Workbook(content), wanted, rows))
                 except xlsx.UNREADABLE:
                     decoded = [_one_row(path=path)]
                 yield from decoded
@@ -84,16 +85,16 @@ def is_row_or_bare_header() -> Column:
     return ~is_summary() | (F.col("row_count") == 0)
 
 
-def _workbook_batches(path: str, content: bytes, wanted: str, rows: Rows) -> Iterator[pa.RecordBatch]:
-    book, checksum = xlsx.Workbook(content), zlib.crc32(content)
+def _workbook_batches(path: str, book: xlsx.Workbook, wanted: str, rows: Rows) -> Iterator[pa.RecordBatch]:
     names = book.sheet_names
     numbers = [number for number, name in enumerate(names) if wanted in (ALL_SHEETS, FIRST_SHEET, name)]
     if not numbers:
         yield _one_row(path=path, sheet_names=names)
     for number in numbers if wanted == ALL_SHEETS else numbers[:1]:
         about = {"path": path, "sheet_no": number, "sheet": names[number], "date1904": book.date1904}
-        lines, header, row_count = book.rows(number), [], 0
+        lines, header, row_count, checksum = book.rows(number), [], 0, 0
         while chunk := list(islice(lines, ROWS_PER_BATCH)):
+            checksum = zlib.crc32(json.dumps(chunk).encode(), checksum)
             if chunk[0][0] == 1:
                 _, header = chunk.pop(0)
             row_count += len(chunk)
