@@ -3,8 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from termtide.llm.samples import label_counts, sample_per_label
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 RIDGE = 1e-3
+FIT_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class DomainClassifier:
 def fit_domain_classifier(
     docs: DataFrame, labels: DataFrame, docs_per_domain: int = 2_000, max_terms: int = 256, min_chi_square: float = 25.0
 ) -> DomainClassifier:
-    """Learn from a table of ``doc_id`` and ``domain`` that labels some of the documents.
+    """Learn from a table of ``doc_id`` and ``domain`` that labels some documents, say by quality or by source.
 
     At most ``docs_per_domain`` random labels per domain are used; the priors count all of them. The model keeps up to
     ``max_terms`` terms whose presence depends on the domain by ``min_chi_square`` or more, so that chance differences
@@ -69,19 +69,27 @@ def fit_domain_classifier(
     if not terms:
         return DomainClassifier(list(sizes), [math.log(priors[domain]) for domain in sizes], {})
 
-    present = F.transform(constant(terms, "array<string>"), lambda term: F.array_contains("terms", term).cast("double"))
-    # The weights give each domain back the share that it had before sampling.
-    shares = constant({domain: priors[domain] / size for domain, size in sizes.items()}, "map<string,double>")
-    examples = sample.select(
-        array_to_vector(present).alias("features"),
-        shares[F.col("label")].alias("weight"),
-        (F.array_position(constant(list(sizes), "array<string>"), F.col("label")) - 1).alias("label"),
-    )
-    regression = LogisticRegression(family="multinomial", regParam=RIDGE, standardization=False, weightCol="weight")
-    # The sample is bounded. In one task and one order, the fit takes small jobs and is the same on every run.
-    model = regression.fit(examples.repartition(1).sortWithinPartitions("label", "features"))
-    weights = dict(zip(terms, model.coefficientMatrix.toArray().T.tolist()))
-    return DomainClassifier(list(sizes), model.interceptVector.toArray().tolist(), weights)
+    telling = constant(terms, "array<string>")
+    present = F.transform(F.array_intersect(telling, "terms"), lambda term: F.array_position(telling, term))
+    patterns = sorted(sample.groupBy("label", present.alias("present")).count().collect())
+    features = np.array([np.bincount([0, *row.present], minlength=1 + len(terms)) for row in patterns], np.float32)
+    # Each domain gets back the share that it had before sampling.
+    mass = np.array([[row["count"] * (row.label == domain) for domain in sizes] for row in patterns], np.float32)
+    mass *= [priors[domain] / size for domain, size in sizes.items()]
+    bias, *weights = _logistic_weights(features, mass / mass.sum()).tolist()
+    return DomainClassifier(list(sizes), bias, dict(zip(terms, weights)))
+
+
+def _logistic_weights(features: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """Ridge softmax regression by Newton steps under a fixed bound on the curvature (Böhning, 1992)."""
+    totals, ridge = mass.sum(axis=1, keepdims=True), np.diag([0] + [RIDGE] * (features.shape[1] - 1))
+    step = np.linalg.inv(features.T @ (totals * features) / 2 + ridge)
+    weights = np.zeros((features.shape[1], mass.shape[1]), np.float32)
+    for _ in range(FIT_STEPS):
+        scores = features @ weights
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        weights += step @ (features.T @ (mass - totals * odds / odds.sum(axis=1, keepdims=True)) - ridge @ weights)
+    return weights
 
 
 def _telling_terms(sample: DataFrame, sizes: dict[str, int], min_chi_square: float, max_terms: int) -> list[str]:
