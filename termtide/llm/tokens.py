@@ -18,7 +18,7 @@ from termtide.llm.frames import text_of
 
 ID_BYTES = 4
 CACHED_WORDS = 1_000_000
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 WORDS_AT_ONCE = 20_000
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 # A tokenizer that encodes this like its words one by one is taken to ignore white space.
@@ -45,6 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
         for batch in batches:
             for rows in slices(batch["text"], encoder.bytes_at_once):
                 yield _cut(batch["doc_id"][rows], *encoder.encode(batch["text"][rows]), end_id, max_length)
+                # Arrow would keep several times the live memory for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(encode, PIECES)
 
@@ -59,7 +61,7 @@ class TextEncoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         whole, apart = self._encode_each(pa.array([SPACING_PROBE])), self._encode_each(pa.array(SPACING_PROBE.split()))
         self._by_word = whole.flatten() == apart.flatten()
-        self.bytes_at_once = TEXT_BYTES_AT_ONCE if self._by_word else TEXT_BYTES_AT_ONCE // 8
+        self.bytes_at_once = TEXT_BYTES_AT_ONCE if self._by_word else TEXT_BYTES_AT_ONCE // 4
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's among them."""
