@@ -23,7 +23,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     An entry is valid from its date up to, but not at, its expiry or the next entry for that pattern in that list;
     ``valid_to`` is null if there is neither. The action ``remove`` only ends the entry before it. Of entries with one
     date, block beats allow and allow beats remove, and then the later expiry wins. Entries without a host, a date or
-    one of these actions are ignored. A null list name is a name like any other.
+    one of these actions are ignored. So is one that only repeats the entry before it, which keeps a list that is
+    published anew every day down to its changes. A null list name is a name like any other.
     """
     labels, segments = host_labels(F.col("pattern")), path_segments(F.col("pattern"))
     expiry = (F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)).cast("timestamp")
@@ -42,11 +43,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ).where("host_depth > 0 AND valid_from IS NOT NULL AND entry.precedence > 0")
     # With one entry per date, a window holds no more rows than the list has editions.
     editions = dated.groupBy(*dated.drop("entry").columns).agg(F.max("entry").alias("entry"))
-    replaced_at = F.lead("valid_from").over(Window.partitionBy("list_name", "rule").orderBy("valid_from"))
-    intervals = editions.withColumns(
-        {"valid_to": F.least(replaced_at, "entry.expires_at"), "action": F.col("entry.action")}
-    )
-    return intervals.drop("entry").where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
+    timeline = Window.partitionBy("list_name", "rule").orderBy("valid_from")
+    changes = editions.withColumn("repeats", F.col("entry").eqNullSafe(F.lag("entry").over(timeline)))
+    valid_to = F.least(F.lead("valid_from").over(timeline), "entry.expires_at")
+    intervals = changes.where("NOT repeats").withColumns({"valid_to": valid_to, "action": F.col("entry.action")})
+    in_force = intervals.where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
+    return in_force.drop("entry", "repeats")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -66,8 +68,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     rows = boxed(captures, place=_rule(labels, segments), fetched_at=F.col("fetched_at").cast("timestamp"))
 
     visits = rows.select("place", "fetched_at").distinct()
-    candidates = visits.withColumn("rule", F.explode(_covering_rules(F.col("place"))))
-    active = lookup_join(candidates.withColumn("visit", F.hash(*visits.columns)), intervals, ["rule"], "visit").where(
+    candidates = _with_covering_rules(visits).withColumn("visit", F.hash(*visits.columns))
+    active = lookup_join(candidates, intervals, ["rule"], "visit").where(
         "valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)"
     )
     ranked = F.struct("host_depth", "path_depth", "action", "valid_from", "list_name", "rule", "valid_to")
@@ -78,15 +80,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return unboxed(judged, "blocked", "action", "list_name", "rule", "valid_from", "valid_to")
 
 
-def _covering_rules(place: Column) -> Column:
-    """Every end of the host combined with every beginning of the path, which turns matching into an equi-join."""
-    labels, segments = host_labels(place), path_segments(place)
-
-    def rules_from(first: Column) -> Column:
-        ending = F.slice(labels, first, F.size(labels))
-        return F.transform(F.sequence(F.lit(0), F.size(segments)), lambda n: _rule(ending, F.slice(segments, 1, n)))
-
-    return F.when(F.size(labels) > 0, F.flatten(F.transform(F.sequence(F.lit(1), F.size(labels)), rules_from)))
+def _with_covering_rules(visits: DataFrame) -> DataFrame:
+    """A ``rule`` for every end of the host with every beginning of the path, which turns matching into an equi-join."""
+    host = F.substring_index("place", "/", 1)
+    endings = visits.withColumn("labels", F.explode(F.sequence(F.lit(1), F.size(F.split(host, r"\.")))))
+    rules = endings.withColumn("parts", F.explode(F.sequence(F.lit(1), F.size(F.split("place", "/")))))
+    ending = F.call_function("substring_index", host, F.lit("."), -F.col("labels"))
+    beginning = F.substr(F.expr("substring_index(place, '/', parts)"), F.length(host) + 1)
+    return rules.select(*visits.columns, F.concat(ending, beginning).alias("rule"))
 
 
 def _rule(labels: Column, segments: Column) -> Column:

@@ -17,6 +17,7 @@ LOG = [
     ("abuse", "bad.example", "block", 30, 40),
     ("abuse", "bad.example", "allow", 30, None),
     ("reviewed", "bad.example/docs", "allow", 15, None),
+    ("reviewed", "bad.example/docs", "allow", 17, None),
     (None, "cdn.bad.example", "block", 0, None),
     ("abuse", None, "block", 0, None),
     ("abuse", "undated.example", "block", None, None),
