@@ -33,7 +33,13 @@ def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], spread_by
     ``spread_by``, and only their right rows are copied to each. Spark's own skew handling goes by compressed
     bytes, in which the near-identical rows of a hot key hardly show.
     """
-    is_hot = hot_key_test(left, key)
+    return join_salting(hot_key_test(left, key), left, right, key, spread_by, how)
+
+
+def join_salting(
+    is_hot: Column | None, left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``salted_join`` for hot keys that are known already, as a condition on some of the key columns."""
     if is_hot is None:
         return join_on(left, right, key, how)
     # Salts land on tasks by hash, so it takes several per task to load them evenly.
@@ -68,7 +74,12 @@ def pin_if_small(rows: DataFrame) -> DataFrame:
     settled = scratch.checkpoint(rows.observe(measured, F.count("*").alias("rows"), size.alias("bytes")))
     if measured.get["rows"] > SMALL_ROWS or measured.get["bytes"] > SMALL_BYTES:
         return settled
-    return rows.sparkSession.createDataFrame(settled.toArrow(), rows.schema)
+    return in_memory(settled)
+
+
+def in_memory(rows: DataFrame) -> DataFrame:
+    """Pin rows that are known to be few, such as a part of a pinned table."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
 
 
 def broadcast_if_pinned(rows: DataFrame) -> DataFrame:

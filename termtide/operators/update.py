@@ -1,10 +1,10 @@
 """Turning deliveries into rows for the history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.operators.drops import deliveries
-from termtide.operators.joins import broadcast_if_pinned, salted_join
+from termtide.operators.joins import broadcast_if_pinned, hot_key_test, join_salting
 from termtide.schema import DELIVERY, HISTORY_COLUMNS, per_account
 
 
@@ -19,15 +19,19 @@ def entries_per_delivery(entries: DataFrame, accepted: DataFrame) -> DataFrame:
     return entries.withColumnRenamed("row_no", "catalog_row_no").join(months, per_account(entries, "market"))
 
 
-def build_offers(entries: DataFrame, accepted: DataFrame, volumes: DataFrame) -> DataFrame:
+def hot_keywords(entries: DataFrame) -> Column | None:
+    """The condition for the generic keywords that so many banks track that their join must be salted."""
+    return hot_key_test(entries, per_account(entries, "market", "keywords"))
+
+
+def build_offers(entries: DataFrame, accepted: DataFrame, volumes: DataFrame, is_hot: Column | None) -> DataFrame:
     """What the deliveries offer to the history: its columns, and where each row and volume came from.
 
     ``volumes`` has lower-cased keywords. An entry makes one offer per delivery and matching row of it, or one
-    without a volume if none matches. Rows for untracked keywords vanish.
+    without a volume if none matches. Rows for untracked keywords vanish. ``is_hot`` is from ``hot_keywords``.
     """
     key = per_account(entries, *DELIVERY, "keywords")
     matches = volumes.select(*key, "feed", F.col("row_no").alias("feed_row_no"), "search_volume")
-    # Nearly every bank tracks the most generic keywords.
-    return salted_join(entries_per_delivery(entries, accepted), matches, key, "catalog_row_no", "left").select(
+    return join_salting(is_hot, entries_per_delivery(entries, accepted), matches, key, "catalog_row_no", "left").select(
         *per_account(entries, *DELIVERY), "market_rank", "catalog_row_no", "feed", "feed_row_no", *HISTORY_COLUMNS
     )

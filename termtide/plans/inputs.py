@@ -4,13 +4,13 @@ from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from termtide import scratch
 from termtide.folder import Folder
 from termtide.layout import STANDARD, Layout
 from termtide.operators import catalog, drops, feeds, keywords, update
-from termtide.operators.joins import pin_if_small
+from termtide.operators.joins import in_memory, pin_if_small
 from termtide.schema import FEED_ROW, per_account
 from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import HISTORY
@@ -51,7 +51,7 @@ class Inputs:
         """These inputs with some of their tables exchanged. A catalog that was read already and stays is reused."""
         inputs = Inputs(lambda name: tables[name] if name in tables else self.table(name), self.layout)
         if "entries" in vars(self) and not tables.keys() & {"catalog_sheets", "catalog_rows"}:
-            inputs.entries = self.entries
+            inputs.entries, inputs.hot_keywords = self.entries, self.hot_keywords
         return inputs
 
     @cached_property
@@ -77,7 +77,8 @@ class Inputs:
     @cached_property
     def accepted(self) -> DataFrame:
         """The files that a load reads. Every feed row and catalog entry is joined to them."""
-        return pin_if_small(drops.accept_files(self.inspected))
+        files = drops.accept_files(self.inspected)
+        return in_memory(files) if self.inspected.isLocal() else pin_if_small(files)
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -129,6 +130,11 @@ class Inputs:
         """The catalog entries."""
         return catalog.conform(self.table("catalog_sheets"), self.table("catalog_rows"), self.layout)
 
+    @cached_property
+    def hot_keywords(self) -> Column | None:
+        """The condition for the keywords that hold much of the catalog."""
+        return update.hot_keywords(self.entries)
+
     @cached_property
     def vocabulary(self) -> DataFrame:
         """Each market's distinct keywords, from catalog and feeds."""
@@ -137,4 +143,4 @@ class Inputs:
     @cached_property
     def offers(self) -> DataFrame:
         """One history row per delivery and catalog entry of its market."""
-        return update.build_offers(self.entries, self.accepted, self.winners)
+        return update.build_offers(self.entries, self.accepted, self.winners, self.hot_keywords)

@@ -46,7 +46,7 @@ def monthly_update(inputs: Inputs) -> DataFrame:
     A load gets the same winners with less work from ``Inputs.offers``, which folds case before it joins.
     """
     merged = lower_keywords(feeds.merge(inputs.feed_rows))
-    return update.build_offers(inputs.entries, inputs.accepted, merged).drop("market_rank")
+    return update.build_offers(inputs.entries, inputs.accepted, merged, inputs.hot_keywords).drop("market_rank")
 
 
 def append(inputs: Inputs, outputs: Outputs) -> DataFrame:

@@ -64,14 +64,13 @@ class HistoryTable:
         """
         self._table.recover()
         folder, sources = self._table.folder, [unquote(name) for name in self.sheet.inputFiles()]
-        if sources and all(f"{urlparse(folder.uri).path}/" in source for source in sources):
-            return self
         states = folder.subfolders(TAKEN_OVER)
-        _, known_files, known_content = states[-1].split("_") if states else (None, None, None)
-        listing = self.sheet.sparkSession.read.format("binaryFile").load(sources) if sources else None
-        files = checksum(listing.drop("content")) if sources else "none"
-        if sources and files == known_files:
+        known_files, known_content = states[-1].split("_")[1:] if states else (None, None)
+        files = self._listing_checksum(sources)
+        is_own_sheet = all(f"{urlparse(folder.uri).path}/" in source for source in sources)
+        if sources and (is_own_sheet or files == known_files):
             return self
+
         content = checksum(self.sheet)
         if content != known_content:
             from_sheet = self.sheet.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("drop_id"))
@@ -116,6 +115,11 @@ class HistoryTable:
         self._table.upsert(self._storable(rows.withColumn("load_id", F.lit(load_id))))
         return load_id
 
+    def _listing_checksum(self, files: list[str]) -> str:
+        """A checksum of the files' names, sizes and times, for which none is opened."""
+        reader = self.sheet.sparkSession.read.format("binaryFile")
+        return checksum(reader.load(files).drop("content").coalesce(1)) if files else "none"
+
     def _sheet_rows(self) -> DataFrame:
         """The sheet's last row per key, with what a restatement has made of its volume."""
         rows = one_row_per_key(self.sheet).withColumn("first_volume", F.col("search_volume"))
