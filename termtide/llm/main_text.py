@@ -29,6 +29,8 @@ from termtide.operators.joins import lookup_join
 
 PART = ["host", "parts", "part"]
 PAGE_OVERHEAD_BYTES = 256
+# In a part of only a few pages every run is frequent, and all would have to be counted everywhere.
+MIN_PAGES_PER_PART = 16
 REMEMBERED_PAGES = 1_000_000
 PARSED = (
     "page_id bigint, url string, host string, parts bigint, text string, marked boolean, identity bigint, copy bigint"
@@ -66,7 +68,8 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), part_by
     host = F.coalesce(F.array_join(host_labels(F.col("url")), "."), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), text_of("html").alias("html"))
     size = F.sum(F.octet_length("html") + PAGE_OVERHEAD_BYTES)
-    large = rows.groupBy("host").agg(F.ceil(size / part_bytes).alias("parts")).where(F.col("parts") > 1)
+    parts = F.ceil(F.least(size / part_bytes, F.count("*") / MIN_PAGES_PER_PART))
+    large = rows.groupBy("host").agg(parts.alias("parts")).where(F.col("parts") > 1)
     rows = lookup_join(rows, large, ["host"], "page_id", "left").fillna({"parts": 1})
     whole = _clean_whole_hosts(_in_parts(rows.where(F.col("parts") == 1), template), template)
     return whole.union(_clean_divided_hosts(_in_parts(rows.where(F.col("parts") > 1), template), template))
@@ -74,7 +77,9 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), part_by
 
 def _in_parts(rows: DataFrame, template: Template) -> DataFrame:
     """The parsed pages. A text counts in the one part that its hash names, and its further copies go anywhere."""
-    parsed = rows.mapInArrow(lambda batches: _parse(batches, template.use_markup), PARSED)
+    # A repeated task must number the copies as before, or some would reach two parts and others none.
+    ordered = rows.sortWithinPartitions(F.xxhash64("page_id", "url"), "page_id", "url", "html")
+    parsed = ordered.mapInArrow(lambda batches: _parse(batches, template.use_markup), PARSED)
     return spread(parsed.withColumn("part", F.pmod(F.xxhash64("identity", "copy"), "parts")), *PART)
 
 

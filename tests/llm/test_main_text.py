@@ -94,3 +94,9 @@ def test_the_job_gives_exactly_the_articles_of_the_sample(spark, data_dir):
         text = "\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
         expected.append((page_id, url, text, len(text)))
     assert_rows(page_main_text(spark, folder), expected, "page_id", "url", "text", "n_chars")
+
+
+def test_a_host_of_nothing_but_copies_keeps_its_text(spark):
+    rows = [(number, "http://mirror.test", f"<p>{LEGAL}") for number in range(200)]
+    pages = spark.createDataFrame(rows, PAGES).repartition(50)
+    assert_rows(extract_main_text(pages, part_bytes=100), [(LEGAL,)] * 200, "text")
