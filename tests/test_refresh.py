@@ -140,6 +140,12 @@ def test_a_strict_run_names_the_faulty_file_and_writes_nothing(spark, tmp_path,
     assert not Path(out).exists()
 
 
+def test_a_strict_run_counts_the_faults_that_it_does_not_name(spark, tmp_path):
+    made = Scenario().track("SG").primary(1, "SG", [("gold", "many")] * 25)
+    with pytest.raises(FaultyDropError, match="^25 fault"):
+        queries.refresh_history(spark, made.write(tmp_path), strict=True)
+
+
 def test_columns_added_by_hand_survive_a_refresh(spark, tmp_path, out):
     made = Scenario().track("SG", "gold").primary(1, "SG").history("SG", "gold", "Oct", 2021, 1)
     inputs = Inputs.read(spark, made.write(tmp_path / "in"))

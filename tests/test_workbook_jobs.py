@@ -204,3 +204,10 @@ def test_exported_cells_keep_their_kind(spark, tmp_path, out):
     assert sheet.rows == {
         2: ["007", "-", None, "-", "-", "-", "Generic", "-", "=1+1", "SG", "xx", "Nov", "2021", str(serial), "7"]
     }
+
+
+def test_an_export_keeps_columns_added_by_hand(spark, tmp_path, out):
+    history = Inputs.read(spark, Scenario().history("SG", "gold", "Nov", 2021, 7).write(tmp_path / "in")).history
+    jobs.export_history(history.selectExpr("*", "'desk 4' AS `Owner no.`"), out)
+    ((sheet,),) = map(brute_force.read_sheets, snapshot(out).values())
+    assert (sheet.header[-2:], sheet.rows[2][-2:]) == (["Note", "Owner no."], [None, "desk 4"])
