@@ -38,15 +38,13 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
 def with_range(rows: DataFrame, key: Sequence[str], starts: Sequence[Sequence[int]]) -> DataFrame:
     """Add ``range``: the position of the last of the sorted starts that isn't above the row's bigint key, or 0.
 
-    This is a binary search unrolled into projections, which needs no join and stays in generated code.
+    This is a binary search in one literal array, so it needs neither a join nor a shuffle.
     """
-    bounds = [constant([start[part] for start in starts], "array<bigint>") for part in range(len(key))]
-    rows = rows.withColumn("range", F.lit(0))
-    for bit in reversed(range(max(len(starts) - 1, 0).bit_length())):
-        candidate = F.col("range") + (1 << bit)
-        reached = F.lit(True)
-        for name, values in reversed(list(zip(key, bounds))):
-            bound = F.get(values, candidate)
-            reached = (F.col(name) > bound) | ((F.col(name) == bound) & reached)
-        rows = rows.withColumn("range", F.when(reached, candidate).otherwise(F.col("range")))
-    return rows
+    fields = ", ".join(f"{name}: bigint" for name in key)
+    bounds = constant([dict(zip(key, start)) for start in starts], f"array<struct<{fields}>>")
+    steps = constant([1 << bit for bit in reversed(range(len(starts).bit_length()))], "array<int>")
+
+    def advance(position: Column, step: Column) -> Column:
+        return F.when(F.struct(*key) >= F.get(bounds, position + step), position + step).otherwise(position)
+
+    return rows.withColumn("range", F.aggregate(steps, F.lit(0), advance))
