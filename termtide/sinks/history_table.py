@@ -34,6 +34,8 @@ PROVENANCE = {
 }
 # Holds an empty folder NUMBER_FILES_CONTENT for each state of the hand-kept sheet that the table took over.
 TAKEN_OVER = "_taken_over"
+# The CONTENT of a first state: a new table has nothing to compare with, so the sheet isn't scanned for a checksum.
+UNSUMMED = "unsummed"
 
 
 class HistoryTable:
@@ -71,7 +73,7 @@ class HistoryTable:
         if sources and (is_own_sheet or files == known_files):
             return self
 
-        content = checksum(self.sheet)
+        content = UNSUMMED if self.is_new() else checksum(self.sheet)
         if content != known_content:
             from_sheet = self.sheet.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("drop_id"))
             self.replace_where(from_sheet, self._sheet_rows() if first_rows is None else first_rows)

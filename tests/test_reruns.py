@@ -52,6 +52,14 @@ def test_edits_of_the_sheet_are_taken_over_and_loaded_rows_stay(spark, tmp_path,
     assert january and snapshot(f"{out}/history/period_year=2021/period_month=1") == january
 
 
+def test_the_same_sheet_in_other_files_rewrites_nothing(spark, tmp_path, out):
+    made = Scenario().track("SG", "gold").primary(1, "SG", [("gold", 2)]).history("SG", "plan", "Nov", 2021, 1)
+    queries.refresh_history(spark, made.write(tmp_path / "first"), out)
+    stored = snapshot(f"{out}/history", "*.parquet")
+    queries.import_history(spark, made.write(tmp_path / "copy"), out)
+    assert stored and snapshot(f"{out}/history", "*.parquet") == stored
+
+
 def test_a_restated_volume_outlives_other_edits_of_the_sheet(spark, tmp_path, out):
     before = Scenario().track("SG", "gold", "plan").primary(1, "SG", [("gold", 8), ("plan", 8)])
     before.history("SG", "gold", "Nov", 2021, 1).history("SG", "plan", "Nov", 2021, 1)
