@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from termtide import scratch
 from termtide.executors import task_count
@@ -74,12 +76,13 @@ def pin_if_small(rows: DataFrame) -> DataFrame:
     settled = scratch.checkpoint(rows.observe(measured, F.count("*").alias("rows"), size.alias("bytes")))
     if measured.get["rows"] > SMALL_ROWS or measured.get["bytes"] > SMALL_BYTES:
         return settled
-    return in_memory(settled)
+    return rows.sparkSession.createDataFrame(settled.toArrow(), settled.schema)
 
 
 def in_memory(rows: DataFrame) -> DataFrame:
-    """Pin rows that are known to be few, such as a part of a pinned table."""
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+    """Pin a selection from a pinned table. Spark evaluates ``collect`` on one without starting a job."""
+    table = pa.Table.from_pylist([row.asDict(recursive=True) for row in rows.collect()], to_arrow_schema(rows.schema))
+    return rows.sparkSession.createDataFrame(table, rows.schema)
 
 
 def broadcast_if_pinned(rows: DataFrame) -> DataFrame:

@@ -71,8 +71,9 @@ class Inputs:
 
     @cached_property
     def faults(self) -> DataFrame:
-        """One row per delivered file and fault."""
-        return drops.list_faults(self.inspected)
+        """One row per delivered file and fault. Those of a pinned list lie in one partition and need no shuffle."""
+        faults = drops.list_faults(self.inspected)
+        return faults.coalesce(1) if self.inspected.isLocal() else faults
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -88,7 +89,8 @@ class Inputs:
     @cached_property
     def periods(self) -> list[date]:
         """The months that the deliveries report: the only ones of the history that a load has to read."""
-        return [row.period for row in self.deliveries.select("period").distinct().collect()]
+        periods = self.deliveries.select("period")
+        return sorted({row.period for row in (periods if self.accepted.isLocal() else periods.distinct()).collect()})
 
     def rows_of(self, files: DataFrame) -> DataFrame:
         """The keywords and volumes of some files, repeats included."""
