@@ -57,7 +57,7 @@ def export_history(history: DataFrame, folder: str, capacity: int = SHEET_CAPACI
     extra_cells = F.array(*[F.col(f"`{name}`").cast("string") for name in extras]).cast("array<string>")
     rows = scratch.as_table(one_row_per_key(history).select(*SHEET_COLUMNS, extra_cells.alias("extra_cells")), "lines")
     about = {"name": safe_file_name(*group), "sheet": F.lit(KEYWORDS_SHEET)}
-    books = rows.select(*group).distinct().withColumns({**about, "header": text_array([*SHEET_HEADERS, *extras])})
+    books = rows.groupBy(*group).count().withColumns({**about, "header": text_array([*SHEET_HEADERS, *extras])})
     exported_before = Folder(history.sparkSession, folder).exists()
     written = write_workbooks(books, rows, tree, group, rows.columns, KEY, capacity)
     if exported_before:
