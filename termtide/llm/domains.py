@@ -1,6 +1,9 @@
 """A logistic classifier of documents into domains by the terms that they contain, applied as a SQL expression."""
 
 import math
+import zlib
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide import scratch
+from termtide.llm.arrays import offsets_of
 from termtide.llm.frames import constant, text_of
 from termtide.llm.samples import label_counts, sample_per_label
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 RIDGE = 1e-3
 FIT_STEPS = 200
+REMEMBERED_STEPS = 20
+FLAT_GRADIENT = 1e-7
 
 
 @dataclass(frozen=True)
@@ -39,24 +45,22 @@ class DomainClassifier:
         return both.withColumns({"posteriors": F.col("tokens.posteriors"), "tokens": F.col("tokens.count")})
 
     def _posteriors(self, tokens: Column) -> Column:
-        weights = constant(self.weights, "map<string,array<double>>")
-        present = F.array_intersect(tokens, constant(list(self.weights), "array<string>"))
-        probabilities = F.aggregate(
-            present,
-            constant(self.bias, "array<double>"),
-            lambda scores, term: F.zip_with(scores, weights[term], lambda score, weight: score + weight),
-            _softmax,
-        )
+        weights_of = _lookup(self.weights, "array<double>")
+
+        def add(scores: Column, term: Column) -> Column:
+            return F.coalesce(F.zip_with(scores, weights_of(term), lambda score, weight: score + weight), scores)
+
+        probabilities = F.aggregate(F.array_distinct(tokens), constant(self.bias, "array<double>"), add, _softmax)
         return F.map_from_arrays(constant(self.domains, "array<string>"), probabilities)
 
 
 def fit_domain_classifier(
-    docs: DataFrame, labels: DataFrame, docs_per_domain: int = 2_000, max_terms: int = 256, min_chi_square: float = 25.0
+    docs: DataFrame, labels: DataFrame, docs_per_domain: int = 2_000, min_chi_square: float = 25.0
 ) -> DomainClassifier:
     """Learn from a table of ``doc_id`` and ``domain`` that labels some documents, say by quality or by source.
 
-    At most ``docs_per_domain`` random labels per domain are used; the priors count all of them. The model keeps up to
-    ``max_terms`` terms whose presence depends on the domain by ``min_chi_square`` or more, so that chance differences
+    At most ``docs_per_domain`` random labels per domain are used; the priors count all of them. The model keeps every
+    term whose presence depends on the domain by ``min_chi_square`` or more, and no other, so that chance differences
     don't add up over long texts. Labels with a null or without a document teach nothing, and a repeated label counts
     once. Without any usable label, the classifier knows no domain.
     """
@@ -65,43 +69,81 @@ def fit_domain_classifier(
     sample = docs.select("doc_id", "text").join(sample_per_label(labels, priors, docs_per_domain), "doc_id")
     sample = scratch.as_table(sample.select("label", F.array_distinct(_tokens(text_of())).alias("terms")), "labelled")
     sizes = label_counts(sample)
-    terms = _telling_terms(sample, sizes, min_chi_square, max_terms) if len(sizes) > 1 else []
+    terms = _telling_terms(sample, sizes, min_chi_square) if len(sizes) > 1 else []
     if not terms:
         return DomainClassifier(list(sizes), [math.log(priors[domain]) for domain in sizes], {})
 
-    telling = constant(terms, "array<string>")
-    present = F.transform(F.array_intersect(telling, "terms"), lambda term: F.array_position(telling, term))
-    patterns = sorted(sample.groupBy("label", present.alias("present")).count().collect())
-    features = np.array([np.bincount([0, *row.present], minlength=1 + len(terms)) for row in patterns], np.float32)
+    feature_of = _lookup({term: feature for feature, term in enumerate(terms, 1)}, "int")
+    features = F.array_prepend(F.sort_array(F.array_compact(F.transform("terms", feature_of))), 0)
+    patterns = sample.groupBy("label", features.alias("features")).count().orderBy("label", "features").toArrow()
     # Each domain gets back the share that it had before sampling.
-    mass = np.array([[row["count"] * (row.label == domain) for domain in sizes] for row in patterns], np.float32)
-    mass *= [priors[domain] / size for domain, size in sizes.items()]
-    bias, *weights = _logistic_weights(features, mass / mass.sum()).tolist()
+    counts, domains = patterns["count"].to_numpy(), patterns["label"].to_numpy()
+    mass = np.array([counts * (domains == domain) * (priors[domain] / size) for domain, size in sizes.items()])
+    bias, *weights = _logistic_weights(patterns["features"].to_numpy(), 1 + len(terms), mass / mass.sum()).T.tolist()
     return DomainClassifier(list(sizes), bias, dict(zip(terms, weights)))
 
 
-def _logistic_weights(features: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    """Ridge softmax regression by Newton steps under a fixed bound on the curvature (Böhning, 1992)."""
-    totals, ridge = mass.sum(axis=1, keepdims=True), np.diag([0] + [RIDGE] * (features.shape[1] - 1))
-    step = np.linalg.inv(features.T @ (totals * features) / 2 + ridge)
-    weights = np.zeros((features.shape[1], mass.shape[1]), np.float32)
-    for _ in range(FIT_STEPS):
-        scores = features @ weights
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        weights += step @ (features.T @ (mass - totals * odds / odds.sum(axis=1, keepdims=True)) - ridge @ weights)
-    return weights
+def _logistic_weights(patterns: np.ndarray, width: int, mass: np.ndarray) -> np.ndarray:
+    """Ridge softmax regression, with a row of ``mass`` and of weights per domain.
+
+    A pattern lists its features, led by 0 for the bias, so time and memory grow only with the terms that are present.
+    Features are scaled to a mean square of 1, or the ridge would mute rare terms, such as those of a small language.
+    """
+    features, lengths = np.concatenate(patterns, dtype=np.intp), np.array(list(map(len, patterns)))
+    starts, totals, ridge = offsets_of(lengths)[:-1], mass.sum(axis=0), RIDGE * (np.arange(width) > 0)
+    scales = np.bincount(features, totals.repeat(lengths), width) ** -0.5
 
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = np.array([np.add.reduceat(row[features], starts) for row in scales * weights])
+        scores -= np.logaddexp.reduce(scores)
+        slopes = [np.bincount(features, errors.repeat(lengths), width) for errors in totals * np.exp(scores) - mass]
+        return np.sum(ridge * weights**2) / 2 - np.sum(mass * scores), ridge * weights + scales * slopes
 
-def _telling_terms(sample: DataFrame, sizes: dict[str, int], min_chi_square: float, max_terms: int) -> list[str]:
-    """The terms whose presence depends most on the domain."""
+    return scales * _minimize(loss_and_gradient, np.zeros((len(mass), width)))
+
+
+def _minimize(loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+    """The minimum of a smooth convex loss, by L-BFGS (Nocedal, 1980) with steps halved until the loss falls."""
+    loss, gradient = loss_and_gradient(point)
+    history, scale = deque(maxlen=REMEMBERED_STEPS), 1.0
+    for _ in range(FIT_STEPS):
+        if np.abs(gradient).max() < FLAT_GRADIENT:
+            break
+        step, parts = -gradient, []
+        for moved, turned, curvature in reversed(history):
+            parts.append(np.sum(moved * step) / curvature)
+            step -= parts[-1] * turned
+        step *= scale
+        for moved, turned, curvature in history:
+            step += (parts.pop() - np.sum(turned * step) / curvature) * moved
+        while (trial := loss_and_gradient(point + step))[0] > loss + 1e-4 * np.sum(gradient * step):
+            step /= 2
+        turned = trial[1] - gradient
+        if (curvature := np.sum(step * turned)) > 0:
+            history.append((step, turned, curvature))
+            scale = curvature / np.sum(turned**2)
+        point, (loss, gradient) = point + step, trial
+    return point
+
+
+def _telling_terms(sample: DataFrame, sizes: dict[str, int], min_chi_square: float) -> list[str]:
+    """All terms whose presence depends on the domain, sorted. The sample's size bounds their number."""
     per_domain = F.array(*[F.count_if(F.col("label") == domain) for domain in sizes])
     terms = sample.select("label", F.explode("terms").alias("term")).groupBy("term")
     terms = terms.agg(per_domain.alias("counts"), (F.count("*") / sum(sizes.values())).alias("share"))
     share = F.col("share")
     deviation = sum((F.col("counts")[at] - size * share) ** 2 / size for at, size in enumerate(sizes.values()))
     chi_square = F.try_divide(deviation, share * (1 - share))
-    best = terms.where(chi_square >= min_chi_square).orderBy(chi_square.desc(), "term").take(max_terms)
-    return [row.term for row in best]
+    return sorted(row.term for row in terms.where(chi_square >= min_chi_square).select("term").collect())
+
+
+def _lookup(values: dict, kind: str) -> Callable[[Column], Column]:
+    """From a term to its value or null. Spark scans a map key by key, so a checksum first picks one of many maps."""
+    buckets = [{} for _ in range(len(values) + 1)]
+    for term, value in values.items():
+        buckets[zlib.crc32(term.encode()) % len(buckets)][term] = value
+    maps = constant(buckets, f"array<map<string,{kind}>>")
+    return lambda term: maps[(F.crc32(term) % len(buckets)).cast("int")][term]
 
 
 def _tokens(text: Column) -> Column:
