@@ -11,19 +11,19 @@ from termtide.llm.language import fit_language_model, identify_languages
 from termtide.llm.main_text import extract_main_text
 from termtide.llm.mixing import fit_mix
 from termtide.llm.near_dedup import near_duplicate_classes
-from termtide.llm.packing import group_count, pack_pieces
+from termtide.llm.packing import pack_documents
 from termtide.llm.sharding import histogram_sort
 from termtide.llm.spotsigs import similar_classes, with_signatures
-from termtide.llm.tokens import token_pieces, tokenizer_file
+from termtide.llm.tokens import tokenizer_file
 from termtide.sources.tables import read_whole_table
 
 
 def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     docs = read_whole_table(spark, input_dir, "documents")
-    pieces = token_pieces(docs, tokenizer_file(recipe.TOKENIZER), recipe.END_ID, recipe.SEQUENCE_LENGTH)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(checked, recipe.SEQUENCE_LENGTH, group_count(docs))
+    packed = pack_documents(docs, tokenizer_file(recipe.TOKENIZER), recipe.END_ID, recipe.SEQUENCE_LENGTH)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def similar_prose(spark: SparkSession, input_dir: str) -> DataFrame:

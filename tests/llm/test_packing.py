@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from termtide.llm import recipe, tokens
+from termtide.llm import packing, recipe, tokens
 from termtide.llm.packing import FirstFit, pack_documents, pack_pieces, padded_sequences
 from termtide.llm.queries import packed_documents
 from termtide.llm.tokens import TextEncoder, tokenizer_file
@@ -100,6 +100,19 @@ def test_groups_pack_alike_under_any_partitioning(spark, configure):
     assert np.mean(sequence_lengths(packed, 100)) > 98
 
 
+def test_the_job_packs_the_ids_themselves(spark, sample_dir, monkeypatch):
+    shuffled, spread = [], packing.spread
+
+    def recorded(rows, *keys):
+        shuffled.extend(rows.schema["row"].dataType.names)
+        return spread(rows, *keys)
+
+    monkeypatch.setattr(packing, "spread", recorded)
+    packed = packed_documents(spark, sample_dir)
+    assert "ids" in shuffled and "ids_crc32" not in shuffled
+    assert packed.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+
+
 def test_the_job_on_the_sample(spark, sample_dir, tokenizer):
     rows = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     packed = packed_documents(spark, sample_dir)
