@@ -40,6 +40,8 @@ FUNCTION_WORDS = """
 """
 OUTER_PUNCTUATION = r"^[^\pL\pM\pN]+|[^\pL\pM\pN]+$"
 ROUNDING = 1e-9
+# Prose has an anchor about every ten words. Where they are much rarer, their chains miss nearly all of the text.
+MAX_WORDS_PER_ANCHOR = 30
 
 
 @dataclass(frozen=True)
@@ -58,11 +60,14 @@ class SpotSigs:
         codes, offsets = coded.indices.to_numpy(), words.offsets.to_numpy()
         bare = _bare_words(coded.dictionary)
         hashes = hash_bytes(bare.cast(pa.binary()).to_numpy(zero_copy_only=False))[codes]
-        anchors = np.flatnonzero(_among(bare, self.anchors)[codes])
+        is_anchor, is_word = _among(bare, self.anchors)[codes], ~_among(bare, {""})[codes]
         content = np.flatnonzero(~_among(bare, {"", *self.anchors, *self.skipped})[codes])
 
-        unanchored = np.repeat(np.diff(anchors.searchsorted(offsets)) == 0, np.diff(offsets))
-        spots = np.sort(np.concatenate([anchors, np.flatnonzero(unanchored & ~_among(bare, {""})[codes])]))
+        # An anchor repeated in a row gives one signature, so it counts once.
+        counted = is_anchor & _run_starts(hashes, offsets)
+        anchors, lengths = (np.diff(np.flatnonzero(kind).searchsorted(offsets)) for kind in (counted, is_word))
+        sparse = np.repeat(lengths > MAX_WORDS_PER_ANCHOR * anchors, np.diff(offsets))
+        spots = np.flatnonzero(is_anchor | (sparse & is_word))
         spot_offsets = spots.searchsorted(offsets)
         passed = content.searchsorted(spots, side="right")
         text_ends = np.repeat(content.searchsorted(offsets[1:]), np.diff(spot_offsets))
@@ -80,8 +85,8 @@ def with_signatures(
     """Add the signature set of a whole text column as a sorted bigint array, replacing any column of that name.
 
     Case and the punctuation around words make no difference, and a chain is cut short where its text ends. In a text
-    without any anchor every word serves as one, so only a text that is null or has no word gets the empty set. Every
-    row comes back, and equal texts get equal sets.
+    with less than one anchor per ``MAX_WORDS_PER_ANCHOR`` words every word serves as one, so only a text that is null
+    or has no word gets the empty set. Every row comes back, and equal texts get equal sets.
     """
     ship_package(docs.sparkSession)
 
@@ -169,5 +174,12 @@ def _bare_words(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), OUTER_PUNCTUATION, "")
 
 
+def _run_starts(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which words open their text or differ from the word before."""
+    starts = np.append(hashes != np.roll(hashes, 1), True)
+    starts[offsets] = True
+    return starts[:-1]
+
+
 def _among(words: pa.Array, chosen: set[str] | frozenset[str]) -> np.ndarray:
     return pc.is_in(words, pa.array(chosen, words.type)).to_numpy(zero_copy_only=False)
