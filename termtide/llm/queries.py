@@ -1,6 +1,6 @@
-"""The corpus jobs, each on a folder with the Parquet tables ``documents``, ``labels`` or ``pages``."""
+"""The corpus jobs, on a folder with ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide import scratch
@@ -12,9 +12,13 @@ from termtide.llm.main_text import extract_main_text
 from termtide.llm.mixing import fit_mix
 from termtide.llm.near_dedup import near_duplicate_classes
 from termtide.llm.packing import pack_documents
+from termtide.llm.resampling import draw_documents, fit_importance
+from termtide.llm.secret_scan import RANDOM, RULES, find_secrets
 from termtide.llm.sharding import histogram_sort
 from termtide.llm.spotsigs import similar_classes, with_signatures
 from termtide.llm.tokens import tokenizer_file
+from termtide.llm.vector_codes import fit_codebooks
+from termtide.operators.joins import lookup_join
 from termtide.sources.tables import read_whole_table
 
 
@@ -85,3 +89,44 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     folder = output_dir or scratch.new_folder(spark, "archive")
     archive.archive_pages(read_whole_table(spark, input_dir, "pages"), folder)
     return archive.index_pages(archive.restore_records(spark, folder))
+
+
+def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each document holds secrets: those of a known form, and any token that tests as random."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_secrets(read_whole_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        *[count(rule.kind) for rule in RULES],
+        F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+        count(RANDOM),
+    )
+
+
+def vector_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its squared error and that of all embeddings with its label."""
+    vectors = read_whole_table(spark, input_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = fit_codebooks(vectors)
+    coded = scratch.as_table(codebooks.encode(vectors).drop("embedding"), "codes")
+    per_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup_join(coded, per_label, ["label"], "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's importance for resembling the benchmark texts, and its rank if it is among those drawn."""
+    docs = read_whole_table(spark, input_dir, "documents").select("doc_id", "text")
+    weighed = fit_importance(docs, read_whole_table(spark, input_dir, "benchmark")).weigh(docs).drop("text")
+    drawn = draw_documents(weighed, recipe.DRAWN_PERCENT, recipe.MIN_WORDS_TO_DRAW, recipe.DRAW_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

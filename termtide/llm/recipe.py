@@ -9,6 +9,9 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 4096
 SHARDS = 16
+DRAWN_PERCENT = 25
+MIN_WORDS_TO_DRAW = 20
+DRAW_SEED = 7
 # Even clean text has a few percent of posterior in the other two domains, and no mix can go below that.
 DOMAIN_WEIGHTS = {"clean": 0.88, "low_quality": 0.07, "toxic": 0.05}
 
