@@ -8,7 +8,7 @@ from types import ModuleType
 
 from termtide.analytics import queries as analytics
 from termtide.audits import queries as audits
-from termtide.layout import LEGACY
+from termtide.layout import FRACTIONAL, LEGACY_GUARDS, Layout
 from termtide.models import queries as models
 from termtide.operators.drops import FaultyDropError
 from termtide.plans import steps
@@ -29,6 +29,10 @@ def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
 
 
 JOBS = jobs_of(plans, workbooks, streaming, audits, analytics, models, steps)
+LAYOUT_FLAGS = {
+    "--legacy-guards": (("guards", LEGACY_GUARDS), "key the two full segment names as older histories did"),
+    "--fractional-volumes": (("volume_type", FRACTIONAL), "take every decimal numeral as a volume, such as 12.5"),
+}
 
 
 def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
@@ -47,14 +51,8 @@ def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
         if "drop_id" in parameters:
             command.add_argument("--drop", dest="drop_id", metavar="ID", type=int, required=True, help="the drop")
         if "layout" in parameters:
-            command.add_argument(
-                "--legacy-guards",
-                dest="layout",
-                action="store_const",
-                const=LEGACY,
-                default=parameters["layout"].default,
-                help="key the two full segment names as older histories did",
-            )
+            for flag, (_, purpose) in LAYOUT_FLAGS.items():
+                command.add_argument(flag, dest="layout_flags", action="append_const", const=flag, help=purpose)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet table")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
     return parser
@@ -63,6 +61,8 @@ def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
+    if flags := options.pop("layout_flags", None):
+        options["layout"] = Layout(**dict(LAYOUT_FLAGS[flag][0] for flag in flags))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("termtide").setLevel(logging.INFO)
     spark = build_session()

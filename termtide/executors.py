@@ -1,13 +1,16 @@
-"""Preparing work for the executors' Python workers."""
+"""Preparing work for the executors and their Python workers."""
 
 import io
 import threading
 import weakref
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from urllib.parse import quote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide import scratch
@@ -47,3 +50,10 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal out rows that are small but costly to process, which adaptive execution would leave in a few tasks."""
     return rows.repartition(task_count(rows.sparkSession), *columns)
+
+
+def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent actions, run side by side so that small jobs don't leave the cluster idle in turn."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -26,6 +26,21 @@ class Folder:
         entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self) -> list[str]:
+        """The names of the files directly inside, none if the folder doesn't exist."""
+        entries = self._files.listStatus(self._at("")) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
+    def any_file(self, name: str, suffix: str) -> str | None:
+        """The name of one visible file with this suffix in a subfolder, if it has any."""
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+        return next((found for found in names if found.endswith(suffix) and found[0] not in "._"), None)
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes())
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 

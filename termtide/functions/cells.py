@@ -7,7 +7,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termtide.layout import STANDARD, Layout
+from termtide.layout import STANDARD, WHOLE, Layout
 
 DECIMAL_NUMERAL = r"\A[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 PLAIN_DIGITS = r"\A[0-9]{1,18}\z"
@@ -50,6 +50,15 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))
 
 
+def volume_of(cell: Column, volume_type: str) -> Column:
+    """A volume cell as a whole number or as the nearest double; null if it is no numeral or doesn't fit."""
+    if volume_type == WHOLE:
+        return whole_number(cell)
+    value = cell.try_cast("double")
+    # Adding zero turns -0.0 into 0.0, as which the whole number -0 is stored too.
+    return F.when(cell.rlike(DECIMAL_NUMERAL) & (F.abs(value) < float("inf")), value + 0.0)
+
+
 def whole_number(cell: Column) -> Column:
     """A numeral such as ``120``, ``120.0`` or ``1.2e+2`` as a bigint; null for other text, fractions and overflows."""
     # The lambda keeps the rare forms out of generated code, which they would make too long for the JVM to compile.
@@ -68,7 +77,7 @@ def _exact_value(cell: Column) -> Column:
 
 
 def rejection_reason(cell: Column) -> Column:
-    """Why ``whole_number`` refused a cell: ``not_a_number``, ``fraction`` or ``out_of_range``."""
+    """Why ``volume_of`` refused a cell: ``not_a_number``, ``fraction`` or ``out_of_range``."""
     before, after, exponent = (F.regexp_extract(cell, DECIMAL_NUMERAL, part) for part in (1, 2, 3))
     decimals = F.length(F.regexp_replace(F.reverse(F.concat(before, after)), r"\A0+", "")) - F.length(before)
     return (

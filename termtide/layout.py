@@ -25,6 +25,9 @@ MISSING_WORDS = (
     "-1.#QNAN",
 )
 
+# The types that volumes can have. Whole ones are exact; fractional ones admit every decimal numeral.
+WHOLE, FRACTIONAL = "bigint", "double"
+
 # Older histories filled these two catalog columns only if the sheet also had a second header.
 LEGACY_GUARDS = {
     "English Full Segment Name": "English Full Segment Specific Name",
@@ -39,6 +42,7 @@ class Layout:
     The primary feed has its earlier months from ``first_earlier_volume`` up to the current one at
     ``primary_volume``. The offsets point into a header such as ``Search Volume (Nov 2024)``.
     ``guards`` maps a catalog header to another header without which its column is ignored.
+    ``volume_type`` is ``WHOLE`` or ``FRACTIONAL``; a numeral that doesn't fit it is set aside as malformed.
     """
 
     primary_keyword: int = 0
@@ -50,6 +54,11 @@ class Layout:
     year_offset: int = 19
     missing_words: tuple[str, ...] = MISSING_WORDS
     guards: Mapping[str, str] = field(default_factory=dict)
+    volume_type: str = WHOLE
+
+    def __post_init__(self):
+        if self.volume_type not in (WHOLE, FRACTIONAL):
+            raise ValueError(f"Volumes are {WHOLE} or {FRACTIONAL}, not {self.volume_type}.")
 
 
 STANDARD = Layout()

@@ -18,6 +18,7 @@ FAULT_MESSAGES = {
     "absent": "does not exist",
     "unreadable": "is not a readable xlsx workbook",
     "bad_history_header": "lacks a header that a history needs",
+    "unknown_export": "comes from no export that is on record",
     "no_keywords_sheet": f"has no sheet named {KEYWORDS_SHEET}",
     "too_narrow": "ends before its volume column",
     "bad_first_header": f"does not head its keyword column {KEYWORDS_HEADER}",

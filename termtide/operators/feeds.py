@@ -7,7 +7,7 @@ blank secondary volume replaces a real primary one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.functions.cells import cell_at, rejection_reason, whole_number
+from termtide.functions.cells import cell_at, rejection_reason, volume_of
 from termtide.functions.periods import header_period
 from termtide.layout import STANDARD, Layout
 from termtide.operators.joins import broadcast_if_pinned
@@ -32,9 +32,9 @@ def project_feed(rows: DataFrame, feed: str, layout: Layout = STANDARD) -> DataF
 
 
 def stack_feeds(primary: DataFrame, secondary: DataFrame, layout: Layout = STANDARD) -> DataFrame:
-    """The rows of both feeds under the same names, with ``search_volume`` null unless it is a whole number."""
+    """The rows of both feeds under the same names, with ``search_volume`` null unless it fits the layout's type."""
     both = project_feed(primary, PRIMARY, layout).unionByName(project_feed(secondary, SECONDARY, layout))
-    return both.withColumn("search_volume", whole_number(F.col("volume_cell")))
+    return both.withColumn("search_volume", volume_of(F.col("volume_cell"), layout.volume_type))
 
 
 def feed_rows(primary: DataFrame, secondary: DataFrame, files: DataFrame, layout: Layout = STANDARD) -> DataFrame:
@@ -66,7 +66,7 @@ def merge(rows: DataFrame) -> DataFrame:
 
 
 def malformed_volumes(rows: DataFrame) -> DataFrame:
-    """The rows whose volume cell holds something other than a whole number, with the reason."""
+    """The rows whose volume cell holds something other than a volume, with the reason."""
     cell = F.col("volume_cell")
     return rows.where(cell.isNotNull() & F.isnull("search_volume")).select(
         *per_account(rows, *DELIVERY, "feed", "row_no", "keywords"),
@@ -88,9 +88,10 @@ def last_keyword_rows(primary: DataFrame, accepted: DataFrame, layout: Layout =
 
 def month_columns(accepted: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """Per primary file, the ``position`` and period of each volume column whose header names a month."""
+    delivery = per_account(accepted, *DELIVERY, "market_rank")
     return (
         accepted.where(F.col("feed") == PRIMARY)
-        .select("file_id", *per_account(accepted, *DELIVERY), F.posexplode("header").alias("position", "title"))
+        .select("file_id", *delivery, F.posexplode("header").alias("position", "title"))
         .where(F.col("position").between(layout.first_earlier_volume, layout.primary_volume))
         .withColumns(header_period(F.col("title"), layout))
         .where(F.isnotnull("period"))
@@ -104,7 +105,7 @@ def unpivot_months(rows: DataFrame, accepted: DataFrame, layout: Layout = STANDA
         rows.select("file_id", "row_no", "keywords", "cells")
         .join(month_columns(broadcast_if_pinned(accepted), layout), "file_id")
         .withColumn("volume_cell", cell_at(F.col("position"), layout))
-        .withColumn("search_volume", whole_number(F.col("volume_cell")))
+        .withColumn("search_volume", volume_of(F.col("volume_cell"), layout.volume_type))
         .drop("file_id", "cells", "volume_cell")
     )
 

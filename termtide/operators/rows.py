@@ -30,10 +30,10 @@ def _keep(
     # Spark sorts to aggregate structs. A leading hash settles nearly every comparison in that sort.
     groups = rows.groupBy(F.xxhash64(*key).alias("_hash"), *key)
     kept = groups.agg(
-        pick(F.struct(*map(_quoted, rest)), F.struct(*order)).alias("_kept"),
+        pick(F.struct(*map(quoted, rest)), F.struct(*order)).alias("_kept"),
         *[total.alias(name) for name, total in totals.items()],
     )
-    return kept.select(*[name if name in key else f"_kept.{_quoted(name)}" for name in rows.columns], *totals)
+    return kept.select(*[name if name in key else f"_kept.{quoted(name)}" for name in rows.columns], *totals)
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
@@ -45,9 +45,10 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
 
 def checksum(rows: DataFrame) -> str:
     """Digits that change with the column names or the content of a table, but not with the order of its rows."""
-    of_row = F.xxhash64(F.lit(rows.columns), fingerprint([_quoted(name) for name in rows.columns])[0])
+    of_row = F.xxhash64(F.lit(rows.columns), fingerprint([quoted(name) for name in rows.columns])[0])
     return str(rows.agg(F.zeroifnull(F.sum(of_row.cast("decimal(20,0)")))).collect()[0][0])
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column's name as an identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

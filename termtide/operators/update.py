@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtide.functions.periods import month_name, year_of
 from termtide.operators.drops import deliveries
-from termtide.operators.joins import broadcast_if_pinned, hot_key_test, join_salting
-from termtide.schema import DELIVERY, HISTORY_COLUMNS, per_account
+from termtide.operators.joins import broadcast_if_pinned, hot_key_test, join_salting, salted_join
+from termtide.schema import DELIVERY, HISTORY_COLUMNS, PRIMARY, per_account
 
 
 def entries_per_delivery(entries: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -35,3 +36,11 @@ def build_offers(entries: DataFrame, accepted: DataFrame, volumes: DataFrame, is
     return join_salting(is_hot, entries_per_delivery(entries, accepted), matches, key, "catalog_row_no", "left").select(
         *per_account(entries, *DELIVERY), "market_rank", "catalog_row_no", "feed", "feed_row_no", *HISTORY_COLUMNS
     )
+
+
+def earlier_offers(entries: DataFrame, reports: DataFrame) -> DataFrame:
+    """What the primary files' reports of earlier months offer: a history row per report and entry of its keyword."""
+    reports = reports.withColumnRenamed("row_no", "feed_row_no").drop("position")
+    offers = salted_join(entries, reports, ["market", "keywords"], "row_no").drop("row_no")
+    dated = {"month": month_name("period"), "year": year_of(), "date": F.col("period")}
+    return offers.withColumns({**dated, "feed": F.lit(PRIMARY)})

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from termtide.operators.rows import fingerprint
 from termtide.operators.update import entries_per_delivery
+from termtide.operators.versions import LOAD
 from termtide.plans.inputs import Inputs
 from termtide.plans.refresh import check_drops
-from termtide.plans.undo import without_undone
 from termtide.schema import KEY
 from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import Outputs
@@ -28,18 +28,17 @@ def catch_up(inputs: Inputs, outputs: Outputs, history: HistoryTable) -> DataFra
     files = inputs.table("feed_files")
     ledger = ParquetTable(files.sparkSession, outputs.path("ledger"), StructType.fromDDL(LEDGER), ["drop_id"])
     pending = inputs.replacing(feed_files=files.join(ledger.read(), "drop_id", "left_anti"))
-    pending = without_undone(pending, outputs)
+    pending = pending.without(history.steps.undone())
     if not pending.table("feed_files").isEmpty():
         check_drops(pending, outputs)
-        history.load(pending.offers, pending.periods)
+        history.load(pending.offers, pending.periods, pending.drop_ids)
         ledger.append(_ledger_entries(pending, history).coalesce(1))
     return ledger.read()
 
 
 def _ledger_entries(loaded: Inputs, history: HistoryTable) -> DataFrame:
     keys = entries_per_delivery(loaded.entries, loaded.accepted).select("drop_id", *fingerprint(KEY)).distinct()
-    # Backfilled rows name a drop too, but no market.
-    stored = history.read(loaded.periods).where(F.isnotnull("market"))
+    stored = history.read(loaded.periods).where(F.col("origin") == LOAD)
     tallies = {"files": loaded.table("feed_files"), "faults": loaded.faults, "offered": keys, "added": stored}
     marks = [rows.select("drop_id", F.lit(name).alias("tally")) for name, rows in tallies.items()]
     counts = (

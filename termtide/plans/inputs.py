@@ -1,27 +1,37 @@
 """The six input tables, and the relations that most jobs derive from them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.folder import Folder
-from termtide.layout import STANDARD, Layout
+from termtide.layout import FRACTIONAL, STANDARD, WHOLE, Layout
 from termtide.operators import catalog, drops, feeds, keywords, update
+from termtide.operators.extras import mark_extras
 from termtide.operators.joins import in_memory, pin_if_small
 from termtide.schema import FEED_ROW, per_account
 from termtide.sinks.history_table import HistoryTable
-from termtide.sinks.outputs import HISTORY
+from termtide.sinks.outputs import HISTORY, Outputs
 from termtide.sources.tables import has_table, read_table, read_whole_table
 
 
 def read_history(spark: SparkSession, folder: str, extra_columns: bool = False) -> DataFrame:
-    """A folder's hand-kept history or, if it has none, the history that a refresh has stored there."""
+    """A folder's hand-kept history or, if it has none, the history that a refresh has stored there.
+
+    Reports count whole searches, so fractional volumes are rounded for them. With ``extra_columns`` the history comes
+    as it is, with every column that was added by hand under the name that ``mark_extras`` gives it.
+    """
     if not has_table(spark, folder, "volume_history") and Folder(spark, folder).exists(HISTORY):
-        return HistoryTable.open(spark, f"{folder}/{HISTORY}").as_sheet()
-    return (read_whole_table if extra_columns else read_table)(spark, folder, "volume_history")
+        stored = HistoryTable.open(spark, f"{folder}/{HISTORY}").as_sheet()
+        return stored if extra_columns else stored.withColumn("search_volume", F.round("search_volume").try_cast(WHOLE))
+    if extra_columns:
+        return mark_extras(read_whole_table(spark, folder, "volume_history"))
+    return read_table(spark, folder, "volume_history")
 
 
 class Inputs:
@@ -30,6 +40,7 @@ class Inputs:
     def __init__(self, table: Callable[[str], DataFrame], layout: Layout = STANDARD):
         self.table = table
         self.layout = layout
+        self._left_out: set[int] = set()
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str, layout: Layout = STANDARD) -> "Inputs":
@@ -45,18 +56,35 @@ class Inputs:
     @classmethod
     def of(cls, layout: Layout = STANDARD, **tables: DataFrame) -> "Inputs":
         """Tables from anywhere else, under the names and with the columns of ``sources.tables.SCHEMAS``."""
-        return cls(tables.__getitem__, layout)
+        return cls(_marked(tables).__getitem__, layout)
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """These inputs with some of their tables exchanged. A catalog that was read already and stays is reused."""
+        tables = _marked(tables)
         inputs = Inputs(lambda name: tables[name] if name in tables else self.table(name), self.layout)
         if "entries" in vars(self) and not tables.keys() & {"catalog_sheets", "catalog_rows"}:
             inputs.entries, inputs.hot_keywords = self.entries, self.hot_keywords
         return inputs
 
+    def without(self, drop_ids: Iterable[int]) -> "Inputs":
+        """These inputs less some drops."""
+        left_out = self._left_out.union(drop_ids)
+        if left_out == self._left_out:
+            return self
+        inputs = self.replacing(feed_files=self.files.where(~F.col("drop_id").isin(*left_out)))
+        inputs._left_out = left_out
+        return inputs
+
+    def for_writing(self, outputs: Outputs) -> tuple["Inputs", HistoryTable]:
+        """The stored history, and these inputs as it needs them: once it is fractional, all volumes are read so."""
+        history = outputs.history(self.history, volume_type=self.layout.volume_type)
+        if history.volume_type == FRACTIONAL != self.layout.volume_type:
+            return Inputs(self.table, replace(self.layout, volume_type=FRACTIONAL)), history
+        return self, history
+
     @cached_property
     def history(self) -> DataFrame:
-        """The history as kept by hand."""
+        """The history as kept by hand, with its hand-added columns marked."""
         return self.table("volume_history")
 
     @cached_property
@@ -89,8 +117,16 @@ class Inputs:
     @cached_property
     def periods(self) -> list[date]:
         """The months that the deliveries report: the only ones of the history that a load has to read."""
-        periods = self.deliveries.select("period")
-        return sorted({row.period for row in (periods if self.accepted.isLocal() else periods.distinct()).collect()})
+        return self._delivered("period")
+
+    @cached_property
+    def drop_ids(self) -> list[int]:
+        """The sound drops that deliver anything, in their order."""
+        return self._delivered("drop_id")
+
+    def _delivered(self, column: str) -> list:
+        values = self.deliveries.select(column)
+        return sorted({value for (value,) in (values if self.accepted.isLocal() else values.distinct()).collect()})
 
     def rows_of(self, files: DataFrame) -> DataFrame:
         """The keywords and volumes of some files, repeats included."""
@@ -127,6 +163,18 @@ class Inputs:
         rows = feeds.last_keyword_rows(self.table("primary_feed"), self.accepted, self.layout)
         return feeds.unpivot_months(rows, self.accepted, self.layout)
 
+    @cached_property
+    def earlier_periods(self) -> list[date]:
+        """The months that the primary files repeat before their own."""
+        earlier = self.month_columns.where(F.col("position") != self.layout.primary_volume)
+        return [row.period for row in earlier.select("period").distinct().collect()]
+
+    @cached_property
+    def earlier_months(self) -> DataFrame:
+        """The ``reported_months`` that a backfill can use: the earlier ones that have a volume."""
+        is_earlier = F.col("position") != self.layout.primary_volume
+        return self.reported_months.where(is_earlier & F.isnotnull("search_volume")).drop("month", "year")
+
     @cached_property
     def entries(self) -> DataFrame:
         """The catalog entries."""
@@ -146,3 +194,7 @@ class Inputs:
     def offers(self) -> DataFrame:
         """One history row per delivery and catalog entry of its market."""
         return update.build_offers(self.entries, self.accepted, self.winners, self.hot_keywords)
+
+
+def _marked(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: mark_extras(rows) if name == "volume_history" else rows for name, rows in tables.items()}

@@ -3,27 +3,33 @@
 Jobs write under ``output_dir``, or without one under a new folder in the shared working space.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from termtide.layout import LEGACY, STANDARD, Layout
-from termtide.plans import refresh, repairs
+from termtide.layout import FRACTIONAL, LEGACY_GUARDS, STANDARD, Layout
+from termtide.plans import fractions, journal, refresh, repairs
 from termtide.plans.catch_up import catch_up
 from termtide.plans.inputs import Inputs
 from termtide.plans.staging import stage_markets
-from termtide.plans.undo import first_superseded_drop, undo, without_undone
+from termtide.plans.undo import first_superseded_drop, undo
+from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import Outputs
+from termtide.workbooks.exports import ExportLog, export_history
 
 
 def refresh_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD, strict: bool = False
 ) -> DataFrame:
     """The whole monthly job: add all sound drops to the stored history without changing what is loaded."""
-    return refresh.refresh(*_for_loading(spark, input_dir, output_dir, layout), strict)
+    return refresh.refresh(Inputs.read(spark, input_dir, layout), Outputs(spark, output_dir), strict)
 
 
-def merge_feeds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_feeds(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """First phase: reconcile and store the two feeds of every delivery; the secondary wins a shared keyword."""
-    return refresh.store_merged_feeds(Inputs.read(spark, input_dir), Outputs(spark, output_dir))
+    return refresh.store_merged_feeds(Inputs.read(spark, input_dir, layout), Outputs(spark, output_dir))
 
 
 def build_monthly_update(
@@ -39,49 +45,102 @@ def append_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
 ) -> DataFrame:
     """Third phase: append the new keys to the stored history and show where each volume came from."""
-    return refresh.append(*_for_loading(spark, input_dir, output_dir, layout))
+    return refresh.append(*_for_writing(input_dir, Outputs(spark, output_dir), layout))
 
 
 def load_pending_drops(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
 ) -> DataFrame:
     """Load the drops that the ledger lacks, also after a stop in mid-write, and account for every drop."""
-    inputs, outputs = Inputs.read(spark, input_dir, layout), Outputs(spark, output_dir)
-    return catch_up(inputs, outputs, outputs.history(inputs.history).start())
+    outputs = Outputs(spark, output_dir)
+    inputs, history = _for_writing(input_dir, outputs, layout)
+    return catch_up(inputs, outputs, history.start())
 
 
-def write_by_market(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_by_market(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Stage each market's newest merged feed; a drop replaces only the markets that it brings."""
-    return stage_markets(Inputs.read(spark, input_dir), Outputs(spark, output_dir))
+    return stage_markets(Inputs.read(spark, input_dir, layout), Outputs(spark, output_dir))
 
 
-def import_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Take over a hand-kept history as a table by month: one row per key, plain dates, extra columns kept."""
-    sheet = Inputs.read(spark, input_dir).history
-    return Outputs(spark, output_dir).history(sheet).start().values("row_no")
+    _, history = _for_writing(input_dir, Outputs(spark, output_dir), layout)
+    return history.start().values("row_no")
 
 
 def restate_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
 ) -> DataFrame:
     """Correct loaded months on purpose: the newest delivered volume replaces the stored one."""
-    inputs, outputs = _for_loading(spark, input_dir, output_dir, layout)
-    return repairs.restate(inputs, outputs.history(inputs.history))
+    return repairs.restate(*_for_writing(input_dir, Outputs(spark, output_dir), layout))
 
 
 def backfill_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
 ) -> DataFrame:
     """Fill months that the history never got from the earlier months that each primary file repeats."""
-    inputs, outputs = _for_loading(spark, input_dir, output_dir, layout)
-    return repairs.backfill(inputs, outputs.history(inputs.history))
+    return repairs.backfill(*_for_writing(input_dir, Outputs(spark, output_dir), layout))
 
 
-def maintain_legacy_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def maintain_legacy_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Load, backfill and restate one stored history, all under the guards by which older histories were keyed."""
-    inputs, outputs = _for_loading(spark, input_dir, output_dir, LEGACY)
+    outputs = Outputs(spark, output_dir)
+    inputs, history = _for_writing(input_dir, outputs, replace(layout, guards=LEGACY_GUARDS))
     refresh.check_drops(inputs, outputs)
-    return repairs.maintain(inputs, outputs.history(inputs.history))
+    return repairs.maintain(inputs, history)
+
+
+def journal_history_changes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
+    """Load, backfill and restate drop by drop, and list every volume that the history has held with its feed row."""
+    outputs = Outputs(spark, output_dir)
+    inputs, history = _for_writing(input_dir, outputs, layout)
+    refresh.check_drops(inputs, outputs)
+    journal.follow_drops(inputs, history)
+    return journal.store_journal(history, outputs)
+
+
+def history_after_drop(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    layout: Layout = STANDARD,
+    drop_id: int | None = None,
+) -> DataFrame:
+    """The stored history as it stood after a drop, so that the reports of that time can be made again.
+
+    If none is stored yet, the drops are journaled first. The default is the first whose month was delivered again.
+    """
+    inputs, history = _for_writing(input_dir, Outputs(spark, output_dir), layout)
+    if history.is_new():
+        journal.follow_drops(inputs, history)
+    return journal.history_after(history, first_superseded_drop(inputs) if drop_id is None else drop_id)
+
+
+def recover_fractional_volumes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
+    """Move the history to fractional volumes, recover those that loads had set aside, and export it anew.
+
+    All sound drops are loaded first. Later loads follow the new type by themselves.
+    """
+    outputs = Outputs(spark, output_dir)
+    inputs, history = _for_writing(input_dir, outputs, layout)
+    refresh.check_drops(inputs, outputs)
+    refresh.store_history(inputs, history)
+    inputs, history = _for_writing(input_dir, outputs, replace(layout, volume_type=FRACTIONAL))
+    inputs.settle_feed_rows()
+    refresh.quarantine(inputs, outputs)
+    recovered = fractions.recover(inputs, history.start())
+    export_history(history.as_sheet(), outputs.path("exports"), log=ExportLog(outputs))
+    return recovered
 
 
 def undo_drop(
@@ -91,12 +150,13 @@ def undo_drop(
     layout: Layout = STANDARD,
     drop_id: int | None = None,
 ) -> DataFrame:
-    """Take a wrongly loaded drop out of the history for good; the next drop that offered a key supplies it.
+    """Take a wrongly loaded drop out of the history for good, with every volume that it supplied or corrected.
 
     All sound drops are loaded first. Unless a drop is named, it is the first whose month was delivered again.
     """
-    inputs, outputs = Inputs.read(spark, input_dir, layout), Outputs(spark, output_dir)
-    history = refresh.store_history(without_undone(inputs, outputs), outputs)
+    outputs = Outputs(spark, output_dir)
+    inputs, history = _for_writing(input_dir, outputs, layout)
+    refresh.store_history(inputs, history)
     return undo(inputs, outputs, history, first_superseded_drop(inputs) if drop_id is None else drop_id)
 
 
@@ -115,6 +175,5 @@ def relabel_history(
     return Outputs(spark, output_dir).create("relabeled_history", relabeled)
 
 
-def _for_loading(spark: SparkSession, input_dir: str, output_dir: str | None, layout: Layout) -> tuple[Inputs, Outputs]:
-    outputs = Outputs(spark, output_dir)
-    return without_undone(Inputs.read(spark, input_dir, layout), outputs), outputs
+def _for_writing(input_dir: str, outputs: Outputs, layout: Layout) -> tuple[Inputs, HistoryTable]:
+    return Inputs.read(outputs.spark, input_dir, layout).for_writing(outputs)

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termtide.executors import at_once
+from termtide.layout import FRACTIONAL, WHOLE
 from termtide.operators import catalog, drops, feeds, update
 from termtide.operators.history import merge_offers
 from termtide.operators.joins import broadcast_if_pinned
 from termtide.operators.keywords import lower_keywords
+from termtide.operators.versions import LOAD
 from termtide.plans.inputs import Inputs
 from termtide.schema import DELIVERY, FEED_ROW, HISTORY_COLUMNS
 from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import Outputs
 
+MALFORMED_REPORTS = {WHOLE: "malformed_volumes", FRACTIONAL: "malformed_fractional_volumes"}
+
 
 def check_drops(inputs: Inputs, outputs: Outputs) -> None:
     """Report every faulty file, and the catalog sheets that the layout's guards keep from offering anything."""
@@ -29,8 +34,9 @@ def require_clean(inputs: Inputs) -> None:
 
 
 def quarantine(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """Report the volume cells that are no whole number, and return all reported so far."""
-    return outputs.report("malformed_volumes", feeds.malformed_volumes(inputs.feed_rows)).read()
+    """Report the cells that are no volume of the layout's type, and return all reported so far for that type."""
+    report = MALFORMED_REPORTS[inputs.layout.volume_type]
+    return outputs.report(report, feeds.malformed_volumes(inputs.feed_rows)).read()
 
 
 def store_merged_feeds(inputs: Inputs, outputs: Outputs) -> DataFrame:
@@ -49,31 +55,34 @@ def monthly_update(inputs: Inputs) -> DataFrame:
     return update.build_offers(inputs.entries, inputs.accepted, merged, inputs.hot_keywords).drop("market_rank")
 
 
-def append(inputs: Inputs, outputs: Outputs) -> DataFrame:
+def append(inputs: Inputs, history: HistoryTable) -> DataFrame:
     """Add the offered keys that the stored history lacks, and return them with the source of their volume."""
-    history = outputs.history(inputs.history).start()
-    return history.load(inputs.offers, inputs.periods).select(*HISTORY_COLUMNS, *DELIVERY, "feed", "feed_row_no")
+    inputs = inputs.without(history.steps.undone())
+    added = history.start().load(inputs.offers, inputs.periods, inputs.drop_ids)
+    return added.select(*HISTORY_COLUMNS, *DELIVERY, "feed", "feed_row_no")
 
 
-def store_history(inputs: Inputs, outputs: Outputs) -> HistoryTable:
-    """Bring the stored history up to date with all sound drops.
+def store_history(inputs: Inputs, history: HistoryTable) -> HistoryTable:
+    """Bring the stored history up to date with all sound drops but those that were undone.
 
     The first run takes over the hand-kept history in the same pass. Unless that was edited since, later
     runs read and append to the delivered months only, so their cost doesn't grow with the length of the history.
     """
-    history = outputs.history(inputs.history)
+    inputs = inputs.without(history.steps.undone())
     if history.is_new():
-        history.start(merge_offers(inputs.history, inputs.offers))
-    else:
-        history.start().load(inputs.offers, inputs.periods)
+        step = F.lit(history.steps.once(LOAD, inputs.drop_ids))
+        return history.start(merge_offers(inputs.history, inputs.offers.withColumn("step", step)))
+    append(inputs, history)
     return history
 
 
 def refresh(inputs: Inputs, outputs: Outputs, strict: bool = False) -> DataFrame:
     """Check the drops, report what is wrong with them, load the sound ones and return the stored history."""
+    inputs, history = inputs.for_writing(outputs)
+    inputs = inputs.without(history.steps.undone())
     inputs.settle_feed_rows()
     if strict:
         require_clean(inputs)
     check_drops(inputs, outputs)
-    quarantine(inputs, outputs)
-    return store_history(inputs, outputs).values()
+    at_once(outputs.spark, lambda: quarantine(inputs, outputs), lambda: store_history(inputs, history))
+    return history.values()

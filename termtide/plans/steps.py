@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from termtide.functions.cells import null_if_missing
 from termtide.functions.periods import header_period, period_of
-from termtide.layout import LEGACY_GUARDS, STANDARD
+from termtide.layout import LEGACY_GUARDS, STANDARD, Layout
 from termtide.operators import catalog, drops, feeds, history, keywords, update
+from termtide.operators.extras import with_own_names
 from termtide.plans.inputs import Inputs
 from termtide.plans.refresh import monthly_update, store_history
 from termtide.schema import DELIVERY, DIMS, FEED_ROW, HISTORY_COLUMNS, PRIMARY, SECONDARY
@@ -129,25 +130,27 @@ def month_start_date(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def truncate_date(spark: SparkSession, input_dir: str) -> DataFrame:
     """The hand-kept history with the time of day dropped from its dates."""
-    return history.plain_dates(Inputs.read(spark, input_dir).history)
+    return with_own_names(history.plain_dates(Inputs.read(spark, input_dir).history))
 
 
 def union_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """History and monthly update in one table, repeated keys included; ``drop_id`` is null on history rows."""
     inputs = Inputs.read(spark, input_dir)
-    return history.stack_history(inputs.history, monthly_update(inputs).select(*HISTORY_COLUMNS, *DELIVERY))
+    offers = monthly_update(inputs).select(*HISTORY_COLUMNS, *DELIVERY)
+    return with_own_names(history.stack_history(inputs.history, offers))
 
 
 def dedup_history_keep_last(spark: SparkSession, input_dir: str) -> DataFrame:
     """A dry run of the refresh: the history that it would store, with the origin of every row."""
     inputs = Inputs.read(spark, input_dir)
-    return history.merge_offers(inputs.history, inputs.offers)
+    return with_own_names(history.merge_offers(inputs.history, inputs.offers))
 
 
-def write_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Store the refreshed history by month, and count what each month holds when it is read back."""
-    inputs = Inputs.read(spark, input_dir)
-    stored = store_history(inputs, Outputs(spark, output_dir)).read()
+    stored = store_history(*Inputs.read(spark, input_dir, layout).for_writing(Outputs(spark, output_dir))).read()
     return stored.groupBy(period_of().alias("period")).agg(
         F.count("*").alias("row_count"),
         F.count("drop_id").alias("loaded_rows"),

@@ -1,27 +1,20 @@
 """Taking a wrongly loaded drop out of the stored history, for good."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from termtide import scratch
+from termtide.folder import Folder
+from termtide.functions.periods import period_of
+from termtide.operators import versions
 from termtide.operators.joins import join_on
-from termtide.operators.rows import keep_first
+from termtide.operators.update import entries_per_delivery
 from termtide.plans.inputs import Inputs
-from termtide.schema import KEY
-from termtide.sinks.history_table import HistoryTable
+from termtide.plans.journal import JOURNAL, claims, store_journal
+from termtide.schema import DIMS, KEY
+from termtide.sinks.history_table import HistoryTable, periods_of
 from termtide.sinks.outputs import Outputs
-from termtide.sinks.table import ParquetTable
-
-
-def without_undone(inputs: Inputs, outputs: Outputs) -> Inputs:
-    """The inputs less the drops that were undone. Every job that writes to the history starts from these."""
-    undone = _undone(outputs)
-    if not undone.folder.exists():
-        return inputs
-    return inputs.replacing(feed_files=inputs.files.join(undone.read(), "drop_id", "left_anti"))
+from termtide.sinks.step_log import UNDO
 
 
 def first_superseded_drop(inputs: Inputs) -> int | None:
@@ -34,26 +27,38 @@ def first_superseded_drop(inputs: Inputs) -> int | None:
 
 
 def undo(inputs: Inputs, outputs: Outputs, history: HistoryTable, drop_id: int | None) -> DataFrame:
-    """Remove the rows that a drop added, and let the best offer of another drop supply each key, if there is one.
+    """Make a started history what its loads, backfills and restatements would have made it without a drop.
 
-    Gives every row held before, with the ``action`` taken and its ``previous_volume``. The undo is recorded first,
-    so that nothing loads the drop again after a stop. Volumes that a restatement took from the drop stay.
+    Gives every row held before or after, with the ``drop_id`` behind its volume, its ``previous_volume`` and the
+    ``action``: kept, replaced, removed, or added where a backfill now finds room under another spelling of the month.
+    Volumes set by hand stay. Of drops that have left the input, the volumes that were stored count, but offers that
+    were refused are no longer known. The undo is recorded first, so that nothing loads the drop again after a stop.
     """
-    scope = outputs.spark.range(1).select(F.lit(drop_id).cast("bigint").alias("drop_id")).dropna()
-    _undone(outputs).insert_missing(scope)
-    best = keep_first(without_undone(inputs, outputs).offers, KEY, ["drop_id", "market_rank"])
-    taken = history.read().where(F.col("drop_id") == F.lit(drop_id))
-    taken = taken.select(*KEY, "date", F.col("search_volume").alias("previous_volume"))
-    changes = scratch.as_table(join_on(taken, best.drop("date"), KEY, "left"), "undone")
-    load_id = uuid.uuid4().hex
-    history.replace_where(scope, changes.where(F.isnotnull("drop_id")).withColumn("load_id", F.lit(load_id)))
-
-    kept = history.read().where(~F.col("load_id").eqNullSafe(load_id))
-    kept = kept.withColumns({"action": F.lit("kept"), "previous_volume": F.col("search_volume")})
-    changes = changes.withColumn("action", F.when(F.isnull("drop_id"), "removed").otherwise("replaced"))
-    values = [f"`{name}`" for name in history.values().columns]
-    return kept.unionByName(changes, allowMissingColumns=True).select(*values, "drop_id", "action", "previous_volume")
-
-
-def _undone(outputs: Outputs) -> ParquetTable:
-    return ParquetTable(outputs.spark, outputs.path("undone_drops"), StructType.fromDDL("drop_id bigint"), ["drop_id"])
+    if drop_id is not None:
+        history.steps.once(UNDO, [drop_id])
+    reached = scratch.as_table(_reached_by(inputs, history, drop_id), "reached")
+    undone = history.steps.undone()
+    stored, offered = (
+        join_on(rows.withColumn("period", period_of()), reached, [*DIMS, "period"], "left_semi").drop("period")
+        for rows in (history.read(periods_of(reached)), claims(inputs.without(undone), history.steps.read()))
+    )
+    changes = scratch.as_table(versions.replay(stored, offered, undone), "undone")
+    load_id = history.upsert(changes)
+    if Folder(outputs.spark, outputs.path(JOURNAL)).exists():
+        store_journal(history, outputs)
+
+    untouched = history.read().where(~F.col("load_id").eqNullSafe(load_id))
+    untouched = untouched.withColumns(dict.fromkeys(("held", "versions"), versions.held_versions()))
+    before, now = versions.last_version("held"), versions.last_version("versions")
+    same = before.dropFields("step", "action") == now.dropFields("step", "action")
+    action = F.when(now.isNull(), "removed").when(before.isNull(), "added").when(same, "kept").otherwise("replaced")
+    outcome = {"drop_id": now["drop_id"], "action": action, "previous_volume": before["search_volume"]}
+    return history.shown(untouched.unionByName(changes.drop("deleted")).withColumns(outcome), *outcome)
+
+
+def _reached_by(inputs: Inputs, history: HistoryTable, drop_id: int | None) -> DataFrame:
+    """The keys with a version from the drop, and those it offered: repeating a volume keeps an older one out too."""
+    offered = entries_per_delivery(inputs.entries, inputs.accepted).where(F.col("drop_id") == F.lit(drop_id))
+    drop = F.lit(drop_id).cast("long")
+    supplied = history.read().where((F.col("drop_id") == drop) | F.array_contains("later_versions.drop_id", drop))
+    return offered.select(*KEY).union(supplied.select(*KEY)).distinct().withColumn("period", period_of())

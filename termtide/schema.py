@@ -1,5 +1,7 @@
 """The names that feeds, catalog and history share."""
 
+from enum import Enum
+
 from pyspark.sql import DataFrame
 
 PRIMARY = "primary"
@@ -9,6 +11,8 @@ FEEDS = (PRIMARY, SECONDARY)
 KEYWORDS_SHEET = "Keywords"
 KEYWORDS_HEADER = "Keywords"
 WORKBOOK_SUFFIX = ".xlsx"
+# The hidden defined name under which an exported workbook bears the number of its export.
+STAMP_NAME = "termtide_export"
 
 # Stands in a dimension whose column the catalog sheet doesn't have. A blank cell is null instead.
 NO_COLUMN = "-"
@@ -28,10 +32,19 @@ DIMENSION_HEADERS = (
     "Language",
 )
 HISTORY_HEADERS = (*DIMENSION_HEADERS, "Month", "Year", "Date", "Search Volume")
-NOTE_HEADER = "Note"
+SHEET_HEADERS = (*HISTORY_HEADERS, "Note")
 REQUIRED_HEADERS = ("Bank", "Segment", "Keywords Grouping", "Keywords", "Country", "Language")
 
 
+class CellKind(Enum):
+    """What a workbook's cell holds, as one letter."""
+
+    TEXT = "s"
+    NUMBER = "n"
+    DATE = "d"
+    TRUTH = "b"
+
+
 def column_name(header: str) -> str:
     """The column that holds the cells under a sheet header."""
     return header.lower().replace(" ", "_")
@@ -41,6 +54,7 @@ def column_name(header: str) -> str:
 DIMS = tuple(map(column_name, DIMENSION_HEADERS))
 KEY = (*DIMS, "month", "year")
 HISTORY_COLUMNS = tuple(map(column_name, HISTORY_HEADERS))
+SHEET_COLUMNS = tuple(map(column_name, SHEET_HEADERS))
 
 # The dimensions that stay the same when a tracked keyword gets new labels.
 IDENTITY = ("bank", "segment", "country", "language", "keywords")
@@ -51,5 +65,5 @@ FEED_ROW = (*DELIVERY, "feed", "row_no")
 
 
 def per_account(rows: DataFrame, *columns: str) -> list[str]:
-    """``columns``, preceded by ``account`` if the rows belong to several accounts."""
+    """``columns``, preceded by ``account`` if the rows belong to several. A hand-added one has another name here."""
     return ["account", *columns] if "account" in rows.columns else list(columns)

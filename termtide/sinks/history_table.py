@@ -1,19 +1,26 @@
 """The stored history: one row per key, in one partition per calendar month."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
+from termtide import scratch
 from termtide.functions.periods import period_of
+from termtide.layout import WHOLE
+from termtide.operators import edits, versions
+from termtide.operators.extras import common_type, with_own_names
 from termtide.operators.history import new_rows, one_row_per_key, plain_dates
 from termtide.operators.joins import join_on
-from termtide.operators.rows import checksum
+from termtide.operators.rows import checksum, quoted
 from termtide.schema import KEY, per_account
-from termtide.sinks.table import ParquetTable
+from termtide.sinks.step_log import StepLog
+from termtide.sinks.table import WRITING, ParquetTable
+from termtide.sources.tables import SCHEMAS
 
 # ``month`` and ``year`` stay in the files exactly as written. The folders are named after the period
 # that they give, so that Dec and DEC lie together, and all rows without a period share folder 0/0.
@@ -21,82 +28,114 @@ PARTITIONS = ("period_year", "period_month")
 # A load of at most this many months is written by the tasks that hold its rows, without a further shuffle.
 FEW_MONTHS = 3
 
-# Where a stored row came from: a row of the hand-kept sheet, or a delivery and the load that added it.
-# A restatement leaves the origin and the ``first_volume`` as they were.
+# Beside its cells a row has its versions, the run that last wrote it, and whether its volume was recovered.
 PROVENANCE = {
-    "row_no": "bigint",
-    "drop_id": "bigint",
+    "origin": "string",
+    "step": "int",
+    "drop_id": "{drop_id}",
     "market": "string",
     "feed": "string",
     "feed_row_no": "bigint",
+    "first_volume": "{volume}",
+    "later_versions": versions.versions_type("{volume}"),
     "load_id": "string",
-    "first_volume": "bigint",
+    "recovered": "boolean",
 }
-# Holds an empty folder NUMBER_FILES_CONTENT for each state of the hand-kept sheet that the table took over.
-TAKEN_OVER = "_taken_over"
+# Holds a folder NUMBER_FILES for each state of the hand-kept sheet that the table took over. Once rows have been
+# edited in another way too, they no longer show what the sheet said, and the folder gets a copy of it.
+TAKEN_OVER, SHEET_COPY = "_taken_over", "sheet"
 
 
 class HistoryTable:
-    """The history at ``path``. It has the columns of the hand-kept ``sheet``, extra ones included."""
+    """The history at ``path``, with the columns that it has stored and any others of the hand-kept ``sheet``.
 
-    def __init__(self, path: str, sheet: DataFrame, drop_id_type: str = PROVENANCE["drop_id"]):
-        self.sheet = sheet
+    Hand-added columns of the sheet must be marked by ``mark_extras``, as those of ``Inputs.history`` are.
+    """
+
+    def __init__(self, path: str, sheet: DataFrame, drop_id_type: str = "bigint", volume_type: str = WHOLE):
+        self.spark, self.sheet = sheet.sparkSession, sheet
         self.key = per_account(sheet, *KEY)
-        self._types = {**dict(plain_dates(sheet).dtypes), **PROVENANCE, "drop_id": drop_id_type}
-        self._table = ParquetTable.for_rows(self._storable(plain_dates(sheet)), path, self.key, PARTITIONS)
+        self.steps = StepLog(self.spark, f"{path}_steps")
+        self._drop_id_type = drop_id_type
+        self._wanted = _cell_types(plain_dates(sheet).schema)
+        self._wanted["search_volume"] = common_type(self._wanted["search_volume"], DataType.fromDDL(volume_type))
+        self._table = ParquetTable(self.spark, path, StructType(), self.key, PARTITIONS)
+        stored = _cell_types(self._table.stored_schema())
+        self._use({**stored, **self._wanted, **stored})
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "HistoryTable":
-        """A table that holds rows already, with the columns that it was stored with."""
-        stored = spark.read.parquet(path).drop(*PARTITIONS)
-        return cls(path, stored, dict(stored.dtypes)["drop_id"])
+    def open(cls, spark: SparkSession, path: str, volume_type: str = WHOLE) -> "HistoryTable":
+        """A table that was written before, without a sheet to follow."""
+        table = cls(path, spark.createDataFrame([], SCHEMAS["volume_history"]), volume_type=volume_type)
+        if table.is_new():
+            raise FileNotFoundError(f"No history is stored at {path}")
+        table.sheet = None
+        return table
+
+    @property
+    def volume_type(self) -> str:
+        return self.cell_types["search_volume"].simpleString()
 
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
         return not self._table.folder.exists()
 
+    def prepare(self) -> "HistoryTable":
+        """Finish what a stopped run left, and make room for the columns and the volume type that were asked for."""
+        self._table.recover()
+        self.widen(self._wanted)
+        return self
+
     def start(self, first_rows: DataFrame | None = None) -> "HistoryTable":
-        """Get ready to write: finish what a stopped run left, and take over the sheet if it is new or was edited.
+        """Get ready to write: ``prepare``, and take over the sheet if it is new or was edited.
 
-        The stored rows that came from the sheet then equal it again, and beat a drop's row with their key. Other rows
-        stay, and so does a restated volume unless the sheet changed that very volume. While the sheet's files are the
-        same, neither they nor the table are read. A new table may start with ``first_rows``: the sheet's and more.
+        Only the cells that changed in the sheet are taken over, with its added and deleted rows. While its files are
+        the same, neither they nor the table are read. A new table may start with ``first_rows``: the sheet's and more.
         """
-        self._table.recover()
+        self.prepare()
+        if self.sheet is None:
+            return self
         folder, sources = self._table.folder, [unquote(name) for name in self.sheet.inputFiles()]
-        states = folder.subfolders(TAKEN_OVER)
-        known_files, known_content = states[-1].split("_")[1:] if states else (None, None)
-        files = self._listing_checksum(sources)
+        states, files = folder.subfolders(TAKEN_OVER), self._listing_checksum(sources)
         is_own_sheet = all(f"{urlparse(folder.uri).path}/" in source for source in sources)
-        if sources and (is_own_sheet or files == known_files):
+        if sources and (is_own_sheet or (states and states[-1].endswith(f"_{files}"))):
             return self
 
-        content = checksum(self.sheet)
-        if content != known_content:
-            from_sheet = self.sheet.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("drop_id"))
-            self.replace_where(from_sheet, self._sheet_rows() if first_rows is None else first_rows)
-        if (files, content) != (known_files, known_content):
-            folder.make(f"{TAKEN_OVER}/{len(states):06}_{files}_{content}")
+        state = f"{TAKEN_OVER}/{len(states):06}_{files}"
+        if self.is_new():
+            self._table.append(self._storable(one_row_per_key(self.sheet) if first_rows is None else first_rows))
+        else:
+            self._take_over_edits(state)
+        folder.make(state)
         return self
 
-    def replace_where(self, scope: DataFrame, rows: DataFrame) -> "HistoryTable":
-        """Store rows, one per key and of any months, in place of all that match a row of ``scope``."""
-        self._table.replace_where(scope, self._storable(rows))
-        return self
+    def widen(self, wanted: Mapping[str, DataType]) -> None:
+        """Make room for cells of these types. A new column costs nothing; one that changes type rewrites all months."""
+        before = self.cell_types
+        after = {**before, **{name: common_type(before.get(name, kind), kind) for name, kind in wanted.items()}}
+        rows = None if all(after[name] == kind for name, kind in before.items()) else self.read()
+        self._use(after)
+        if rows is not None:
+            self._table.replace_partitions(self._storable(rows))
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The stored rows with their provenance: all of them, or those of some periods, opening no other file."""
-        months = None if periods is None else [(period.year, period.month) for period in periods]
+        months = None if periods is None else [(day.year, day.month) if day else (0, 0) for day in periods]
         return self._table.read(months).drop(*PARTITIONS)
 
+    def shown(self, rows: DataFrame, *also: str) -> DataFrame:
+        """Stored rows as a result: their cells, hand-added ones under their own names, and the named columns."""
+        cells = [name for name in self.cell_types if name != "row_no" or name in also]
+        return with_own_names(rows.select(*map(quoted, dict.fromkeys([*cells, *also]))))
+
     def values(self, *provenance: str) -> DataFrame:
-        """The stored rows with the sheet's values and only the named provenance columns."""
-        return self.read().drop(*(PROVENANCE.keys() - provenance))
+        """All stored rows, ``shown`` with only the named provenance columns."""
+        return self.shown(self.read(), *provenance)
 
     def as_sheet(self) -> DataFrame:
         """The stored rows in the shape that audits and reports take, ranked so that the older row counts."""
-        row_no = F.coalesce("row_no", F.bitwise_not("drop_id"))
-        return self.read().withColumn("row_no", row_no).drop(*(PROVENANCE.keys() - {"row_no"}))
+        row_no = F.coalesce("row_no", F.bitwise_not("drop_id"), F.lit(0))
+        return self.read().withColumn("row_no", row_no).drop(*PROVENANCE)
 
     def append(self, rows: DataFrame, periods: list[date]) -> DataFrame:
         """Store rows with new keys, all within ``periods``, and return them as stored."""
@@ -105,36 +144,109 @@ class HistoryTable:
         self._table.append(stamped, rebalance=len(periods) > FEW_MONTHS)
         return self.read(periods).where(F.col("load_id") == load_id)
 
-    def load(self, offers: DataFrame, periods: list[date]) -> DataFrame:
-        """Add the offers whose key is new and return them. Only the offered ``periods`` are read."""
-        return self.append(new_rows(self.read(periods), offers), periods)
+    def load(self, offers: DataFrame, periods: list[date], drops: list[int]) -> DataFrame:
+        """Add the offers of these drops whose key is new, and return them. Only the offered ``periods`` are read."""
+        step = F.lit(self.steps.once(versions.LOAD, drops))
+        return self.append(new_rows(self.read(periods), offers).withColumn("step", step), periods)
 
     def upsert(self, rows: DataFrame) -> str:
-        """Store rows in place of those with their key and return their ``load_id``. Other months stay untouched."""
-        load_id = uuid.uuid4().hex
-        self._table.upsert(self._storable(rows.withColumn("load_id", F.lit(load_id))))
+        """Store rows in place of those with their key and return their ``load_id``. Other months stay untouched.
+
+        If the rows have a column ``deleted``, the keys in which it is true are removed instead.
+        """
+        load_id, flags = uuid.uuid4().hex, {"deleted"}.intersection(rows.columns)
+        self._table.upsert(self._storable(rows.withColumn("load_id", F.lit(load_id)), *flags))
         return load_id
 
+    def replace_where(self, scope: DataFrame, rows: DataFrame) -> "HistoryTable":
+        """Store rows, one per key and of any months, in place of all that match a row of ``scope``."""
+        self.prepare()
+        self._table.replace_where(scope, self._storable(rows))
+        return self
+
+    def beside_stored(self, changes: DataFrame) -> DataFrame:
+        """Add the ``stored`` row to keys with a ``base`` and an ``edited`` one. Only their months are read."""
+        changes = scratch.as_table(changes, "edits")
+        stored = self.read(periods_of(changes)).withColumn("held", versions.held_versions())
+        stored = stored.select(*self.key, F.struct(stored.drop(*self.key)["*"]).alias("stored"))
+        return join_on(changes, stored, self.key, "left")
+
+    def take_edits(self, compared: DataFrame, cells: Sequence[str], action: str) -> None:
+        """Store what the rows of ``beside_stored`` change in these cells. Doing it again changes nothing."""
+        rows = edits.merged_rows(compared, cells, self.steps.latest(action), action)
+        self.upsert(scratch.as_table(rows, "edited-rows"))
+
+    def remember_sheet(self) -> None:
+        """Keep a copy of the sheet as it was taken over, before something else edits or deletes its rows."""
+        if (place := self._copy_place()) and not self._table.folder.exists(place):
+            self._write_copy(self._sheet_as_taken_over(), place)
+
+    def _take_over_edits(self, state: str) -> None:
+        names = self.sheet.columns
+        base, sheet = (self._conformed(rows, names) for rows in (self._sheet_as_taken_over(), plain_dates(self.sheet)))
+        changes = edits.side_by_side(self.key, base=base, edited=sheet).where("NOT base <=> edited")
+        self.take_edits(self.beside_stored(changes), [name for name in names if name not in self.key], versions.HISTORY)
+        if (place := self._copy_place()) and self._table.folder.exists(place):
+            self._write_copy(sheet, state, SHEET_COPY)
+
+    def _sheet_as_taken_over(self) -> DataFrame:
+        if (place := self._copy_place()) and self._table.folder.exists(place):
+            return self.spark.read.parquet(f"{self._table.path}/{place}")
+        said = F.filter(versions.held_versions(), lambda version: version["action"] == versions.HISTORY)
+        rows = self.read().where(F.isnotnull("row_no"))
+        return rows.withColumn("search_volume", versions.last_version(said)["search_volume"]).drop(*PROVENANCE)
+
+    def _copy_place(self) -> str | None:
+        states = self._table.folder.subfolders(TAKEN_OVER)
+        return f"{TAKEN_OVER}/{states[-1]}/{SHEET_COPY}" if states else None
+
+    def _write_copy(self, rows: DataFrame, folder: str, inside: str = "") -> None:
+        """Let a folder appear with the rows in it, or in a subfolder, in one step."""
+        draft = f"{WRITING}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._table.path}/{draft}/{inside}")
+        self._table.folder.move(draft, folder)
+
     def _listing_checksum(self, files: list[str]) -> str:
         """A checksum of the files' names, sizes and times, for which none is opened."""
-        reader = self.sheet.sparkSession.read.format("binaryFile")
-        return checksum(reader.load(files).drop("content").coalesce(1)) if files else "none"
-
-    def _sheet_rows(self) -> DataFrame:
-        """The sheet's last row per key, with what a restatement has made of its volume."""
-        rows = one_row_per_key(self.sheet).withColumn("first_volume", F.col("search_volume"))
-        if self.is_new():
-            return rows
-        same = [*self.key, "first_volume"]
-        restated = self.read().where("drop_id IS NULL AND NOT search_volume <=> first_volume")
-        restated = restated.select(*same, "load_id", F.col("search_volume").alias("_restated"))
-        volume = F.coalesce("_restated", "first_volume")
-        return join_on(rows, restated, same, "left").withColumn("search_volume", volume)
-
-    def _storable(self, rows: DataFrame) -> DataFrame:
-        if "first_volume" not in rows.columns:
-            rows = rows.withColumn("first_volume", F.col("search_volume"))
-        absent = {name: F.lit(None).cast(kind) for name, kind in self._types.items() if name not in rows.columns}
-        period = period_of()
-        folders = {"period_year": F.zeroifnull(F.year(period)), "period_month": F.zeroifnull(F.month(period))}
-        return rows.drop(*(set(rows.columns) - self._types.keys())).withColumns({**absent, **folders})
+        return checksum(self.spark.read.format("binaryFile").load(files).drop("content")) if files else "none"
+
+    def _use(self, cell_types: dict[str, DataType]) -> None:
+        self.cell_types = cell_types
+        others = ", ".join(f"{name} {kind}" for name, kind in (PROVENANCE | dict.fromkeys(PARTITIONS, "int")).items())
+        others = StructType.fromDDL(others.format(drop_id=self._drop_id_type, volume=self.volume_type))
+        schema = StructType([*(StructField(*cell) for cell in cell_types.items()), *others])
+        self._table = ParquetTable(self.spark, self._table.path, schema, self.key, PARTITIONS)
+
+    def _conformed(self, rows: DataFrame, names: Sequence[str], *also: str) -> DataFrame:
+        """These columns in the table's types, and null where the rows lack one."""
+        types, values = dict(rows.dtypes), []
+        for name in names:
+            kind = self._table.schema[name].dataType.simpleString()
+            value = quoted(name) if name in types else "NULL"
+            values.append(value if types.get(name) == kind else f"CAST({value} AS {kind}) AS {quoted(name)}")
+        return rows.selectExpr(*values, *also)
+
+    def _storable(self, rows: DataFrame, *also: str) -> DataFrame:
+        from_drop = F.isnotnull("drop_id") if "drop_id" in rows.columns else F.lit(False)
+        origin = F.when(from_drop, versions.LOAD).otherwise(versions.HISTORY)
+        defaults = {"first_volume": F.col("search_volume"), "origin": origin}
+        absent = {name: value for name, value in defaults.items() if name not in rows.columns}
+        # The rows that a table starts with come before every step.
+        step = F.zeroifnull("step") if "step" in rows.columns else F.lit(0)
+        complete = rows.withColumns({**absent, "step": step, **partition_values()})
+        return self._conformed(complete, self._table.schema.names, *also)
+
+
+def partition_values() -> dict[str, Column]:
+    """The folders in which a row with a ``month`` and a ``year`` is stored."""
+    period = period_of()
+    return {name: F.zeroifnull(part(period)) for name, part in zip(PARTITIONS, (F.year, F.month))}
+
+
+def periods_of(rows: DataFrame) -> list[date | None]:
+    """The periods that some history rows lie in, with ``None`` for those that have none. The calendar bounds them."""
+    return [period for (period,) in rows.select(period_of()).distinct().collect()]
+
+
+def _cell_types(schema: StructType) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in schema if field.name not in PROVENANCE}

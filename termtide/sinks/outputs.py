@@ -38,7 +38,7 @@ class Outputs:
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
     def store(
-        self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str], scope: DataFrame
+        self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str], scope: DataFrame | None
     ) -> DataFrame:
         """Replace what the table holds of the ``scope``, such as some accounts, by the rows, and return the table."""
         table = self.table(name, rows, key, partition_by)

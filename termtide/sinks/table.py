@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from termtide import scratch
 from termtide.folder import Folder
 from termtide.operators.joins import broadcast_if_pinned, join_on, pin_if_small
-from termtide.operators.rows import fingerprint, keep_last
+from termtide.operators.rows import fingerprint, keep_last, quoted
 
 log = logging.getLogger(__name__)
 
@@ -43,17 +43,27 @@ class ParquetTable:
         """Whether the partition with these values is in place."""
         return bool(self._partitions("", [values]))
 
+    def stored_schema(self) -> StructType:
+        """The columns that the files hold, from one file per partition.
+
+        That is enough as long as a column gets its first values in a partition by a replacement, and none is dropped.
+        """
+        places = {name: f"{base}/{name}" for base in ("", READY) for name in self._partitions(base)}
+        files = {place: self.folder.any_file(place, ".parquet") for place in places.values()}
+        paths = [f"{self.path}/{place}/{file}" for place, file in files.items() if file]
+        return self.spark.read.parquet(*paths, mergeSchema=True).schema if paths else StructType()
+
     def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
         """All stored rows, or those of the partitions with the given values, without listing any other folder.
 
         A partition that a stopped replacement has not yet moved into place is read from where it waits.
         """
         wanted = None if partitions is None else list(partitions)
-        if wanted is None:
+        waiting = self._partitions(READY, wanted)
+        if wanted is None and not waiting:
             in_place = [""] if self.folder.exists() else []
         else:
-            in_place = self._partitions("", wanted)
-        waiting = [name for name in self._partitions(READY, wanted) if not self.folder.exists(name)]
+            in_place = [name for name in self._partitions("", wanted) if name not in waiting]
         rows = self._scan(self.path, in_place)
         return rows.union(self._scan(f"{self.path}/{READY}", waiting)) if waiting else rows
 
@@ -82,33 +92,37 @@ class ParquetTable:
     def upsert(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
         """Store rows in place of those with their key, unless a stored row has the greater ``order``.
 
-        Only partitions that get a row are rewritten. The rows are read twice, so pass cheap or kept ones.
+        Only partitions that get a row are rewritten. The rows are read twice, so pass cheap or kept ones. If they have
+        a further column ``deleted``, those in which it is true remove their key.
         """
         self.recover()
         if touched := self.partitions_of(rows):
             stored = self.read(touched).withColumn("_incoming", F.lit(False))
-            both = stored.unionByName(rows.withColumn("_incoming", F.lit(True)))
-            self.replace_partitions(keep_last(both, self.key, [*order, "_incoming"]).drop("_incoming"))
+            both = stored.unionByName(rows.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
+            kept = keep_last(both, self.key, [*order, "_incoming"])
+            self.replace_partitions(kept.where("deleted IS NOT TRUE") if "deleted" in rows.columns else kept, touched)
 
-    def replace_where(self, scope: DataFrame, rows: DataFrame) -> None:
+    def replace_where(self, scope: DataFrame | None, rows: DataFrame) -> None:
         """Store the rows in place of those with their key, and of all that match a row of ``scope`` in its columns.
 
-        The rows must lie within the scope. Only partitions whose content changes are rewritten.
+        The rows must lie within the scope; ``None`` is the whole table. Only partitions that change are rewritten.
         """
         if not self.folder.exists():
             self.append(rows)
             return
         self.recover()
         rows = scratch.as_table(rows.select(*self._columns()), "replacements")
-        sides = {1: rows, -1: join_on(self.read(), scope, scope.columns, "left_semi")}
+        sides = {1: rows, -1: self.read() if scope is None else join_on(self.read(), scope, scope.columns, "left_semi")}
         checksum = fingerprint(self._columns())[0].cast("decimal(20,0)")
         new, old = (side.select(*self.partition_by, (sign * checksum).alias("_sum")) for sign, side in sides.items())
         balance = new.union(old).groupBy(*self.partition_by).agg(F.sum("_sum").alias("_sum"))
         changed = pin_if_small(balance.where(F.col("_sum") != 0).drop("_sum"))
         if partitions := changed.collect():
             rows = join_on(rows, broadcast_if_pinned(changed), self.partition_by, "left_semi")
-            others = join_on(self.read(partitions), scope, scope.columns, "left_anti")
-            self.replace_partitions(join_on(others, rows, self.key, "left_anti").union(rows), also_empty=partitions)
+            if scope is not None:
+                others = join_on(self.read(partitions), scope, scope.columns, "left_anti")
+                rows = join_on(others, rows, self.key, "left_anti").union(rows)
+            self.replace_partitions(rows, also_empty=partitions)
 
     def replace_partitions(self, rows: DataFrame, also_empty: Iterable[tuple] = ()) -> None:
         """Replace each partition that the rows fall into, and empty those of ``also_empty`` that get none."""
@@ -151,7 +165,7 @@ class ParquetTable:
         return reader.parquet(*[f"{base}/{name}" for name in folders]).select(*self._columns())
 
     def _columns(self) -> list[str]:
-        return [f"`{name}`" for name in self.schema.names]
+        return list(map(quoted, self.schema.names))
 
     def _partitions(self, base: str, values: Iterable[tuple] | None = None) -> list[str]:
         """The partition folders under ``base``: all of them, or those with the given values."""

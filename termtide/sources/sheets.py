@@ -2,8 +2,9 @@
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from enum import Enum, auto
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -30,8 +31,10 @@ SHEET_ROWS = pa.schema(
         ("sheet_names", TEXTS),
         ("row_count", pa.int64()),
         ("checksum", pa.int64()),
+        ("stamp", pa.int32()),
         ("row_no", pa.int64()),
         ("cells", TEXTS),
+        ("kinds", pa.string()),
     ]
 )
 
@@ -45,28 +48,40 @@ class Rows(Enum):
 
 
 def decode(
-    files: DataFrame, sheet: Column | str = FIRST_SHEET, tree: FileTree | None = None, rows: Rows = Rows.CELLS
+    files: DataFrame,
+    sheet: Column | str = FIRST_SHEET,
+    tree: FileTree | None = None,
+    rows: Rows = Rows.CELLS,
+    typed: Column | bool = False,
+    positions: Sequence[int] = (),
 ) -> DataFrame:
     """The data rows of the wanted sheets, and for each sheet one summary row, whose ``row_no`` is null.
 
     ``files`` has a ``path`` and, unless that lies in ``tree``, the ``content``. Summary rows have the ``header``,
-    ``sheet_names``, ``row_count`` and a ``checksum`` of the cells. A workbook without the sheet gives a summary row
-    without ``sheet``, and an unreadable file one with nothing but its path.
+    ``sheet_names``, ``row_count`` and any export's ``stamp``. A workbook without the sheet gives a summary row without
+    ``sheet``, and an unreadable file one with nothing but its path.
+
+    Files that are ``typed`` are read by ``Workbook.typed_rows``: their rows have ``kinds`` and may lack ``cells``, and
+    their summary has a ``checksum`` of both. Of other files, only the cells at ``positions`` are kept if any are given.
     """
     ship_package(files.sparkSession)
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, (path, wanted) in enumerate(zip(batch["path"].to_pylist(), batch["wanted"].to_pylist())):
+            requests = zip(*(batch[name].to_pylist() for name in ("path", "wanted", "typed")))
+            for place, (path, wanted, with_kinds) in enumerate(requests):
                 # A failure to fetch the bytes must fail the task, and so stays out of the ``try``.
                 content = tree.read(path) if tree else batch["content"][place].as_py()
                 try:
-                    decoded = list(_workbook_batches(path, xlsx.Workbook(content), wanted, rows))
+                    book = xlsx.Workbook(content)
+                    plain = partial(book.columns, positions=positions) if positions else book.rows
+                    decoded = list(_batches(path, book, book.typed_rows if with_kinds else plain, wanted, rows))
                 except xlsx.UNREADABLE:
                     decoded = [_one_row(path=path)]
                 yield from decoded
 
-    requests = spread(files.select("path", F.lit(sheet).alias("wanted"), *([] if tree else ["content"])), "path")
+    wishes = F.lit(sheet).alias("wanted"), F.lit(typed).alias("typed")
+    requests = spread(files.select("path", *wishes, *([] if tree else ["content"])), "path")
     return requests.mapInArrow(lambda batches: _filled_up(decode_files(batches)), from_arrow_schema(SHEET_ROWS))
 
 
@@ -85,32 +100,38 @@ def is_row_or_bare_header() -> Column:
     return ~is_summary() | (F.col("row_count") == 0)
 
 
-def _workbook_batches(path: str, book: xlsx.Workbook, wanted: str, rows: Rows) -> Iterator[pa.RecordBatch]:
+def _batches(
+    path: str, book: xlsx.Workbook, read: Callable[[int], Iterator[tuple]], wanted: str, rows: Rows
+) -> Iterator[pa.RecordBatch]:
     names = book.sheet_names
     numbers = [number for number, name in enumerate(names) if wanted in (ALL_SHEETS, FIRST_SHEET, name)]
     if not numbers:
         yield _one_row(path=path, sheet_names=names)
     for number in numbers if wanted == ALL_SHEETS else numbers[:1]:
         about = {"path": path, "sheet_no": number, "sheet": names[number], "date1904": book.date1904}
-        lines, header, row_count, checksum = book.rows(number), [], 0, 0
+        lines, header, row_count, checksum = read(number), [], 0, 0
         while chunk := list(islice(lines, ROWS_PER_BATCH)):
-            checksum = zlib.crc32(json.dumps(chunk).encode(), checksum)
+            if read == book.typed_rows:
+                checksum = zlib.crc32(json.dumps(chunk).encode(), checksum)
             if chunk[0][0] == 1:
-                _, header = chunk.pop(0)
+                header = chunk.pop(0)[1]
             row_count += len(chunk)
             if chunk and rows is not Rows.NONE:
                 yield _data_rows(chunk, **about, header=header if rows is Rows.CELLS_AND_HEADER else None)
-        yield _one_row(**about, header=header, sheet_names=names, row_count=row_count, checksum=checksum)
+        totals = {"row_count": row_count, "checksum": checksum}
+        yield _one_row(**about, **totals, header=header, sheet_names=names, stamp=book.stamp)
 
 
 def _one_row(**values) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array([values], pa.struct(SHEET_ROWS)))
 
 
-def _data_rows(lines: list[tuple[int, list]], **shared) -> pa.RecordBatch:
-    row_nos, cells = zip(*lines)
-    repeated = _one_row(**shared).drop_columns(["row_no", "cells"]).take(pa.repeat(pa.scalar(0, pa.int8()), len(lines)))
-    return pa.record_batch([*repeated.columns, pa.array(row_nos, pa.int64()), pa.array(cells, TEXTS)], SHEET_ROWS)
+def _data_rows(lines: list[tuple], **shared) -> pa.RecordBatch:
+    own = dict(zip(("row_no", "cells", "kinds"), zip(*lines)))
+    repeated = _one_row(**shared).take(pa.repeat(pa.scalar(0, pa.int8()), len(lines)))
+    types = zip(SHEET_ROWS.names, SHEET_ROWS.types)
+    columns = [pa.array(own[name], kind) if name in own else repeated[name] for name, kind in types]
+    return pa.record_batch(columns, SHEET_ROWS)
 
 
 def _filled_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,16 +1,19 @@
-"""The text of an xlsx workbook's cells (ECMA-376). Styles and formulas are not interpreted."""
+"""The text and kind of an xlsx workbook's cells (ECMA-376). Formulas aren't computed, and styles only mark dates."""
 
 import io
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
 from functools import cache, cached_property, partial
 from itertools import chain
 from string import digits
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
+from termtide.schema import STAMP_NAME, CellKind
+
 # What foreign, cut-off or inconsistent content raises, at the latest when its rows are read.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, RuntimeError, OSError)
 
@@ -19,9 +22,18 @@ ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 MAX_COLUMNS = 16_384
 BLOCK_BYTES = 16_384
 
+# The built-in number formats that show a date or a time of day.
+DATE_FORMATS = frozenset(map(str, (*range(14, 23), *range(27, 37), 45, 47, *range(50, 59))))
+# In a format of the user's own: the parts that are shown as they are, and elapsed time, which is no date.
+FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+ELAPSED_TIME = re.compile(r"\[(h+|m+|s+)\]")
+DAY_ZERO = {False: datetime(1899, 12, 30), True: datetime(1904, 1, 1)}
+NO_KIND = " "
+KINDS = {**dict.fromkeys(("s", "inlineStr", "str"), CellKind.TEXT.value), "b": CellKind.TRUTH.value}
+
 
 class Workbook:
-    """A workbook in memory, with its ``sheet_names`` in tab order and its date system."""
+    """A workbook in memory, with its ``sheet_names`` in tab order, its date system and any export's ``stamp``."""
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -29,6 +41,8 @@ class Workbook:
         self._parts = self._links(main)
         book = self._parse(main)
         self.date1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iterfind("{*}workbookPr"))
+        stamp = book.findtext(f"{{*}}definedNames/{{*}}definedName[@name='{STAMP_NAME}']", "")
+        self.stamp = int(stamp) if re.fullmatch("[0-9]{1,9}", stamp) else None
         self.sheet_names, self._sheet_parts = [], []
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
@@ -39,31 +53,91 @@ class Workbook:
 
     def rows(self, sheet_no: int) -> Iterator[tuple[int, list[str | None]]]:
         """The number and cells of each row with text, from column A to its last cell with text."""
-        strings, row_no = self._shared_strings, 0
+        for row_no, items, space in self._items(sheet_no):
+            if cells := self._texts(items, space):
+                yield row_no, cells
+
+    def typed_rows(self, sheet_no: int) -> Iterator[tuple[int, list[str | None], str]]:
+        """Like ``rows``, with a letter for each cell's kind. An empty string has a kind although it has no text.
+
+        Rows without text are given too, the first of each pattern of such strings.
+        """
+        blanks = set()
+        for row_no, items, space in self._items(sheet_no):
+            found = {}
+            cells = self._texts(items, space, found)
+            kinds = "".join([found.get(position, NO_KIND) for position in range(max(found, default=-1) + 1)])
+            if cells or kinds not in blanks:
+                yield row_no, cells, kinds
+            if not cells:
+                blanks.add(kinds)
+
+    def columns(self, sheet_no: int, positions: Sequence[int]) -> Iterator[tuple[int, list[str | None]]]:
+        """The rows of ``rows`` with only the cells at these positions."""
+        for row_no, items, space in self._items(sheet_no):
+            # In a row without gaps a cell stands at its position, and no other has to be decoded.
+            likely = [items[position] for position in positions if position < len(items) and items[position].get("r")]
+            cells = self._texts(likely, space)
+            if len(cells) <= max(positions) or not all([cells[position] for position in positions]):
+                cells = self._texts(items, space)
+            if cells:
+                yield row_no, [cells[position] if position < len(cells) else None for position in positions]
+
+    def _items(self, sheet_no: int) -> Iterator[tuple[int, list[Element], str]]:
+        row_no = 0
         for row, space in self._stream(self._sheet_parts[sheet_no], "{*}sheetData", "row"):
             row_no = int(row.get("r", row_no + 1))
-            cells, position, value_tag = [], -1, space + "v"
-            for cell in row.findall(space + "c"):
-                address, kind = cell.get("r"), cell.get("t")
-                position = _column_position(address.rstrip(digits)) if address else position + 1
-                text = cell.findtext(value_tag)
-                if kind == "s":
-                    text = text and strings[int(text)]
-                elif kind == "inlineStr":
-                    text = _string(cell.find(space + "is"), space)
-                elif kind == "str":
-                    text = text and _unescape(text)
-                elif kind == "b":
-                    text = text and ("TRUE" if text in ("1", "true") else "FALSE")
-                if not text or kind == "e":
-                    continue
-                if position == len(cells):
-                    cells.append(text)
-                else:
-                    cells.extend([None] * (position + 1 - len(cells)))
-                    cells[position] = text
-            if cells:
-                yield row_no, cells
+            yield row_no, row.findall(space + "c"), space
+
+    def _texts(self, items: list[Element], space: str, kinds: dict[int, str] | None = None) -> list[str | None]:
+        """The texts of a row's cells by position. If ``kinds`` is given, it gets their letters."""
+        strings, cells, position, value_tag = self._shared_strings, [], -1, space + "v"
+        for cell in items:
+            address, kind = cell.get("r"), cell.get("t")
+            position = _column_position(address.rstrip(digits)) if address else position + 1
+            text = cell.findtext(value_tag)
+            if kind == "s":
+                text = text and strings[int(text)]
+            elif kind == "inlineStr":
+                text = _string(cell.find(space + "is"), space)
+            elif kind == "str":
+                text = text and _unescape(text)
+            elif kind == "b":
+                text = text and ("TRUE" if text in ("1", "true") else "FALSE")
+            if kinds is not None and text is not None:
+                if kind in KINDS:
+                    kinds[position] = KINDS[kind]
+                elif text and kind != "e":
+                    kinds[position], text = self._number_or_date(cell, text)
+            if not text or kind == "e":
+                continue
+            if position == len(cells):
+                cells.append(text)
+            else:
+                cells.extend([None] * (position + 1 - len(cells)))
+                cells[position] = text
+        return cells
+
+    def _number_or_date(self, cell: Element, text: str) -> tuple[str, str]:
+        """The kind and text of a cell that holds no string. A date that is spelled out becomes a serial."""
+        if cell.get("t") != "d":
+            return (CellKind.DATE if cell.get("s", "0") in self._date_styles else CellKind.NUMBER).value, text
+        try:
+            days = (datetime.fromisoformat(text).replace(tzinfo=None) - DAY_ZERO[self.date1904]) / timedelta(days=1)
+        except ValueError:
+            return CellKind.TEXT.value, text
+        return CellKind.DATE.value, repr(days).removesuffix(".0")
+
+    @cached_property
+    def _date_styles(self) -> set[str]:
+        """The numbers of the cell formats that show a number as a date or a time of day."""
+        if self._parts.get("styles") not in self._archive.namelist():
+            return set()
+        styles = self._parse(self._parts["styles"])
+        codes = {own.get("numFmtId"): own.get("formatCode", "") for own in styles.iterfind("{*}numFmts/{*}numFmt")}
+        dates = DATE_FORMATS.difference(codes).union(number for number, code in codes.items() if _shows_date(code))
+        formats = [style.get("numFmtId") for style in styles.iterfind("{*}cellXfs/{*}xf")]
+        return {str(place) for place, number in enumerate(formats) if number in dates}
 
     @cached_property
     def _shared_strings(self) -> list[str]:
@@ -106,6 +180,11 @@ def _string(item: Element | None, space: str) -> str:
     return _unescape("".join([run.findtext(space + "t", "") for run in (item, *item.findall(space + "r"))]))
 
 
+def _shows_date(code: str) -> bool:
+    code = code.lower()
+    return not ELAPSED_TIME.search(code) and any(letter in "dmyhs" for letter in FORMAT_LITERALS.sub("", code))
+
+
 def _unescape(text: str) -> str:
     if "_x" not in text:
         return text

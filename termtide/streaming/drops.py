@@ -4,11 +4,14 @@ The stream only tells which drops are new; each batch is then an ordinary load.
 nothing else, so a batch that is repeated after a stop does no harm, and the history is the only state.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termtide import scratch
+from termtide.executors import at_once
 from termtide.layout import STANDARD, Layout
 from termtide.operators.history import new_rows
 from termtide.plans.catch_up import catch_up
@@ -23,6 +26,7 @@ from termtide.workbooks.accounts import checked_accounts
 from termtide.workbooks.folders import DROPS_FOLDER, FEED, AccountFiles, locate
 
 MANIFEST = "path string, account string"
+ANNOUNCED, JUDGED = "drop_manifests", "judged_drops"
 FINISHED_DROP = rf"\A[^/]+/{DROPS_FOLDER}/[^.]"
 
 
@@ -32,8 +36,8 @@ def ingest_drops(arriving_files: DataFrame, inputs: Inputs, outputs: Outputs) ->
     A sender stores a drop's feed rows first and then announces all its files in one ``feed_files`` file,
     so a drop of any size arrives whole. ``inputs`` supplies the other tables; the catalog is read once per run.
     """
-    inputs.entries = scratch.as_table(inputs.entries, "entries")
-    history = outputs.history(inputs.history).start()
+    inputs, history = inputs.for_writing(outputs)
+    inputs.entries, _ = at_once(outputs.spark, lambda: scratch.as_table(inputs.entries, "entries"), history.start)
 
     def load(files: DataFrame, _batch_id: int) -> None:
         catch_up(inputs.replacing(feed_files=files), outputs, history)
@@ -46,29 +50,47 @@ def ingest_account_drops(spark: SparkSession, folder: str, outputs: Outputs, lay
     """Load each drop that appears in the account folders once, and return all rows added so far.
 
     A sender fills a drop's folder under a name that starts with a dot and then renames it, so it arrives whole.
+    While an account's catalog or history can't be read, its drops wait, and every run tries them again in their order.
     """
     tree = FileTree(spark, folder)
     no_rows = spark.createDataFrame([], f"account string, {SCHEMAS['volume_history']}")
-    added = outputs.history(no_rows, "account_additions", drop_id_type="string")
+    added = outputs.history(no_rows, "account_additions", drop_id_type="string", volume_type=layout.volume_type)
+    layout = replace(layout, volume_type=added.prepare().volume_type)
+    judged = _drop_list(outputs, JUDGED)
 
-    def load(drops: DataFrame, _batch_id: int) -> None:
+    def load(announced: DataFrame, _batch_id: int) -> None:
+        drops = announced.distinct()
         own_files = list_under(drops.select(F.col("account").alias("path")).distinct(), tree, levels=1)
-        inputs = checked_accounts(AccountFiles(list_under(drops, tree).union(own_files), tree), outputs, layout).inputs
+        accounts = checked_accounts(AccountFiles(list_under(drops, tree).union(own_files), tree), outputs, layout)
+        inputs = accounts.inputs
         known = inputs.history.select(*added.key).union(added.read(inputs.periods).select(*added.key))
         added.append(new_rows(known, inputs.offers), inputs.periods)
+        judged.insert_missing(drops.join(accounts.complete, "account", "left_semi"))
 
-    manifests = watch(spark, MANIFEST).parquet(_announce_new_drops(spark, tree, outputs))
+    manifests = watch(spark, MANIFEST).parquet(_announce_drops(tree, outputs))
     drain(manifests.writeStream.foreachBatch(load), outputs, "account_drops")
     return added.read().select("account", *HISTORY_COLUMNS, F.col("drop_id").alias("drop_name"), "market")
 
 
-def _announce_new_drops(spark: SparkSession, tree: FileTree, outputs: Outputs) -> str:
-    """Add a manifest row for each new drop with a feed workbook, and return the folder of the manifests.
+def waiting_drops(outputs: Outputs) -> DataFrame:
+    """The ``path`` and ``account`` of the workbook drops that were found, but are neither loaded nor rejected yet."""
+    found, judged = (_drop_list(outputs, name).read() for name in (ANNOUNCED, JUDGED))
+    return found.join(judged, "path", "left_anti").distinct()
+
+
+def _announce_drops(tree: FileTree, outputs: Outputs) -> str:
+    """Add a manifest row for each waiting drop and each new one with a feed workbook; return the manifests' folder.
 
     The executors do the listing and open only new drops. The stream has one small file per run to remember.
     """
-    manifests = ParquetTable(spark, outputs.path("drop_manifests"), StructType.fromDDL(MANIFEST), ["path"])
-    folders = list_folders(spark, tree, depth=3).where(F.col("path").rlike(FINISHED_DROP))
+    manifests = _drop_list(outputs, ANNOUNCED)
+    folders = list_folders(outputs.spark, tree, depth=3).where(F.col("path").rlike(FINISHED_DROP))
     files = locate(list_under(folders.join(manifests.read(), "path", "left_anti"), tree)).where(F.col("role") == FEED)
-    manifests.append(files.select(F.substring_index("path", "/", 3).alias("path"), "account").distinct())
+    new = files.select(F.substring_index("path", "/", 3).alias("path"), "account")
+    # In one file, an account's drops can't be parted by a stop.
+    manifests.append(new.union(waiting_drops(outputs)).repartition("account").distinct())
     return manifests.path
+
+
+def _drop_list(outputs: Outputs, name: str) -> ParquetTable:
+    return ParquetTable(outputs.spark, outputs.path(name), StructType.fromDDL(MANIFEST), ["path"])

@@ -75,7 +75,7 @@ class Accounts:
         self._names = locate(source.files).select("account")
         self._layout = layout
         part = F.when(is_summary(), SUMMARY).when(F.col("role") == FEED, F.col("feed")).otherwise(F.col("role"))
-        decoded = locate(source.decode(CATALOG, HISTORY, FEED, rows=rows)).withColumn("part", part)
+        decoded = locate(source.decode(CATALOG, HISTORY, FEED, rows=rows, typed=True)).withColumn("part", part)
         self._decoded = scratch.as_table(decoded, "sheets", partition_by=("part",))
 
     @cached_property

@@ -76,9 +76,13 @@ class AccountFiles:
         )
 
     def decode(
-        self, *roles: str, sheet: Column | str | None = None, rows: sheets.Rows = sheets.Rows.CELLS
+        self, *roles: str, sheet: Column | str | None = None, rows: sheets.Rows = sheets.Rows.CELLS, typed: bool = False
     ) -> DataFrame:
-        """Decode the files with these roles: by default all sheets of a catalog, and the first of any other."""
+        """Decode the files with these roles: by default all sheets of a catalog, and the first of any other.
+
+        If ``typed``, the cells of histories come with their kinds.
+        """
         if sheet is None:
             sheet = F.when(F.col("role") == CATALOG, sheets.ALL_SHEETS).otherwise(sheets.FIRST_SHEET)
-        return sheets.decode(locate(self.files).where(F.col("role").isin(*roles)), sheet, self.tree, rows)
+        files = locate(self.files).where(F.col("role").isin(*roles))
+        return sheets.decode(files, sheet, self.tree, rows, typed and F.col("role") == HISTORY)

@@ -1,23 +1,43 @@
 """The monthly job from workbooks to workbooks. Each run goes on from the edition that the last one wrote."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termtide import scratch
+from termtide.executors import at_once
 from termtide.functions.cells import null_if_missing
+from termtide.functions.typed_cells import text_of_cell
 from termtide.layout import STANDARD, Layout
 from termtide.operators import drops
-from termtide.operators.history import merge_offers
+from termtide.operators.history import merge_offers, one_row_per_key
+from termtide.schema import SHEET_COLUMNS
 from termtide.sinks.outputs import Outputs
+from termtide.sinks.table import ParquetTable
 from termtide.sinks.workbooks import SHEET_CAPACITY
 from termtide.sources.sheets import is_summary
 from termtide.workbooks.accounts import Accounts, checked_accounts, describe_faults, folder_faults
 from termtide.workbooks.folders import HISTORY, AccountFiles
-from termtide.workbooks.histories import SHEET_COLUMNS, Editions, Histories
+from termtide.workbooks.histories import Editions, Histories, path_as_taken_in
 
 FOLDER = "histories"
+ROLLED = "account string, drop_id string, edition bigint"
+DECODED = ("account", "path", "row_no", "header", "date1904", "checksum", "cells", "kinds")
+
+
+class Start(NamedTuple):
+    """The accounts that can go on and the rows of their histories.
+
+    An account has its last edition's ``number``, its ``source`` and ``columns``, and whether it ``has_news``: an own
+    history that no edition has taken in. ``own_files`` are those histories, decoded.
+    """
+
+    accounts: DataFrame
+    rows: DataFrame
+    own_files: DataFrame
 
 
 def refresh_accounts(
@@ -29,49 +49,80 @@ def refresh_accounts(
 ) -> DataFrame:
     """Load all sound drops of each complete account into a new edition, and return what those files hold."""
     accounts = checked_accounts(source, outputs, layout, strict)
-    editions = Editions(outputs.spark, outputs.path(FOLDER), capacity)
-    state, histories = _starting_point(accounts, editions, outputs, strict)
-    following = state.withColumn("number", F.col("number") + 1)
-    merged = scratch.as_table(merge_offers(histories.rows, accounts.inputs.offers), "merged")
+    editions, inputs = Editions(outputs.spark, outputs.path(FOLDER), capacity), accounts.inputs
+    start, offers = at_once(outputs.spark, lambda: _start(accounts, editions, outputs, strict), lambda: inputs.offers)
+    following = start.accounts.withColumn("number", F.col("number") + 1)
+    merged, _ = at_once(
+        outputs.spark,
+        lambda: scratch.as_table(merge_offers(start.rows, offers), "merged"),
+        lambda: _taken_in(outputs, start.own_files).insert_missing(start.own_files),
+    )
     return editions.publish(following, merged, layout).rows.select("account", *SHEET_COLUMNS)
 
 
 def roll_accounts(
     source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD, capacity: int = SHEET_CAPACITY
 ) -> DataFrame:
-    """Write an edition per complete account and sound drop, in name order, and describe each as read back.
+    """Write an edition per complete account and new sound drop, in name order, and describe each as read back.
 
-    All accounts take their first drop together, then their second, so the passes don't grow with the accounts.
+    All accounts take their first drop together, then their second, so the passes don't grow with the accounts. A drop
+    that an earlier call took is not taken again: it is listed with the history that this call found, and adds nothing.
+    An account with an edited history but no new drop gets one edition for the edits.
     """
     accounts = checked_accounts(source, outputs, layout)
     editions = Editions(outputs.spark, outputs.path(FOLDER), capacity)
-    state, histories = _starting_point(accounts, editions, outputs)
-    turn = F.row_number().over(Window.partitionBy("account").orderBy("drop_id"))
-    runs = accounts.inputs.inspected.where("sound").select("account", "drop_id").distinct().withColumn("turn", turn)
-    runs = scratch.checkpoint(runs.join(state, "account").withColumn("number", F.col("number") + F.col("turn")))
+    start = _start(accounts, editions, outputs)
+    _taken_in(outputs, start.own_files).insert_missing(start.own_files)
+    ledger = StructType.fromDDL(ROLLED)
+    rolled = ParquetTable(outputs.spark, outputs.path("rolled_drops"), ledger, ledger.names)
+    runs = scratch.checkpoint(_runs(accounts, start.accounts, rolled.read()))
     offers = accounts.inputs.offers.join(runs.select("account", "drop_id", "turn"), ["account", "drop_id"])
-    offers = scratch.as_table(offers, "offers", partition_by=("turn",))
-
-    reports = []
-    for number in range(1, (runs.agg(F.max("turn")).first()[0] or 1) + 1):
-        now = F.col("turn") == number
-        merged = scratch.as_table(merge_offers(histories.rows, offers.where(now)), "merged")
-        histories = editions.publish(runs.where(now), merged, layout)
-        reports.append(_describe(runs.where(now), merged, histories))
+    offers = scratch.as_table(offers.where("turn > 0"), "offers", partition_by=("turn",))
+
+    turns = sorted(turn for (turn,) in runs.select("turn").distinct().collect())
+    rows, reports = start.rows, []
+    for turn in turns or [0]:
+        now = runs.where(F.col("turn") == turn)
+        if not turn:
+            reports.append(_describe(now, one_row_per_key(rows), offers.limit(0), layout))
+            continue
+        merged = merge_offers(rows.join(now, "account", "left_semi"), offers.where(F.col("turn") == turn))
+        merged = scratch.as_table(merged, "merged")
+        written = editions.publish(now, merged, layout)
+        rolled.append(now.select("account", "drop_id", F.col("number").cast("long").alias("edition")).dropna())
+        rows = written.rows
+        reports.append(_describe(now.drop("columns").join(written.accounts, "account"), rows, merged, layout))
     return reduce(DataFrame.union, reports)
 
 
-def _starting_point(
-    accounts: Accounts, editions: Editions, outputs: Outputs, strict: bool = False
-) -> tuple[DataFrame, Histories]:
-    """The accounts that can go on, with their last ``number``, their ``source`` and ``columns``, and their histories.
+def _runs(accounts: Accounts, state: DataFrame, rolled: DataFrame) -> DataFrame:
+    """Per account and sound drop, the ``turn`` in which it is taken, 0 if it was before, and its edition's ``number``.
 
-    An account's own history is read again only if it has changed, and its rows then beat the edition's. An account
-    whose edition is damaged is reported and left as it is.
+    A drop counts as taken only while its edition is there. An edition just for edits has a row without a drop.
+    """
+    sound = accounts.inputs.inspected.where("sound").select("account", "drop_id").distinct()
+    editions = rolled.groupBy("account", "drop_id").agg(F.min("edition").alias("edition"))
+    for_edits = state.where("has_news").select("account")
+    runs = sound.join(editions, ["account", "drop_id"], "left").unionByName(for_edits, allowMissingColumns=True)
+    is_new = F.isnotnull("drop_id") & ~(F.col("edition") <= F.col("number")).eqNullSafe(True)
+    account = Window.partitionBy("account")
+    only_edits = F.isnull("drop_id") & (F.col("number") > 0) & (F.count_if(is_new).over(account) == 0)
+    turn = F.when(is_new, F.count_if(is_new).over(account.orderBy("drop_id"))).when(only_edits, 1).otherwise(0)
+    runs = runs.join(state, "account").withColumn("turn", turn).where("drop_id IS NOT NULL OR turn > 0")
+    return runs.withColumn("number", F.col("number") + F.col("turn"))
+
+
+def _start(accounts: Accounts, editions: Editions, outputs: Outputs, strict: bool = False) -> Start:
+    """Go on from each account's current edition, with the cells that have changed in its own history since.
+
+    Where both files changed a cell, the own history wins and the conflict is reported. An account whose edition is
+    damaged is reported and left as it is.
     """
     own = accounts.histories
+    own_files = own.summaries.select(*DECODED).union(own.cells.select(*DECODED))
     if not editions.exist():
-        return own.accounts.withColumn("number", F.lit(0)), own
+        state = own.accounts.withColumns({"number": F.lit(0), "has_news": F.lit(True)})
+        return Start(state, own.rows, _as_taken_in(own_files, state))
 
     current = editions.current().join(accounts.complete, "account", "left_semi")
     written = editions.decode(current)
@@ -84,24 +135,42 @@ def _starting_point(
 
     state = own.accounts.drop("columns").join(faults, "account", "left_anti")
     state = state.join(current.select("account", "number", F.col("source").alias("taken_in")), "account", "left")
-    state = scratch.checkpoint(state.fillna({"number": 0}))
-    edited = own.summaries.join(state.where("NOT source <=> taken_in"), "account", "left_semi")
-    decoded = reduce(DataFrame.union, [part.select(*written.columns) for part in (written, edited, own.cells)])
-    histories = Histories.of(decoded, own.layout)
-    return state.drop("taken_in").join(histories.accounts.drop("source"), "account"), histories
-
-
-def _describe(runs: DataFrame, merged: DataFrame, written: Histories) -> DataFrame:
-    filled = F.filter("extra_cells", lambda cell: null_if_missing(cell, written.layout).isNotNull())
-    figures = written.rows.groupBy("account").agg(
+    state = scratch.checkpoint(state.fillna({"number": 0}).withColumn("has_news", F.expr("NOT source <=> taken_in")))
+    edited = state.where("has_news")
+    news = _as_taken_in(own_files, edited)
+    if edited.isEmpty():
+        histories = Histories.of(written, own.layout)
+        rows, news = histories.rows, news.limit(0)
+    else:
+        before = edited.select("account", F.col("taken_in").alias("source"))
+        base = _taken_in(outputs, news).read().join(before, ["account", "source"], "left_semi")
+        states = (written, own_files.join(edited, "account", "left_semi"), base)
+        histories = Histories.of(reduce(DataFrame.union, [part.select(*DECODED) for part in states]), own.layout)
+        rows, conflicts = histories.merged()
+        outputs.report("account_edit_conflicts", conflicts)
+    return Start(state.drop("taken_in").join(histories.accounts.drop("source"), "account"), rows, news)
+
+
+def _as_taken_in(own_files: DataFrame, accounts: DataFrame) -> DataFrame:
+    return own_files.join(accounts.select("account", "source"), "account").withColumn("path", path_as_taken_in())
+
+
+def _taken_in(outputs: Outputs, like: DataFrame) -> ParquetTable:
+    """Each state of the own histories that an edition took in, against which their next edits will show."""
+    return outputs.table("own_histories", like, ["path", "row_no"])
+
+
+def _describe(runs: DataFrame, rows: DataFrame, merged: DataFrame, layout: Layout) -> DataFrame:
+    filled = F.filter("extra_cells", lambda cell: null_if_missing(text_of_cell(cell), layout).isNotNull())
+    figures = rows.groupBy("account").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("search_volume")).alias("null_volumes"),
         F.sum("search_volume").alias("total_volume"),
         F.sum(F.size(filled)).alias("extra_cells"),
     )
     added = merged.groupBy("account").agg(F.count("drop_id").alias("added"))
-    described = runs.select("account", "drop_id").join(written.accounts, "account")
-    described = described.join(figures.join(added, "account"), "account", "left")
+    described = runs.where(F.isnotnull("drop_id")).select("account", "drop_id", "columns")
+    described = described.join(figures, "account", "left").join(added, "account", "left")
     return described.fillna(0, ["row_count", "added", "null_volumes", "extra_cells"]).select(
         "account",
         F.col("drop_id").alias("drop_name"),

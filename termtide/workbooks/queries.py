@@ -5,12 +5,13 @@ and content, which is the cheaper way to keep millions of small files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termtide.layout import STANDARD, Layout
+from termtide.layout import FRACTIONAL, STANDARD, Layout
 from termtide.plans.inputs import Inputs
 from termtide.sinks.outputs import Outputs
 from termtide.sources.sheets import Rows
-from termtide.workbooks import jobs, monthly, scans
+from termtide.workbooks import edits, exports, merged_feeds, monthly, scans
 from termtide.workbooks.accounts import Accounts
 from termtide.workbooks.folders import AccountFiles
 
@@ -29,14 +30,29 @@ def roll_history_workbooks(
     return monthly.roll_accounts(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir), layout)
 
 
-def merge_feed_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_feed_workbooks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Merge each market's two feed workbooks into one of two columns, named after the market."""
-    return jobs.merge_account_feeds(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir))
+    return merged_feeds.merge_account_feeds(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir), layout)
 
 
-def export_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_workbooks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Deliver the history table as one workbook per country and month, and list what was written."""
-    return jobs.export_history(Inputs.read(spark, input_dir).history, Outputs(spark, output_dir).path("exports"))
+    history, outputs = Inputs.read(spark, input_dir).history, Outputs(spark, output_dir)
+    if layout.volume_type == FRACTIONAL:
+        history = history.withColumn("search_volume", F.col("search_volume").cast(FRACTIONAL))
+    return exports.export_history(history, outputs.path("exports"), log=exports.ExportLog(outputs))
+
+
+def merge_history_edits(spark: SparkSession, input_dir: str, output_dir: str, layout: Layout = STANDARD) -> DataFrame:
+    """Take hand edits of exported workbooks back into the stored history cell by cell, and report the conflicts.
+
+    The input folder holds the edited workbooks. The output folder is the one that they were exported to.
+    """
+    return edits.merge_workbooks(input_dir, Outputs(spark, output_dir), layout)
 
 
 def validate_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,9 +80,11 @@ def scan_named_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
     return scans.named_sheets(AccountFiles.read(spark, input_dir))
 
 
-def import_feed_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_feed_workbooks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Store all accounts' sound feed workbooks as one typed table, which keeps the untracked keywords too."""
-    return scans.import_feeds(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir))
+    return scans.import_feeds(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir), layout)
 
 
 def import_catalog_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,6 +92,8 @@ def import_catalog_workbooks(spark: SparkSession, input_dir: str, output_dir: st
     return scans.import_catalogs(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir))
 
 
-def import_history_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_history_workbooks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
     """Store all accounts' history workbooks as one typed table with one row per account and key."""
-    return scans.import_histories(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir))
+    return scans.import_histories(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir), layout)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide import scratch
+from termtide.layout import STANDARD, Layout
 from termtide.operators import catalog
 from termtide.operators.rows import keep_last
 from termtide.schema import KEY, KEYWORDS_SHEET
@@ -46,17 +47,17 @@ def import_catalogs(source: AccountFiles, outputs: Outputs) -> DataFrame:
     return outputs.store("account_catalogs", catalog.conform(sheets, rows), key, ["market"], source.accounts())
 
 
-def import_histories(source: AccountFiles, outputs: Outputs) -> DataFrame:
+def import_histories(source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD) -> DataFrame:
     """Store all readable histories by month with one row per key, in place of what was stored of these accounts."""
     decoded = _decode_and_report(source, outputs, HISTORY)
-    rows = Histories.of(decoded).rows.drop("extra_cells")
+    rows = Histories.of(decoded, layout).rows.drop("extra_cells")
     unique = keep_last(rows, ["account", *KEY], ["row_no"], copies=F.count("*"))
     return outputs.history(unique, "account_histories").replace_where(source.accounts(), unique).values("row_no")
 
 
-def import_feeds(source: AccountFiles, outputs: Outputs) -> DataFrame:
+def import_feeds(source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD) -> DataFrame:
     """Store the typed rows of all sound drops of the complete accounts. Those of archived drops stay."""
-    inputs = checked_accounts(source, outputs).inputs
+    inputs = checked_accounts(source, outputs, layout).inputs
     key = ["account", "drop_name", "market", "feed", "row_no"]
     rows = inputs.feed_rows.withColumnRenamed("drop_id", "drop_name")
     rows = rows.select(*key, "keywords", "search_volume", "period")

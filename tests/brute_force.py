@@ -51,6 +51,29 @@ def read_sheets(content: bytes) -> list[Sheet] | None:
     return sheets
 
 
+def sheet_values(content: bytes) -> list[list]:
+    """The rows of a workbook that the library wrote, header first, as texts, numbers, truths, dates and times."""
+    (sheet,) = read_sheets(content)
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    styles, data = (ElementTree.fromstring(archive.read(f"xl/{name}.xml")) for name in ("styles", "worksheets/sheet1"))
+    formats = [style.get("numFmtId") for style in styles.find("{*}cellXfs")]
+    items = {item.get("r"): item for item in data.iterfind(".//{*}c")}
+
+    def value(text: str, item):
+        if item.get("t"):
+            return text if item.get("t") == "s" else text == "TRUE"
+        if formats[int(item.get("s", 0))] == "0":
+            return float(text) if volume(text) is None else volume(text)
+        moment = datetime(1899, 12, 30) + timedelta(seconds=round(float(text) * 86_400))
+        return moment.date() if formats[int(item.get("s"))] == "14" else moment
+
+    rows = [sheet.header]
+    for row_no, cells in sheet.rows.items():
+        padded = enumerate(cells + [None] * (len(sheet.header) - len(cells)))
+        rows.append([text and value(text, items[f"{chr(ord('A') + place)}{row_no}"]) for place, text in padded])
+    return rows
+
+
 def _joined(element) -> str:
     return "".join(text.text or "" for text in element.iterfind(".//{*}t"))
 

@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
@@ -29,6 +29,12 @@ SECONDARY_HEADER = ["Database", "Keyword", "List", "Tags", "Volume"]
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+# Cell formats: general, a date of the user's own, a built-in date with time, a count of days, and elapsed hours.
+STYLES = (
+    '<numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/><numFmt numFmtId="166" formatCode="[h]:mm"/>'
+    '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
+    '<xf numFmtId="164"/><xf numFmtId="22"/><xf numFmtId="165"/><xf numFmtId="166"/></cellXfs>'
+)
 
 
 def primary_header(month: str = "Nov 2021") -> list[str]:
@@ -53,6 +59,12 @@ class Scenario:
         rows = [[keyword, *[None] * 12, _text(volume)] for keyword, volume in volumes]
         return self.file(drop, "primary", f"{market}.xlsx", primary_header(month), rows)
 
+    def two_months(self, drop: int, market: str, volumes: Iterable[tuple], months=("Oct 2021", "Nov 2021")):
+        """A primary file with each keyword's volumes for an earlier month and for its own."""
+        header = ["Keywords", *["Other"] * 11, *(f"Search Volume ({month})" for month in months)]
+        rows = [[keyword, *[None] * 11, *map(_text, both)] for keyword, *both in volumes]
+        return self.file(drop, "primary", f"{market}.xlsx", header, rows)
+
     def secondary(self, drop: int, market: str, volumes: Iterable[tuple] = ()):
         rows = [["db", keyword, None, None, _text(volume)] for keyword, volume in volumes]
         return self.file(drop, "secondary", f"{market}.xlsx", SECONDARY_HEADER, rows)
@@ -116,7 +128,7 @@ class Scenario:
 
 
 def workbook(sheets: Mapping[str, Sequence[Sequence]], date1904: bool = False) -> bytes:
-    """A workbook with inline strings, from rows of texts, numbers, times and ``None``."""
+    """A workbook with inline strings, from rows of texts, numbers, truths, bare times, dates and ``None``."""
     day_zero = datetime(1904, 1, 1) if date1904 else datetime(1899, 12, 30)
 
     def cell(value) -> str:
@@ -124,6 +136,10 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], date1904: bool = False) -
             return f'<c t="inlineStr"><is><t>{escape(value, {chr(13): "&#13;"})}</t></is></c>'
         if isinstance(value, datetime):
             value = (value - day_zero) / timedelta(days=1)
+        elif isinstance(value, date):
+            return f'<c s="1"><v>{(value - day_zero.date()).days}</v></c>'
+        elif isinstance(value, bool):
+            return f'<c t="b"><v>{value:d}</v></c>'
         return "<c/>" if value is None else f"<c><v>{value}</v></c>"
 
     data = {name: "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows) for name, rows in sheets.items()}
@@ -145,7 +161,8 @@ def package(sheet_data: Mapping[str, str], shared_strings: str = "", date1904: b
         "_rels/.rels": links([("b", "officeDocument", "book/main.xml")]),
         "book/main.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><workbookPr date1904="{date1904:d}"/>'
         f"<sheets>{tabs}</sheets></workbook>",
-        "book/_rels/main.xml.rels": links([*parts, ("s", "sharedStrings", "texts.xml")]),
+        "book/_rels/main.xml.rels": links([*parts, ("s", "sharedStrings", "texts.xml"), ("f", "styles", "looks.xml")]),
+        "book/looks.xml": f'<styleSheet xmlns="{MAIN}">{STYLES}</styleSheet>',
         "book/texts.xml": f'<sst xmlns="{MAIN}">{shared_strings}</sst>',
     }
     for number, data in zip(numbers, sheet_data.values()):

@@ -1,5 +1,6 @@
 """The monthly workbook loop: each run goes on from the history that the last one wrote."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from termtide.workbooks import histories, monthly, queries
 from termtide.workbooks.folders import AccountFiles
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.scenario import Scenario, current_edition, current_histories, workbook, write_files
+from tests.scenario import Scenario, current_edition, current_histories, snapshot, workbook, write_files
 
 
 def history_line(keyword: str, month: str, volume: int, *extra) -> list:
@@ -104,6 +105,63 @@ def test_extra_columns_survive_and_one_added_between_runs_does_too(spark, tmp_pa
     assert sheet.rows[6][15:] == ["yes", "007", "1.5", "N/A"]
 
 
+def current_values(out: str) -> list[list]:
+    return brute_force.sheet_values(current_histories(out)["acme/history.xlsx"])
+
+
+def write_edition(out: str, rows: list[list]) -> None:
+    write_files(current_edition(out, "acme"), {"history.xlsx": workbook({"Keywords": rows})})
+
+
+@pytest.mark.parametrize("job", [queries.roll_history_workbooks, queries.refresh_history_from_workbooks])
+def test_edits_of_the_edition_and_of_the_own_history_merge_cell_by_cell(spark, tmp_path, out, job):
+    own = [[*HISTORY_HEADERS, "Note"], *[history_line(keyword, "Oct", 1, "old") for keyword in "abc"]]
+    job(spark, month_of(tmp_path, 1, "Nov", own, ["gold"]), out)
+    header, a, b, c, gold = current_values(out)
+    a[14], b[15], c[14:] = 10, "by the desk", [30, "by the desk"]
+    write_edition(out, [[*header, "Owner"], *[[*row, f"owner of {row[8]}"] for row in (a, b, c, gold)]])
+
+    day = date(2021, 12, 24)
+    own = [
+        [*HISTORY_HEADERS, "Seen", "Note"],
+        history_line("a", "Oct", 1, day, None),
+        history_line("b", "Oct", 2, "42", "old"),
+        history_line("c", "Oct", 3, 42, "by the client"),
+        history_line("gold", "Nov", 9, True),
+        history_line("z", "Oct", 5),
+    ]
+    folder = month_of(tmp_path, 1, "Nov", own, ["gold"])
+    write_files(Path(folder), {"acme/history.xlsx": workbook({"Main": own}, date1904=True)})
+    job(spark, folder, out)
+    assert [[row[8], *row[14:]] for row in current_values(out)] == [
+        ["Keywords", "Search Volume", "Note", "Owner", "Seen"],
+        ["a", 10, None, "owner of a", day],
+        ["b", 2, "by the desk", "owner of b", "42"],
+        ["c", 3, "by the client", "owner of c", 42],
+        ["gold", 9, None, "owner of gold", True],
+        ["z", 5, None, None, None],
+    ]
+    conflicts = [("c", "search_volume", "1", "3", "30"), ("c", "Note", "old", "by the client", "by the desk")]
+    conflicts.append(("gold", "search_volume", None, "9", "1"))
+    report = spark.read.parquet(f"{out}/reports/account_edit_conflicts")
+    assert_rows(report, conflicts, "keywords", "column", "base", "edited", "stored")
+
+
+def test_a_drop_is_rolled_once_however_long_it_stays_in_the_folder(spark, tmp_path, out):
+    made = Scenario().track("SG", "gold", "plan").primary(1, "SG", [("gold", 1), ("plan", 1)])
+    folder = write_files(tmp_path / "in", made.account_files("acme"))
+    queries.roll_history_workbooks(spark, folder, out)
+    write_edition(out, current_values(out)[:-1])
+    before = snapshot(f"{out}/histories")
+    assert rows_of(queries.roll_history_workbooks(spark, folder, out), "drop_name", "added") == [("001", 0)]
+    assert snapshot(f"{out}/histories") == before
+
+    write_files(tmp_path / "in", made.primary(2, "SG", [("gold", 2)], "Dec 2021").account_files("acme"))
+    report = queries.roll_history_workbooks(spark, folder, out)
+    assert_rows(report, [("001", 1, 0), ("002", 3, 2)], "drop_name", "row_count", "added")
+    assert current_edition(out, "acme").name.startswith("000002")
+
+
 def test_rolling_agrees_with_brute_force(spark, input_dir):
     files = {row["path"]: row["content"] for row in pq.read_table(table_path(input_dir, "workbooks")).to_pylist()}
     expected = []

@@ -6,8 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from termtide.sinks.outputs import Outputs
 from termtide.streaming import queries
+from termtide.streaming.drops import waiting_drops
 from termtide.streaming.rows import counting_session
+from tests import brute_force
 from tests.compare import assert_rows
 from tests.scenario import Scenario, snapshot, write_files
 
@@ -167,3 +170,19 @@ def test_the_monitor_throttles_only_its_own_session(spark):
     session = counting_session(spark)
     assert [one.conf.get("spark.sql.shuffle.partitions") for one in (session, spark)] == ["4", "8"]
     assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
+def test_the_drops_of_an_incomplete_account_wait_and_load_once_it_is_mended(spark, tmp_path, out):
+    made = Scenario().track("SG", "gold", "plan").history("SG", "plan", "Nov", 2021, 9).primary(1, "SG", [("gold", 1)])
+    # The half-saved file is made up for the test.
+    files = made.account_files("acme") | made.account_files("beta") | {"acme/history.xlsx": b"half saved"}
+    folder = write_files(tmp_path / "in", files)
+    assert_rows(queries.stream_workbook_drops(spark, folder, out), [("beta", "gold")], "account", "keywords")
+    assert_rows(waiting_drops(Outputs(spark, out)), [("acme/drops/001", "acme")])
+
+    files |= made.primary(2, "SG", [("gold", 2)]).primary(3, "SG", [("gold", 3)], "Dec 2021").account_files("acme")
+    expected, stored = [row for account in brute_force.accounts(files) for row in account.additions()], []
+    for _ in range(2):
+        assert_rows(queries.stream_workbook_drops(spark, write_files(tmp_path / "in", files), out), expected)
+        stored.append(snapshot(f"{out}/account_additions", "*.parquet"))
+    assert stored[0] == stored[1] and waiting_drops(Outputs(spark, out)).isEmpty()

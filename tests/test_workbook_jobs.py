@@ -11,7 +11,7 @@ from termtide.operators.drops import FaultyDropError
 from termtide.plans.inputs import Inputs
 from termtide.schema import HISTORY_HEADERS, KEY
 from termtide.sources.tables import table_path
-from termtide.workbooks import jobs, queries
+from termtide.workbooks import exports, queries
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.scenario import Scenario, current_histories, snapshot, write_files
@@ -184,11 +184,11 @@ def test_export_lists_what_it_wrote(spark, input_dir, out):
 def test_large_groups_go_on_in_further_files_and_a_second_export_replaces_them(spark, messy_dir, out):
     history, expected = Inputs.read(spark, messy_dir).history, expected_exports(messy_dir, 4)
     assert any(file_no > 2 for _, _, _, file_no, *_ in expected)
-    assert_rows(jobs.export_history(history, out, capacity=4).drop("path"), expected)
+    assert_rows(exports.export_history(history, out, capacity=4).drop("path"), expected)
     assert len(snapshot(out)) == len(expected)
 
     write_files(Path(out), {"my notes.xlsx": b"kept"})
-    listing = jobs.export_history(history, out)
+    listing = exports.export_history(history, out)
     assert_rows(listing.drop("path"), expected_exports(messy_dir, 1_048_575))
     names = {Path(path).name for (path,) in rows_of(listing, "path")}
     assert {file.name for file in Path(out).glob("*.xlsx")} == names | {"my notes.xlsx"}
@@ -198,7 +198,7 @@ def test_large_groups_go_on_in_further_files_and_a_second_export_replaces_them(s
 def test_exported_cells_keep_their_kind(spark, tmp_path, out):
     made = Scenario().history("SG", "=1+1", "Nov", 2021, 7, date=datetime(2021, 11, 1, 15), bank="007", segment=None)
     queries.export_workbooks(spark, made.write(tmp_path / "in"), out)
-    ((sheet,),) = map(brute_force.read_sheets, snapshot(out).values())
+    ((sheet,),) = map(brute_force.read_sheets, snapshot(f"{out}/exports").values())
     serial = (date(2021, 11, 1) - date(1899, 12, 30)).days
     assert (sheet.name, sheet.header) == ("Keywords", [*HISTORY_HEADERS, "Note"])
     assert sheet.rows == {
@@ -208,6 +208,6 @@ def test_exported_cells_keep_their_kind(spark, tmp_path, out):
 
 def test_an_export_keeps_columns_added_by_hand(spark, tmp_path, out):
     history = Inputs.read(spark, Scenario().history("SG", "gold", "Nov", 2021, 7).write(tmp_path / "in")).history
-    jobs.export_history(history.selectExpr("*", "'desk 4' AS `Owner no.`"), out)
+    exports.export_history(history.selectExpr("*", "'desk 4' AS `Owner no.`"), out)
     ((sheet,),) = map(brute_force.read_sheets, snapshot(out).values())
     assert (sheet.header[-2:], sheet.rows[2][-2:]) == (["Note", "Owner no."], [None, "desk 4"])
