@@ -4,11 +4,13 @@ Members meet in tiles of bounded size. A tile tests a pair only while its two me
 back a spanning forest, so it returns fewer links than it got members.
 
 A group that fits one block is one tile. A larger one is first linked block by block, with a few of its members in
-every block, which joins a mass of near copies in linear time. Only members that are still outside the group's
-largest class then meet all the others. No pair that could connect two classes goes untested.
+every block, which joins a mass of near copies in linear time. Any pair that could still connect two classes has a
+member outside the group's largest class, and one with at most half the slack. Whichever of these two kinds is rarer
+then meets all the others. Where both are many, as among texts from one template, the group is divided by an exact
+filter and each part is linked anew. No pair that could connect two classes goes untested.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 from typing import Protocol
 
@@ -27,6 +29,8 @@ from termtide.operators.rows import keep_first
 # The members that visit every block of their group add this much to each.
 VISITOR_SHARE = 1 / 16
 LINKS_PER_BATCH = 10_000
+# Meeting this many blocks costs a member less than dividing its group would.
+FEW_BLOCKS = 4
 
 
 class Matcher(Protocol):
@@ -39,6 +43,21 @@ class Matcher(Protocol):
         """Whether a row on the shortlist does match."""
 
 
+class AllOf:
+    """Matches the pairs that each of several matchers does."""
+
+    def __init__(self, matchers: Sequence[Callable[[pa.RecordBatch], Matcher]], tile: pa.RecordBatch):
+        self._matchers = [matcher(tile) for matcher in matchers]
+
+    def shortlist(self, row: int, others: np.ndarray) -> np.ndarray:
+        for matcher in self._matchers:
+            others = matcher.shortlist(row, others)
+        return others
+
+    def matches(self, row: int, other: int) -> bool:
+        return all(matcher.matches(row, other) for matcher in self._matchers)
+
+
 def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The row with the smallest ``node`` of each ``digest``, and links from the other nodes to it."""
     distinct = scratch.as_table(keep_first(rows, ["digest"], ["node"], copies=F.count("*")), "distinct")
@@ -47,55 +66,95 @@ def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct.drop("copies"), links.select("node", "other")
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher]) -> DataFrame:
+def link_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Callable[[pa.RecordBatch], Matcher],
+    divide: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links of ``node`` and ``other`` that connect just what all matching pairs within the groups would.
 
-    ``members`` has the bigints ``group`` and ``node``, and ``load``, the share of a block that the node takes up.
-    ``payloads`` has ``node`` and the columns that the matcher reads.
+    ``members`` has the bigints ``group`` and ``node``, and ``load``, the share of a block that the node takes up. It
+    may have the ``label`` of a class that the node is in already, and its ``slack`` from ``prefix_groups``.
+    ``payloads`` has ``node`` and the columns that the matcher reads. ``divide`` puts members into finer groups.
     """
-    ship_package(members.sparkSession)
     members = _shared_groups(members)
-    blocks = F.col("blocks")
-    visits_all = F.pmod(F.xxhash64("node", F.lit("visitor")), F.ceil(blocks / VISITOR_SHARE)) == 0
-    tiles = F.when(visits_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    seats = members.select(
-        "node", F.col("node").alias("label"), F.transform(tiles, lambda block: _seat(block, block)).alias("seats")
-    )
-    links = _link_tiles(seats, payloads, matcher)
-    crowded = members.where(blocks > 1)
+    links = _link_tiles(_seat_blocks(members), payloads, matcher)
+    crowded = members.where(F.col("blocks") > 1)
     if crowded.isEmpty():
         return links
-    classes = components(links)
-    labelled = crowded.join(classes, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    return classes.toDF("node", "other").union(_link_tiles(_seat_strays(labelled), payloads, matcher))
+    classes = components(links.union(crowded.select("node", "label")))
+    unsettled = _unsettled(crowded.join(classes, "node", "left").withColumn("label", F.coalesce("root", "node")))
+    is_divided = (F.col("seekers") > FEW_BLOCKS) & (divide is not None)
+    links = _link_tiles(_seat_seekers(unsettled.where(~is_divided)), payloads, matcher).union(classes)
+    if unsettled.where(is_divided).isEmpty():
+        return links
+    finer = divide(unsettled.where(is_divided).select("group", "node", "label", "load"))
+    return links.union(link_groups(finer, payloads, matcher))
+
+
+def link_roughly(members: DataFrame, payloads: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher]) -> DataFrame:
+    """Like ``link_groups``, but a group of more than one block is connected whole, for a later test to sort out."""
+    members, is_crowded = _shared_groups(members), F.col("blocks") > 1
+    links = _link_tiles(_seat_blocks(members.where(~is_crowded)), payloads, matcher)
+    return links.union(members.where(is_crowded).select("node", "leader"))
 
 
 def _shared_groups(members: DataFrame) -> DataFrame:
-    """The members of groups of two or more, with the group's number of ``blocks``. Groups of the same nodes merge."""
-    members = members.select("group", "node", F.least("load", F.lit(1.0)).cast("decimal(9,8)").alias("load"))
+    """The members of groups of two or more, with the group's number of ``blocks``. Groups of the same nodes merge.
+
+    A group's ``leader`` has the least slack. If all others are edits of one text, it is that text.
+    """
+    defaults = {"label": F.col("node"), "slack": F.lit(0.0)}
+    members = members.withColumns({name: value for name, value in defaults.items() if name not in members.columns})
+    members = members.select("group", "node", *defaults, F.least("load", F.lit(1.0)).cast("decimal(9,8)").alias("load"))
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
         F.ceil(F.sum("load")).cast("long").alias("blocks"),
         F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("nodes"),
+        F.min_by("node", "slack").alias("leader"),
     )
     shared = salted_join(members, groups.where(F.col("size") > 1), ["group"], "node")
-    merged = shared.select(F.xxhash64("nodes", "size").alias("group"), "node", "load", "blocks").distinct()
-    return scratch.as_table(merged, "candidate-groups")
+    merged = shared.groupBy(F.xxhash64("nodes", "size").alias("group"), "node", "label", "load", "blocks")
+    return scratch.as_table(merged.agg(*[F.min(name).alias(name) for name in ("slack", "leader")]), "candidate-groups")
 
 
-def _seat_strays(members: DataFrame) -> DataFrame:
-    """Seats that bring each block of members outside their group's largest class together with every block."""
-    members = scratch.as_table(members.select("group", "node", "label", "load"), "crowded-groups")
-    classes = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
+def _seat_blocks(members: DataFrame) -> DataFrame:
+    """Seats that bring each block of a group together with itself and with the group's visitors."""
+    blocks = F.col("blocks")
+    is_drawn = F.pmod(F.xxhash64("node", F.lit("visitor")), F.ceil(blocks / VISITOR_SHARE)) == 0
+    visits_all = is_drawn | (F.col("node") == F.col("leader"))
+    tiles = F.when(visits_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    return members.select("node", "label", F.transform(tiles, lambda block: _seat(block, block)).alias("seats"))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of groups with open pairs: whether each ``seeks``, and the blocks of ``seekers`` and ``others``."""
+    members = scratch.as_table(members.select("group", "node", "label", "load", "slack"), "crowded-groups")
+    is_close = F.col("slack") <= 0.5
+    classes = members.groupBy("group", "label").agg(
+        F.sum("load").alias("load"), F.sum(F.when(is_close, F.col("load"))).alias("close")
+    )
     groups = classes.groupBy("group").agg(
         F.max(F.struct("load", "label"))["label"].alias("largest"),
-        F.ceil(F.max("load")).cast("long").alias("settled"),
-        F.ceil(F.sum("load") - F.max("load")).cast("long").alias("stray"),
+        F.sum("load").alias("all"),
+        (F.sum("load") - F.max("load")).alias("stray"),
+        F.sum("close").alias("close"),
     )
-    members = lookup_join(members, groups.where(F.col("stray") > 0), ["group"], "node")
-    is_stray, stray, settled = F.col("label") != F.col("largest"), F.col("stray"), F.col("settled")
-    own = F.when(is_stray, _block(stray)).otherwise(stray + _block(settled))
-    partners = F.sequence(F.lit(0), F.when(is_stray, stray + settled).otherwise(stray) - 1)
+    members = lookup_join(members, groups.where("stray > 0 AND close > 0"), ["group"], "node")
+    roles = {
+        "seeks": F.when(F.col("stray") <= F.col("close"), F.col("label") != F.col("largest")).otherwise(is_close),
+        "seekers": F.ceil(F.least("stray", "close")).cast("long"),
+        "others": F.ceil(F.col("all") - F.least("stray", "close")).cast("long"),
+    }
+    return members.withColumns(roles)
+
+
+def _seat_seekers(members: DataFrame) -> DataFrame:
+    """Seats that bring each block of seekers together with every block."""
+    seeks, seekers, others = F.col("seeks"), F.col("seekers"), F.col("others")
+    own = F.when(seeks, _block(seekers)).otherwise(seekers + _block(others))
+    partners = F.sequence(F.lit(0), F.when(seeks, seekers + others).otherwise(seekers) - 1)
     return members.select("node", "label", F.transform(partners, lambda partner: _seat(own, partner)).alias("seats"))
 
 
@@ -115,6 +174,7 @@ def _link_tiles(seats: DataFrame, payloads: DataFrame, matcher: Callable[[pa.Rec
         while some := list(islice(found, LINKS_PER_BATCH)):
             yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "other"])
 
+    ship_package(seats.sparkSession)
     seated = seats.join(payloads, "node").select("*", F.inline("seats")).drop("seats")
     tiles = spread(seated, "tile").sortWithinPartitions("tile", "side")
     return scratch.as_table(tiles.mapInArrow(link, "node bigint, other bigint"), "links")

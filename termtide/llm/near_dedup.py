@@ -3,11 +3,13 @@
 1. Every text is sketched, and identical texts go on as one.
 2. Sketches that share a band are compared, and plausible ones are connected into neighbourhoods. Texts that share
    just a passage part here, and no text has moved yet.
-3. The texts of each neighbourhood meet, and pairs are verified by their exact probability Jaccard similarity.
+3. The texts of each neighbourhood meet, and pairs are verified by their exact probability Jaccard similarity. In a
+   large one with many different texts, only those meet that share one of their rarest shingles.
 4. The classes are the connected components of the verified links.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,14 +20,13 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.executors import ship_package
-from termtide.llm.arrays import slices
+from termtide.llm.arrays import offsets_of, slices
 from termtide.llm.frames import boxed, text_of, unboxed
-from termtide.llm.linking import collapse_copies, link_groups
+from termtide.llm.linking import AllOf, Matcher, collapse_copies, link_groups, link_roughly
+from termtide.llm.prefix_filter import ROUNDING, prefix_groups, slack
 from termtide.llm.probminhash import REGISTER_BYTES, REGISTERS, probability_jaccard, sketches, weighted_shingles
 from termtide.operators.components import components
 
-ROUNDING = 1e-9
-
 
 @dataclass(frozen=True)
 class NearDedup:
@@ -38,8 +39,8 @@ class NearDedup:
     threshold: float = 0.8
     shingle_words: int = 5
     miss_rate: float = 1e-4
-    sketches_per_block: int = 2_048
-    texts_per_block: int = 512
+    sketches_per_block: int = 256
+    texts_per_block: int = 128
     bytes_per_block: int = 4 << 20
 
     @property
@@ -70,13 +71,20 @@ class SketchMatcher:
         return True
 
 
-class TextMatcher(SketchMatcher):
-    """Matches plausible pairs whose whole texts reach the threshold."""
+class TextMatcher:
+    """Matches whole texts that reach the threshold. What a text shares with no other in its tile may rule it out."""
 
     def __init__(self, settings: NearDedup, tile: pa.RecordBatch):
-        super().__init__(settings, tile)
         self._threshold = settings.threshold - ROUNDING
         self._shingles = weighted_shingles(tile["text"], settings.shingle_words)
+        hashes, weights = (np.concatenate(column) for column in zip(*self._shingles))
+        codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+        starts = offsets_of([len(text.hashes) for text in self._shingles])[:-1]
+        shared = np.add.reduceat(weights * (np.bincount(codes)[codes] > 1), starts)
+        self._slack = slack(np.add.reduceat(weights, starts), shared + ROUNDING, settings.threshold)
+
+    def shortlist(self, row: int, others: np.ndarray) -> np.ndarray:
+        return others[self._slack[row] + self._slack[others] <= 1]
 
     def matches(self, row: int, other: int) -> bool:
         return probability_jaccard(self._shingles[row], self._shingles[other], self._threshold) >= self._threshold
@@ -100,11 +108,37 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDedup = NearDedup()) ->
     return unboxed(rows.join(_duplicates(docs, settings), "doc_id", "left_anti"))
 
 
+def node_texts(docs: DataFrame) -> DataFrame:
+    """The documents that have an id, as ``node``, ``text`` and its ``digest``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), text_of().alias("text")).dropna()
+    return texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+
+def verified_links(
+    plausible: DataFrame,
+    distinct: DataFrame,
+    texts: DataFrame,
+    matcher: Callable[[pa.RecordBatch], Matcher],
+    settings: NearDedup,
+) -> DataFrame:
+    """Within what plausible links connect, links for the pairs that match and whose texts reach the threshold.
+
+    ``distinct`` has one ``node`` per ``digest`` of the ``node_texts``, and the columns that the matcher reads.
+    """
+    ends = F.explode(F.array("node", "root")).alias("node")
+    neighbours = components(plausible).select(ends, F.col("root").alias("group")).distinct()
+    neighbours = neighbours.join(distinct, "node").join(texts, ["node", "digest"])
+    neighbours = scratch.as_table(neighbours.dropDuplicates(["node", "digest"]).drop("digest"), "neighbours")
+    load = F.greatest(F.lit(1 / settings.texts_per_block), F.octet_length("text") / settings.bytes_per_block)
+    both = partial(AllOf, [partial(TextMatcher, settings), matcher])
+    divide = partial(_shingle_groups, neighbours, settings)
+    return link_groups(neighbours.withColumn("load", load), neighbours.drop("group"), both, divide)
+
+
 def _duplicates(docs: DataFrame, settings: NearDedup) -> DataFrame:
     """Every ``doc_id`` that isn't the smallest of its class, with that smallest as ``root``."""
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), text_of().alias("text")).dropna()
-    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    texts = node_texts(docs)
     sketched = texts.select("node", "digest", _sketch("text", settings.shingle_words).alias("sketch"))
     distinct, copies = collapse_copies(scratch.as_table(sketched, "sketches"))
 
@@ -113,16 +147,28 @@ def _duplicates(docs: DataFrame, settings: NearDedup) -> DataFrame:
     bands = F.array(*[F.xxhash64(F.lit(start), F.substring("sketch", start, band_bytes)) for start in starts])
     load = F.lit(1 / settings.sketches_per_block)
     buckets = distinct.select(F.explode(bands).alias("group"), "node", load.alias("load"))
-    plausible = components(link_groups(buckets, distinct.select("node", "sketch"), partial(SketchMatcher, settings)))
-
-    neighbours = plausible.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group"))
-    neighbours = neighbours.distinct().join(distinct, "node").join(texts, ["node", "digest"])
-    neighbours = scratch.as_table(neighbours.dropDuplicates(["node", "digest"]).drop("digest"), "neighbours")
-    load = F.greatest(F.lit(1 / settings.texts_per_block), F.octet_length("text") / settings.bytes_per_block)
-    links = link_groups(neighbours.withColumn("load", load), neighbours.drop("group"), partial(TextMatcher, settings))
+    sketch_matcher = partial(SketchMatcher, settings)
+    plausible = link_roughly(buckets, distinct.select("node", "sketch"), sketch_matcher)
+    links = verified_links(plausible, distinct, texts, sketch_matcher, settings)
     return components(links.union(copies)).withColumnRenamed("node", "doc_id")
 
 
+def _shingle_groups(texts: DataFrame, settings: NearDedup, members: DataFrame) -> DataFrame:
+    """The ``prefix_groups`` of the members' shingles."""
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[some] for batch in batches for some in slices(batch["text"])):
+            hashes, weights = zip(*weighted_shingles(rows["text"], settings.shingle_words))
+            rows = rows.drop_columns("text").append_column("total", pa.array(map(np.sum, weights)))
+            rows = rows.take(np.repeat(np.arange(len(rows)), list(map(len, hashes))))
+            rows = rows.append_column("element", pa.array(np.concatenate(hashes).view(np.int64)))
+            yield rows.append_column("weight", pa.array(np.concatenate(weights)))
+
+    schema = f"{members.schema.toDDL()}, total double, element bigint, weight double"
+    listed = members.join(texts.select("node", "text"), "node").select(*members.columns, "text")
+    return prefix_groups(listed.mapInArrow(postings, schema), settings.threshold)
+
+
 def _sketch(text: str, shingle_words: int) -> Column:
     @F.arrow_udf("binary")
     def sketch(texts: pa.Array) -> pa.Array:

@@ -1,9 +1,13 @@
 """Made-up documents for the tests."""
 
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide.llm import linking
+
 ODD_TEXTS = [None, "", " \n\t", "x", "12345 !!!", "ünï cödé ΟΔΟΣ 漢字かな 😀", "a\x00b", "word " * 30_000]
 
 
@@ -39,3 +43,17 @@ def classes_of(ids, links) -> dict[int, int]:
         low, high = sorted(roots[end] for end in ends)
         roots = {doc_id: low if root == high else root for doc_id, root in roots.items()}
     return roots
+
+
+@contextmanager
+def rows_dealt(monkeypatch) -> Iterator[list[int]]:
+    """Collects how many rows each step of linking deals out to its tiles."""
+    counts, link_tiles = [], linking._link_tiles
+
+    def counting(seats: DataFrame, *others) -> DataFrame:
+        counts.append(seats.selectExpr("explode(seats)").count())
+        return link_tiles(seats, *others)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(linking, "_link_tiles", counting)
+        yield counts

@@ -13,7 +13,7 @@ from termtide.llm.near_dedup import NearDedup, drop_near_duplicates, near_duplic
 from termtide.llm.probminhash import Shingles, probability_jaccard, sketches, weighted_shingles
 from termtide.llm.queries import near_duplicates
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, classes_of, documents, edited, words
+from tests.llm.corpus import ODD_TEXTS, classes_of, documents, edited, rows_dealt, words
 
 
 def weights_of(text: str | None, width: int = 5) -> dict:
@@ -82,6 +82,20 @@ def test_classes_match_brute_force_whatever_the_block_size(spark, settings):
     assert_rows(near_duplicate_classes(documents(spark, rows), settings), brute_force(rows))
 
 
+@pytest.mark.parametrize("with_original", [False, True])
+def test_texts_from_one_template_are_dealt_out_only_a_few_times_each(spark, monkeypatch, with_original):
+    template, count = words("template", 154), 2000
+    texts = [template + words(number, 30) for number in range(count)]
+    texts += [texts[7][:-1], template if with_original else template[:100]]
+    with rows_dealt(monkeypatch) as dealt:
+        docs = documents(spark, enumerate(map(" ".join, texts)))
+        classes = near_duplicate_classes(docs, NearDedup(sketches_per_block=32, texts_per_block=32))
+    # Two filled-in templates have a similarity of 150 / 210, and each has one of 150 / 180 with the bare template.
+    roots = [0] * len(texts) if with_original else [*range(count), 7, count + 1]
+    assert_rows(classes, enumerate(roots), "doc_id", "class_id")
+    assert sum(dealt) < 4 * count, dealt
+
+
 def test_the_threshold_itself_counts(spark):
     base = words("edge", 104)
     rows = [(1, " ".join(base)), (2, " ".join(base[:84])), (3, " ".join(base[21:]))]
