@@ -2,11 +2,17 @@
 
 Each pass counts the exact bytes between candidate boundaries, the probes, and the next one probes more finely where
 a shard boundary is still too far off. Those passes read three numbers per row. The rows themselves move once.
+
+No boundary ever lies inside a key. If heavy keys stand in the way of equal shards, they are placed whole, and the
+histogram fills the room that they leave.
 """
 
+import heapq
+import math
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,41 +45,32 @@ class KeyRange(NamedTuple):
 
 
 def histogram_sort(
-    rows: DataFrame,
-    key: Column,
-    tie: Column,
-    size: Column,
-    shards: int,
-    tolerance: float = 0.005,
-    whole_keys: float = 0.1,
+    rows: DataFrame, key: Column, tie: Column, size: Column, shards: int, tolerance: float = 0.005
 ) -> DataFrame:
-    """Add ``shard`` and ``slot``, both gapless from 0 in the order of the bigint columns ``key`` and ``tie``.
+    """Add ``shard`` and ``slot``, gapless from 0 in the order of the bigint columns ``key`` and ``tie``.
 
-    Each boundary lies within ``tolerance`` of a shard's bytes from its ideal place, or as near as these rules allow:
-    the rows of a key stay together unless they outweigh ``whole_keys`` of a shard, and rows that agree in key and tie,
-    such as repeated rows, always do and get consecutive slots. A row larger than a shard can leave shards empty.
-    Null keys and ties sort first, and a size that is null or below 1 counts as 1. Existing columns named ``shard``
-    or ``slot`` are replaced, and an empty table stays empty.
+    The rows of a key always share a shard, and each boundary lies within ``tolerance`` of a shard's bytes from its
+    ideal place. Where key order doesn't allow both, the keys that weigh more than twice the tolerance leave it: the
+    heaviest first, each goes to the emptiest shard. A key that outweighs a shard so has one to itself, while the other
+    shards share the rest equally. With fewer keys than shards some stay empty.
 
-    A shard consists of many key ranges that are numbered apart, so no task has to hold a whole one.
+    Rows that agree in key and tie, such as repeated rows, get consecutive slots. Null keys and ties sort first, and a
+    size that is null or below 1 counts as 1. Existing columns named ``shard`` or ``slot`` are replaced, and an empty
+    table stays empty. A shard consists of many ranges that are numbered apart, so no task has to hold a whole key.
     """
-    if shards < 1:
-        raise ValueError("There must be at least one shard.")
+    if shards < 1 or tolerance <= 0:
+        raise ValueError("There must be at least one shard, and some tolerance.")
     keyed = boxed(
         rows,
         key=F.coalesce(key.cast("long"), F.lit(MIN_LONG)),
         tie=F.coalesce(tie.cast("long"), F.lit(MIN_LONG)),
         size=F.greatest(size.cast("long"), F.lit(1)),
     )
-    ranges = _refine(scratch.as_table(keyed.drop("row"), "sort-keys"), shards, tolerance, whole_keys)
-    shard_size = sum(part.size for part in ranges) / shards
-    shard_of, first_slots, filled = [], [], Counter()
-    for before, after, parts in _runs(ranges, whole_keys * shard_size):
-        shard = min(int((before + after) / 2 / shard_size), shards - 1)
-        for part in parts:
-            shard_of.append(shard)
-            first_slots.append(filled[shard])
-            filled[shard] += part.rows
+    ranges, shard_of = _plan(scratch.as_table(keyed.drop("row"), "sort-keys"), shards, tolerance)
+    first_slots, filled = [], Counter()
+    for part, shard in zip(ranges, shard_of):
+        first_slots.append(filled[shard])
+        filled[shard] += part.rows
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie")) - 1
     placed = with_range(keyed, ["key", "tie"], [part.start for part in ranges]).withColumn("place", place)
     placed = placed.withColumns(
@@ -85,28 +82,73 @@ def histogram_sort(
     return unboxed(placed, "shard", "slot")
 
 
-def _refine(weights: DataFrame, shards: int, tolerance: float, whole_keys: float) -> list[KeyRange]:
-    """Probe until every shard boundary is met and no range is too much for a task."""
+def _plan(weights: DataFrame, shards: int, tolerance: float) -> tuple[list[KeyRange], list[int]]:
+    """The key ranges in their order, and the shard of each."""
+    ranges, ends, slack = _refine(weights, {(MIN_LONG, MIN_LONG)}, {}, [0] * shards, tolerance)
+    homes = {}
+    if in_the_way := [after - before for before, after, _ in _runs(ranges) if _spans(ends, before, after, slack)]:
+        least = 2 * tolerance * _level([*in_the_way, *[0] * (shards - len(in_the_way))], ends[-1])
+        # There are at most 1 + 1 / (2 * tolerance) such keys per shard.
+        heavy = weights.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > least).collect()
+        homes, loads = _place_whole(dict(heavy), shards)
+        around = {(key + step, MIN_LONG) for key in homes for step in (0, 1) if key + step < -MIN_LONG}
+        ranges, ends, _ = _refine(weights, around | {part.start for part in ranges}, homes, loads, tolerance)
+    shard_of = {part: homes[part.low_key] for part in ranges if part.low_key in homes}
+    for before, after, parts in _runs([part for part in ranges if part.low_key not in homes]):
+        shard_of |= dict.fromkeys(parts, bisect_right(ends, (before + after) / 2))
+    return ranges, [shard_of[part] for part in ranges]
+
+
+def _refine(
+    weights: DataFrame, probes: set[tuple[int, int]], homes: dict[int, int], loads: list[int], tolerance: float
+) -> tuple[list[KeyRange], list[float], float]:
+    """Probe until every boundary is met or lies in a single key, and no range is too much for a task.
+
+    The keys with ``homes`` have put their ``loads`` on the shards. Gives the ranges, the bytes of the other keys at
+    which each shard should end, and by how many bytes it may miss that.
+    """
     most_ranges = RANGES_PER_TASK * task_count(weights.sparkSession)
-    probes = {(MIN_LONG, MIN_LONG)}
     while True:
         ranges = _histogram(weights, sorted(probes))
-        total = sum(part.size for part in ranges)
-        shard_size, finer = total / shards, set()
-        slack = tolerance * shard_size
+        total, finer = sum(part.size for part in ranges), set()
+        level = _level(loads, total)
+        ends, slack = list(accumulate(max(level - load, 0) for load in loads)), tolerance * level
         for part in ranges:
             if part.size * most_ranges > total:
                 finer |= part.probes(2 * part.size * most_ranges // total)
-        for before, after, parts in _runs(ranges, whole_keys * shard_size):
-            next_boundary = ((before + slack) // shard_size + 1) * shard_size
-            divisible = parts[0].low_key < parts[0].high_key or len(parts) == 1
-            if divisible and next_boundary < after - slack:
-                finer |= parts[0].probes(PROBES_PER_BOUNDARY)
+        for before, after, (first, *_) in _runs(part for part in ranges if part.low_key not in homes):
+            if first.low_key < first.high_key and _spans(ends, before, after, slack):
+                finer |= first.probes(PROBES_PER_BOUNDARY)
         if not finer:
-            return ranges
+            return ranges, ends, slack
         probes = finer | {part.start for part in ranges}
 
 
+def _spans(ends: list[float], before: int, after: int, slack: float) -> bool:
+    """Whether a boundary between two shards lies so deep within these bytes that neither edge will do for it."""
+    following = bisect_right(ends, before + slack)
+    return following < len(ends) - 1 and ends[following] < after - slack
+
+
+def _place_whole(sizes: dict[int, int], shards: int) -> tuple[dict[int, int], list[int]]:
+    """The shard of each key, and the bytes that each shard then holds. Shards are numbered by their least key."""
+    bins = [(0, [])] * shards
+    for key in sorted(sizes, key=lambda key: (-sizes[key], key)):
+        load, keys = bins[0]
+        heapq.heapreplace(bins, (load + sizes[key], [*keys, key]))
+    bins.sort(key=lambda filled: min(filled[1], default=math.inf))
+    return {key: shard for shard, (_, keys) in enumerate(bins) for key in keys}, [load for load, _ in bins]
+
+
+def _level(loads: list[int], total: float) -> float:
+    """The bytes to which the total fills every shard that its load hasn't already put above that."""
+    fullest_first, sharing = sorted(loads, reverse=True), len(loads)
+    for load in fullest_first[:-1]:
+        if load > total / sharing:
+            total, sharing = total - load, sharing - 1
+    return total / sharing
+
+
 def _histogram(weights: DataFrame, probes: list[tuple[int, int]]) -> list[KeyRange]:
     """The ranges that hold rows, in order. The probes bound how many there are."""
     extremes = [pick(name) for name in ("key", "tie") for pick in (F.min, F.max)]
@@ -114,16 +156,14 @@ def _histogram(weights: DataFrame, probes: list[tuple[int, int]]) -> list[KeyRan
     return [KeyRange(probes[position], *counts) for position, *counts in sorted(counted.collect())]
 
 
-def _runs(ranges: list[KeyRange], whole_size: float) -> Iterator[tuple[int, int, list[KeyRange]]]:
-    """The bytes before and after each run of ranges that must share a shard: a light key's, or a single one."""
+def _runs(ranges: Iterable[KeyRange]) -> Iterator[tuple[int, int, list[KeyRange]]]:
+    """The bytes before and after each run of ranges that must share a shard: those of one key, or a single one."""
     before = 0
     for _, same_key in groupby(ranges, lambda part: (part.low_key, part.high_key)):
         parts = list(same_key)
-        light = sum(part.size for part in parts) <= whole_size
-        for run in [parts] if light else [[part] for part in parts]:
-            after = before + sum(part.size for part in run)
-            yield before, after, run
-            before = after
+        after = before + sum(part.size for part in parts)
+        yield before, after, parts
+        before = after
 
 
 def _spaced(low: int, high: int, count: int) -> set[int]:

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from termtide.llm.frames import with_range
 from termtide.llm.queries import balanced_shards
 from termtide.llm.sharding import histogram_sort
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import assert_native
+from tests.llm.corpus import ODD_TEXTS, assert_native, documents
 
 
 def sharded(spark, rows, shards, **options):
@@ -20,6 +21,7 @@ def sharded(spark, rows, shards, **options):
     assert Counter(tuple(row)[:3] for row in placed) == Counter(rows)
     counts = Counter(row.shard for row in placed)
     assert [row.slot for row in placed] == [slot for count in counts.values() for slot in range(count)]
+    assert len({(row.key, row.shard) for row in placed}) == len({row.key for row in placed})
     return placed
 
 
@@ -30,18 +32,46 @@ def bytes_per_shard(placed):
     return list(sizes.values())
 
 
-@pytest.mark.parametrize("spread", ["even", "clustered", "one hot key"])
-def test_shards_are_sorted_and_within_tolerance(spark, spread):
+@pytest.mark.parametrize("spread", ["even", "clustered"])
+def test_shards_are_sorted_and_end_where_a_plain_prefix_sum_says(spark, spread):
     chance = random.Random(1)
     key = {
-        "even": lambda: chance.randrange(-(2**63), 2**63),
-        "clustered": lambda: int(chance.lognormvariate(10, 6)) % 2**63,
-        "one hot key": lambda: 7 if chance.random() < 0.4 else chance.randrange(10**6),
+        "even": lambda tie: chance.randrange(-(2**63), 2**63),
+        "clustered": lambda tie: int(chance.lognormvariate(10, 6)) % 2**49 * 8000 + tie,
     }[spread]
-    rows = [(key(), tie, chance.randint(1, 100)) for tie in range(8000)]
-    placed = sharded(spark, rows, 7, tolerance=0.002, whole_keys=0)
+    rows = [(key(tie), tie, chance.randint(1, 100)) for tie in range(8000)]
+    placed = sharded(spark, rows, 7, tolerance=0.002)
     assert [tuple(row)[:3] for row in placed] == sorted(rows)
-    assert bytes_per_shard(placed) == pytest.approx([sum(row[2] for row in rows) / 7] * 7, rel=0.004)
+    running = list(accumulate(size for _, _, size in sorted(rows)))
+    ends = {row.shard: total for row, total in zip(placed, running)}
+    share = running[-1] / 7
+    assert ends == pytest.approx({shard: (shard + 1) * share for shard in range(7)}, abs=0.002 * share)
+
+
+def test_heavy_groups_stay_whole_in_shards_of_equal_bytes(spark):
+    chance = random.Random(2)
+    groups = [(key, tie, 10) for key in range(5_000, 5_012) for tie in range(175)]
+    rows = [*groups, *[(chance.randrange(10**9), tie, 10) for tie in range(8000 - len(groups))]]
+    placed = sharded(spark, rows, 16)
+    assert bytes_per_shard(placed) == pytest.approx([5000] * 16, rel=0.01)
+    light = [row.key for row in placed if not 5_000 <= row.key < 5_012]
+    assert light == sorted(light)
+
+
+def test_a_group_that_outweighs_a_shard_gets_one_to_itself(spark):
+    rows = [(2**63 - 1 if tie % 5 < 2 else tie, tie, 1) for tie in range(10_000)]
+    placed = sharded(spark, rows, 7)
+    assert sorted(bytes_per_shard(placed)) == pytest.approx([1000] * 6 + [4000], abs=10)
+    assert [row.tie for row in placed if row.key == 2**63 - 1] == [tie for tie in range(10_000) if tie % 5 < 2]
+
+
+def test_the_job_on_odd_texts(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), (None, None), (3, "x")]
+    documents(spark, rows).withColumn("size", F.lit("mine")).write.parquet(str(tmp_path / "documents.parquet"))
+    result = balanced_shards(spark, str(tmp_path))
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    assert_rows(result, [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts], *result.columns[:3])
+    assert len(set(rows_of(result.where("size = 1"), "shard"))) == 1
 
 
 def test_light_keys_stay_whole_although_tasks_split_them(spark):
