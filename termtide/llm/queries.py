@@ -15,7 +15,7 @@ from termtide.llm.packing import pack_documents
 from termtide.llm.resampling import draw_documents, fit_importance
 from termtide.llm.secret_scan import RANDOM, RULES, find_secrets
 from termtide.llm.sharding import histogram_sort
-from termtide.llm.spotsigs import similar_classes, with_signatures
+from termtide.llm.spotsigs import prose_classes
 from termtide.llm.tokens import tokenizer_file
 from termtide.llm.vector_codes import fit_codebooks
 from termtide.operators.joins import lookup_join
@@ -31,8 +31,8 @@ def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def similar_prose(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's class of documents with nearly the same SpotSigs fingerprint, whatever surrounds their prose."""
-    return similar_classes(with_signatures(read_whole_table(spark, input_dir, "documents")))
+    """Each document's class of documents with nearly the same SpotSigs fingerprint, though their menus may differ."""
+    return prose_classes(read_whole_table(spark, input_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -51,7 +51,10 @@ def domain_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's place in shards of equal bytes, in a random order that keeps equal texts together."""
+    """Each document's place in shards of equal bytes, in a random order that keeps equal texts together.
+
+    Copies of one text that outweigh a shard get one to themselves. A null text is empty.
+    """
     docs = read_whole_table(spark, input_dir, "documents").select("doc_id", text_of().alias("text"))
     size = F.octet_length("text").cast("long") + 1
     return histogram_sort(docs, F.xxhash64("text"), F.xxhash64("doc_id"), size, recipe.SHARDS).select(

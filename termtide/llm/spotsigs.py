@@ -1,11 +1,12 @@
 """Document fingerprints by SpotSigs (Theobald, Siddharth and Paepcke, 2008).
 
-Articles and auxiliary verbs abound in prose and are rare in menus and adverts. A signature is such an anchor with a
+Articles and other common words abound in prose and are rare in menus and adverts. A signature is such an anchor with a
 short chain of the content words after it, so a text's set of signatures describes its prose and little else. Two sets
 can be alike only if their sizes are, which partitions a corpus and prunes most comparisons.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -13,35 +14,37 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.executors import ship_package
 from termtide.llm.arrays import chain_hashes, hash_bytes, offsets_of, slices
-from termtide.llm.frames import text_of
+from termtide.llm.frames import boxed, text_of, unboxed
 from termtide.llm.linking import collapse_copies, link_groups
+from termtide.llm.near_dedup import NearDedup, node_texts, verified_links
+from termtide.llm.prefix_filter import ROUNDING, prefix_groups
 from termtide.operators.components import components
-from termtide.operators.joins import salted_join
 
-# Articles and auxiliary verbs of English, German, French and Spanish, one language per line.
+# Articles and auxiliary verbs, then prepositions and conjunctions, of English, German, French and Spanish.
 ANCHORS = """
     a an the am is are was were be been has have had do does did can will
+    of to in on at by for from with as and or but that
     der die das den dem des ein eine ist sind war hat haben wird
+    von zu im auf mit für als und oder
     le la les un une est sont était ont
+    de du au en dans sur par pour avec et ou que
     el los las una es son fue ha han
+    del al por para con y o
 """
-# The commonest other function words of the same languages, which chains pass over.
+# Their commonest pronouns and negations, which chains pass over.
 FUNCTION_WORDS = """
-    and or but not of to in on at by for from with as that this it he she they we you i
-    und oder nicht von zu im auf mit für als sich er sie
-    et ou pas de du au en dans sur par pour avec que qui il elle
-    y o no del al por para con se su lo
+    not this it he she they we you i
+    nicht sich er sie
+    pas qui il elle
+    no se su lo
 """
 OUTER_PUNCTUATION = r"^[^\pL\pM\pN]+|[^\pL\pM\pN]+$"
-ROUNDING = 1e-9
-# Prose has an anchor about every ten words. Where they are much rarer, their chains miss nearly all of the text.
-MAX_WORDS_PER_ANCHOR = 30
 
 
 @dataclass(frozen=True)
@@ -63,11 +66,7 @@ class SpotSigs:
         is_anchor, is_word = _among(bare, self.anchors)[codes], ~_among(bare, {""})[codes]
         content = np.flatnonzero(~_among(bare, {"", *self.anchors, *self.skipped})[codes])
 
-        # An anchor repeated in a row gives one signature, so it counts once.
-        counted = is_anchor & _run_starts(hashes, offsets)
-        anchors, lengths = (np.diff(np.flatnonzero(kind).searchsorted(offsets)) for kind in (counted, is_word))
-        sparse = np.repeat(lengths > MAX_WORDS_PER_ANCHOR * anchors, np.diff(offsets))
-        spots = np.flatnonzero(is_anchor | (sparse & is_word))
+        spots = np.flatnonzero(is_anchor)
         spot_offsets = spots.searchsorted(offsets)
         passed = content.searchsorted(spots, side="right")
         text_ends = np.repeat(content.searchsorted(offsets[1:]), np.diff(spot_offsets))
@@ -76,6 +75,10 @@ class SpotSigs:
         links = [content_hashes[np.where(place < text_ends, place, -1)] for place in places]
         chains = chain_hashes([hashes[spots], *links]).view(np.int64)
         sets = [np.unique(chains[start:end]) for start, end in pairwise(spot_offsets)]
+        for text in np.flatnonzero(np.diff(spot_offsets) == 0).tolist():
+            own = slice(offsets[text], offsets[text + 1])
+            whole = hashes[own][is_word[own]].tobytes()
+            sets[text] = hash_bytes([whole] if whole else []).view(np.int64)
         return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))).astype(np.int32), np.concatenate(sets))
 
 
@@ -84,9 +87,9 @@ def with_signatures(
 ) -> DataFrame:
     """Add the signature set of a whole text column as a sorted bigint array, replacing any column of that name.
 
-    Case and the punctuation around words make no difference, and a chain is cut short where its text ends. In a text
-    with less than one anchor per ``MAX_WORDS_PER_ANCHOR`` words every word serves as one, so only a text that is null
-    or has no word gets the empty set. Every row comes back, and equal texts get equal sets.
+    Case and the punctuation around words make no difference, and a chain is cut short where its text ends. A text
+    without any anchor has one signature of all its words, so only a text that is null or has no word gets the empty
+    set. Every row comes back, and equal texts get equal sets.
     """
     ship_package(docs.sparkSession)
 
@@ -121,7 +124,23 @@ def jaccard(one: Column | str, other: Column | str, threshold: float = 0.0) -> C
     return F.when(neighbours & (F.least(*sizes) >= (threshold - ROUNDING) * F.greatest(*sizes)), likeness)
 
 
-def similar_classes(docs: DataFrame, threshold: float = 0.8, signatures_per_block: int = 200_000) -> DataFrame:
+def compare_texts(docs: DataFrame, others: Sequence[str], threshold: float = 0.2) -> DataFrame:
+    """Add the ``fingerprint`` of ``text``, and per other text column ``NAME_fingerprint`` and ``near_NAME``.
+
+    The likeness is the pruned Jaccard index: exact, or 0 where the sizes alone keep it below the threshold. Null texts
+    are empty. Every row comes back without a shuffle, and the added columns replace any of their names.
+    """
+    rows = boxed(docs, **{f"of_{name}": text_of(name) for name in ("text", *others)})
+    added = {"fingerprint": fingerprint("of_text")}
+    for name in ("text", *others):
+        rows = with_signatures(rows, f"of_{name}", f"of_{name}")
+    for name in others:
+        added[f"{name}_fingerprint"] = fingerprint(f"of_{name}")
+        added[f"near_{name}"] = F.coalesce(jaccard("of_text", f"of_{name}", threshold), F.lit(0.0))
+    return unboxed(rows.withColumns(added), *added)
+
+
+def similar_classes(docs: DataFrame, threshold: float = 0.8, signatures_per_block: int = 100_000) -> DataFrame:
     """Per row of ``doc_id`` and ``signatures``: ``doc_id`` and ``class_id``, the smallest id that likeness leads to.
 
     The result is exact. Sets meet only if they lie in neighbouring length partitions and share one of their rarest
@@ -130,26 +149,43 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, signatures_per_bloc
     """
     signatures = F.coalesce("signatures", F.array().cast("array<bigint>"))
     rows = docs.select(F.col("doc_id").cast("long").alias("node"), signatures.alias("signatures"))
-    rows = scratch.as_table(rows.withColumn("digest", F.sha2(fingerprint("signatures"), 256)), "signatures")
-    distinct, copies = collapse_copies(rows.dropna())
+    return _classes(docs, _links(scratch.as_table(rows.dropna(), "signatures"), threshold, signatures_per_block))
+
+
+def prose_classes(
+    docs: DataFrame, threshold: float = 0.8, min_overlap: float = 0.25, signatures_per_block: int = 100_000
+) -> DataFrame:
+    """``similar_classes`` of the rows' ``text``, with every link verified on the whole texts.
 
-    postings = distinct.select(
+    Two lists whose only sentence is the same licence line have the same signatures. So a pair is linked only if its
+    texts also overlap by ``min_overlap``, as near duplicates measure it. Odd rows fare as in ``similar_classes``.
+    """
+    texts = node_texts(docs)
+    distinct, copies = collapse_copies(scratch.as_table(with_signatures(texts).drop("text"), "signatures"))
+    alike = _links(distinct.drop("digest"), threshold, signatures_per_block)
+    links = verified_links(alike, distinct, texts, partial(SignatureMatcher, threshold), NearDedup(min_overlap))
+    return _classes(docs, links.union(copies))
+
+
+def _links(sets: DataFrame, threshold: float, signatures_per_block: int) -> DataFrame:
+    """Links that connect the ``node`` of all ``signatures`` that are alike."""
+    # An empty set gets a stand-in, by which it meets the other empty ones.
+    elements = F.when(F.size("signatures") > 0, F.col("signatures")).otherwise(F.array(F.lit(0).cast("long")))
+    postings = sets.select(
         "node",
-        F.size("signatures").alias("size"),
+        F.size(elements).alias("total"),
         length_partition("signatures", threshold).alias("partition"),
-        F.explode("signatures").alias("signature"),
+        F.explode(elements).alias("element"),
     )
-    shared = postings.groupBy("signature").count().where(F.col("count") > 1)
-    # A match shares at least threshold * size signatures, so it shares one beyond the commonest of that many less one.
-    commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "signature"))
-    rarest = salted_join(postings, shared, ["signature"], "node").withColumn("place", commonness)
-    rarest = rarest.where(F.col("place") >= (threshold - ROUNDING) * F.col("size"))
-    groups = F.array(*[F.xxhash64("signature", F.col("partition") + step) for step in (0, 1)])
-    load = F.greatest("size", F.lit(400)) / signatures_per_block
-    members = rarest.select(F.explode(groups).alias("group"), "node", load.alias("load"))
-
-    links = link_groups(members, distinct.select("node", "signatures"), partial(SignatureMatcher, threshold))
-    classed = rows.select("node").join(components(links.union(copies)), "node", "left")
+    load = F.greatest("total", F.lit(400)) / signatures_per_block
+    postings = postings.withColumns({"group": F.lit(0), "label": F.col("node"), "weight": F.lit(1), "load": load})
+    groups = F.array(*[F.xxhash64("group", F.col("partition") + step) for step in (0, 1)])
+    members = prefix_groups(postings, threshold).withColumn("group", F.explode(groups))
+    return link_groups(members, sets, partial(SignatureMatcher, threshold))
+
+
+def _classes(docs: DataFrame, links: DataFrame) -> DataFrame:
+    classed = docs.select(F.col("doc_id").cast("long").alias("node")).join(components(links), "node", "left")
     return classed.select(F.col("node").alias("doc_id"), F.coalesce("root", "node").alias("class_id"))
 
 
@@ -174,12 +210,5 @@ def _bare_words(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), OUTER_PUNCTUATION, "")
 
 
-def _run_starts(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which words open their text or differ from the word before."""
-    starts = np.append(hashes != np.roll(hashes, 1), True)
-    starts[offsets] = True
-    return starts[:-1]
-
-
 def _among(words: pa.Array, chosen: set[str] | frozenset[str]) -> np.ndarray:
     return pc.is_in(words, pa.array(chosen, words.type)).to_numpy(zero_copy_only=False)
