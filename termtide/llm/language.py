@@ -4,9 +4,9 @@ A word's script narrows the languages that it can belong to, and its letter trig
 The Viterbi path through these scores, with a penalty for each switch, divides a text into spans of one language.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from termtide.executors import ship_package
-from termtide.llm.arrays import slices
+from termtide.llm.arrays import SLICE_BYTES, slices
 from termtide.llm.frames import boxed, text_of, unboxed
 from termtide.llm.samples import label_counts, sample_per_label
 from termtide.llm.scripts import SCRIPTS, Words, find_words
@@ -36,21 +36,36 @@ HASH_FACTOR = np.uint32(0x9E3779B1)
 MIN_SCRIPT_SHARE = 0.02
 BACKGROUND_SHARE = 0.05
 RULED_OUT = -1e4
+# Every word has a score per language. Beyond this many, fewer texts are scored at a time.
+LANGUAGES_PER_SLICE = 16
 
 SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "lang": pa.string()})
 VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(SPAN)})
 
 
+class Weights(NamedTuple):
+    """A bit per feature for whether a language has shown it, and the weights of those that it has."""
+
+    seen: np.ndarray
+    values: np.ndarray
+
+    def dense(self) -> np.ndarray:
+        weights = np.zeros(SCRIPT_WORDS.stop, np.float32)
+        weights[np.flatnonzero(np.unpackbits(self.seen).view(bool))] = self.values
+        return weights
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language: its log prior, the log probability of each feature, and the scripts that it is written in.
+    """Per language: its log prior, its features' weights, and the scripts that it is written in.
 
-    It takes one megabyte per language, however much text it was trained on.
+    A weight is the log of how much likelier a feature is than in a language that never showed it. So a language takes
+    32 kilobytes and four bytes per feature that it has shown, about a megabyte at most.
     """
 
     languages: list[str]
     priors: np.ndarray
-    weights: np.ndarray
+    weights: list[Weights]
     written_in: np.ndarray
 
     def judge(self, texts: list[str], switch_penalty: float) -> Iterator[tuple]:
@@ -81,8 +96,9 @@ class LanguageModel:
         """A row of scores per language. A word in a script that no language uses favours none."""
         trigrams, firsts, wholes = _features(words)
         scores = np.full((len(self.languages), len(wholes)), RULED_OUT)
-        for row, weights, scripts in zip(scores, self.weights, self.written_in):
+        for row, sparse, scripts in zip(scores, self.weights, self.written_in):
             if (possible := scripts[words.scripts]).any():
+                weights = sparse.dense()
                 # Every letter lies in three trigrams, which would count its evidence three times.
                 spelling = np.add.reduceat(weights[TRIGRAMS].take(trigrams), firsts) / 3
                 np.copyto(row, spelling + weights[WORDS].take(wholes), where=possible)
@@ -94,25 +110,25 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 2_000) -> Langu
     """Learn from the whole ``text`` of at most ``docs_per_language`` random documents per ``lang``.
 
     ``doc_id`` only draws the sample, and the priors count all rows. Rows with a null id or language teach nothing, a
-    repeated row counts again, and a language without any letters isn't learned.
+    repeated row counts again, and a language without any letters isn't learned. There may be any number of languages.
     """
     ship_package(docs.sparkSession)
     labelled = docs.select("doc_id", F.col("lang").alias("label"), text_of().alias("text"))
     sizes = label_counts(labelled)
     sample = labelled.join(sample_per_label(labelled, sizes, docs_per_language), ["doc_id", "label"])
     partial = sample.select("label", "text").mapInArrow(_count_features, "label string, feature int, count bigint")
-    summed = partial.groupBy("label", "feature").agg(F.sum("count").alias("count")).toArrow()
+    summed = partial.groupBy("label", "feature").agg(F.sum("count").cast("float").alias("count"))
+    learned = summed.groupBy("label").agg(F.collect_list(F.struct("feature", "count")).alias("counts"))
+    learned = learned.toArrow().sort_by("label")
 
-    languages = sorted(summed["label"].unique().to_pylist())
-    counts = np.zeros((len(languages), SCRIPT_WORDS.stop), np.float32)
-    rows = pc.index_in(summed["label"], pa.array(languages, pa.string())).to_numpy()
-    counts[rows, summed["feature"].to_numpy()] = summed["count"].to_numpy()
-    kinds = [counts[:, kind] for kind in (TRIGRAMS, WORDS, SCRIPT_WORDS)]
-    shares = np.hstack([kind / kind.sum(axis=1, keepdims=True) for kind in kinds])
-    background = shares.sum(axis=0) / max(len(languages), 1) + 1e-7
-    weights = np.log((1 - BACKGROUND_SHARE) * shares + BACKGROUND_SHARE * background)
-    priors = np.log([sizes[language] for language in languages])
-    return LanguageModel(languages, priors, weights, shares[:, SCRIPT_WORDS] >= MIN_SCRIPT_SHARE)
+    languages, weights = learned["label"].to_pylist(), []
+    background = sum(map(_shares, learned["counts"])) / max(len(languages), 1) + 1e-7
+    written_in = np.zeros((len(languages), len(SCRIPTS)), bool)
+    for scripts, shares in zip(written_in, map(_shares, learned["counts"])):
+        odds = (1 - BACKGROUND_SHARE) * shares / (BACKGROUND_SHARE * background)
+        weights.append(Weights(np.packbits(shares > 0), np.log1p(odds[shares > 0])))
+        scripts[:] = shares[SCRIPT_WORDS] >= MIN_SCRIPT_SHARE
+    return LanguageModel(languages, np.log([sizes[language] for language in languages]), weights, written_in)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 20.0) -> DataFrame:
@@ -128,10 +144,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
         raise ValueError("The penalty for a switch must be positive.")
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    size = SLICE_BYTES * LANGUAGES_PER_SLICE // max(len(model.languages), LANGUAGES_PER_SLICE)
 
     @F.arrow_udf(from_arrow_type(VERDICT))
     def judge(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.judge(texts[rows].to_pylist(), switch_penalty) for rows in slices(texts)]
+        parts = [shared.value.judge(texts[rows].to_pylist(), switch_penalty) for rows in slices(texts, size)]
         return pa.array([verdict for part in parts for verdict in part], VERDICT)
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
@@ -163,16 +180,23 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (hashes >> (32 - HASH_BITS)).astype(np.intp), firsts, (wholes >> (32 - HASH_BITS)).astype(np.intp)
 
 
+def _shares(counts: pa.ListScalar) -> np.ndarray:
+    """Each feature's share of its kind, from the features that a language has shown and their counts."""
+    shares, (features, seen) = np.zeros(SCRIPT_WORDS.stop, np.float32), counts.values.flatten()
+    shares[features.to_numpy()] = seen.to_numpy()
+    for kind in (TRIGRAMS, WORDS, SCRIPT_WORDS):
+        shares[kind] /= shares[kind].sum()
+    return shares
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(int)
     for batch in batches:
         for label in batch["label"].unique().to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["label"], label))
+            texts, counts = batch["text"].filter(pc.equal(batch["label"], label)), 0
             for rows in slices(texts):
                 words = find_words(texts[rows].to_pylist())
                 trigrams, _, wholes = _features(words)
                 features = [trigrams, WORDS.start + wholes, SCRIPT_WORDS.start + words.scripts.astype(np.intp)]
-                counts[label] += np.bincount(np.concatenate(features), minlength=SCRIPT_WORDS.stop)
-    for label, vector in counts.items():
-        seen = np.flatnonzero(vector).astype(np.int32)
-        yield pa.record_batch({"label": pa.repeat(label, len(seen)), "feature": seen, "count": vector[seen]})
+                counts += np.bincount(np.concatenate(features), minlength=SCRIPT_WORDS.stop)
+            seen = np.flatnonzero(counts).astype(np.int32)
+            yield pa.record_batch({"label": pa.repeat(label, len(seen)), "feature": seen, "count": counts[seen]})

@@ -6,15 +6,10 @@ from pyspark.sql import functions as F
 from termtide.llm.frames import constant, draw
 from termtide.operators.ranking import top_rows
 
-MAX_LABELS = 256
-
 
 def label_counts(labels: DataFrame) -> dict[str, int]:
-    """The rows per non-null ``label``, in label order. More than ``MAX_LABELS`` labels are an error."""
-    counts = labels.where(F.col("label").isNotNull()).groupBy("label").count().orderBy("label").take(MAX_LABELS + 1)
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"A classifier takes at most {MAX_LABELS} labels.")
-    return dict(counts)
+    """The rows per non-null ``label``, in label order."""
+    return dict(sorted(labels.where(F.col("label").isNotNull()).groupBy("label").count().collect()))
 
 
 def sample_per_label(labels: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
