@@ -1,9 +1,10 @@
-"""Reading a page as blocks of visible text, each with what its markup says it is."""
+"""Reading a page as blocks of visible text, and as regions whose markup says what they are."""
 
 import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Element names, ARIA roles and the customary words in classes and ids, by what they mean for the text inside.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -15,13 +16,19 @@ BLOCKS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table td th tr
     ul""".split()
 )
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead
     menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social sponsor
     sponsored subscribe widget""".split()
 )
+# Beside these a furniture word is sure. Beside any other it may name a topic or a state, as in "social-policy".
+NEUTRAL_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container content form global item items link links list
+    main media page post posts primary reader secondary section site slot stories text thread top unit user wrap
+    wrapper""".split()
+)
 # A class that starts like this describes the layout or the topic, as in "has-sidebar" or "tag-cookies".
 DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-")
 # Elements that end without an end tag when one of these starts.
@@ -36,44 +43,71 @@ ENDED_BY = {
 }
 NAME_PART = re.compile(r"[a-z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+PAGE = 0
 
 
-class Zone(IntEnum):
-    INVISIBLE = 0
+class Mark(IntEnum):
+    NONE = 0
     FURNITURE = 1
-    UNMARKED = 2
+    SUSPECT = 2
     MAIN = 3
     ARTICLE = 4
 
 
-def read_blocks(html: str) -> list[tuple[Zone, str]]:
-    """The zone and text of the page's blocks in order, with references decoded and white space collapsed."""
+class Outline(NamedTuple):
+    """Per region, ``PAGE`` first: the region around it and its mark. Per block: its region and its words in links."""
+
+    parents: list[int]
+    marks: list[Mark]
+    regions: list[int]
+    link_words: list[int]
+
+    def in_furniture(self) -> list[bool]:
+        """Per block, whether it lies in sure furniture."""
+        inside = [False]
+        for parent, mark in zip(self.parents[1:], self.marks[1:]):
+            inside.append(inside[parent] or mark == Mark.FURNITURE)
+        return [inside[region] for region in self.regions]
+
+
+class _Element(NamedTuple):
+    """An open element, the innermost block element that it is or lies in, and what holds for the text inside."""
+
+    tag: str = ""
+    block: str = ""
+    region: int = PAGE
+    text_region: int | None = PAGE
+    in_content: bool = False
+    visible: bool = True
+
+
+def read_page(html: str) -> tuple[list[str], Outline]:
+    """The page's visible blocks in order, with references decoded and white space collapsed, and its outline."""
     reader = _BlockReader()
     # Browsers read a marked section as a comment, whereas the parser raises at one that it doesn't know.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader.blocks, reader.outline
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple[Zone, str]] = []
-        # Per open element: its name, its zone, and the depth of the innermost block that it is or lies in.
-        self._stack = [("", Zone.UNMARKED, 0)]
+        self.blocks: list[str] = []
+        self.outline = Outline([PAGE], [Mark.NONE], [], [])
+        self._stack = [_Element()]
         self._open = Counter()
         self._pieces: list[str] = []
-        self._pieces_zone = Zone.UNMARKED
+        self._region, self._link_words = PAGE, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
-            while tag in ENDED_BY.get(enclosing := self._stack[self._stack[-1][2]][0], ()):
+            while tag in ENDED_BY.get(enclosing := self._stack[-1].block, ()):
                 self.handle_endtag(enclosing)
         if tag not in VOID:
-            _, outer, block = self._stack[-1]
-            self._stack.append((tag, _zone(tag, dict(attrs), outer), len(self._stack) if tag in BLOCKS else block))
+            self._stack.append(self._enter(tag, dict(attrs)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -81,41 +115,62 @@ class _BlockReader(HTMLParser):
             self.end_block()
         closed = None
         while self._open[tag] and closed != tag:
-            closed = self._stack.pop()[0]
+            closed = self._stack.pop().tag
             self._open[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        _, zone, block = self._stack[-1]
-        # Furniture inside a line of text is left out without breaking the line.
-        if zone != Zone.INVISIBLE and zone >= self._stack[block][1]:
+        element = self._stack[-1]
+        if element.visible and element.text_region is not None:
             self._pieces.append(data)
-            self._pieces_zone = zone
+            self._region = element.text_region
+            self._link_words += len(data.split()) if self._open["a"] else 0
 
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            self.blocks.append((self._pieces_zone, " ".join(words)))
+            self.blocks.append(" ".join(words))
+            self.outline.regions.append(self._region)
+            self.outline.link_words.append(self._link_words)
         self._pieces.clear()
+        self._link_words = 0
+
+    def _enter(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        _, block, region, text_region, in_content, visible = self._stack[-1]
+        visible = visible and not _is_hidden(tag, attributes)
+        for mark in _marks(tag, attributes, in_content) if visible else ():
+            # Whatever a main element lies in is only layout.
+            self.outline.parents.append(PAGE if mark == Mark.MAIN and not in_content else region)
+            self.outline.marks.append(mark)
+            region, in_content = len(self.outline.marks) - 1, in_content or mark >= Mark.MAIN
+            if mark != Mark.SUSPECT:
+                # Furniture inside a line of text is left out without breaking the line.
+                text_region = None if mark == Mark.FURNITURE else region
+        if tag in BLOCKS:
+            block, text_region = tag, region
+        return _Element(tag, block, region, text_region, in_content, visible)
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
-    role = attributes.get("role")
-    if outer == Zone.INVISIBLE or tag in INVISIBLE:
-        return Zone.INVISIBLE
-    if tag in ("html", "body"):
-        return outer
-    if "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or ""):
-        return Zone.INVISIBLE
-    if tag == "main" or role == "main":
-        return max(outer, Zone.MAIN)
-    if outer == Zone.FURNITURE or tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
-        return Zone.FURNITURE
-    words = _name_words(attributes) if "class" in attributes or "id" in attributes else set()
-    # Inside the content, a header holds the headline.
-    if words & FURNITURE_WORDS or (outer == Zone.UNMARKED and (tag == "header" or "header" in words)):
-        return Zone.FURNITURE
-    return Zone.ARTICLE if tag == "article" or role == "article" else outer
+def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
+    if not attributes or tag in ("html", "body"):
+        return tag in INVISIBLE
+    return tag in INVISIBLE or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _marks(tag: str, attributes: dict[str, str | None], in_content: bool) -> list[Mark]:
+    """The regions that an element opens, the outer first: an article may bear a furniture's name too."""
+    role = attributes.get("role")
+    if tag == "main" or role == "main":
+        return [Mark.MAIN]
+    # Inside the content, a header holds the headline. Outside, a form may wrap the whole page.
+    if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or tag == ("form" if in_content else "header"):
+        marks = [Mark.FURNITURE]
+    else:
+        named = _name_marks(attributes, in_content) if attributes and tag not in ("html", "body") else []
+        marks = sorted(named + [Mark.SUSPECT] * (tag == "form"))[:1]
+    return [*marks, Mark.ARTICLE] if tag == "article" or role == "article" else marks
+
+
+def _name_marks(attributes: dict[str, str | None], in_content: bool) -> list[Mark]:
+    telling = FURNITURE_WORDS if in_content else FURNITURE_WORDS | {"header"}
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
-    return {word for name in names if not name.startswith(DESCRIPTIVE) for word in NAME_PART.findall(name)}
+    parts = [set(NAME_PART.findall(name)) for name in names if not name.startswith(DESCRIPTIVE)]
+    return [Mark.FURNITURE if words - telling <= NEUTRAL_WORDS else Mark.SUSPECT for words in parts if words & telling]

@@ -1,13 +1,15 @@
 """The main text of web pages, found by removing what the pages of a host have in common.
 
-The token streams of a host's pages are concatenated, and a suffix array shows the long runs that recur on many
-distinct pages. Text under such runs is the host's template and goes; the unique runs stay. Markup first takes out
-what repetition can't show: the furniture of a host with few pages, rotating adverts and reader comments.
+All visible text of a host's pages is concatenated as one token stream, and a suffix array shows the long runs that
+recur on many distinct pages. Text under such runs is the host's template and goes. The unique runs show where the
+article is, and there they stay. Markup adds what repetition can't show: the furniture of a host with few pages,
+rotating adverts and reader comments.
 
 A large host is divided into parts without changing the result. A run that is frequent on the host is frequent in at
 least one part, so the parts' suffix arrays nominate runs, and those are then counted over all parts.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
@@ -22,18 +24,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from termtide.executors import ship_package, spread
 from termtide.llm.arrays import chain_hashes, equal_runs, hash_bytes, hashed_words, slices
 from termtide.llm.frames import text_of
-from termtide.llm.html_blocks import Zone, read_blocks
+from termtide.llm.html_blocks import Outline, read_page
 from termtide.llm.suffix_array import covered, pages_per_value, suffix_array
 from termtide.llm.urls import host_labels
+from termtide.llm.zones import article_blocks
 from termtide.operators.joins import lookup_join
 
 PART = ["host", "parts", "part"]
 PAGE_OVERHEAD_BYTES = 256
+(BLOCK_EDGE,) = hash_bytes([b"\n"])
 # In a part of only a few pages every run is frequent, and all would have to be counted everywhere.
 MIN_PAGES_PER_PART = 16
 REMEMBERED_PAGES = 1_000_000
 PARSED = (
-    "page_id bigint, url string, host string, parts bigint, text string, marked boolean, identity bigint, copy bigint"
+    "page_id bigint, url string, host string, parts bigint, text string, outline string, identity bigint, copy bigint"
 )
 COUNTS = pa.schema({"host": pa.string(), "parts": pa.int64(), "run": pa.int64(), "pages": pa.int64()})
 EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "template_chars": pa.int64()})
@@ -44,8 +48,8 @@ class Template:
     """A run of ``min_tokens`` is template if it is on ``min_pages`` and on ``min_share`` of a host's distinct pages.
 
     Tokens are words and the edges of blocks. Articles quote each other, so text that is marked as main content needs
-    the higher ``content_pages`` and ``content_share``, and stays if that would take half of it or more.
-    Without ``use_markup``, repetition alone decides about all visible text.
+    the higher ``content_pages`` and ``content_share``, and stays whole if no unique run of it would remain.
+    Without ``use_markup``, repetition alone decides.
     """
 
     min_tokens: int = 8
@@ -60,9 +64,9 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), part_by
     """Per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url``, ``text`` and ``template_chars``.
 
     The text is the kept blocks of the whole page, one per line; it is empty for null html or a page of nothing but
-    template. ``template_chars`` is how much the repeats removed. Pages with the same text, repeated rows among them,
-    count as one page and all come back. A page without a host is judged by its markup alone, and ids may be null.
-    Other columns are ignored, and an empty table gives an empty result. A part holds about ``part_bytes`` of html.
+    template. ``template_chars`` is how much the repeats removed. Pages with the same text outside their furniture,
+    repeated rows among them, count as one page and all come back. A page without a host repeats nothing, and ids may
+    be null. Other columns are ignored, and an empty table gives an empty result. A part holds about ``part_bytes``.
     """
     ship_package(pages.sparkSession)
     host = F.coalesce(F.array_join(host_labels(F.col("url")), "."), F.lit(""))
@@ -149,20 +153,28 @@ class TokenStream:
 
     def cleaned(self, runs: np.ndarray, pages: np.ndarray, host_pages: int) -> pa.Table:
         """The pages without their template, given on how many of all the host's pages each run is."""
-        template, marked = self._template, self._pages["marked"].to_numpy()
+        template, length = self._template, self._template.min_tokens
         least = max(template.min_pages, template.min_share * host_pages)
-        needed = np.where(marked, max(least, template.content_pages, template.content_share * host_pages), least)
-        common = pages >= needed.min()
-        starts, which = self._find(runs[common], self._starts_run)
+        starts, which = self._find(runs[pages >= least], self._starts_run)
         frequency = np.zeros(len(self._tokens), np.int64)
-        frequency[starts] = pages[common][which]
-        gone = covered(frequency >= np.repeat(needed, np.diff(self._offsets)), template.min_tokens)
-
-        texts, removed = self._pages["text"].to_pylist(), np.zeros(len(marked), np.int64)
-        for page in np.flatnonzero(np.logical_or.reduceat(gone, self._offsets[:-1])):
-            rest = _unique_runs(texts[page], gone[self._offsets[page] :], template.min_tokens)
-            if not marked[page] or 2 * len(rest) > len(texts[page]):
-                texts[page], removed[page] = rest, len(texts[page]) - len(rest)
+        frequency[starts] = pages[pages >= least][which]
+        repeated = covered(frequency > 0, length)
+        everywhere = covered(frequency >= max(template.content_pages, template.content_share * host_pages), length)
+
+        edges = np.flatnonzero(self._tokens == BLOCK_EDGE)
+        sizes, unique = np.diff(edges) - 1, np.diff(np.cumsum(~repeated & (self._tokens != BLOCK_EDGE))[edges])
+        texts, removed = [], np.zeros(len(self._pages), np.int64)
+        parsed = zip(self._pages["text"].to_pylist(), self._pages["outline"].to_pylist())
+        for page, ((text, outline), first) in enumerate(zip(parsed, edges.searchsorted(self._offsets).tolist())):
+            outline = Outline(*json.loads(outline))
+            own = slice(first, first + len(outline.regions))
+            chosen, marked = article_blocks(outline, sizes[own].tolist(), unique[own].tolist())
+            blocks, gone = list(compress(text.split("\n"), chosen)), everywhere if marked else repeated
+            texts.append("\n".join(blocks))
+            if gone[self._offsets[page] : self._offsets[page + 1]].any():
+                rest, has_run = _unique_runs(blocks, edges[own][chosen] + 1, gone, length)
+                if has_run or not marked:
+                    texts[page], removed[page] = rest, len(texts[page]) - len(rest)
         columns = {"text": pa.array(texts, pa.string()), "template_chars": removed}
         return pa.table({"page_id": self._pages["page_id"], "url": self._pages["url"], **columns})
 
@@ -176,17 +188,22 @@ class TokenStream:
         return chain_hashes(self._tokens[step:][starts] for step in range(self._template.min_tokens)).view(np.int64)
 
 
-def _unique_runs(text: str, gone: np.ndarray, min_tokens: int) -> str:
-    """The text less its covered tokens. A short run stays unless it is a whole block: it only borders the template."""
-    blocks, position = [], 1
-    for block in text.split("\n"):
+def _unique_runs(blocks: list[str], starts: np.ndarray, gone: np.ndarray, min_tokens: int) -> tuple[str, bool]:
+    """The blocks less their covered runs, and whether an uncovered run is among what is left.
+
+    A run has ``min_tokens`` or is a whole block. Fewer covered words stay, since they only border the template.
+    """
+    rest, has_run = [], False
+    for block, start in zip(blocks, starts.tolist()):
         words = block.split(" ")
-        kept = ~gone[position : position + len(words)]
-        for run in list(equal_runs(kept)):
-            kept[run] |= run.stop - run.start < min(min_tokens, len(words))
-        blocks.append(" ".join(compress(words, kept)))
-        position += len(words) + 1
-    return "\n".join(filter(None, blocks))
+        kept = ~gone[start : start + len(words)]
+        runs = [slice(0, len(words))] if kept.all() else list(equal_runs(kept))
+        for run in runs:
+            is_run = run.stop - run.start >= min(min_tokens, len(words))
+            has_run = has_run or (is_run and kept[run.start])
+            kept[run] |= not is_run
+        rest.append(" ".join(compress(words, kept.tolist())))
+    return "\n".join(filter(None, rest)), has_run
 
 
 def _count_rows(pages: pa.Table, runs, counts) -> pa.Table:
@@ -195,27 +212,27 @@ def _count_rows(pages: pa.Table, runs, counts) -> pa.Table:
 
 
 def _parse(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Iterator[pa.RecordBatch]:
-    """Each page's candidate text. ``copy`` says how often the task has seen that text on that host before."""
+    """Each page's visible text and outline. ``copy`` says how often the task has seen that page on its host before."""
     seen: dict[int, int] = {}
     for batch in batches:
         for rows in slices(batch["html"]):
             pages = batch[rows]
-            texts, marked = zip(*[_candidate_text(html, use_markup) for html in pages["html"].to_pylist()])
-            keys = (f"{host} {text}".encode() for host, text in zip(pages["host"].to_pylist(), texts))
+            texts, outlines, bodies = zip(*[_read(html, use_markup) for html in pages["html"].to_pylist()])
+            keys = (f"{host} {body}".encode() for host, body in zip(pages["host"].to_pylist(), bodies))
             identities, copies = hash_bytes(keys).view(np.int64), []
             for identity in identities.tolist():
                 copies.append(seen.get(identity, 0))
                 seen[identity] = copies[-1] + 1
             known = {name: pages[name] for name in ("page_id", "url", "host", "parts")}
-            yield pa.record_batch({**known, "text": texts, "marked": marked, "identity": identities, "copy": copies})
+            yield pa.record_batch({**known, "text": texts, "outline": outlines, "identity": identities, "copy": copies})
             if len(seen) > REMEMBERED_PAGES:
                 seen.clear()
 
 
-def _candidate_text(html: str, use_markup: bool) -> tuple[str, bool]:
-    """The blocks of the page's most specific content zone, and whether markup names that zone as content."""
-    blocks = read_blocks(html)
+def _read(html: str, use_markup: bool) -> tuple[str, str, str]:
+    """A page's visible blocks as lines, its outline as JSON, and the text by which it is told from other pages."""
+    blocks, outline = read_page(html)
     if not use_markup:
-        return "\n".join(text for _, text in blocks), False
-    best = max([Zone.UNMARKED, *(zone for zone, _ in blocks)])
-    return "\n".join(text for zone, text in blocks if zone == best), best > Zone.UNMARKED
+        outline = Outline(outline.parents[:1], outline.marks[:1], [0] * len(blocks), outline.link_words)
+    body = [block for block, is_furniture in zip(blocks, outline.in_furniture()) if not is_furniture]
+    return "\n".join(blocks), json.dumps(outline, separators=",:"), "\n".join(body or blocks)

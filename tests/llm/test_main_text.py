@@ -1,5 +1,8 @@
 import html
+import random
 import re
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -7,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from termtide.llm.html_blocks import read_blocks
+from termtide.llm.html_blocks import read_page
 from termtide.llm.main_text import Template, extract_main_text
 from termtide.llm.queries import page_main_text
 from termtide.llm.suffix_array import suffix_array
@@ -38,7 +41,7 @@ def test_suffixes_are_sorted_to_the_depth(tokens, depth):
 
 @given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <b> </div> <![x <!-- <script> &#x110000; &amp < a".split())))
 def test_broken_markup_never_raises(parts):
-    assert all(text and text == " ".join(text.split()) for _, text in read_blocks("".join(parts)))
+    assert all(text and text == " ".join(text.split()) for text in read_page("".join(parts))[0])
 
 
 @pytest.mark.parametrize("part_bytes", [2 << 20, 3_000])
@@ -64,6 +67,60 @@ def test_an_article_loses_only_what_nearly_all_articles_have(spark):
     assert_rows(extracted(spark, rows), enumerate(map("\n".join, quoted + mirrored)))
 
 
+def test_a_short_article_loses_the_footer_that_a_long_one_loses(spark):
+    articles = [story(number, 3 if number % 2 else 90) for number in range(12)]
+    rows = [(number, "http://a.test", f"<article><p>{text}<p>{LEGAL}") for number, text in enumerate(articles)]
+    assert_rows(extracted(spark, rows), enumerate(articles))
+
+
+@pytest.mark.parametrize("part_bytes", [2 << 20, 2_000])
+def test_the_removal_equals_a_naive_count_of_repeated_runs(spark, part_bytes):
+    chance, rows, expected = random.Random(4), [], []
+    for host, size in enumerate([1, 2, 3, 7, 20, 70]):
+        stock = [words(f"{host} {number}", chance.randint(1, 12), 30) for number in range(6)]
+
+        def piece() -> list[str]:
+            return chance.choice(stock) if chance.random() < 0.6 else words(chance.random(), chance.randint(1, 9), 30)
+
+        pages = [[piece() + piece() * chance.randint(0, 1) for _ in range(chance.randint(1, 5))] for _ in range(size)]
+        streams = [tuple(f"| {' | '.join(map(' '.join, page))} |".split()) for page in pages]
+        counts = Counter(run for one in set(streams) for run in {one[at : at + 8] for at in range(len(one) - 7)})
+        for page, stream in zip(pages, streams):
+            starts = [at for at in range(len(stream)) if counts[stream[at : at + 8]] >= max(3, 0.3 * len(set(streams)))]
+            gone, at, kept = {start + step for start in starts for step in range(8)}, 1, []
+            for block in page:
+                runs = [list(run) for _, run in groupby(range(at, at + len(block)), gone.__contains__)]
+                staying = [run for run in runs if run[0] not in gone or len(run) < min(8, len(block))]
+                kept.append(" ".join(stream[place] for run in staying for place in run))
+                at += len(block) + 1
+            rows.append((len(rows), f"http://h{host}.test", "".join(f"<p>{' '.join(block)}" for block in page)))
+            expected.append((len(expected), "\n".join(filter(None, kept))))
+    result = extract_main_text(spark.createDataFrame(rows, PAGES), part_bytes=part_bytes).toArrow().sort_by("page_id")
+    assert list(zip(result["page_id"].to_pylist(), result["text"].to_pylist())) == expected
+    assert sum(map(bool, result["template_chars"].to_pylist())) > 20
+
+
+def test_no_mark_takes_the_article_and_no_teaser_replaces_it(spark):
+    teaser, others = "<article>Teaser</article>", f"<p>{story('others', 150)}"
+    frames = [
+        '<div class="layout sidebar-right"><article>{}</article><div class="sidebar">Links</div></div><p>Loose',
+        '<div class="layout sidebar-right"><article>{}</article></div>' + teaser,
+        '<div class="layout sidebar"><article>{}</article></div>',
+        "<form><nav>Menu</nav><article>{}</article></form>",
+        "<form><nav>Menu</nav><div>{}</div></form>",
+        '<article class="post comments-open">{}</article><div id="comments">' + others,
+        "<main>{}</main>" + teaser,
+        "<main>{}" + teaser + "</main>",
+        "<div>{}</div>" + teaser,
+        '<article><section id="social-policy">{}</section><div class="share-this"><a>Share it</a></div></article>',
+        '<article>{}</article><div class="fancy-comments">' + others,
+        '<div>{}</div><section id="comments"><article>' + f"{others}</article><article>{others}",
+    ]
+    rows = [(n, f"http://h{n}.test", one.format(f"<h1>Title</h1><p>{story(n)}</p>")) for n, one in enumerate(frames)]
+    rows.append((99, "http://bare.test", f"<nav>Menu</nav><form>Sign up</form><footer>{LEGAL}</footer>"))
+    assert_rows(extracted(spark, rows), [*[(n, f"Title\n{story(n)}") for n in range(len(frames))], (99, "")])
+
+
 def test_markup_settles_a_single_page(spark):
     page = """<html><head><title>Tab</title><style>p {}</style><script>var a = "</p><p>code";</script></head>
         <body class="sidebar"><header>Site</header><nav><ul><li>Menu<li>More</ul></nav><p id="cookie-notice">Cookies
