@@ -119,3 +119,14 @@ def test_the_job_on_the_sample(spark, sample_dir, tokenizer):
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(tokenizer, rows, 4096)]
     assert_rows(packed, expected, "doc_id", "start", "length", "doc_tokens", "ids_crc32")
     assert np.mean(sequence_lengths(packed, 4096)) > 0.99 * 4096
+
+
+def test_the_job_places_every_piece_where_plain_first_fit_decreasing_does(spark, sample_dir, tokenizer):
+    rows = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
+    pieces = sorted(expected_pieces(tokenizer, rows, 4096), key=lambda piece: (-piece[2], *piece[:2]))
+    filled, expected = [0] * len(pieces), []
+    for doc_id, start, length, *_ in pieces:
+        sequence = next(number for number, used in enumerate(filled) if used + length <= 4096)
+        expected.append((doc_id, start, sequence, filled[sequence]))
+        filled[sequence] += length
+    assert_rows(packed_documents(spark, sample_dir), expected, "doc_id", "start", "sequence_id", "offset")

@@ -45,6 +45,12 @@ def test_an_empty_table_passes_through(spark, sample_dir, docs, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, docs.limit(0), sample_dir).collect() == []
 
 
+def test_the_whole_run_on_an_empty_table(spark, sample_dir, tmp_path):
+    for table in ("documents.parquet", "labels.parquet"):
+        spark.read.parquet(f"{sample_dir}/{table}").limit(0).write.parquet(str(tmp_path / table))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_the_whole_run_ends_in_full_sequences(spark, data_dir):
     pieces = corpus_pipeline.run(spark, str(data_dir / "sf0.001"))
     lengths = [length for _, length in rows_of(pieces.groupBy("sequence_id").sum("length"))]
