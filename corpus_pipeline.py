@@ -38,14 +38,22 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out low-quality and toxic text to its target weight. Nothing is repeated, since copies were just removed."""
+    """Thin out low-quality and toxic text to its target weight. Nothing is repeated, since copies were just removed.
+
+    A null or empty text has no tokens and the domains of a text without any telling term. The id decides the draw, so
+    repeated rows stay or go together. Without usable labels every row stays.
+    """
     classifier = recipe.quality_classifier(docs, read_whole_table(spark, sf_dir, "labels"))
     scored = classifier.classify(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    scored = scratch.as_table(scored.drop("text"), "classified")
     return unboxed(fit_mix(scored, recipe.DOMAIN_WEIGHTS, max_rate=1.0).sample(scored))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token ids in pieces, each with its training sequence and its offset there."""
+    """Every document's token ids in pieces, each with its training sequence and its offset there.
+
+    A null or empty text is just the end id. Rows without an id and repeated rows are packed like any other.
+    """
     return pack_documents(docs, tokenizer_file(recipe.TOKENIZER), recipe.END_ID, recipe.SEQUENCE_LENGTH)
 
 
