@@ -6,13 +6,13 @@ back a spanning forest, so it returns fewer links than it got members.
 A group that fits one block is one tile. A larger one is first linked block by block, with a few of its members in
 every block, which joins a mass of near copies in linear time. Any pair that could still connect two classes has a
 member outside the group's largest class, and one with at most half the slack. Whichever of these two kinds is rarer
-then meets all the others. Where both are many, as among texts from one template, the group is divided by an exact
-filter and each part is linked anew. No pair that could connect two classes goes untested.
+then meets all the others. Where both are many, as among texts from one template, an exact filter thins out or
+divides the group, and what it leaves is linked anew. No pair that could connect two classes goes untested.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,6 @@ from termtide.operators.rows import keep_first
 # The members that visit every block of their group add this much to each.
 VISITOR_SHARE = 1 / 16
 LINKS_PER_BATCH = 10_000
-# Meeting this many blocks costs a member less than dividing its group would.
-FEW_BLOCKS = 4
 
 
 class Matcher(Protocol):
@@ -58,6 +56,13 @@ class AllOf:
         return all(matcher.matches(row, other) for matcher in self._matchers)
 
 
+class Narrowing(NamedTuple):
+    """A filter from members to members that keeps every matching pair in some group, and from when on it pays."""
+
+    beyond_blocks: int
+    apply: Callable[[DataFrame], DataFrame]
+
+
 def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The row with the smallest ``node`` of each ``digest``, and links from the other nodes to it."""
     distinct = scratch.as_table(keep_first(rows, ["digest"], ["node"], copies=F.count("*")), "distinct")
@@ -70,13 +75,13 @@ def link_groups(
     members: DataFrame,
     payloads: DataFrame,
     matcher: Callable[[pa.RecordBatch], Matcher],
-    divide: Callable[[DataFrame], DataFrame] | None = None,
+    narrowings: Sequence[Narrowing] = (),
 ) -> DataFrame:
     """Links of ``node`` and ``other`` that connect just what all matching pairs within the groups would.
 
     ``members`` has the bigints ``group`` and ``node``, and ``load``, the share of a block that the node takes up. It
     may have the ``label`` of a class that the node is in already, and its ``slack`` from ``prefix_groups``.
-    ``payloads`` has ``node`` and the columns that the matcher reads. ``divide`` puts members into finer groups.
+    ``payloads`` has ``node`` and the columns that the matcher reads. The narrowings are tried in turn.
     """
     members = _shared_groups(members)
     links = _link_tiles(_seat_blocks(members), payloads, matcher)
@@ -85,12 +90,12 @@ def link_groups(
         return links
     classes = components(links.union(crowded.select("node", "label")))
     unsettled = _unsettled(crowded.join(classes, "node", "left").withColumn("label", F.coalesce("root", "node")))
-    is_divided = (F.col("seekers") > FEW_BLOCKS) & (divide is not None)
-    links = _link_tiles(_seat_seekers(unsettled.where(~is_divided)), payloads, matcher).union(classes)
-    if unsettled.where(is_divided).isEmpty():
+    is_narrowed = F.col("seekers") > narrowings[0].beyond_blocks if narrowings else F.lit(False)
+    links = _link_tiles(_seat_seekers(unsettled.where(~is_narrowed)), payloads, matcher).union(classes)
+    if unsettled.where(is_narrowed).isEmpty():
         return links
-    finer = divide(unsettled.where(is_divided).select("group", "node", "label", "load"))
-    return links.union(link_groups(finer, payloads, matcher))
+    narrower = narrowings[0].apply(unsettled.where(is_narrowed).select("group", "node", "label", "load"))
+    return links.union(link_groups(scratch.as_table(narrower, "narrowed"), payloads, matcher, narrowings[1:]))
 
 
 def link_roughly(members: DataFrame, payloads: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher]) -> DataFrame:
@@ -103,8 +108,9 @@ def link_roughly(members: DataFrame, payloads: DataFrame, matcher: Callable[[pa.
 def _shared_groups(members: DataFrame) -> DataFrame:
     """The members of groups of two or more, with the group's number of ``blocks``. Groups of the same nodes merge.
 
-    A group's ``leader`` has the least slack. If all others are edits of one text, it is that text.
+    A group's ``leader`` has the least slack, or else the least id. If all others are edits of one text, it is that.
     """
+    leader = F.min_by("node", "slack") if "slack" in members.columns else F.min("node")
     defaults = {"label": F.col("node"), "slack": F.lit(0.0)}
     members = members.withColumns({name: value for name, value in defaults.items() if name not in members.columns})
     members = members.select("group", "node", *defaults, F.least("load", F.lit(1.0)).cast("decimal(9,8)").alias("load"))
@@ -112,7 +118,7 @@ def _shared_groups(members: DataFrame) -> DataFrame:
         F.count("*").alias("size"),
         F.ceil(F.sum("load")).cast("long").alias("blocks"),
         F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("nodes"),
-        F.min_by("node", "slack").alias("leader"),
+        leader.alias("leader"),
     )
     shared = salted_join(members, groups.where(F.col("size") > 1), ["group"], "node")
     merged = shared.groupBy(F.xxhash64("nodes", "size").alias("group"), "node", "label", "load", "blocks")

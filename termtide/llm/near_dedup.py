@@ -22,8 +22,8 @@ from termtide import scratch
 from termtide.executors import ship_package
 from termtide.llm.arrays import offsets_of, slices
 from termtide.llm.frames import boxed, text_of, unboxed
-from termtide.llm.linking import AllOf, Matcher, collapse_copies, link_groups, link_roughly
-from termtide.llm.prefix_filter import ROUNDING, prefix_groups, slack
+from termtide.llm.linking import AllOf, Matcher, Narrowing, collapse_copies, link_groups, link_roughly
+from termtide.llm.prefix_filter import ROUNDING, prefix_groups, screened, slack
 from termtide.llm.probminhash import REGISTER_BYTES, REGISTERS, probability_jaccard, sketches, weighted_shingles
 from termtide.operators.components import components
 
@@ -33,7 +33,9 @@ class NearDedup:
     """What makes texts near duplicates, and how many of them a task compares at once.
 
     The bands miss a pair that is just at the ``threshold`` with a probability of at most ``miss_rate``, and more
-    similar pairs far less often. The block sizes change the work but never the result.
+    similar pairs far less often. The other settings change the work but never the result. A neighbourhood is screened,
+    or divided, once its texts would each have to meet more blocks than that step costs in copies of them: screening
+    shuffles only the distinct shingles, and dividing shuffles all of them twice.
     """
 
     threshold: float = 0.8
@@ -42,6 +44,8 @@ class NearDedup:
     sketches_per_block: int = 256
     texts_per_block: int = 128
     bytes_per_block: int = 4 << 20
+    screen_beyond: int = 4
+    divide_beyond: int = 16
 
     @property
     def band_width(self) -> int:
@@ -131,8 +135,8 @@ def verified_links(
     neighbours = scratch.as_table(neighbours.dropDuplicates(["node", "digest"]).drop("digest"), "neighbours")
     load = F.greatest(F.lit(1 / settings.texts_per_block), F.octet_length("text") / settings.bytes_per_block)
     both = partial(AllOf, [partial(TextMatcher, settings), matcher])
-    divide = partial(_shingle_groups, neighbours, settings)
-    return link_groups(neighbours.withColumn("load", load), neighbours.drop("group"), both, divide)
+    narrowings = _narrowings(neighbours, settings)
+    return link_groups(neighbours.withColumn("load", load), neighbours.drop("group"), both, narrowings)
 
 
 def _duplicates(docs: DataFrame, settings: NearDedup) -> DataFrame:
@@ -153,8 +157,8 @@ def _duplicates(docs: DataFrame, settings: NearDedup) -> DataFrame:
     return components(links.union(copies)).withColumnRenamed("node", "doc_id")
 
 
-def _shingle_groups(texts: DataFrame, settings: NearDedup, members: DataFrame) -> DataFrame:
-    """The ``prefix_groups`` of the members' shingles."""
+def _narrowings(texts: DataFrame, settings: NearDedup) -> list[Narrowing]:
+    """Screening members by the shingles that they alone have, and then dividing them by their rarest shared ones."""
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[some] for batch in batches for some in slices(batch["text"])):
@@ -164,9 +168,21 @@ def _shingle_groups(texts: DataFrame, settings: NearDedup, members: DataFrame) -
             rows = rows.append_column("element", pa.array(np.concatenate(hashes).view(np.int64)))
             yield rows.append_column("weight", pa.array(np.concatenate(weights)))
 
-    schema = f"{members.schema.toDDL()}, total double, element bigint, weight double"
-    listed = members.join(texts.select("node", "text"), "node").select(*members.columns, "text")
-    return prefix_groups(listed.mapInArrow(postings, schema), settings.threshold)
+    def with_texts(members: DataFrame) -> DataFrame:
+        return members.join(texts.select("node", "text"), "node")
+
+    def shingles(rows: DataFrame) -> DataFrame:
+        schema = f"{rows.drop('text').schema.toDDL()}, total double, element bigint, weight double"
+        return rows.mapInArrow(postings, schema)
+
+    def screen(members: DataFrame) -> DataFrame:
+        sets = with_texts(members).withColumn("set", F.xxhash64("text"))
+        return screened(sets.drop("text"), shingles(sets.select("group", "set", "text")), settings.threshold)
+
+    def divide(members: DataFrame) -> DataFrame:
+        return prefix_groups(shingles(with_texts(members)), settings.threshold)
+
+    return [Narrowing(settings.screen_beyond, screen), Narrowing(settings.divide_beyond, divide)]
 
 
 def _sketch(text: str, shingle_words: int) -> Column:

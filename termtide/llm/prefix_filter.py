@@ -19,6 +19,19 @@ def slack(total, left, threshold: float):
     return (total / left - 1) / (1 / (threshold - ROUNDING) - 1)
 
 
+def screened(sets: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
+    """The sets that may match another of their group, with the ``slack`` that their own elements use up.
+
+    Both tables have ``group`` and ``set``. Unlike ``prefix_groups``, this only aggregates the postings, once.
+    """
+    share = F.max(F.col("weight") / F.col("total")).alias("share")
+    elements = postings.groupBy("group", "element").agg(F.count("*").alias("holders"), F.max("set").alias("set"), share)
+    own = elements.where("holders = 1").groupBy("group", "set").agg(F.sum("share").alias("own"))
+    left = F.greatest(1 - F.zeroifnull("own"), F.lit(ROUNDING))
+    rows = sets.join(own, ["group", "set"], "left").withColumn("slack", slack(1, left, threshold))
+    return rows.where("slack <= 1").drop("own")
+
+
 def prefix_groups(postings: DataFrame, threshold: float) -> DataFrame:
     """Divide groups into finer ones, in one of which any two members with different labels that match still meet.
 

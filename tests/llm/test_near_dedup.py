@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -64,7 +65,11 @@ def test_a_sketch_does_not_depend_on_its_batch():
     assert np.array_equal(sketches(texts), np.vstack([sketches([text]) for text in texts]))
 
 
-@pytest.mark.parametrize("settings", [NearDedup(), NearDedup(sketches_per_block=12, texts_per_block=8)])
+SMALL_BLOCKS = NearDedup(sketches_per_block=12, texts_per_block=8)
+ALWAYS_NARROWED = replace(SMALL_BLOCKS, screen_beyond=0, divide_beyond=0)
+
+
+@pytest.mark.parametrize("settings", [NearDedup(), SMALL_BLOCKS, ALWAYS_NARROWED])
 def test_classes_match_brute_force_whatever_the_block_size(spark, settings):
     crowd, passage, chain = words("crowd", 200), words("passage", 80), [words("chain", 200)]
     for step in range(12):
@@ -96,6 +101,15 @@ def test_texts_from_one_template_are_dealt_out_only_a_few_times_each(spark, monk
     assert sum(dealt) < 4 * count, dealt
 
 
+def test_twins_within_a_template_find_each_other_without_meeting_the_rest(spark, monkeypatch):
+    singles = [" ".join(words("template", 154) + words(number, 30)) for number in range(1000)]
+    with rows_dealt(monkeypatch) as dealt:
+        docs = documents(spark, enumerate(singles + [f"{text} again" for text in singles]))
+        classes = near_duplicate_classes(docs, NearDedup(sketches_per_block=32, texts_per_block=32))
+    assert_rows(classes, [(doc_id, doc_id % 1000) for doc_id in range(2000)], "doc_id", "class_id")
+    assert sum(dealt) < 6 * 2000, dealt
+
+
 def test_the_threshold_itself_counts(spark):
     base = words("edge", 104)
     rows = [(1, " ".join(base)), (2, " ".join(base[:84])), (3, " ".join(base[21:]))]
