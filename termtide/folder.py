@@ -1,5 +1,7 @@
 """A folder on any file system that the Spark session can reach."""
 
+import posixpath
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -31,11 +33,6 @@ class Folder:
         entries = self._files.listStatus(self._at("")) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
-    def any_file(self, name: str, suffix: str) -> str | None:
-        """The name of one visible file with this suffix in a subfolder, if it has any."""
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
-        return next((found for found in names if found.endswith(suffix) and found[0] not in "._"), None)
-
     def read(self, name: str) -> bytes:
         """The content of a small file."""
         with closing(self._files.open(self._at(name))) as stream:
@@ -45,12 +42,17 @@ class Folder:
         self._files.mkdirs(self._at(name))
 
     def write(self, name: str, content: bytes) -> None:
-        """Create a small file that doesn't exist yet."""
-        with closing(self._files.create(self._at(name), False)) as stream:
+        """Create a small file that doesn't exist yet. It appears whole or not at all."""
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
+        with closing(self._files.create(self._at(draft), False)) as stream:
             stream.write(content)
+        self._rename(draft, name)
 
     def move(self, source: str, target: str) -> None:
         self._files.mkdirs(self._at(target).getParent())
+        self._rename(source, target)
+
+    def _rename(self, source: str, target: str) -> None:
         if not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"Could not move {source} to {target} in {self._root}")
 

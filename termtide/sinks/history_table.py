@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from termtide import scratch
+from termtide.executors import at_once
 from termtide.functions.periods import period_of
 from termtide.layout import WHOLE
 from termtide.operators import edits, versions
@@ -41,8 +43,8 @@ PROVENANCE = {
     "load_id": "string",
     "recovered": "boolean",
 }
-# Holds a folder NUMBER_FILES for each state of the hand-kept sheet that the table took over. Once rows have been
-# edited in another way too, they no longer show what the sheet said, and the folder gets a copy of it.
+# Holds a folder NUMBER_FILES_CONTENT for each state of the hand-kept sheet that the table took over. Once rows have
+# been edited in another way too, they no longer show what the sheet said, and the folder gets a copy of it.
 TAKEN_OVER, SHEET_COPY = "_taken_over", "sheet"
 
 
@@ -96,27 +98,33 @@ class HistoryTable:
         if self.sheet is None:
             return self
         folder, sources = self._table.folder, [unquote(name) for name in self.sheet.inputFiles()]
-        states, files = folder.subfolders(TAKEN_OVER), self._listing_checksum(sources)
-        is_own_sheet = all(f"{urlparse(folder.uri).path}/" in source for source in sources)
-        if sources and (is_own_sheet or (states and states[-1].endswith(f"_{files}"))):
+        if sources and all(f"{urlparse(folder.uri).path}/" in source for source in sources):
             return self
-
-        state = f"{TAKEN_OVER}/{len(states):06}_{files}"
+        of_files, of_content = partial(self._listing_checksum, sources), partial(checksum, self.sheet)
         if self.is_new():
-            self._table.append(self._storable(one_row_per_key(self.sheet) if first_rows is None else first_rows))
-        else:
+            rows = self._storable(one_row_per_key(self.sheet) if first_rows is None else first_rows)
+            _, files, content = at_once(self.spark, partial(self._table.append, rows), of_files, of_content)
+            folder.make(f"{TAKEN_OVER}/{0:06}_{files}_{content}")
+            return self
+
+        states, files = folder.subfolders(TAKEN_OVER), of_files()
+        known = states[-1].split("_")[1:] if states else [None, None]
+        content = known[1] if sources and files == known[0] else of_content()
+        state = f"{TAKEN_OVER}/{len(states):06}_{files}_{content}"
+        if content != known[1]:
             self._take_over_edits(state)
-        folder.make(state)
+        if [files, content] != known:
+            folder.make(state)
         return self
 
     def widen(self, wanted: Mapping[str, DataType]) -> None:
-        """Make room for cells of these types. A new column costs nothing; one that changes type rewrites all months."""
+        """Make room for cells of these types. A new column rewrites no row; one that changes its type, all."""
         before = self.cell_types
         after = {**before, **{name: common_type(before.get(name, kind), kind) for name, kind in wanted.items()}}
-        rows = None if all(after[name] == kind for name, kind in before.items()) else self.read()
+        retyped = self.read() if any(after[name] != kind for name, kind in before.items()) else None
         self._use(after)
-        if rows is not None:
-            self._table.replace_partitions(self._storable(rows))
+        if not self.is_new() and (retyped is not None or self._table.stored_schema().names != self._table.schema.names):
+            self._table.replace_partitions(self._storable(self.read([]) if retyped is None else retyped))
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The stored rows with their provenance: all of them, or those of some periods, opening no other file."""
@@ -165,8 +173,7 @@ class HistoryTable:
         return self
 
     def beside_stored(self, changes: DataFrame) -> DataFrame:
-        """Add the ``stored`` row to keys with a ``base`` and an ``edited`` one. Only their months are read."""
-        changes = scratch.as_table(changes, "edits")
+        """Add the ``stored`` row to a table of keys with a ``base`` and an ``edited`` one, from their months only."""
         stored = self.read(periods_of(changes)).withColumn("held", versions.held_versions())
         stored = stored.select(*self.key, F.struct(stored.drop(*self.key)["*"]).alias("stored"))
         return join_on(changes, stored, self.key, "left")
@@ -185,7 +192,9 @@ class HistoryTable:
         names = self.sheet.columns
         base, sheet = (self._conformed(rows, names) for rows in (self._sheet_as_taken_over(), plain_dates(self.sheet)))
         changes = edits.side_by_side(self.key, base=base, edited=sheet).where("NOT base <=> edited")
-        self.take_edits(self.beside_stored(changes), [name for name in names if name not in self.key], versions.HISTORY)
+        compared = self.beside_stored(scratch.as_table(changes, "edits"))
+        if not compared.isEmpty():
+            self.take_edits(compared, [name for name in names if name not in self.key], versions.HISTORY)
         if (place := self._copy_place()) and self._table.folder.exists(place):
             self._write_copy(sheet, state, SHEET_COPY)
 
@@ -249,4 +258,4 @@ def periods_of(rows: DataFrame) -> list[date | None]:
 
 
 def _cell_types(schema: StructType) -> dict[str, DataType]:
-    return {field.name: field.dataType for field in schema if field.name not in PROVENANCE}
+    return {field.name: field.dataType for field in schema if field.name not in (*PROVENANCE, *PARTITIONS)}

@@ -1,7 +1,6 @@
 """What has been done to a stored history, in order: enough to do it all again without one of its drops."""
 
 import json
-import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -55,6 +54,4 @@ class StepLog:
         return len(steps)
 
     def _write(self, steps: list[Step]) -> None:
-        draft = f".{uuid.uuid4().hex}"
-        self._folder.write(draft, json.dumps(steps).encode())
-        self._folder.move(draft, f"{len(steps):06}.json")
+        self._folder.write(f"{len(steps):06}.json", json.dumps(steps).encode())

@@ -1,18 +1,19 @@
 """Writes to plain Parquet tables that are safe to stop and to repeat."""
 
+import json
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termtide import scratch
 from termtide.folder import Folder
 from termtide.operators.joins import broadcast_if_pinned, join_on, pin_if_small
-from termtide.operators.rows import fingerprint, keep_last, quoted
+from termtide.operators.rows import fingerprint, quoted
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 WRITING, READY, REPLACED = "_writing", "_ready", "_replaced"
 # Where Spark's finished tasks wait for their job. The next append would commit them along with its own rows.
 UNCOMMITTED = "_temporary"
+COLUMNS = "_columns.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -44,14 +46,9 @@ class ParquetTable:
         return bool(self._partitions("", [values]))
 
     def stored_schema(self) -> StructType:
-        """The columns that the files hold, from one file per partition.
-
-        That is enough as long as a column gets its first values in a partition by a replacement, and none is dropped.
-        """
-        places = {name: f"{base}/{name}" for base in ("", READY) for name in self._partitions(base)}
-        files = {place: self.folder.any_file(place, ".parquet") for place in places.values()}
-        paths = [f"{self.path}/{place}/{file}" for place, file in files.items() if file]
-        return self.spark.read.parquet(*paths, mergeSchema=True).schema if paths else StructType()
+        """The columns of the first write or the last replacement, for which no data file is opened; none if new."""
+        notes = [name for name in (f"{READY}/{COLUMNS}", COLUMNS) if self.folder.exists(name)]
+        return StructType.fromJson(json.loads(self.folder.read(notes[0]))) if notes else StructType()
 
     def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
         """All stored rows, or those of the partitions with the given values, without listing any other folder.
@@ -73,6 +70,8 @@ class ParquetTable:
         Rebalancing costs a shuffle, but spares each task writing a small file into every partition.
         """
         self.recover()
+        if not self.folder.exists(COLUMNS):
+            self.folder.write(COLUMNS, self.schema.json().encode())
         return self._write(rows, self.path, rebalance)
 
     def insert_missing(self, rows: DataFrame, partitions: Iterable[tuple] | None = None) -> int:
@@ -89,18 +88,17 @@ class ParquetTable:
         """The values of the partitions that the rows fall into: one entry per folder."""
         return rows.select(*self.partition_by).distinct().collect()
 
-    def upsert(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
-        """Store rows in place of those with their key, unless a stored row has the greater ``order``.
+    def upsert(self, rows: DataFrame) -> None:
+        """Store rows, one per key, in place of those with their key.
 
-        Only partitions that get a row are rewritten. The rows are read twice, so pass cheap or kept ones. If they have
-        a further column ``deleted``, those in which it is true remove their key.
+        Only partitions that get a row are rewritten. The rows are read repeatedly, so pass cheap or kept ones. If they
+        have a further column ``deleted``, those in which it is true remove their key.
         """
         self.recover()
         if touched := self.partitions_of(rows):
-            stored = self.read(touched).withColumn("_incoming", F.lit(False))
-            both = stored.unionByName(rows.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
-            kept = keep_last(both, self.key, [*order, "_incoming"])
-            self.replace_partitions(kept.where("deleted IS NOT TRUE") if "deleted" in rows.columns else kept, touched)
+            others = join_on(self.read(touched), rows.select(*self.key), self.key, "left_anti")
+            live = rows.where("NOT deleted") if "deleted" in rows.columns else rows
+            self.replace_partitions(others.union(live.select(*self._columns())), also_empty=touched)
 
     def replace_where(self, scope: DataFrame | None, rows: DataFrame) -> None:
         """Store the rows in place of those with their key, and of all that match a row of ``scope`` in its columns.
@@ -131,6 +129,7 @@ class ParquetTable:
         self._write(rows, f"{self.path}/{draft}")
         for partition in self._partitions("", also_empty):
             self.folder.make(f"{draft}/{partition}")
+        self.folder.write(f"{draft}/{COLUMNS}", self.schema.json().encode())
         self.folder.move(draft, READY)
         self.recover()
 
@@ -141,10 +140,10 @@ class ParquetTable:
             self.folder.move(UNCOMMITTED, f"{shelf}/{UNCOMMITTED}")
         if not self.folder.exists(READY):
             return
-        for partition in self._partitions(READY):
-            if self.folder.exists(partition):
-                self.folder.move(partition, f"{shelf}/{partition}")
-            self.folder.move(f"{READY}/{partition}", partition)
+        for name in self._partitions(READY) + [COLUMNS] * self.folder.exists(f"{READY}/{COLUMNS}"):
+            if self.folder.exists(name):
+                self.folder.move(name, f"{shelf}/{name}")
+            self.folder.move(f"{READY}/{name}", name)
         self.folder.move(READY, f"{shelf}/{READY}")
 
     def _write(self, rows: DataFrame, path: str, rebalance: bool = True) -> int:
