@@ -47,9 +47,9 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: str, at_least: int = 1) -> DataFrame:
     """Deal out rows that are small but costly to process, which adaptive execution would leave in a few tasks."""
-    return rows.repartition(task_count(rows.sparkSession), *columns)
+    return rows.repartition(max(task_count(rows.sparkSession), at_least), *columns)
 
 
 def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -4,12 +4,15 @@ Rows are stored first, stamped with their drop; the ledger entry follows and is
 stored. A drop without an entry is simply loaded again, which adds just the keys that are still absent.
 """
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termtide import scratch
+from termtide.executors import at_once
 from termtide.operators.rows import fingerprint
 from termtide.operators.update import entries_per_delivery
 from termtide.operators.versions import LOAD
@@ -21,38 +24,45 @@ from termtide.sinks.outputs import Outputs
 from termtide.sinks.table import ParquetTable
 
 LEDGER = "drop_id bigint, status string, offered bigint, added bigint, skipped bigint, history_rows bigint"
+TALLIES = ("files", "faults", "offered", "added", "stored")
 
 
 def catch_up(inputs: Inputs, outputs: Outputs, history: HistoryTable) -> DataFrame:
     """Load all drops that the ledger doesn't list into a started history, in one pass, and return the ledger."""
-    files = inputs.table("feed_files")
-    ledger = ParquetTable(files.sparkSession, outputs.path("ledger"), StructType.fromDDL(LEDGER), ["drop_id"])
-    pending = inputs.replacing(feed_files=files.join(ledger.read(), "drop_id", "left_anti"))
-    pending = pending.without(history.steps.undone())
-    if not pending.table("feed_files").isEmpty():
+    ledger = ParquetTable(outputs.spark, outputs.path("ledger"), StructType.fromDDL(LEDGER), ["drop_id"])
+    pending = inputs.without([*history.steps.undone(), *(entry.drop_id for entry in ledger.read().collect())])
+    if not pending.files.isEmpty():
         check_drops(pending, outputs)
-        history.load(pending.offers, pending.periods, pending.drop_ids)
-        ledger.append(_ledger_entries(pending, history).coalesce(1))
+        periods, drop_ids = pending.periods, pending.drop_ids
+        tallies, _ = at_once(
+            outputs.spark, lambda: _delivered(pending), lambda: history.load(pending.offers, periods, drop_ids)
+        )
+        ledger.append(_ledger_entries(tallies, history, periods))
     return ledger.read()
 
 
-def _ledger_entries(loaded: Inputs, history: HistoryTable) -> DataFrame:
-    keys = entries_per_delivery(loaded.entries, loaded.accepted).select("drop_id", *fingerprint(KEY)).distinct()
-    stored = history.read(loaded.periods).where(F.col("origin") == LOAD)
-    tallies = {"files": loaded.table("feed_files"), "faults": loaded.faults, "offered": keys, "added": stored}
+def _delivered(pending: Inputs) -> DataFrame:
+    """Per drop and ``tally``, the ``count`` of its files, its faults and the keys that it offers."""
+    keys = entries_per_delivery(pending.entries, pending.accepted).select("drop_id", *fingerprint(KEY)).distinct()
+    marks = _marks(files=pending.files, faults=pending.faults, offered=keys)
+    return scratch.as_table(marks.groupBy("drop_id", "tally").count(), "tallies")
+
+
+def _marks(**tallies: DataFrame) -> DataFrame:
     marks = [rows.select("drop_id", F.lit(name).alias("tally")) for name, rows in tallies.items()]
-    counts = (
-        reduce(DataFrame.union, marks)
-        .groupBy("drop_id")
-        .agg(*[F.count_if(F.col("tally") == name).alias(name) for name in tallies])
-        .where(F.col("files") > 0)
-    )
-    # This window sees one row per drop.
-    added_later = F.sum("added").over(Window.orderBy(F.desc("drop_id"))) - F.col("added")
-    return counts.withColumns(
-        {
-            "status": F.when(F.col("faults") > 0, "rejected").otherwise("loaded"),
-            "skipped": F.col("offered") - F.col("added"),
-            "history_rows": history.read().count() - added_later,
-        }
-    )
+    return reduce(DataFrame.union, marks).withColumn("count", F.lit(1))
+
+
+def _ledger_entries(delivered: DataFrame, history: HistoryTable, periods: list[date]) -> DataFrame:
+    # Counting all stored rows reads none of their columns.
+    stored = history.read().select(F.lit(None).cast("long").alias("drop_id"))
+    marks = delivered.union(_marks(added=history.read(periods).where(F.col("origin") == LOAD), stored=stored))
+    sums = [F.sum(F.when(F.col("tally") == name, F.col("count")).otherwise(0)).alias(name) for name in TALLIES]
+    # This window sees one row per drop, after the one that counts the stored rows.
+    from_last = Window.orderBy(F.desc_nulls_first("drop_id"))
+    entries = {
+        "status": F.when(F.col("faults") > 0, "rejected").otherwise("loaded"),
+        "skipped": F.col("offered") - F.col("added"),
+        "history_rows": F.sum(F.col("stored") - F.col("added")).over(from_last) + F.col("added"),
+    }
+    return marks.groupBy("drop_id").agg(*sums).coalesce(1).withColumns(entries).where(F.col("files") > 0)

@@ -180,6 +180,11 @@ class Inputs:
         """The catalog entries."""
         return catalog.conform(self.table("catalog_sheets"), self.table("catalog_rows"), self.layout)
 
+    def settle_catalog(self) -> None:
+        """Read the catalog now and only once, for a job that loads several batches."""
+        self.entries = scratch.as_table(self.entries, "entries")
+        self.hot_keywords = update.hot_keywords(self.entries)
+
     @cached_property
     def hot_keywords(self) -> Column | None:
         """The condition for the keywords that hold much of the catalog."""

@@ -58,7 +58,8 @@ def monthly_update(inputs: Inputs) -> DataFrame:
 def append(inputs: Inputs, history: HistoryTable) -> DataFrame:
     """Add the offered keys that the stored history lacks, and return them with the source of their volume."""
     inputs = inputs.without(history.steps.undone())
-    added = history.start().load(inputs.offers, inputs.periods, inputs.drop_ids)
+    offers, _ = at_once(history.spark, lambda: inputs.offers, history.start)
+    added = history.load(offers, inputs.periods, inputs.drop_ids)
     return added.select(*HISTORY_COLUMNS, *DELIVERY, "feed", "feed_row_no")
 
 
@@ -80,7 +81,7 @@ def refresh(inputs: Inputs, outputs: Outputs, strict: bool = False) -> DataFrame
     """Check the drops, report what is wrong with them, load the sound ones and return the stored history."""
     inputs, history = inputs.for_writing(outputs)
     inputs = inputs.without(history.steps.undone())
-    inputs.settle_feed_rows()
+    at_once(outputs.spark, inputs.settle_feed_rows, lambda: inputs.hot_keywords)
     if strict:
         require_clean(inputs)
     check_drops(inputs, outputs)

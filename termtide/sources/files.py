@@ -93,6 +93,18 @@ def list_under(starts: DataFrame, tree: FileTree, levels: int | None = None) ->
     return scratch.checkpoint(_descend(spread(starts, "path"), tree, levels).where(F.isnotnull("size_bytes")))
 
 
+def move_all(moves: DataFrame, tree: FileTree) -> None:
+    """Rename each path of the first column to that of the second, on the executors."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, target in zip(*batch.to_pydict().values()):
+                tree.move(path, target)
+            yield batch
+
+    moves.mapInArrow(move, moves.schema).write.format("noop").mode("append").save()
+
+
 def _list_to_depth(spark: SparkSession, tree: FileTree, depth: int) -> DataFrame:
     if not Folder(spark, tree.uri).exists():
         raise FileNotFoundError(tree.uri)

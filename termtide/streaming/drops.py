@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termtide import scratch
 from termtide.executors import at_once
 from termtide.layout import STANDARD, Layout
 from termtide.operators.history import new_rows
@@ -37,7 +36,7 @@ def ingest_drops(arriving_files: DataFrame, inputs: Inputs, outputs: Outputs) ->
     so a drop of any size arrives whole. ``inputs`` supplies the other tables; the catalog is read once per run.
     """
     inputs, history = inputs.for_writing(outputs)
-    inputs.entries, _ = at_once(outputs.spark, lambda: scratch.as_table(inputs.entries, "entries"), history.start)
+    at_once(outputs.spark, inputs.settle_catalog, history.start)
 
     def load(files: DataFrame, _batch_id: int) -> None:
         catch_up(inputs.replacing(feed_files=files), outputs, history)
@@ -61,7 +60,8 @@ def ingest_account_drops(spark: SparkSession, folder: str, outputs: Outputs, lay
     def load(announced: DataFrame, _batch_id: int) -> None:
         drops = announced.distinct()
         own_files = list_under(drops.select(F.col("account").alias("path")).distinct(), tree, levels=1)
-        accounts = checked_accounts(AccountFiles(list_under(drops, tree).union(own_files), tree), outputs, layout)
+        files = AccountFiles(list_under(drops, tree).union(own_files), tree)
+        accounts = checked_accounts(files, outputs, layout, to_load=True)
         inputs = accounts.inputs
         known = inputs.history.select(*added.key).union(added.read(inputs.periods).select(*added.key))
         added.append(new_rows(known, inputs.offers), inputs.periods)

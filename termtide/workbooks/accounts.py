@@ -1,11 +1,12 @@
 """Turning the accounts' workbooks into the same six tables that the refresh takes, with an ``account`` column."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide import scratch
+from termtide.executors import at_once
 from termtide.functions.cells import text_array
 from termtide.layout import STANDARD, Layout
 from termtide.operators import drops
@@ -143,12 +144,16 @@ class Accounts:
 
 
 def checked_accounts(
-    source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD, strict: bool = False
+    source: AccountFiles, outputs: Outputs, layout: Layout = STANDARD, strict: bool = False, to_load: bool = False
 ) -> Accounts:
-    """Decode the accounts and report their faults. A strict run raises ``FaultyDropError`` instead."""
+    """Decode the accounts and report their faults. A strict run raises ``FaultyDropError`` instead.
+
+    If they are ``to_load``, their catalogs and histories are looked into while the report is written.
+    """
     accounts = Accounts(source, layout)
     if strict:
         drops.require_sound(accounts.faults)
         require_clean(accounts.inputs)
-    outputs.report("workbook_faults", accounts.faults)
+    ahead = [lambda: accounts.inputs.offers, lambda: accounts.histories.rows] if to_load else []
+    at_once(outputs.spark, partial(outputs.report, "workbook_faults", accounts.faults), *ahead)
     return accounts

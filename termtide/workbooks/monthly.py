@@ -48,13 +48,13 @@ def refresh_accounts(
     capacity: int = SHEET_CAPACITY,
 ) -> DataFrame:
     """Load all sound drops of each complete account into a new edition, and return what those files hold."""
-    accounts = checked_accounts(source, outputs, layout, strict)
-    editions, inputs = Editions(outputs.spark, outputs.path(FOLDER), capacity), accounts.inputs
-    start, offers = at_once(outputs.spark, lambda: _start(accounts, editions, outputs, strict), lambda: inputs.offers)
+    accounts = checked_accounts(source, outputs, layout, strict, to_load=True)
+    editions = Editions(outputs.spark, outputs.path(FOLDER), capacity)
+    start = _start(accounts, editions, outputs, strict)
     following = start.accounts.withColumn("number", F.col("number") + 1)
     merged, _ = at_once(
         outputs.spark,
-        lambda: scratch.as_table(merge_offers(start.rows, offers), "merged"),
+        lambda: scratch.as_table(merge_offers(start.rows, accounts.inputs.offers), "merged"),
         lambda: _taken_in(outputs, start.own_files).insert_missing(start.own_files),
     )
     return editions.publish(following, merged, layout).rows.select("account", *SHEET_COLUMNS)
@@ -69,7 +69,7 @@ def roll_accounts(
     that an earlier call took is not taken again: it is listed with the history that this call found, and adds nothing.
     An account with an edited history but no new drop gets one edition for the edits.
     """
-    accounts = checked_accounts(source, outputs, layout)
+    accounts = checked_accounts(source, outputs, layout, to_load=True)
     editions = Editions(outputs.spark, outputs.path(FOLDER), capacity)
     start = _start(accounts, editions, outputs)
     _taken_in(outputs, start.own_files).insert_missing(start.own_files)
