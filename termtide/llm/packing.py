@@ -16,6 +16,7 @@ from termtide.llm.frames import boxed, unboxed
 from termtide.llm.tokens import ID_BYTES, token_pieces
 
 DOCS_PER_GROUP = 2_000
+GROUPS_PER_TASK = 16
 SEQUENCE_BITS = 32
 
 
@@ -87,7 +88,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) ->
             sequence = (in_group << SEQUENCE_BITS) + number
             yield pa.record_batch({"row": batch["row"], "sequence_id": sequence, "offset": offset})
 
-    ordered = spread(rows, "group").sortWithinPartitions("group", F.desc("length"), "row.doc_id", "row.start")
+    dealt = spread(rows, "group", at_least=groups // GROUPS_PER_TASK)
+    ordered = dealt.sortWithinPartitions("group", F.desc("length"), "row.doc_id", "row.start")
     schema = rows.select("row", F.col("group").alias("sequence_id"), F.col("length").alias("offset")).schema
     return unboxed(ordered.mapInArrow(place, schema), "sequence_id", "offset")
 

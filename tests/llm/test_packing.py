@@ -14,7 +14,7 @@ from termtide.llm.packing import FirstFit, pack_documents, pack_pieces, padded_s
 from termtide.llm.queries import packed_documents
 from termtide.llm.tokens import TextEncoder, tokenizer_file
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of
 
 AWKWARD = " \t\n\x0b\x1c\x85\xa0 'sSdIİΣé́̇19.!漢😀"
 
@@ -100,12 +100,17 @@ def test_groups_pack_alike_under_any_partitioning(spark, configure):
     assert np.mean(sequence_lengths(packed, 100)) > 98
 
 
+def test_tasks_grow_with_the_groups(spark):
+    pieces = spark.range(1).selectExpr("id AS doc_id", "0 AS start", "1 AS length")
+    assert ", 500), REPARTITION" in plan_of(pack_pieces(pieces, 8, groups=500 * packing.GROUPS_PER_TASK))
+
+
 def test_the_job_packs_the_ids_themselves(spark, sample_dir, monkeypatch):
     shuffled, spread = [], packing.spread
 
-    def recorded(rows, *keys):
+    def recorded(rows, *keys, **options):
         shuffled.extend(rows.schema["row"].dataType.names)
-        return spread(rows, *keys)
+        return spread(rows, *keys, **options)
 
     monkeypatch.setattr(packing, "spread", recorded)
     packed = packed_documents(spark, sample_dir)
