@@ -6,9 +6,10 @@ the address of its payload. ``manifest`` is written last; without it an archive
 """
 
 import hashlib
+import math
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termtide import scratch
@@ -17,6 +18,8 @@ from termtide.llm import warc
 from termtide.llm.frames import text_of
 from termtide.operators.joins import hot_key_test, salted_join
 
+BUCKET_BYTES = 128 << 20
+
 
 def archive_pages(pages: DataFrame, folder: str, captured_at: datetime | None = None) -> None:
     """Write a new archive with a record for each row of ``page_id``, ``url`` and ``html``, dated now by default.
@@ -52,7 +55,7 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime | None =
     }
     heads = salted_join(captures, responses, ["address"], "serial").select(
         warc.html_response_head(fields, F.col("bytes"), is_response).alias("head"),
-        F.when(is_response, F.col("address")).alias("address"),
+        *[F.when(is_response, F.col(name)).alias(name) for name in ("address", "bytes")],
     )
     _write(heads, rows.select("payload"), folder)
 
@@ -63,8 +66,8 @@ def archive_records(records: DataFrame, folder: str) -> None:
     ``restore_records`` gives them back byte for byte, repeated ones too. Null records and other columns are ignored.
     """
     parts = warc.split_records(records.select("record").dropna())
-    has_payload = F.length("payload") > 0
-    heads = parts.select("head", F.when(has_payload, _address("payload")).alias("address"))
+    size = F.length("payload")
+    heads = parts.select("head", F.when(size > 0, _address("payload")).alias("address"), size.alias("bytes"))
     _write(heads, parts.select("payload"), folder)
 
 
@@ -119,10 +122,12 @@ def _with_payloads(heads: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
     spark = heads.sparkSession
-    # With a bucket per shuffle partition, the aggregation leaves each bucket in one task.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table, location = _payload_table(spark, folder)
+    measured, partitions = Observation(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    heads = heads.observe(measured, F.sum("bytes").alias("bytes")).drop("bytes")
     heads.write.parquet(f"{folder}/heads", compression="zstd")
+    # With a multiple of the shuffle partitions, the aggregation leaves each bucket in one task.
+    buckets = partitions * math.ceil((measured.get["bytes"] or 1) / (partitions * BUCKET_BYTES))
     # The least and the greatest payload of an address are equal only if all of them are.
     least, greatest = F.min("payload"), F.max("payload")
     verified = F.when(least == greatest, least).otherwise(F.raise_error("Different payloads share an address."))

@@ -130,3 +130,10 @@ def test_the_job_on_the_sample(spark, sample_dir):
     pages = rows_of(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id", "html")
     expected = [(page_id, len(html.encode()), digest(html), "response", None) for page_id, html in pages]
     assert_rows(archived_pages(spark, sample_dir), expected)
+
+
+def test_buckets_grow_with_the_stored_bytes(spark, out, monkeypatch):
+    monkeypatch.setattr(archive, "BUCKET_BYTES", 100_000)
+    archive_pages(spark.createDataFrame(ODD_PAGES, PAGES), out)
+    assert spark.read.parquet(f"{out}/manifest").first().buckets == 24
+    assert len(restore_records(spark, out).collect()) == len(ODD_PAGES)
