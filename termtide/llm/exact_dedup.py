@@ -74,12 +74,12 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 def _salted(rows: DataFrame) -> DataFrame:
     """Add the ``digest`` of ``content``, and a ``salt`` for the most copied digests.
 
-    Ten digests per task are salted, so any other holds under a tenth of a task's rows. The salt comes from the input
-    partition and not from the row, which lets a task reduce all its copies of a text to one.
+    Ten digests per task are salted, so any other holds under a tenth of a task's rows. The salt is the input partition,
+    which lets a task reduce all its copies of a text to one, and bounds the ids that a salt holds.
     """
     tasks = task_count(rows.sparkSession)
     rows = rows.withColumn("digest", F.xxhash64("content"))
     copied = rows.groupBy("digest").count().where(F.col("count") > 1)
     most_copied = scratch.checkpoint(copied.orderBy(F.desc("count"), "digest").limit(10 * tasks))
-    salt = F.when(F.col("count").isNotNull(), F.spark_partition_id() % tasks)
+    salt = F.when(F.col("count").isNotNull(), F.spark_partition_id())
     return rows.join(F.broadcast(most_copied), "digest", "left").withColumn("salt", salt).drop("count")
