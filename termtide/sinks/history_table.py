@@ -55,15 +55,16 @@ class HistoryTable:
     """
 
     def __init__(self, path: str, sheet: DataFrame, drop_id_type: str = "bigint", volume_type: str = WHOLE):
-        self.spark, self.sheet = sheet.sparkSession, sheet
-        self.key = per_account(sheet, *KEY)
+        self.spark, self.key, self._drop_id_type = sheet.sparkSession, per_account(sheet, *KEY), drop_id_type
         self.steps = StepLog(self.spark, f"{path}_steps")
-        self._drop_id_type = drop_id_type
-        self._wanted = _cell_types(plain_dates(sheet).schema)
-        self._wanted["search_volume"] = common_type(self._wanted["search_volume"], DataType.fromDDL(volume_type))
         self._table = ParquetTable(self.spark, path, StructType(), self.key, PARTITIONS)
         stored = _cell_types(self._table.stored_schema())
-        self._use({**stored, **self._wanted, **stored})
+        # Spark ignores case in names, so a column keeps the spelling under which it was first stored.
+        spellings = {name.lower(): name for name in stored}
+        self.sheet = sheet.toDF(*[spellings.get(name.lower(), name) for name in sheet.columns])
+        self._wanted = _cell_types(plain_dates(self.sheet).schema)
+        self._wanted["search_volume"] = common_type(self._wanted["search_volume"], DataType.fromDDL(volume_type))
+        self._use(stored | {name: kind for name, kind in self._wanted.items() if name not in stored})
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, volume_type: str = WHOLE) -> "HistoryTable":

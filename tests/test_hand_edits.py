@@ -60,6 +60,16 @@ def test_columns_of_any_name_come_back_unchanged_and_never_join_the_key(spark, t
         assert [row[16:] for row in exported(out, "Oct")[1]] == [[*names, "day"], [*names, DAY]]
 
 
+def test_a_column_added_to_the_sheet_later_may_change_its_case_and_type(spark, tmp_path, out):
+    for number, column in enumerate([None, ("owner", [7]), ("Owner", ["desk"])]):
+        folder = Scenario().history("SG", "gold", "Oct", 2021, 1).write(tmp_path / str(number))
+        (file,) = Path(folder, "volume_history.parquet").iterdir()
+        if column:
+            pq.write_table(pq.read_table(file).append_column(column[0], pa.array(column[1])), file)
+        (row,) = rows_of(queries.import_history(spark, folder, out))
+        assert list(row[17:]) == (column[1] if column else [])
+
+
 def test_unedited_workbooks_change_nothing_whatever_they_hold_and_however_old_they_are(spark, messy_dir, tmp_path, out):
     export_workbooks(spark, messy_dir, out)
     old = write_files(tmp_path / "old", snapshot(f"{out}/exports"))
