@@ -104,6 +104,23 @@ def draw_documents(weighed: DataFrame, percent: float, min_words: int = 0, seed:
     return unboxed(ranked.unionByName(scored.where("NOT eligible"), allowMissingColumns=True), "score", "rank")
 
 
+def keep_drawn(docs: DataFrame, importance: Importance, percent: float, min_words: int = 0, seed: int = 0) -> DataFrame:
+    """The rows that ``draw_documents`` draws, unchanged and with all their columns, whatever those are called.
+
+    Only ids and scores are sorted. The last one drawn becomes a threshold for a second pass, so no text is shuffled.
+    Repeated rows stay or go together, even where the threshold falls among them. An empty table stays empty.
+    """
+    weighed = importance.weigh(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))).drop("text")
+    ranked = draw_documents(weighed.drop("row"), percent, min_words, seed)
+    (last,) = ranked.agg(F.max_by(F.struct("score", "doc_id"), "rank")).first()
+    if last is None:
+        return docs.limit(0)
+    score = F.col("weight") + _gumbel_noise(seed)
+    wins_tie = F.lit(True) if last.doc_id is None else F.col("doc_id") <= last.doc_id
+    reaches = (score > last.score) | ((score == last.score) & wins_tie)
+    return unboxed(weighed.where((F.col("n_words") >= min_words) & reaches))
+
+
 def _gumbel_noise(seed: int) -> Column:
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), text_of("doc_id")), 256)
     uniform = (F.conv(F.left(digest, F.lit(8)), 16, 10).cast("long") + 0.5) / 2.0**32

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from termtide.llm.ngrams import hashed_ngrams
 from termtide.llm.queries import resampled_documents
 from termtide.llm.radix_sort import radix_ranks
-from termtide.llm.resampling import draw_documents, fit_importance
+from termtide.llm.resampling import draw_documents, fit_importance, keep_drawn
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, words
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, words
 
 TEXTS = st.lists(st.sampled_from([*"aZ09 \n\0_É😀-", "long" * 12]), max_size=30).map("".join)
 
@@ -85,6 +85,18 @@ def test_the_draw_matches_brute_force_on_odd_rows_and_favours_the_target(spark):
     assert sum(doc_id % 4 == 0 for doc_id in drawn) > 0.8 * len(drawn)
 
 
+def test_the_drawn_rows_come_back_whole_without_a_shuffle(spark):
+    rows = [(number, " ".join(words(number, 15 + number % 30, 40 if number % 4 else 9))) for number in range(200)]
+    rows += [*enumerate(ODD_TEXTS, 1000), *rows[:40], (None, rows[8][1])]
+    targets, clashes = [" ".join(words("target", 5000, 9))], ("row", "score", "weight", "n_words")
+    docs = documents(spark, rows).withColumns({name: F.lit(name) for name in clashes})
+    importance = fit_importance(docs, documents(spark, enumerate(targets)))
+    drawn, kept = {row[0] for row in brute_force(rows, targets) if row[4]}, keep_drawn(docs, importance, 25, 20, 7)
+    assert_rows(kept, [(*row, *clashes) for row in rows if row[0] in drawn])
+    assert drawn and kept.dtypes == docs.dtypes and "Exchange" not in plan_of(kept)
+    assert keep_drawn(docs.limit(0), importance, 25).collect() == []
+
+
 def test_ties_go_to_the_smaller_id(spark):
     rows = [(9, 30, 0), (None, 30, 0), (-2, 30, 0), (5, 30, 0), (1, 30, None)]
     noise = draw_documents(spark.createDataFrame(rows, "doc_id long, n_words long, weight long"), 0)
