@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termtide import scratch
 from termtide.llm import archive, recipe
+from termtide.llm.code_store import CodeStore
 from termtide.llm.exact_dedup import copy_groups
 from termtide.llm.frames import text_of
 from termtide.llm.language import fit_language_model, identify_languages
@@ -112,11 +113,13 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def vector_codes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each embedding as a code of four bytes, with its squared error and that of all embeddings with its label."""
+def vector_codes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each embedding as a code of four bytes, and give its squared error and that of all with its label."""
     vectors = read_whole_table(spark, input_dir, "embeddings").select("vec_id", "embedding", "label")
     codebooks = fit_codebooks(vectors)
-    coded = scratch.as_table(codebooks.encode(vectors).drop("embedding"), "codes")
+    store = CodeStore.create(spark, output_dir or scratch.new_folder(spark, "codes"), codebooks)
+    store.add(vectors, "embeddings")
+    coded = store.codes()
     per_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
     return lookup_join(coded, per_label, ["label"], "vec_id").select(
         "vec_id",

@@ -12,10 +12,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.executors import ship_package
+from termtide.llm.arrays import offsets_of
 from termtide.llm.exact_gemm import nearest
 from termtide.llm.frames import boxed, unboxed
 
@@ -56,17 +58,25 @@ class Codebooks:
         error = sum(F.col("coded.errors")[part] for part in range(len(self.entries)))
         return unboxed(coded.select("row", "coded.code", error.alias("error")), "code", "error")
 
-    def decode(self, coded: DataFrame) -> DataFrame:
-        """Add ``decoded``, the vector that each ``code`` stands for, replacing any such column. Null stays null."""
+    def decode(self, coded: DataFrame, name: str = "decoded") -> DataFrame:
+        """Add the vector that each ``code`` stands for, replacing any column of that name.
+
+        It is null for a null code, and for one that these codebooks can't have made.
+        """
         ship_package(coded.sparkSession)
 
         @F.arrow_udf("array<double>")
         def decoded(codes: pa.Array) -> pa.Array:
-            parts = np.arange(len(self.entries))
-            vectors = [code and self.entries[parts, list(code)].ravel() / self.scale for code in codes.to_pylist()]
-            return pa.array(vectors, pa.list_(pa.float64()))
-
-        return coded.withColumn("decoded", decoded("code"))
+            parts, size, width = self.entries.shape
+            known = pc.equal(pc.binary_length(codes), parts).fill_null(False).to_numpy(zero_copy_only=False)
+            indexes = np.frombuffer(b"".join(codes.filter(known).to_pylist()), np.uint8).reshape(-1, parts)
+            in_range = (indexes < size).all(axis=1)
+            known[known] = in_range
+            components = self.entries[np.arange(parts), indexes[in_range]].ravel() / self.scale
+            offsets = pa.array(offsets_of(known * parts * width), pa.int32())
+            return pa.ListArray.from_arrays(offsets, components, mask=pa.array(~known))
+
+        return coded.withColumn(name, decoded("code"))
 
     def refined(self, vectors: DataFrame) -> "Codebooks":
         """One round of k-means: each entry moves to the floored mean of its parts. One that gets none stays."""

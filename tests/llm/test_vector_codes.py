@@ -9,9 +9,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from termtide.llm.code_store import CodeStore
 from termtide.llm.exact_gemm import dot_products, limb_bits, nearest, split_limbs
 from termtide.llm.queries import vector_codes
-from termtide.llm.vector_codes import fit_codebooks
+from termtide.llm.vector_codes import Codebooks, fit_codebooks
 from tests.compare import assert_rows, rows_of
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -87,6 +88,38 @@ def test_few_vectors_come_back_from_their_codes_and_other_columns_stay(spark):
     assert codebooks.decode(spark.createDataFrame([(None,)], "code binary")).first().decoded is None
 
 
+def test_codes_that_the_codebooks_cannot_have_made_decode_to_null(spark):
+    codebooks = fit_codebooks(spark.createDataFrame([(1, [1.0, 2.0], 0), (2, [3.0, 4.0], 0)], VECTORS), parts=2)
+    expected = [(b"", None), (b"\0\1", [1.0, 4.0]), (b"\0\2", None), (b"\0\0\0", None), (b"\1\0", [3.0, 2.0])]
+    codes = spark.createDataFrame([row[:1] for row in expected], "code binary").coalesce(1)
+    assert_rows(codebooks.decode(codes), expected)
+
+
+def test_a_store_gives_vectors_back_with_their_errors_and_takes_each_batch_once(spark, sample_dir, out):
+    digest = vector_codes(spark, sample_dir, out).first().codebooks_sha256
+    given = dict(rows_of(spark.read.parquet(f"{sample_dir}/embeddings.parquet"), "vec_id", "embedding"))
+    store = CodeStore(spark, out)
+    before, given[-1] = store.codes().count(), [0.25] * store.codebooks.entries[:, 0].size
+    for _ in range(2):
+        store.add(spark.createDataFrame([(-1, given[-1], 0), (-2, None, 0)], VECTORS).drop("label"), "2027-01")
+    restored = rows_of(store.vectors(), "vec_id", "embedding", "error")
+    assert store.codebooks.sha256 == digest and len(restored) == before + 1
+    for vec_id, vector, error in restored:
+        assert ((np.floor(1024 * np.array(given[vec_id])) - 1024 * np.array(vector)) ** 2).sum() == error
+
+
+def test_a_store_refuses_other_and_damaged_codebooks(spark, tmp_path):
+    ours, others = (Codebooks(np.full((2, 1, 1), value), 1024) for value in (7, 8))
+    for _ in range(2):
+        CodeStore.create(spark, str(tmp_path / "store"), ours)
+    with pytest.raises(FileExistsError):
+        CodeStore.create(spark, str(tmp_path / "store"), others)
+    # The damage is made up for the test.
+    (tmp_path / "codebooks.json").write_text((tmp_path / "store/codebooks.json").read_text().replace("7, 7", "7, 9"))
+    with pytest.raises(ValueError, match="damaged"):
+        CodeStore(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)]])
 def test_a_table_without_a_usable_vector_gives_no_rows(spark, tmp_path, rows):
     assert job_on(spark, tmp_path, rows).collect() == []
