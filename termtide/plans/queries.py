@@ -7,10 +7,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide import scratch
 from termtide.layout import FRACTIONAL, LEGACY_GUARDS, STANDARD, Layout
 from termtide.plans import fractions, journal, refresh, repairs
 from termtide.plans.catch_up import catch_up
 from termtide.plans.inputs import Inputs
+from termtide.plans.offer_archive import OfferArchive
 from termtide.plans.staging import stage_markets
 from termtide.plans.undo import first_superseded_drop, undo
 from termtide.sinks.history_table import HistoryTable
@@ -143,6 +145,22 @@ def recover_fractional_volumes(
     return recovered
 
 
+def archive_drops(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
+) -> DataFrame:
+    """Keep what each drop offered, taken or refused, so that an undo needs neither its files nor today's catalog.
+
+    All sound drops are loaded first. Gives the counts per archived delivery and action. No input is moved or deleted.
+    """
+    outputs = Outputs(spark, output_dir)
+    inputs, history = _for_writing(input_dir, outputs, layout)
+    inputs = inputs.without(history.steps.undone())
+    inputs.offers = scratch.as_table(inputs.offers, "offers")
+    archive = OfferArchive(outputs, refresh.store_history(inputs, history))
+    archive.add(inputs)
+    return archive.tally()
+
+
 def undo_drop(
     spark: SparkSession,
     input_dir: str,

@@ -1,5 +1,7 @@
 """Taking a wrongly loaded drop out of the stored history, for good."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from termtide.operators.joins import join_on
 from termtide.operators.update import entries_per_delivery
 from termtide.plans.inputs import Inputs
 from termtide.plans.journal import JOURNAL, claims, store_journal
+from termtide.plans.offer_archive import OfferArchive
 from termtide.schema import DIMS, KEY
 from termtide.sinks.history_table import HistoryTable, periods_of
 from termtide.sinks.outputs import Outputs
@@ -31,16 +34,18 @@ def undo(inputs: Inputs, outputs: Outputs, history: HistoryTable, drop_id: int |
 
     Gives every row held before or after, with the ``drop_id`` behind its volume, its ``previous_volume`` and the
     ``action``: kept, replaced, removed, or added where a backfill now finds room under another spelling of the month.
-    Volumes set by hand stay. Of drops that have left the input, the volumes that were stored count, but offers that
-    were refused are no longer known. The undo is recorded first, so that nothing loads the drop again after a stop.
+    Volumes set by hand stay. Refused offers come from the input and from the ``OfferArchive``; those that neither has
+    are no longer known. The undo is recorded first, so that nothing loads the drop again after a stop.
     """
     if drop_id is not None:
         history.steps.once(UNDO, [drop_id])
-    reached = scratch.as_table(_reached_by(inputs, history, drop_id), "reached")
-    undone = history.steps.undone()
+    archive = OfferArchive(outputs, history)
+    reached = scratch.as_table(_reached_by(inputs, history, archive, drop_id), "reached")
+    undone, periods = history.steps.undone(), periods_of(reached)
+    archived = versions.claims_of(archive.offers(periods).where(~F.col("drop_id").isin(*undone)))
     stored, offered = (
         join_on(rows.withColumn("period", period_of()), reached, [*DIMS, "period"], "left_semi").drop("period")
-        for rows in (history.read(periods_of(reached)), claims(inputs.without(undone), history.steps.read()))
+        for rows in (history.read(periods), claims(inputs.without(undone), history.steps.read()).union(archived))
     )
     changes = scratch.as_table(versions.replay(stored, offered, undone), "undone")
     load_id = history.upsert(changes)
@@ -56,9 +61,11 @@ def undo(inputs: Inputs, outputs: Outputs, history: HistoryTable, drop_id: int |
     return history.shown(untouched.unionByName(changes.drop("deleted")).withColumns(outcome), *outcome)
 
 
-def _reached_by(inputs: Inputs, history: HistoryTable, drop_id: int | None) -> DataFrame:
+def _reached_by(inputs: Inputs, history: HistoryTable, archive: OfferArchive, drop_id: int | None) -> DataFrame:
     """The keys with a version from the drop, and those it offered: repeating a volume keeps an older one out too."""
     offered = entries_per_delivery(inputs.entries, inputs.accepted).where(F.col("drop_id") == F.lit(drop_id))
     drop = F.lit(drop_id).cast("long")
     supplied = history.read().where((F.col("drop_id") == drop) | F.array_contains("later_versions.drop_id", drop))
-    return offered.select(*KEY).union(supplied.select(*KEY)).distinct().withColumn("period", period_of())
+    archived = archive.offers().where((F.col("drop_id") == drop) & (F.col("action") != versions.BACKFILL))
+    keys = reduce(DataFrame.union, [rows.select(*KEY) for rows in (offered, supplied, archived)])
+    return keys.distinct().withColumn("period", period_of())

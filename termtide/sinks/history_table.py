@@ -129,8 +129,7 @@ class HistoryTable:
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The stored rows with their provenance: all of them, or those of some periods, opening no other file."""
-        months = None if periods is None else [(day.year, day.month) if day else (0, 0) for day in periods]
-        return self._table.read(months).drop(*PARTITIONS)
+        return self._table.read(partitions_of_periods(periods)).drop(*PARTITIONS)
 
     def shown(self, rows: DataFrame, *also: str) -> DataFrame:
         """Stored rows as a result: their cells, hand-added ones under their own names, and the named columns."""
@@ -253,6 +252,11 @@ def partition_values() -> dict[str, Column]:
     return {name: F.zeroifnull(part(period)) for name, part in zip(PARTITIONS, (F.year, F.month))}
 
 
+def partitions_of_periods(periods: Iterable[date | None] | None) -> list[tuple[int, int]] | None:
+    """The values of the folders that hold these periods. ``None`` stands for all."""
+    return None if periods is None else [(day.year, day.month) if day else (0, 0) for day in periods]
+
+
 def periods_of(rows: DataFrame) -> list[date | None]:
     """The periods that some history rows lie in, with ``None`` for those that have none. The calendar bounds them."""
     return [period for (period,) in rows.select(period_of()).distinct().collect()]
