@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termtide.functions.periods import period_of
 from termtide.operators import versions
+from termtide.operators.joins import join_on
 from termtide.plans.inputs import Inputs
 from termtide.plans.journal import STEP_OFFER, step_offers
 from termtide.schema import DELIVERY, DIMS, KEY
@@ -49,6 +51,17 @@ class OfferArchive:
         rows = self._table.read(partitions_of_periods(periods)).select(*STEP_OFFER)
         return rows.withColumn("search_volume", F.col("search_volume").cast(self._history.volume_type))
 
+    def offers_to(self, stored: DataFrame, periods: Iterable[date | None]) -> DataFrame:
+        """The ``offers`` to some stored rows of these periods. A row that was deleted by hand thus gets none.
+
+        A backfill asks for a series and period, however a stored row spells the month.
+        """
+        offers, stored = (rows.withColumn("period", period_of()) for rows in (self.offers(periods), stored))
+        is_backfill = F.col("action") == versions.BACKFILL
+        by_period = join_on(offers.where(is_backfill), stored.select(*DIMS, "period"), [*DIMS, "period"], "left_semi")
+        by_key = join_on(offers.where(~is_backfill), stored.select(*KEY), KEY, "left_semi")
+        return by_key.union(by_period).drop("period")
+
     def tally(self) -> DataFrame:
         """Per delivery and ``action``, the rows ``offered``, those ``taken`` as a version, and those ``refused``."""
         offers, group = self.offers(), [*DELIVERY, "action"]

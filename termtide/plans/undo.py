@@ -42,12 +42,12 @@ def undo(inputs: Inputs, outputs: Outputs, history: HistoryTable, drop_id: int |
     archive = OfferArchive(outputs, history)
     reached = scratch.as_table(_reached_by(inputs, history, archive, drop_id), "reached")
     undone, periods = history.steps.undone(), periods_of(reached)
-    archived = versions.claims_of(archive.offers(periods).where(~F.col("drop_id").isin(*undone)))
     stored, offered = (
         join_on(rows.withColumn("period", period_of()), reached, [*DIMS, "period"], "left_semi").drop("period")
-        for rows in (history.read(periods), claims(inputs.without(undone), history.steps.read()).union(archived))
+        for rows in (history.read(periods), claims(inputs.without(undone), history.steps.read()))
     )
-    changes = scratch.as_table(versions.replay(stored, offered, undone), "undone")
+    archived = versions.claims_of(archive.offers_to(stored, periods).where(~F.col("drop_id").isin(*undone)))
+    changes = scratch.as_table(versions.replay(stored, offered.union(archived), undone), "undone")
     load_id = history.upsert(changes)
     if Folder(outputs.spark, outputs.path(JOURNAL)).exists():
         store_journal(history, outputs)
