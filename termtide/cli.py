@@ -50,6 +50,12 @@ def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
             command.add_argument("--strict", action="store_true", help="stop before any write at a bad file or volume")
         if "drop_id" in parameters:
             command.add_argument("--drop", dest="drop_id", metavar="ID", type=int, required=True, help="the drop")
+        if "drop_name" in parameters:
+            command.add_argument("--drop", dest="drop_name", metavar="NAME", required=True, help="the drop's folder")
+        if "account" in parameters:
+            scope = command.add_mutually_exclusive_group(required=True)
+            scope.add_argument("--account", metavar="NAME", help="the account's folder")
+            scope.add_argument("--all-accounts", dest="account", action="store_const", help="every account")
         if "layout" in parameters:
             for flag, (_, purpose) in LAYOUT_FLAGS.items():
                 command.add_argument(flag, dest="layout_flags", action="append_const", const=flag, help=purpose)

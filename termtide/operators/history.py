@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.periods import period_of
@@ -26,15 +26,15 @@ def stack_history(history: DataFrame, offers: DataFrame) -> DataFrame:
     return plain_dates(history).unionByName(offers, allowMissingColumns=True)
 
 
-def merge_offers(history: DataFrame, offers: DataFrame) -> DataFrame:
-    """The history after a load, in one shuffle.
+def merge_offers(history: DataFrame, offers: DataFrame, **totals: Column) -> DataFrame:
+    """The history after a load, in one shuffle, with any ``totals`` over the history rows and offers of each key.
 
     Per key the last history row wins, even without a volume; failing that, the earliest drop's offer,
     and within the drop that of the greatest market. ``drop_id`` is null on the history's own rows.
     """
     precedence = ["drop_id", "market_rank", F.bitwise_not("row_no")]
     stacked = stack_history(history, offers.drop("catalog_row_no"))
-    return keep_first(stacked, per_account(offers, *KEY), precedence).drop("market_rank")
+    return keep_first(stacked, per_account(offers, *KEY), precedence, **totals).drop("market_rank")
 
 
 def new_rows(history: DataFrame, offers: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The monthly job from workbooks to workbooks. Each run goes on from the edition that the last one wrote."""
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from termtide import scratch
 from termtide.executors import at_once
+from termtide.folder import Folder
 from termtide.functions.cells import null_if_missing
 from termtide.functions.typed_cells import text_of_cell
-from termtide.layout import STANDARD, Layout
+from termtide.layout import FRACTIONAL, STANDARD, Layout
 from termtide.operators import drops
 from termtide.operators.history import merge_offers, one_row_per_key
 from termtide.schema import SHEET_COLUMNS
@@ -21,9 +23,12 @@ from termtide.sinks.workbooks import SHEET_CAPACITY
 from termtide.sources.sheets import is_summary
 from termtide.workbooks.accounts import Accounts, checked_accounts, describe_faults, folder_faults
 from termtide.workbooks.folders import HISTORY, AccountFiles
-from termtide.workbooks.histories import Editions, Histories, path_as_taken_in
+from termtide.workbooks.histories import ROW_COLUMNS, Editions, Histories, path_as_taken_in
+from termtide.workbooks.offer_ledger import OfferLedger, offers_per_key
 
 FOLDER = "histories"
+# An empty folder beside the editions, from the first run with fractional volumes on.
+FRACTIONAL_MARK = "_fractional_histories"
 ROLLED = "account string, drop_id string, edition bigint"
 DECODED = ("account", "path", "row_no", "header", "date1904", "checksum", "cells", "kinds")
 
@@ -40,6 +45,13 @@ class Start(NamedTuple):
     own_files: DataFrame
 
 
+class Current(NamedTuple):
+    """The accounts with their current edition's ``number``, ``source`` and ``columns``, and the rows of its files."""
+
+    accounts: DataFrame
+    rows: DataFrame
+
+
 def refresh_accounts(
     source: AccountFiles,
     outputs: Outputs,
@@ -47,17 +59,42 @@ def refresh_accounts(
     strict: bool = False,
     capacity: int = SHEET_CAPACITY,
 ) -> DataFrame:
-    """Load all sound drops of each complete account into a new edition, and return what those files hold."""
+    """Load all sound drops of each complete account, and return what the files of its current edition hold."""
+    layout = kept_layout(outputs, layout)
     accounts = checked_accounts(source, outputs, layout, strict, to_load=True)
     editions = Editions(outputs.spark, outputs.path(FOLDER), capacity)
+    return load_drops(accounts, editions, outputs, layout, strict).rows.select("account", *SHEET_COLUMNS)
+
+
+def kept_layout(outputs: Outputs, layout: Layout) -> Layout:
+    """The layout, with fractional volumes if an earlier run had them, since reading them as whole would blank them."""
+    is_fractional = Folder(outputs.spark, outputs.folder).exists(FRACTIONAL_MARK)
+    return replace(layout, volume_type=FRACTIONAL) if is_fractional else layout
+
+
+def load_drops(
+    accounts: Accounts, editions: Editions, outputs: Outputs, layout: Layout, strict: bool = False
+) -> Current:
+    """Add the sound drops that weren't undone to the accounts' histories.
+
+    An account gets a new edition only if it gains a row, has a repeated key to collapse, or has a new own history.
+    """
+    ledger, is_first_run = OfferLedger(outputs), not editions.exist()
     start = _start(accounts, editions, outputs, strict)
-    following = start.accounts.withColumn("number", F.col("number") + 1)
+    offers = ledger.without_undone(accounts.inputs.offers)
+    merged = merge_offers(start.rows, offers, offered=offers_per_key(), copies=F.count("row_no"))
     merged, _ = at_once(
         outputs.spark,
-        lambda: scratch.as_table(merge_offers(start.rows, accounts.inputs.offers), "merged"),
+        partial(scratch.as_table, merged, "merged"),
         lambda: _taken_in(outputs, start.own_files).insert_missing(start.own_files),
     )
-    return editions.publish(following, merged, layout).rows.select("account", *SHEET_COLUMNS)
+    state = start.accounts if is_first_run else _with_news_of(merged, start.accounts)
+    state = state.withColumn("number", F.col("number") + F.col("has_news").cast("int"))
+    record = partial(ledger.record, merged if is_first_run else merged.join(state, "account", "left_semi"))
+    rows = editions.publish(state.where("has_news"), merged, layout, record).rows
+    if not is_first_run:
+        rows = rows.union(merged.join(state.where("NOT has_news"), "account", "left_semi").select(*ROW_COLUMNS))
+    return Current(state.drop("has_news"), rows)
 
 
 def roll_accounts(
@@ -69,15 +106,16 @@ def roll_accounts(
     that an earlier call took is not taken again: it is listed with the history that this call found, and adds nothing.
     An account with an edited history but no new drop gets one edition for the edits.
     """
+    layout, ledger = kept_layout(outputs, layout), OfferLedger(outputs)
     accounts = checked_accounts(source, outputs, layout, to_load=True)
     editions = Editions(outputs.spark, outputs.path(FOLDER), capacity)
     start = _start(accounts, editions, outputs)
     _taken_in(outputs, start.own_files).insert_missing(start.own_files)
-    ledger = StructType.fromDDL(ROLLED)
-    rolled = ParquetTable(outputs.spark, outputs.path("rolled_drops"), ledger, ledger.names)
+    schema = StructType.fromDDL(ROLLED)
+    rolled = ParquetTable(outputs.spark, outputs.path("rolled_drops"), schema, schema.names)
     runs = scratch.checkpoint(_runs(accounts, start.accounts, rolled.read()))
     offers = accounts.inputs.offers.join(runs.select("account", "drop_id", "turn"), ["account", "drop_id"])
-    offers = scratch.as_table(offers.where("turn > 0"), "offers", partition_by=("turn",))
+    offers = scratch.as_table(ledger.without_undone(offers).where("turn > 0"), "offers", partition_by=("turn",))
 
     turns = sorted(turn for (turn,) in runs.select("turn").distinct().collect())
     rows, reports = start.rows, []
@@ -86,15 +124,22 @@ def roll_accounts(
         if not turn:
             reports.append(_describe(now, one_row_per_key(rows), offers.limit(0), layout))
             continue
-        merged = merge_offers(rows.join(now, "account", "left_semi"), offers.where(F.col("turn") == turn))
-        merged = scratch.as_table(merged, "merged")
-        written = editions.publish(now, merged, layout)
+        held, offered = rows.join(now, "account", "left_semi"), offers.where(F.col("turn") == turn)
+        merged = scratch.as_table(merge_offers(held, offered, offered=offers_per_key()), "merged")
+        written = editions.publish(now, merged, layout, partial(ledger.record, merged))
         rolled.append(now.select("account", "drop_id", F.col("number").cast("long").alias("edition")).dropna())
         rows = written.rows
         reports.append(_describe(now.drop("columns").join(written.accounts, "account"), rows, merged, layout))
     return reduce(DataFrame.union, reports)
 
 
+def _with_news_of(merged: DataFrame, state: DataFrame) -> DataFrame:
+    """Let ``has_news`` also hold for the accounts whose merged rows differ from their edition's."""
+    changed = merged.where("drop_id IS NOT NULL OR copies > 1").select("account", F.lit(True).alias("changed"))
+    state = state.join(changed.distinct(), "account", "left")
+    return scratch.checkpoint(state.withColumn("has_news", F.col("has_news") | F.isnotnull("changed")).drop("changed"))
+
+
 def _runs(accounts: Accounts, state: DataFrame, rolled: DataFrame) -> DataFrame:
     """Per account and sound drop, the ``turn`` in which it is taken, 0 if it was before, and its edition's ``number``.
 
@@ -119,6 +164,8 @@ def _start(accounts: Accounts, editions: Editions, outputs: Outputs, strict: boo
     damaged is reported and left as it is.
     """
     own = accounts.histories
+    if own.layout.volume_type == FRACTIONAL:
+        Folder(outputs.spark, outputs.folder).make(FRACTIONAL_MARK)
     own_files = own.summaries.select(*DECODED).union(own.cells.select(*DECODED))
     if not editions.exist():
         state = own.accounts.withColumns({"number": F.lit(0), "has_news": F.lit(True)})

@@ -11,7 +11,7 @@ from termtide.layout import FRACTIONAL, STANDARD, Layout
 from termtide.plans.inputs import Inputs
 from termtide.sinks.outputs import Outputs
 from termtide.sources.sheets import Rows
-from termtide.workbooks import edits, exports, merged_feeds, monthly, scans
+from termtide.workbooks import edits, exports, merged_feeds, monthly, scans, undo
 from termtide.workbooks.accounts import Accounts
 from termtide.workbooks.folders import AccountFiles
 
@@ -30,6 +30,22 @@ def roll_history_workbooks(
     return monthly.roll_accounts(AccountFiles.read(spark, input_dir), Outputs(spark, output_dir), layout)
 
 
+def undo_workbook_drop(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    layout: Layout = STANDARD,
+    account: str | None = None,
+    drop_name: str | None = None,
+) -> DataFrame:
+    """Take a wrongly loaded drop out of the accounts' history workbooks for good, and list the rows that it supplied.
+
+    All sound drops are loaded first. Unless one is named, each account loses its first whose month was delivered again.
+    """
+    source = AccountFiles.read(spark, input_dir)
+    return undo.undo_account_drops(source, Outputs(spark, output_dir), layout, account, drop_name)
+
+
 def merge_feed_workbooks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: Layout = STANDARD
 ) -> DataFrame:
