@@ -23,7 +23,7 @@ from termtide.llm.arrays import chain_hashes, hash_bytes, offsets_of, slices
 from termtide.llm.frames import boxed, text_of, unboxed
 from termtide.llm.linking import collapse_copies, link_groups
 from termtide.llm.near_dedup import NearDedup, node_texts, verified_links
-from termtide.llm.prefix_filter import ROUNDING, prefix_groups
+from termtide.llm.prefix_filter import ROUNDING, prefix_groups, screened
 from termtide.operators.components import components
 
 # Articles and auxiliary verbs, then prepositions and conjunctions, of English, German, French and Spanish.
@@ -169,21 +169,31 @@ def prose_classes(
 
 def _links(sets: DataFrame, threshold: float, signatures_per_block: int) -> DataFrame:
     """Links that connect the ``node`` of all ``signatures`` that are alike."""
-    # An empty set gets a stand-in, by which it meets the other empty ones.
-    elements = F.when(F.size("signatures") > 0, F.col("signatures")).otherwise(F.array(F.lit(0).cast("long")))
-    postings = sets.select(
-        "node",
-        F.size(elements).alias("total"),
-        length_partition("signatures", threshold).alias("partition"),
-        F.explode(elements).alias("element"),
-    )
+    sets = _matchable(sets, threshold)
+    postings = _postings(sets, F.col("node"), length_partition("signatures", threshold).alias("partition"))
     load = F.greatest("total", F.lit(400)) / signatures_per_block
-    postings = postings.withColumns({"group": F.lit(0), "label": F.col("node"), "weight": F.lit(1), "load": load})
+    postings = postings.withColumns({"label": F.col("node"), "load": load})
     groups = F.array(*[F.xxhash64("group", F.col("partition") + step) for step in (0, 1)])
     members = prefix_groups(postings, threshold).withColumn("group", F.explode(groups))
     return link_groups(members, sets, partial(SignatureMatcher, threshold))
 
 
+def _matchable(sets: DataFrame, threshold: float) -> DataFrame:
+    """Without the sets that have too many signatures to themselves to be like any other, as most of a corpus do."""
+    named = sets.withColumn("set", F.xxhash64("signatures"))
+    passed = screened(named.select(F.lit(0).alias("group"), "set"), _postings(named, F.col("set")), threshold)
+    passed = scratch.as_table(passed.select("set"), "screened")
+    return scratch.as_table(named.join(passed, "set", "left_semi").drop("set"), "matchable")
+
+
+def _postings(sets: DataFrame, *kept: Column) -> DataFrame:
+    """A row per signature, as the prefix filter takes them: all in one group, and of equal weight."""
+    # An empty set gets a stand-in, by which it meets the other empty ones.
+    elements = F.when(F.size("signatures") > 0, F.col("signatures")).otherwise(F.array(F.lit(0).cast("long")))
+    rows = sets.select(*kept, elements.alias("element"), F.size(elements).alias("total"))
+    return rows.withColumn("element", F.explode("element")).withColumns({"group": F.lit(0), "weight": F.lit(1)})
+
+
 def _classes(docs: DataFrame, links: DataFrame) -> DataFrame:
     classed = docs.select(F.col("doc_id").cast("long").alias("node")).join(components(links), "node", "left")
     return classed.select(F.col("node").alias("doc_id"), F.coalesce("root", "node").alias("class_id"))
