@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termtide.llm.queries import secret_spans
 from termtide.llm.randomness import ENCODINGS, SYMBOLS_BY_USE, battery, discovery_cutoffs, verdict
-from termtide.llm.secret_scan import find_secrets, fit_secret_scanner
+from termtide.llm.secret_scan import SecretScanner, find_secrets, fit_secret_scanner
 from termtide.llm.spans import running_sums
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_native, documents
@@ -66,7 +66,7 @@ def step_up(evidences: list[int], rate: float) -> int | None:
 
 def known_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in KNOWN_FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -138,6 +138,13 @@ def test_a_key_is_found_inside_a_path_and_copies_move_no_cutoff(spark):
     assert once.cutoffs == often.cutoffs
 
 
+def test_an_assignment_spans_name_and_value_but_only_the_value_must_be_long(spark):
+    texts = ['😀 token = "' + "ab" * 12 + '"', "password = short", "API_KEY:madeup"]
+    rows = SecretScanner({}).scan(documents(spark, enumerate(texts))).collect()
+    expected = [[("assign", 2, 35), ("hex", 11, 35)], [], [("assign", 0, 14)]]
+    assert [list(map(tuple, row.secrets)) for row in rows] == expected
+
+
 def test_known_forms_agree_with_a_plain_search_on_odd_rows(spark):
     chance = random.Random(2)
     pieces = ["token", "API_KEY", "ſecret", "paſswd", "Passwd", "apikey", "=", ":", " ", '"', "'", "\n", "😀", "é"]
