@@ -11,7 +11,7 @@ from termtide.operators import dealing, joins
 from termtide.operators.dealing import Sizes, by_month, month_sizes
 from termtide.operators.history import one_row_per_key
 from termtide.plans.inputs import read_history
-from termtide.schema import DIMS
+from termtide.schema import DIMS, KEY
 from tests.compare import assert_rows, rows_of
 
 # The shuffle of an aggregate that has sorted each whole input split by all dimensions.
@@ -73,3 +73,10 @@ def test_the_copies_of_a_hot_key_are_combined_before_the_rows_are_dealt(spark, m
 )
 def test_a_job_deals_its_rows_before_it_sorts_them(spark, messy_dir, monkeypatch, capsys, name):
     assert_dealt_first(plans_of(JOBS[name], spark, messy_dir, monkeypatch, capsys))
+
+
+def test_rows_beside_others_are_a_left_join_with_equal_nulls(spark):
+    history = made_history(spark, 600)
+    rows, others = history.where("row_no < 400"), history.where("row_no % 3 = 0").selectExpr(*KEY, "-row_no AS other")
+    expected = joins.join_on(rows, others, KEY, "left")
+    assert_rows(dealing.beside(rows, others, KEY).select(expected.columns), rows_of(expected))
