@@ -35,7 +35,9 @@ def catch_up(inputs: Inputs, outputs: Outputs, history: HistoryTable) -> DataFra
         check_drops(pending, outputs)
         periods, drop_ids = pending.periods, pending.drop_ids
         tallies, _ = at_once(
-            outputs.spark, lambda: _delivered(pending), lambda: history.load(pending.offers, periods, drop_ids)
+            outputs.spark,
+            lambda: _delivered(pending),
+            lambda: history.load(pending.offers, periods, drop_ids, pending.offer_sizes),
         )
         ledger.append(_ledger_entries(tallies, history, periods))
     return ledger.read()
