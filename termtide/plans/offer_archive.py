@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from termtide.functions.periods import period_of
 from termtide.operators import versions
+from termtide.operators.dealing import by_month
 from termtide.operators.joins import join_on
 from termtide.plans.inputs import Inputs
-from termtide.plans.journal import STEP_OFFER, step_offers
+from termtide.plans.journal import STEP_OFFER, step_offers, step_sizes
 from termtide.schema import DELIVERY, DIMS, KEY
 from termtide.sinks.history_table import PARTITIONS, HistoryTable, partition_values, partitions_of_periods, periods_of
 from termtide.sinks.outputs import Outputs
@@ -42,9 +43,9 @@ class OfferArchive:
         steps, inputs = self._history.steps.read(), inputs.without(self._history.steps.undone())
         backfilled = any(step.action == versions.BACKFILL for step in steps)
         periods = {*inputs.periods, *(inputs.earlier_periods if backfilled else ())}
-        rows = step_offers(inputs, steps, with_refused_reports=True).distinct()
+        rows = by_month(step_offers(inputs, steps, with_refused_reports=True), step_sizes(inputs, steps)).distinct()
         rows = rows.withColumns({"search_volume": F.col("search_volume").cast("string"), **partition_values()})
-        self._table.insert_missing(rows, partitions_of_periods(periods))
+        self._table.insert_missing(rows, partitions_of_periods(periods), dealt=True)
 
     def offers(self, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The archived rows in the shape of ``step_offers``: all, or those of some periods, opening no other file."""

@@ -76,15 +76,16 @@ class ParquetTable:
             self.folder.write(COLUMNS, self.schema.json().encode())
         return self._write(rows, self.path, rebalance)
 
-    def insert_missing(self, rows: DataFrame, partitions: Iterable[tuple] | None = None) -> int:
+    def insert_missing(self, rows: DataFrame, partitions: Iterable[tuple] | None = None, dealt: bool = False) -> int:
         """Add the rows whose key isn't stored. Repeating this completes a stopped write and doubles nothing.
 
-        If the rows are known to fall into certain ``partitions``, only those are searched for their keys.
+        If the rows are known to fall into certain ``partitions``, only those are searched for their keys. Rows that are
+        ``dealt`` to tasks by partition enter a new table without a shuffle.
         """
         self.recover()
         if self.folder.exists():
-            rows = join_on(rows, self.read(partitions), self.key, "left_anti")
-        return self.append(rows)
+            return self.append(join_on(rows, self.read(partitions), self.key, "left_anti"))
+        return self.append(rows, rebalance=not dealt)
 
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
         """The values of the partitions that the rows fall into: one entry per folder."""
