@@ -82,6 +82,7 @@ def test_the_copies_of_a_hot_key_are_combined_before_the_rows_are_dealt(spark, m
         "load_pending_drops",
         "write_history",
         "import_history",
+        "export_workbooks",
     ],
 )
 def test_a_job_deals_its_rows_before_it_sorts_them(spark, messy_dir, monkeypatch, capsys, name):
