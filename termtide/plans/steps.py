@@ -7,6 +7,7 @@ from termtide.functions.cells import null_if_missing
 from termtide.functions.periods import header_period, period_of
 from termtide.layout import LEGACY_GUARDS, STANDARD, Layout
 from termtide.operators import catalog, drops, feeds, history, keywords, update
+from termtide.operators.dealing import month_sizes
 from termtide.operators.extras import with_own_names
 from termtide.plans.inputs import Inputs
 from termtide.plans.refresh import monthly_update, store_history
@@ -143,7 +144,8 @@ def union_history(spark: SparkSession, input_dir: str) -> DataFrame:
 def dedup_history_keep_last(spark: SparkSession, input_dir: str) -> DataFrame:
     """A dry run of the refresh: the history that it would store, with the origin of every row."""
     inputs = Inputs.read(spark, input_dir)
-    return with_own_names(history.merge_offers(inputs.history, inputs.offers))
+    sizes = month_sizes(inputs.history) + inputs.offer_sizes
+    return with_own_names(history.merge_offers(inputs.history, inputs.offers, sizes))
 
 
 def write_history(

@@ -83,6 +83,7 @@ def test_the_copies_of_a_hot_key_are_combined_before_the_rows_are_dealt(spark, m
         "write_history",
         "import_history",
         "export_workbooks",
+        "dedup_history_keep_last",
     ],
 )
 def test_a_job_deals_its_rows_before_it_sorts_them(spark, messy_dir, monkeypatch, capsys, name):
