@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.periods import MONTHS, by_calendar_month, month_index, period_at, year_of
+from termtide.operators.dealing import tasks_for
 from termtide.operators.history import dated_rows, measurements, observations
 from termtide.schema import DIMS
 
@@ -26,9 +27,11 @@ def interpolate(history: DataFrame) -> DataFrame:
     """Every month between a series' first and last known volume; the unknown ones lie on a straight line."""
     known = F.isnotnull("search_volume")
     point = F.struct(month_index().alias("month"), F.col("search_volume").cast("double").alias("volume"))
+    # One shuffle by series serves both aggregates.
+    rows = history.repartition(tasks_for(history.sparkSession, history.count()), *DIMS)
     # A series has at most one observation per month, so the calendar bounds both lists.
     series = (
-        observations(history)
+        observations(rows)
         .groupBy(F.xxhash64(*DIMS), *DIMS)
         .agg(
             F.sort_array(F.collect_list(F.when(known, point))).alias("points"),

@@ -95,3 +95,7 @@ def test_rows_beside_others_are_a_left_join_with_equal_nulls(spark):
     rows, others = history.where("row_no < 400"), history.where("row_no % 3 = 0").selectExpr(*KEY, "-row_no AS other")
     expected = joins.join_on(rows, others, KEY, "left")
     assert_rows(dealing.beside(rows, others, KEY).select(expected.columns), rows_of(expected))
+
+
+def test_interpolating_takes_one_shuffle(spark, messy_dir, monkeypatch, capsys):
+    assert plans_of(JOBS["fill_missing_months"], spark, messy_dir, monkeypatch, capsys).count("Exchange") == 1
