@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.periods import year_of
 from termtide.functions.text import given
+from termtide.operators.dealing import tasks_for
 from termtide.operators.history import keyword_volumes, measurements, now_and_before
 from termtide.operators.ranking import rank_and_total
 
@@ -28,24 +29,23 @@ def share_of_search(history: DataFrame) -> DataFrame:
 
 def rollup(history: DataFrame) -> DataFrame:
     """Demand by year, country, segment and grouping, with subtotals from ``level`` 4 down to the grand total."""
-    month = ["country", "keywords", "period"]
+    finest, level, keyword_year = F.col("finest"), F.col("level"), ["country", "keywords", "year"]
+    shown = {name: F.when(finest >= place, F.col(name)) for place, name in ((3, "segment"), (4, "keywords_grouping"))}
+    # A keyword's year lies in one task, so its rows multiply by the levels and shrink again between two shuffles.
     # A keyword's month can repeat only across segments and groupings, so levels 0 and 1 reuse level 2.
     once = (
         measurements(history, "country", "segment", "keywords_grouping")
-        .groupingSets(
-            [month, [*month, "segment"], [*month, "segment", "keywords_grouping"]],
-            *month,
-            "segment",
-            "keywords_grouping",
-        )
+        .withColumn("year", year_of())
+        .repartition(tasks_for(history.sparkSession, history.count()), *keyword_year)
+        .withColumn("finest", F.explode(F.lit([2, 3, 4])))
+        .withColumns(shown)
+        .groupBy(*keyword_year, "period", "finest", *shown)
         .agg(
-            (4 - F.grouping("segment") - F.grouping("keywords_grouping")).alias("finest"),
             F.count("*").alias("observations"),
             F.sum("search_volume").alias("tracked_volume"),
             F.max("search_volume").alias("volume"),
         )
     )
-    finest, level = F.col("finest"), F.col("level")
     return (
         once.withColumn("level", F.explode(F.sequence(F.when(finest == 2, 0).otherwise(finest), finest)))
         .withColumns({"year": F.when(level >= 1, year_of()), "country": F.when(level >= 2, F.col("country"))})

@@ -99,3 +99,9 @@ def test_rows_beside_others_are_a_left_join_with_equal_nulls(spark):
 
 def test_interpolating_takes_one_shuffle(spark, messy_dir, monkeypatch, capsys):
     assert plans_of(JOBS["fill_missing_months"], spark, messy_dir, monkeypatch, capsys).count("Exchange") == 1
+
+
+def test_the_rollup_shuffles_no_months_once_they_are_multiplied_by_levels(spark, messy_dir, monkeypatch, capsys):
+    plan = plans_of(JOBS["volume_rollup"], spark, messy_dir, monkeypatch, capsys)
+    steps = re.findall("Exchange|Generate|Expand", plan)
+    assert steps == ["Exchange", "Exchange", "Generate", "Generate", "Exchange", "Exchange"]
