@@ -105,3 +105,9 @@ def test_the_rollup_shuffles_no_months_once_they_are_multiplied_by_levels(spark,
     plan = plans_of(JOBS["volume_rollup"], spark, messy_dir, monkeypatch, capsys)
     steps = re.findall("Exchange|Generate|Expand", plan)
     assert steps == ["Exchange", "Exchange", "Generate", "Generate", "Exchange", "Exchange"]
+
+
+def test_relabeled_rows_are_sent_on_by_series(spark, messy_dir, monkeypatch, capsys):
+    plans = plans_of(JOBS["relabel_history"], spark, messy_dir, monkeypatch, capsys)
+    (shuffle,) = re.findall(r"Exchange hashpartitioning\(bank#.*", plans)
+    assert "period" not in shuffle and "REPARTITION_BY_NUM" in shuffle
