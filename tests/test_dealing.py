@@ -10,8 +10,11 @@ from termtide.cli import JOBS
 from termtide.operators import dealing, joins
 from termtide.operators.dealing import Sizes, by_month, month_sizes
 from termtide.operators.history import one_row_per_key
-from termtide.plans.inputs import read_history
+from termtide.plans import journal
+from termtide.plans.inputs import Inputs, read_history
 from termtide.schema import DIMS, KEY
+from termtide.sinks.outputs import Outputs
+from termtide.sinks.table import ParquetTable
 from tests.compare import assert_rows, rows_of
 
 # The shuffle of an aggregate that has sorted each whole input split by all dimensions.
@@ -111,3 +114,27 @@ def test_relabeled_rows_are_sent_on_by_series(spark, messy_dir, monkeypatch, cap
     plans = plans_of(JOBS["relabel_history"], spark, messy_dir, monkeypatch, capsys)
     (shuffle,) = re.findall(r"Exchange hashpartitioning\(bank#.*", plans)
     assert "period" not in shuffle and "REPARTITION_BY_NUM" in shuffle
+
+
+def test_a_first_journal_deals_its_rows_once(spark, messy_dir, monkeypatch, capsys):
+    plans = plans_of(JOBS["history_after_drop"], spark, messy_dir, monkeypatch, capsys)
+    assert len(re.findall(f"Exchange .*{dealing.TASK}", plans)) == 1
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_first_journal_equals_one_on_an_imported_history(spark, messy_dir, monkeypatch, stops):
+    def store_half(table, rows, rebalance):
+        store(table, rows.where(F.xxhash64(*KEY) < 0), rebalance)
+        raise InterruptedError
+
+    inputs, store = Inputs.read(spark, messy_dir), ParquetTable.replace_partitions
+    new, imported = (Outputs(spark).history(inputs.history) for _ in range(2))
+    if stops:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(ParquetTable, "replace_partitions", store_half)
+            journal.follow_drops(inputs, new)
+    journal.follow_drops(inputs, new)
+    journal.follow_drops(inputs, imported.start())
+    assert new.steps.read() == imported.steps.read()
+    ours, expected = (history.read().drop("load_id").select(F.to_json(F.struct("*"))) for history in (new, imported))
+    assert sorted(ours.collect()) == sorted(expected.collect())
