@@ -7,7 +7,7 @@ together and compress well, and the task that settles a key can write it into it
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from math import ceil
 
@@ -20,6 +20,10 @@ from termtide.schema import DIMS
 # A task sorts this many history rows in about 200 MB.
 ROWS_PER_TASK = 400_000
 TASK = "_task"
+# Between the texts of a packed row, and in place of a null one.
+SEPARATOR, BLANK = "\x1f", "\x1a"
+# The dimensions that neighbouring rows share come first, so that a codec finds them in one piece.
+PACKED_DIMS = tuple(sorted(DIMS, key=lambda name: name not in ("country", "language")))
 
 # Rows per period, with ``None`` for those that have none. Sizes only balance the tasks; no result depends on them.
 Sizes = Counter[date | None]
@@ -53,7 +57,30 @@ def by_month(rows: DataFrame, sizes: Sizes | None) -> DataFrame:
     place = F.zeroifnull("_span.start") + F.pmod(series, F.coalesce("_span.size", F.lit(total)))
     tasks = tasks_for(rows.sparkSession, total)
     placed = rows.withColumn("_span", span).withColumn(TASK, (place * tasks / total).cast("int"))
-    return placed.drop("_span").repartitionById(tasks, TASK)
+    return shuffle_packed(placed.drop("_span"), lambda packed: packed.repartitionById(tasks, TASK))
+
+
+def shuffle_packed(rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """The rows after a ``shuffle`` that their dimensions cross as one text, except those that it goes ``by``.
+
+    Each text column has an offset, a length and padding that differ from row to row and so hardly compress. The rare
+    row that couldn't be split again exactly travels as an array.
+    """
+    types = dict(rows.dtypes)
+    names = [name for name in PACKED_DIMS if types.get(name) == "string" and name not in by]
+    if len(names) < 2:
+        return shuffle(rows)
+    texts = F.concat_ws(" ", *names)
+    rows = rows.withColumn("_splits", ~texts.contains(SEPARATOR) & ~texts.contains(BLANK) & F.is_valid_utf8(texts))
+    line, splits = F.concat_ws(SEPARATOR, *[F.coalesce(name, F.lit(BLANK)) for name in names]), F.col("_splits")
+    moved = shuffle(rows.withColumns({"_line": F.when(splits, line), "_texts": F.when(~splits, F.array(*names))}))
+    # Nothing reads the columns that these replace, so Spark leaves them out of the shuffle.
+    unpacked = {
+        name: F.coalesce(F.nullif(F.get("_line", place), F.lit(BLANK)), F.get("_texts", place))
+        for place, name in enumerate(names)
+    }
+    parted = moved.withColumn("_line", F.split("_line", SEPARATOR))
+    return parted.withColumns(unpacked).drop("_splits", "_line", "_texts")
 
 
 def grouped(rows: DataFrame, key: Sequence[Column | str]) -> GroupedData:

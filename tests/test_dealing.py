@@ -43,6 +43,13 @@ def assert_dealt_first(plans: str) -> None:
     assert dealing.TASK in plans
 
 
+def assert_dealt_packed(plans: str, shuffle: str = dealing.TASK) -> None:
+    sent = re.findall(rf"Exchange .*{shuffle}.*\n.*Project (.*search_volume.*)", plans)
+    assert sent and all("AS _line#" in columns for columns in sent)
+    for columns in sent:
+        assert not re.search(r"\bbank#", columns.partition("CASE WHEN _splits")[0])
+
+
 def test_tasks_grow_with_the_rows_and_share_a_large_month(spark, monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1000)
     history = made_history(spark, 20_000)
@@ -138,3 +145,24 @@ def test_a_first_journal_equals_one_on_an_imported_history(spark, messy_dir, mon
     assert new.steps.read() == imported.steps.read()
     ours, expected = (history.read().drop("load_id").select(F.to_json(F.struct("*"))) for history in (new, imported))
     assert sorted(ours.collect()) == sorted(expected.collect())
+
+
+def test_any_texts_cross_a_packed_shuffle_unchanged(spark):
+    # Made up for the test: the packing's own marks, and bytes that are no UTF-8.
+    texts = ["", " ", "-", "宝 é", dealing.SEPARATOR, dealing.BLANK, f"a{dealing.SEPARATOR}b"]
+    cells = [None, *(text.encode() for text in texts), b"\xe5\xae", b"\x9d"]
+    rows = spark.createDataFrame([(one, other) for one in cells for other in cells], "one binary, other binary")
+    rows = rows.selectExpr("string(one) AS bank", "*", "string(other) AS keywords")
+    moved = dealing.shuffle_packed(rows, lambda packed: packed.repartition(3))
+    assert moved.columns == rows.columns
+    assert moved.where("binary(bank) <=> one AND binary(keywords) <=> other").count() == len(cells) ** 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_history",
+    ],
+)
+def test_a_job_packs_the_rows_that_it_deals(spark, messy_dir, monkeypatch, capsys, name):
+    assert_dealt_packed(plans_of(JOBS[name], spark, messy_dir, monkeypatch, capsys))
