@@ -43,6 +43,7 @@ def by_month(rows: DataFrame, sizes: Sizes | None) -> DataFrame:
     """Shuffle the rows so that those of a series and period share a ``TASK``. Without sizes they stay as they are.
 
     The months are laid end to end and cut into equal tasks. A month that the sizes lack is spread over all of them.
+    Series lie in the same order whatever the sizes, so rows that were stored together are dealt together again.
     """
     if sizes is None:
         return rows
@@ -54,7 +55,8 @@ def by_month(rows: DataFrame, sizes: Sizes | None) -> DataFrame:
     listed = [spans.get(month) for month in (None, *range(months[0], months[-1] + 1))]
     table = F.from_json(F.lit(json.dumps(listed)), "array<struct<start: bigint, size: bigint>>")
     span, series = F.get(table, F.zeroifnull(month_index(period_of()) - months[0] + 1)), F.xxhash64(*DIMS)
-    place = F.zeroifnull("_span.start") + F.pmod(series, F.coalesce("_span.size", F.lit(total)))
+    share = F.shiftrightunsigned(series, 32) / 2**32
+    place = F.zeroifnull("_span.start") + F.floor(share * F.coalesce("_span.size", F.lit(total)))
     tasks = tasks_for(rows.sparkSession, total)
     placed = rows.withColumn("_span", span).withColumn(TASK, (place * tasks / total).cast("int"))
     return shuffle_packed(placed.drop("_span"), lambda packed: packed.repartitionById(tasks, TASK))

@@ -162,7 +162,17 @@ def test_any_texts_cross_a_packed_shuffle_unchanged(spark):
     "name",
     [
         "backfill_history",
+        "restate_history",
     ],
 )
 def test_a_job_packs_the_rows_that_it_deals(spark, messy_dir, monkeypatch, capsys, name):
     assert_dealt_packed(plans_of(JOBS[name], spark, messy_dir, monkeypatch, capsys))
+
+
+def test_rows_that_were_dealt_together_stay_together_when_their_month_grows(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1000)
+    history = made_history(spark, 20_000).where("month = 'Nov'")
+    sizes = month_sizes(history)
+    stored = by_month(history, sizes).withColumnRenamed(dealing.TASK, "file")
+    again = by_month(stored, sizes + Sizes({date(2024, 11, 1): 1234}))
+    assert max(tasks for _, tasks in again.groupBy("file").agg(F.count_distinct(dealing.TASK)).collect()) <= 3
