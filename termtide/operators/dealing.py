@@ -20,6 +20,8 @@ from termtide.schema import DIMS
 # A task sorts this many history rows in about 200 MB.
 ROWS_PER_TASK = 400_000
 TASK = "_task"
+# The bits of a row's place that each dimension's hash gets, after 17 for the month.
+PLACE_BITS = {"country": 10, "bank": 22, "segment": 7, "keywords_grouping": 7}
 # Between the texts of a packed row, and in place of a null one.
 SEPARATOR, BLANK = "\x1f", "\x1a"
 # The dimensions that neighbouring rows share come first, so that a codec finds them in one piece.
@@ -97,8 +99,15 @@ def grouped(rows: DataFrame, key: Sequence[Column | str]) -> GroupedData:
 
 
 def place_in_task() -> Column:
-    """The number that dealt rows are sorted by first. It is the same for all rows of a series and period."""
-    return F.xxhash64(period_of(), "country", "bank", "segment")
+    """The number that dealt rows are sorted by first. It is the same for all rows of a series and period.
+
+    It brings together a month's rows of each country, and among those of each bank, so that they compress well in
+    their file and in every later shuffle.
+    """
+    place = F.zeroifnull(month_index(period_of())).cast("long")
+    for name, bits in PLACE_BITS.items():
+        place = F.shiftleft(place, bits) + F.shiftrightunsigned(F.xxhash64(name), 64 - bits)
+    return place
 
 
 def beside(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

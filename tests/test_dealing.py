@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,13 @@ def test_rows_that_were_dealt_together_stay_together_when_their_month_grows(spar
     stored = by_month(history, sizes).withColumnRenamed(dealing.TASK, "file")
     again = by_month(stored, sizes + Sizes({date(2024, 11, 1): 1234}))
     assert max(tasks for _, tasks in again.groupBy("file").agg(F.count_distinct(dealing.TASK)).collect()) <= 3
+
+
+def test_settled_rows_lie_together_by_month_country_and_bank(spark):
+    labels = {"country": "row_no % 3", "bank": "row_no % 7", "segment": "row_no % 11"}
+    history = made_history(spark, 5000).withColumns({name: F.expr(f"string({of})") for name, of in labels.items()})
+    settled = one_row_per_key(history, month_sizes(history))
+    rows = settled.select(F.spark_partition_id(), "month", "country", "bank", "row_no").collect()
+    for width in (2, 3, 4):
+        runs = [label for label, _ in groupby(row[:width] for row in rows)]
+        assert len(runs) == len(set(runs))
