@@ -167,6 +167,7 @@ def test_any_texts_cross_a_packed_shuffle_unchanged(spark):
         "refresh_history",
         "append_history",
         "load_pending_drops",
+        "write_history",
     ],
 )
 def test_a_job_packs_the_rows_that_it_deals(spark, messy_dir, monkeypatch, capsys, name):
