@@ -168,6 +168,7 @@ def test_any_texts_cross_a_packed_shuffle_unchanged(spark):
         "append_history",
         "load_pending_drops",
         "write_history",
+        "import_history",
     ],
 )
 def test_a_job_packs_the_rows_that_it_deals(spark, messy_dir, monkeypatch, capsys, name):
