@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from termtide import scratch
 from termtide.cli import JOBS
 from termtide.operators import dealing, joins
 from termtide.operators.dealing import Sizes, by_month, month_sizes
@@ -192,3 +193,11 @@ def test_settled_rows_lie_together_by_month_country_and_bank(spark):
     for width in (2, 3, 4):
         runs = [label for label, _ in groupby(row[:width] for row in rows)]
         assert len(runs) == len(set(runs))
+
+
+def test_an_export_packs_its_rows_for_both_shuffles(spark, messy_dir, monkeypatch, capsys):
+    checkpoint = scratch.checkpoint
+    monkeypatch.setattr(scratch, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    plans = plans_of(JOBS["export_workbooks"], spark, messy_dir, monkeypatch, capsys)
+    assert_dealt_packed(plans)
+    assert_dealt_packed(plans, "country")
