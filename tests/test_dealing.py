@@ -133,7 +133,7 @@ def test_a_first_journal_deals_its_rows_once(spark, messy_dir, monkeypatch, caps
 @pytest.mark.parametrize("stops", [False, True])
 def test_a_first_journal_equals_one_on_an_imported_history(spark, messy_dir, monkeypatch, stops):
     def store_half(table, rows, rebalance):
-        store(table, rows.where(F.xxhash64(*KEY) < 0), rebalance)
+        store(table, rows.where(F.xxhash64(*KEY) < 0), rebalance=rebalance)
         raise InterruptedError
 
     inputs, store = Inputs.read(spark, messy_dir), ParquetTable.replace_partitions
