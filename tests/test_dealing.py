@@ -46,7 +46,7 @@ def assert_dealt_first(plans: str) -> None:
 
 
 def assert_dealt_packed(plans: str, shuffle: str = dealing.TASK) -> None:
-    sent = re.findall(rf"Exchange .*{shuffle}.*\n.*Project (.*search_volume.*)", plans)
+    sent = re.findall(rf"Exchange .*{shuffle}.*\n(?:.*Union\n)?.*Project (.*search_volume.*)", plans)
     assert sent and all("AS _line#" in columns for columns in sent)
     for columns in sent:
         assert not re.search(r"\bbank#", columns.partition("CASE WHEN _splits")[0])
