@@ -20,6 +20,8 @@ from termtide.schema import DIMS
 # A task sorts this many history rows in about 200 MB.
 ROWS_PER_TASK = 400_000
 TASK = "_task"
+# The columns that stand for a packed row's dimensions. They are equal exactly if all those dimensions are.
+PACKED = ("_line", "_texts")
 # The bits of a row's place that each dimension's hash gets, after 17 for the month.
 PLACE_BITS = {"country": 10, "bank": 22, "segment": 7, "keywords_grouping": 7}
 # Between the texts of a packed row, and in place of a null one.
@@ -49,6 +51,12 @@ def by_month(rows: DataFrame, sizes: Sizes | None) -> DataFrame:
     """
     if sizes is None:
         return rows
+    placed, tasks = with_tasks(rows, sizes)
+    return shuffle_packed(placed, lambda packed: packed.repartitionById(tasks, TASK))
+
+
+def with_tasks(rows: DataFrame, sizes: Sizes) -> tuple[DataFrame, int]:
+    """The rows with the ``TASK`` that ``by_month`` sends them to, and the number of tasks."""
     spans, total = {}, 0
     for period in sorted(+sizes, key=lambda period: period or date.min):
         spans[period and period.year * 12 + period.month - 1] = {"start": total, "size": sizes[period]}
@@ -61,7 +69,7 @@ def by_month(rows: DataFrame, sizes: Sizes | None) -> DataFrame:
     place = F.zeroifnull("_span.start") + F.floor(share * F.coalesce("_span.size", F.lit(total)))
     tasks = tasks_for(rows.sparkSession, total)
     placed = rows.withColumn("_span", span).withColumn(TASK, (place * tasks / total).cast("int"))
-    return shuffle_packed(placed.drop("_span"), lambda packed: packed.repartitionById(tasks, TASK))
+    return placed.drop("_span"), tasks
 
 
 def shuffle_packed(rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame], by: Sequence[str] = ()) -> DataFrame:
@@ -70,31 +78,46 @@ def shuffle_packed(rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame], b
     Each text column has an offset, a length and padding that differ from row to row and so hardly compress. The rare
     row that couldn't be split again exactly travels as an array.
     """
-    types = dict(rows.dtypes)
-    names = [name for name in PACKED_DIMS if types.get(name) == "string" and name not in by]
+    names = [name for name in packable(rows) if name not in by]
     if len(names) < 2:
         return shuffle(rows)
+    # Nothing reads the columns that unpacking replaces, so Spark leaves them out of the shuffle.
+    return unpack(shuffle(pack(rows, names)), names)
+
+
+def packable(rows: DataFrame) -> list[str]:
+    """The dimensions that the rows have as plain text."""
+    types = dict(rows.dtypes)
+    return [name for name in PACKED_DIMS if types.get(name) == "string"]
+
+
+def pack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the ``PACKED`` columns for the named ones."""
     texts = F.concat_ws(" ", *names)
     rows = rows.withColumn("_splits", ~texts.contains(SEPARATOR) & ~texts.contains(BLANK) & F.is_valid_utf8(texts))
     line, splits = F.concat_ws(SEPARATOR, *[F.coalesce(name, F.lit(BLANK)) for name in names]), F.col("_splits")
-    moved = shuffle(rows.withColumns({"_line": F.when(splits, line), "_texts": F.when(~splits, F.array(*names))}))
-    # Nothing reads the columns that these replace, so Spark leaves them out of the shuffle.
+    return rows.withColumns({"_line": F.when(splits, line), "_texts": F.when(~splits, F.array(*names))}).drop("_splits")
+
+
+def unpack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the ``PACKED`` columns back into the named ones."""
     unpacked = {
         name: F.coalesce(F.nullif(F.get("_line", place), F.lit(BLANK)), F.get("_texts", place))
         for place, name in enumerate(names)
     }
-    parted = moved.withColumn("_line", F.split("_line", SEPARATOR))
-    return parted.withColumns(unpacked).drop("_splits", "_line", "_texts")
+    return rows.withColumn("_line", F.split("_line", SEPARATOR)).withColumns(unpacked).drop(*PACKED)
 
 
 def grouped(rows: DataFrame, key: Sequence[Column | str]) -> GroupedData:
     """Group for an aggregate that Spark has to sort for. A leading hash settles most comparisons in that sort.
 
     Rows that were dealt ``by_month`` need no further shuffle, and a bank's rows stay together so that they compress.
-    Their key must determine the series and the period.
+    Their key must determine the series and the period. Rows that are still packed are sorted by their key alone.
     """
     if TASK not in rows.columns:
         return rows.groupBy(F.xxhash64(*key).alias("_hash"), *key)
+    if PACKED[0] in rows.columns:
+        return rows.groupBy(*key, TASK)
     return rows.groupBy(place_in_task().alias("_hash"), *key, TASK)
 
 

@@ -9,7 +9,7 @@ from termtide.functions.periods import period_of
 from termtide.operators import dealing, joins, versions
 from termtide.operators.dealing import Sizes, by_month
 from termtide.operators.keywords import lower_keywords, with_keyword
-from termtide.operators.rows import fingerprint, keep_first, keep_last
+from termtide.operators.rows import fingerprint, keep_by_month, keep_first, keep_last
 from termtide.schema import DIMS, KEY, per_account
 
 
@@ -24,8 +24,8 @@ def one_row_per_key(history: DataFrame, sizes: Sizes | None = None, key: Sequenc
     With the ``sizes`` of its months, the rows are settled and left in tasks by month. Unless the ``key`` is given,
     each account has keys of its own.
     """
-    rows = by_month(plain_dates(_settle_hot_keys(history, sizes)), sizes)
-    return keep_last(rows, key or per_account(history, *KEY), ["row_no"])
+    rows = plain_dates(_settle_hot_keys(history, sizes))
+    return keep_by_month(keep_last, rows, sizes, key or per_account(history, *KEY), ["row_no"])
 
 
 def _settle_hot_keys(history: DataFrame, sizes: Sizes | None) -> DataFrame:
@@ -66,7 +66,7 @@ def new_rows(history: DataFrame, offers: DataFrame, sizes: Sizes | None = None)
     """The rows that ``merge_offers`` adds. Only the history's key columns are read."""
     key = per_account(offers, *KEY)
     stacked = offers.drop("catalog_row_no").unionByName(history.select(*key), allowMissingColumns=True)
-    firsts = keep_first(by_month(stacked, sizes), key, ["drop_id", "market_rank"])
+    firsts = keep_by_month(keep_first, stacked, sizes, key, ["drop_id", "market_rank"])
     return firsts.where(F.isnotnull("drop_id")).drop("market_rank")
 
 

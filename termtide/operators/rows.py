@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.operators.dealing import TASK, grouped
+from termtide.functions.periods import period_of
+from termtide.operators.dealing import PACKED, TASK, Sizes, by_month, grouped, pack, packable, unpack, with_tasks
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
@@ -21,6 +22,27 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
     return _keep(F.min_by, rows, key, order, totals)
 
 
+def keep_by_month(
+    keep: Callable[..., DataFrame],
+    rows: DataFrame,
+    sizes: Sizes | None,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+) -> DataFrame:
+    """``keep_first`` or ``keep_last`` on history rows dealt ``by_month``, for an ``order`` that reads no dimension.
+
+    The rows stay packed until one per key is left, so a task sorts them in less memory.
+    """
+    names = [name for name in packable(rows) if name in key]
+    if sizes is None or not names:
+        return keep(by_month(rows, sizes), key, order)
+    placed, tasks = with_tasks(rows, sizes)
+    leading = {"_period": period_of()}
+    dealt = pack(placed, names).drop(*names).repartitionById(tasks, TASK).withColumns(leading)
+    kept = keep(dealt, [*leading, *PACKED, *(name for name in key if name not in names)], order)
+    return unpack(kept, names).select(*map(quoted, rows.drop(TASK).columns))
+
+
 def _keep(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -52,6 +52,11 @@ def assert_dealt_packed(plans: str, shuffle: str = dealing.TASK) -> None:
         assert not re.search(r"\bbank#", columns.partition("CASE WHEN _splits")[0])
 
 
+def assert_sorted_packed(plans: str) -> None:
+    orders = re.findall(rf"Sort \[(.*{dealing.TASK}#.*)", plans)
+    assert orders and all("_line#" in order and "bank#" not in order for order in orders)
+
+
 def test_tasks_grow_with_the_rows_and_share_a_large_month(spark, monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1000)
     history = made_history(spark, 20_000)
@@ -201,3 +206,21 @@ def test_an_export_packs_its_rows_for_both_shuffles(spark, messy_dir, monkeypatc
     plans = plans_of(JOBS["export_workbooks"], spark, messy_dir, monkeypatch, capsys)
     assert_dealt_packed(plans)
     assert_dealt_packed(plans, "country")
+
+
+def test_packed_keys_are_equal_only_if_all_their_texts_are(spark, capsys):
+    # Made up for the test: texts that differ only in the packing's own marks, and bytes that are no UTF-8.
+    texts = ["", "a", dealing.SEPARATOR, dealing.BLANK, f"a{dealing.SEPARATOR}", f"{dealing.SEPARATOR}a"]
+    cells = [None, *(text.encode() for text in texts), b"\xe5\xae", b"\x9d"]
+    pairs = [(one, other) for one in cells for other in cells]
+    numbered = [(row_no, *pair) for row_no, pair in enumerate(pairs * 2)]
+    rows = spark.createDataFrame(numbered, "row_no long, one binary, other binary")
+    labels = {"bank": "string(one)", "local_bank_name": "string(other)", "month": "'Nov'"}
+    history = made_history(spark, len(numbered), keywords="NULL").join(rows, "row_no")
+    history = history.withColumns({name: F.expr(value) for name, value in labels.items()})
+    kept = one_row_per_key(history, Sizes({date(2024, 11, 1): len(numbered)}))
+    assert kept.columns == history.columns
+    intact = kept.where("binary(bank) <=> one AND binary(local_bank_name) <=> other").select("row_no")
+    assert sorted(row_no for (row_no,) in intact.collect()) == list(range(len(pairs), len(numbered)))
+    kept.explain()
+    assert_sorted_packed(capsys.readouterr().out)
