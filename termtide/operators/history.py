@@ -51,9 +51,11 @@ def merge_offers(history: DataFrame, offers: DataFrame, sizes: Sizes | None = No
     and within the drop that of the greatest market. ``drop_id`` is null on the history's own rows. With the
     ``sizes`` of both sides together, the rows are settled and left in tasks by month.
     """
-    precedence = ["drop_id", "market_rank", F.bitwise_not("row_no")]
+    key, precedence = per_account(offers, *KEY), ["drop_id", "market_rank", F.bitwise_not("row_no")]
     stacked = stack_history(history if totals else _settle_hot_keys(history, sizes), offers.drop("catalog_row_no"))
-    return keep_first(by_month(stacked, sizes), per_account(offers, *KEY), precedence, **totals).drop("market_rank")
+    if totals:
+        return keep_first(by_month(stacked, sizes), key, precedence, **totals).drop("market_rank")
+    return keep_by_month(keep_first, stacked, sizes, key, precedence).drop("market_rank")
 
 
 def follow_offers(history: DataFrame, offers: DataFrame, sizes: Sizes) -> DataFrame:

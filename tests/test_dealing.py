@@ -224,3 +224,7 @@ def test_packed_keys_are_equal_only_if_all_their_texts_are(spark, capsys):
     assert sorted(row_no for (row_no,) in intact.collect()) == list(range(len(pairs), len(numbered)))
     kept.explain()
     assert_sorted_packed(capsys.readouterr().out)
+
+
+def test_a_refresh_sorts_its_rows_while_they_are_packed(spark, messy_dir, monkeypatch, capsys):
+    assert_sorted_packed(plans_of(JOBS["refresh_history"], spark, messy_dir, monkeypatch, capsys))
