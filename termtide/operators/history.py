@@ -64,11 +64,13 @@ def follow_offers(history: DataFrame, offers: DataFrame, sizes: Sizes) -> DataFr
     return versions.play_on_sheet(by_month(stacked, sizes))
 
 
-def new_rows(history: DataFrame, offers: DataFrame, sizes: Sizes | None = None) -> DataFrame:
+def new_rows(
+    history: DataFrame, offers: DataFrame, sizes: Sizes | None = None, sorted_by: dict[str, Column] | None = None
+) -> DataFrame:
     """The rows that ``merge_offers`` adds. Only the history's key columns are read."""
     key = per_account(offers, *KEY)
     stacked = offers.drop("catalog_row_no").unionByName(history.select(*key), allowMissingColumns=True)
-    firsts = keep_by_month(keep_first, stacked, sizes, key, ["drop_id", "market_rank"])
+    firsts = keep_by_month(keep_first, stacked, sizes, key, ["drop_id", "market_rank"], sorted_by)
     return firsts.where(F.isnotnull("drop_id")).drop("market_rank")
 
 

@@ -28,19 +28,21 @@ def keep_by_month(
     sizes: Sizes | None,
     key: Sequence[str],
     order: Sequence[Column | str],
+    sorted_by: dict[str, Column] | None = None,
 ) -> DataFrame:
     """``keep_first`` or ``keep_last`` on history rows dealt ``by_month``, for an ``order`` that reads no dimension.
 
-    The rows stay packed until one per key is left, so a task sorts them in less memory.
+    The rows stay packed until one per key is left, so a task sorts them in less memory. ``sorted_by`` adds columns that
+    follow from the period. Dealt rows come in their order, so a write that is partitioned by them sorts nothing again.
     """
-    names = [name for name in packable(rows) if name in key]
+    names, added = [name for name in packable(rows) if name in key], sorted_by or {}
     if sizes is None or not names:
-        return keep(by_month(rows, sizes), key, order)
+        return keep(by_month(rows, sizes), key, order).withColumns(added)
     placed, tasks = with_tasks(rows, sizes)
-    leading = {"_period": period_of()}
+    leading = added or {"_period": period_of()}
     dealt = pack(placed, names).drop(*names).repartitionById(tasks, TASK).withColumns(leading)
     kept = keep(dealt, [*leading, *PACKED, *(name for name in key if name not in names)], order)
-    return unpack(kept, names).select(*map(quoted, rows.drop(TASK).columns))
+    return unpack(kept, names).select(*map(quoted, rows.drop(TASK, *added).columns), *added)
 
 
 def _keep(

@@ -159,7 +159,7 @@ class HistoryTable:
     def load(self, offers: DataFrame, periods: list[date], drops: list[int], offer_sizes: Sizes) -> DataFrame:
         """Add the offers of these drops whose key is new, and return them. Only the offered ``periods`` are read."""
         step, stored = F.lit(self.steps.once(versions.LOAD, drops)), self.read(periods)
-        rows = new_rows(stored, offers, month_sizes(stored) + offer_sizes)
+        rows = new_rows(stored, offers, month_sizes(stored) + offer_sizes, sorted_by=partition_values())
         return self.append(rows.withColumn("step", step), periods, dealt=True)
 
     def upsert(self, rows: DataFrame) -> str:
@@ -252,11 +252,12 @@ class HistoryTable:
     def _storable(self, rows: DataFrame, *also: str) -> DataFrame:
         from_drop = F.isnotnull("drop_id") if "drop_id" in rows.columns else F.lit(False)
         origin = F.when(from_drop, versions.LOAD).otherwise(versions.HISTORY)
-        defaults = {"first_volume": F.col("search_volume"), "origin": origin}
+        # Rows that bring their partition values keep them, or Spark would forget that it has sorted by them.
+        defaults = {"first_volume": F.col("search_volume"), "origin": origin, **partition_values()}
         absent = {name: value for name, value in defaults.items() if name not in rows.columns}
         # The rows that a table starts with come before every step.
         step = F.zeroifnull("step") if "step" in rows.columns else F.lit(0)
-        complete = rows.withColumns({**absent, "step": step, **partition_values()})
+        complete = rows.withColumns({**absent, "step": step})
         return self._conformed(complete, self._table.schema.names, *also)
 
 

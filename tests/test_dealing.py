@@ -15,6 +15,7 @@ from termtide.operators.history import one_row_per_key
 from termtide.plans import journal
 from termtide.plans.inputs import Inputs, read_history
 from termtide.schema import DIMS, KEY
+from termtide.sinks.history_table import PARTITIONS
 from termtide.sinks.outputs import Outputs
 from termtide.sinks.table import ParquetTable
 from tests.compare import assert_rows, rows_of
@@ -40,6 +41,22 @@ def plans_of(job, spark, folder, monkeypatch, capsys) -> str:
     return capsys.readouterr().out
 
 
+def sorts_per_write(job, spark, folder, monkeypatch, capsys) -> list[int]:
+    """For each write to the history, how often a writing task sorts its rows, counting the sort into folders."""
+    write, sorts = ParquetTable._write, []
+
+    def count_sorts(table, rows, *options):
+        if table.partition_by == list(PARTITIONS):
+            capsys.readouterr()
+            rows.sortWithinPartitions(*PARTITIONS).explain()
+            sorts.append(capsys.readouterr().out.partition("Exchange")[0].count("Sort ["))
+        return write(table, rows, *options)
+
+    monkeypatch.setattr(ParquetTable, "_write", count_sorts)
+    job(spark, folder)
+    return sorts
+
+
 def assert_dealt_first(plans: str) -> None:
     assert not re.search(AFTER_UNBOUNDED_SORT, plans)
     assert dealing.TASK in plans
@@ -228,3 +245,7 @@ def test_packed_keys_are_equal_only_if_all_their_texts_are(spark, capsys):
 
 def test_a_refresh_sorts_its_rows_while_they_are_packed(spark, messy_dir, monkeypatch, capsys):
     assert_sorted_packed(plans_of(JOBS["refresh_history"], spark, messy_dir, monkeypatch, capsys))
+
+
+def test_appended_rows_are_sorted_once(spark, messy_dir, monkeypatch, capsys):
+    assert sorts_per_write(JOBS["append_history"], spark, messy_dir, monkeypatch, capsys)[1:] == [1]
