@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from termtide.functions.periods import month_name, year_of
 from termtide.operators.drops import deliveries
 from termtide.operators.joins import broadcast_if_pinned, hot_key_test, join_salting, salted_join
-from termtide.schema import DELIVERY, HISTORY_COLUMNS, PRIMARY, per_account
+from termtide.operators.rows import fingerprint
+from termtide.schema import DELIVERY, DIMS, HISTORY_COLUMNS, PRIMARY, per_account
 
 
 def entries_per_delivery(entries: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -20,6 +21,19 @@ def entries_per_delivery(entries: DataFrame, accepted: DataFrame) -> DataFrame:
     return entries.withColumnRenamed("row_no", "catalog_row_no").join(months, per_account(entries, "market"))
 
 
+def keys_per_drop(entries: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ``count`` of the distinct history keys that each drop offers.
+
+    Series that the same markets list get the same months. So they are counted before they meet the deliveries, and
+    the catalog crosses a shuffle once, however many drops there are.
+    """
+    markets = F.sort_array(F.collect_set(F.struct(*per_account(entries, "market")))).alias("markets")
+    alike = entries.groupBy(*fingerprint(DIMS)).agg(markets).groupBy("markets").count()
+    reached = entries_per_delivery(alike.select("*", F.inline("markets")), accepted)
+    months = reached.select("drop_id", "month", "year", "markets", "count").distinct()
+    return months.groupBy("drop_id").agg(F.sum("count").alias("count"))
+
+
 def hot_keywords(entries: DataFrame) -> Column | None:
     """The condition for the generic keywords that so many banks track that their join must be salted."""
     return hot_key_test(entries, per_account(entries, "market", "keywords"))

@@ -13,12 +13,10 @@ from pyspark.sql.types import StructType
 
 from termtide import scratch
 from termtide.executors import at_once
-from termtide.operators.rows import fingerprint
-from termtide.operators.update import entries_per_delivery
+from termtide.operators.update import keys_per_drop
 from termtide.operators.versions import LOAD
 from termtide.plans.inputs import Inputs
 from termtide.plans.refresh import check_drops
-from termtide.schema import KEY
 from termtide.sinks.history_table import HistoryTable
 from termtide.sinks.outputs import Outputs
 from termtide.sinks.table import ParquetTable
@@ -45,9 +43,9 @@ def catch_up(inputs: Inputs, outputs: Outputs, history: HistoryTable) -> DataFra
 
 def _delivered(pending: Inputs) -> DataFrame:
     """Per drop and ``tally``, the ``count`` of its files, its faults and the keys that it offers."""
-    keys = entries_per_delivery(pending.entries, pending.accepted).select("drop_id", *fingerprint(KEY)).distinct()
-    marks = _marks(files=pending.files, faults=pending.faults, offered=keys)
-    return scratch.as_table(marks.groupBy("drop_id", "tally").count(), "tallies")
+    listed = _marks(files=pending.files, faults=pending.faults).groupBy("drop_id", "tally").count()
+    offered = keys_per_drop(pending.entries, pending.accepted).withColumn("tally", F.lit("offered"))
+    return scratch.as_table(listed.unionByName(offered), "tallies")
 
 
 def _marks(**tallies: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from termtide import scratch
 from termtide.analytics import queries as analytics
 from termtide.cli import JOBS
-from termtide.operators import joins
+from termtide.operators import joins, update
 from termtide.operators.history import one_row_per_key
 from termtide.plain_sql import statement
 from termtide.plans.inputs import Inputs, read_history
-from termtide.schema import REQUIRED_HEADERS
+from termtide.schema import KEY, REQUIRED_HEADERS
 from termtide.sources.files import FileTree
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.scenario import Scenario
@@ -92,6 +92,16 @@ def test_copies_of_a_key_are_combined_before_the_only_shuffle(spark, messy_dir,
     assert "partial_max_by" in plan and len(re.findall(r"\) Exchange", plan)) == 1
 
 
+def test_offered_keys_are_counted_before_the_drops_multiply_them(spark, input_dir, capsys):
+    inputs = Inputs.read(spark, input_dir)
+    counted = update.keys_per_drop(inputs.entries, inputs.accepted)
+    counted.explain()
+    after_join, _, before_join = capsys.readouterr().out.partition("Join")
+    assert "xxhash64" in before_join and "xxhash64" not in after_join
+    keys = update.entries_per_delivery(inputs.entries, inputs.accepted).select("drop_id", *KEY).distinct()
+    assert_rows(counted, rows_of(keys.groupBy("drop_id").count()))
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, messy_dir, capsys):
     assert "row_number(), 10, Partial" in plan_of(analytics.top_movers(spark, messy_dir), capsys)
 
