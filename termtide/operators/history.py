@@ -44,18 +44,25 @@ def stack_history(history: DataFrame, offers: DataFrame) -> DataFrame:
     return plain_dates(history).unionByName(offers, allowMissingColumns=True)
 
 
-def merge_offers(history: DataFrame, offers: DataFrame, sizes: Sizes | None = None, **totals: Column) -> DataFrame:
+def merge_offers(
+    history: DataFrame,
+    offers: DataFrame,
+    sizes: Sizes | None = None,
+    sorted_by: dict[str, Column] | None = None,
+    **totals: Column,
+) -> DataFrame:
     """The history after a load, in one shuffle, with any ``totals`` over the history rows and offers of each key.
 
     Per key the last history row wins, even without a volume; failing that, the earliest drop's offer,
     and within the drop that of the greatest market. ``drop_id`` is null on the history's own rows. With the
-    ``sizes`` of both sides together, the rows are settled and left in tasks by month.
+    ``sizes`` of both sides together, the rows are settled and left in tasks by month; see ``keep_by_month``.
     """
     key, precedence = per_account(offers, *KEY), ["drop_id", "market_rank", F.bitwise_not("row_no")]
     stacked = stack_history(history if totals else _settle_hot_keys(history, sizes), offers.drop("catalog_row_no"))
     if totals:
-        return keep_first(by_month(stacked, sizes), key, precedence, **totals).drop("market_rank")
-    return keep_by_month(keep_first, stacked, sizes, key, precedence).drop("market_rank")
+        merged = keep_first(by_month(stacked, sizes), key, precedence, **totals)
+        return merged.withColumns(sorted_by or {}).drop("market_rank")
+    return keep_by_month(keep_first, stacked, sizes, key, precedence, sorted_by).drop("market_rank")
 
 
 def follow_offers(history: DataFrame, offers: DataFrame, sizes: Sizes) -> DataFrame:

@@ -13,7 +13,7 @@ from termtide.operators.keywords import lower_keywords
 from termtide.operators.versions import LOAD
 from termtide.plans.inputs import Inputs
 from termtide.schema import DELIVERY, FEED_ROW, HISTORY_COLUMNS
-from termtide.sinks.history_table import HistoryTable
+from termtide.sinks.history_table import HistoryTable, partition_values
 from termtide.sinks.outputs import Outputs
 
 MALFORMED_REPORTS = {WHOLE: "malformed_volumes", FRACTIONAL: "malformed_fractional_volumes"}
@@ -76,7 +76,8 @@ def store_history(inputs: Inputs, history: HistoryTable) -> HistoryTable:
         offers, offered, held = at_once(
             history.spark, lambda: inputs.offers, lambda: inputs.offer_sizes, lambda: month_sizes(inputs.history)
         )
-        return history.start(merge_offers(inputs.history, offers.withColumn("step", step), offered + held))
+        offers = offers.withColumn("step", step)
+        return history.start(merge_offers(inputs.history, offers, offered + held, sorted_by=partition_values()))
     append(inputs, history)
     return history
 

@@ -249,3 +249,8 @@ def test_a_refresh_sorts_its_rows_while_they_are_packed(spark, messy_dir, monkey
 
 def test_appended_rows_are_sorted_once(spark, messy_dir, monkeypatch, capsys):
     assert sorts_per_write(JOBS["append_history"], spark, messy_dir, monkeypatch, capsys)[1:] == [1]
+
+
+@pytest.mark.parametrize("name", ["write_history", "refresh_history"])
+def test_a_merged_history_is_sorted_once(spark, messy_dir, monkeypatch, capsys, name):
+    assert sorts_per_write(JOBS[name], spark, messy_dir, monkeypatch, capsys) == [1]
