@@ -18,14 +18,16 @@ def plain_dates(history: DataFrame) -> DataFrame:
     return history.withColumn("date", F.col("date").cast("date"))
 
 
-def one_row_per_key(history: DataFrame, sizes: Sizes | None = None, key: Sequence[str] = ()) -> DataFrame:
+def one_row_per_key(
+    history: DataFrame, sizes: Sizes | None = None, key: Sequence[str] = (), sorted_by: dict[str, Column] | None = None
+) -> DataFrame:
     """A hand-kept history with plain dates and, of each repeated key, the row furthest down the sheet.
 
-    With the ``sizes`` of its months, the rows are settled and left in tasks by month. Unless the ``key`` is given,
-    each account has keys of its own.
+    With the ``sizes`` of its months, the rows are settled and left in tasks by month; see ``keep_by_month``. Unless the
+    ``key`` is given, each account has keys of its own.
     """
     rows = plain_dates(_settle_hot_keys(history, sizes))
-    return keep_by_month(keep_last, rows, sizes, key or per_account(history, *KEY), ["row_no"])
+    return keep_by_month(keep_last, rows, sizes, key or per_account(history, *KEY), ["row_no"], sorted_by)
 
 
 def _settle_hot_keys(history: DataFrame, sizes: Sizes | None) -> DataFrame:

@@ -105,9 +105,10 @@ class HistoryTable:
             return self
         of_files, of_content = partial(self._listing_checksum, sources), partial(checksum, self.sheet)
         if self.is_new():
-            rows = one_row_per_key(self.sheet, month_sizes(self.sheet)) if first_rows is None else first_rows
+            if first_rows is None:
+                first_rows = one_row_per_key(self.sheet, month_sizes(self.sheet), sorted_by=partition_values())
             store = self._table.replace_partitions if aside else self._table.append
-            write = partial(store, self._storable(rows), rebalance=False)
+            write = partial(store, self._storable(first_rows), rebalance=False)
             _, files, content = at_once(self.spark, write, of_files, of_content)
             folder.make(f"{TAKEN_OVER}/{0:06}_{files}_{content}")
             return self

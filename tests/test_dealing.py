@@ -254,3 +254,7 @@ def test_appended_rows_are_sorted_once(spark, messy_dir, monkeypatch, capsys):
 @pytest.mark.parametrize("name", ["write_history", "refresh_history"])
 def test_a_merged_history_is_sorted_once(spark, messy_dir, monkeypatch, capsys, name):
     assert sorts_per_write(JOBS[name], spark, messy_dir, monkeypatch, capsys) == [1]
+
+
+def test_an_imported_history_is_sorted_once(spark, messy_dir, monkeypatch, capsys):
+    assert sorts_per_write(JOBS["import_history"], spark, messy_dir, monkeypatch, capsys) == [1]
